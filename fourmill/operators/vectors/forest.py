@@ -1,0 +1,58 @@
+"""Approximate neighbours of wide vectors, for which exact search can rule out almost no cell."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fourmill.operators.ranking import nearest_k_per_group
+from fourmill.operators.vectors.neighbours import NeighbourIndex
+from fourmill.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
+
+AUDITED_VECTORS = 256
+MAX_TREES = 64
+
+
+def approximate_neighbours(
+    vectors: DataFrame,
+    k: int = 15,
+    stretch: float = 1.1,
+    coverage: float = 0.96,
+    cell_size: int = 2048,
+) -> DataFrame:
+    """``id, place, neighbour_id, distance`` for ``k`` near other vectors of every vector.
+
+    Several randomised trees cut the vectors into cells, and a vector is compared with those that
+    share a cell with it, so its cost doesn't grow with the table. The result is audited against
+    an exact search for a few vectors, and the forest is doubled until a share ``coverage`` of the
+    distances is within ``stretch`` times the true distance at the same place.
+    """
+    vectors = vectors.select("id", "features")
+    trees = 1 if vectors.count() <= cell_size else 2
+    while True:
+        copies = vectors.withColumn("space", F.expr(f"explode(sequence(0, {trees - 1}))"))
+        points = copies.withColumnRenamed("id", "neighbour_id")
+        index = NeighbourIndex(points, k + 1, spaces=trees, cell_size=cell_size)
+        found = _best_others(index.search_own_cell(copies), k)
+        if not index.cells.has_borders:
+            return found
+        found = checkpoint(found)
+        audited = checkpoint(vectors.orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS))
+        truth = _best_others(index.search(audited), k).selectExpr("id", "place", "distance AS best")
+        close = F.expr(f"avg(int(distance <= {stretch!r}D * best))")
+        reached = found.join(F.broadcast(truth), ["id", "place"]).agg(close).first()[0]
+        if reached >= coverage:
+            return found
+        if trees >= MAX_TREES:
+            log.warning("%d trees cover only %.3f of the audited neighbours", trees, reached)
+            return found
+        trees *= 2
+
+
+def _best_others(candidates: DataFrame, k: int) -> DataFrame:
+    others = candidates.where("id != neighbour_id").select("id", "neighbour_id", "distance")
+    distinct = others.repartition("id").distinct()
+    ranked = nearest_k_per_group(distinct, ["id"], "distance", ["neighbour_id"], k)
+    return ranked.select("id", "place", "neighbour_id", "distance")
