@@ -26,6 +26,13 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def lists_by_row(rows: np.ndarray, values: np.ndarray, length: int) -> pa.Array:
+    """(row, value) pairs as a column with one list of values for each of ``length`` rows."""
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(length + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[order])
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value of an integer array, with the ascending positions that hold it."""
     order = np.argsort(values, kind="stable")

@@ -16,6 +16,7 @@ from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.settings import MEMBERS_PER_BLOCK, partitions_for, shuffle_partitions
 from fourmill.sources.scratch import checkpoint_observing
+from fourmill.sources.tables import small_table
 
 # One bit of a bigint each, leaving out the sign.
 MAX_MASKED_GROUPS = 63
@@ -132,7 +133,8 @@ class _Masks:
         spark = groups.blocks.sparkSession
         sizes = groups.blocks.where("chunk_no > 1").groupBy("group", "weight").count()
         largest = sizes.orderBy(F.desc("count"), "group").limit(MAX_MASKED_GROUPS).collect()
-        bits = spark.createDataFrame(
+        bits = small_table(
+            spark,
             [(row.group, 1 << place) for place, row in enumerate(largest)],
             f"group {sizes.schema['group'].dataType.simpleString()}, bit bigint",
         )

@@ -11,35 +11,40 @@ from fourmill.sources.scratch import checkpoint_observing
 
 # Scaling commutes with the hub and authority sums, so it is only needed often enough to keep
 # the scores within the range of doubles and the query plan short.
-_ITERATIONS_PER_RESCALE = 3
+_ITERATIONS_PER_RESCALE = 2
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``page, score``. Pages without out-links share their score among all; scores sum to 1."""
     graph = Graph.from_links(links)
     page_count = max(graph.pages.rows, 1)
-    stranded = F.expr("coalesce(sum(if(out_degree = 0, score, 0D)), 0D)")
-    scores, totals = checkpoint_observing(
+    states, found = checkpoint_observing(
         graph.edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
         .groupBy("id")
-        .agg(F.sum("outgoing").alias("out_degree"), F.lit(1 / page_count).alias("score")),
-        stranded=stranded,
+        .agg(F.expr("sum(outgoing) AS out_degree"), F.expr("0D AS inflow")),
+        dead_ends=F.expr("count_if(out_degree = 0)"),
     )
-    blanks = scores.selectExpr("id", "out_degree", "0D AS share")
-    with open_channel(graph.edges, graph.edge_count) as channel:
+    # A page keeps its row, and its out-degree, through an extra edge to itself that has no share.
+    edges = graph.edges.selectExpr("*", "bigint(NULL) AS out_degree")
+    edges = edges.union(states.select("id", "id", "out_degree"))
+    gather = (
+        F.expr("max(out_degree) AS out_degree"),
+        F.expr(f"{damping!r}D * sum(if(out_degree IS NULL, share, 0D)) AS inflow"),
+    )
+    # A score is the page's inflow plus a base that all pages share. Keeping the base out of the
+    # pass over the edges lets Spark reuse that pass's compiled code.
+    base, stranded_inflow = 1 / page_count, 0.0
+    with open_channel(edges, graph.edge_count, page_count) as channel:
         for _ in range(iterations):
-            base = (1 - damping + damping * totals["stranded"]) / page_count
-            shares = channel.send(scores.selectExpr("id", "try_divide(score, out_degree) AS share"))
-            scores, totals = checkpoint_observing(
-                blanks.union(shares.selectExpr("dst", "0L", "share"))
-                .groupBy("id")
-                .agg(
-                    F.expr("sum(out_degree) AS out_degree"),
-                    F.expr(f"{base!r}D + {damping!r}D * sum(share) AS score"),
-                ),
-                stranded=stranded,
+            shares = states.selectExpr("id", f"try_divide({base!r}D + inflow, out_degree) AS share")
+            stranded = found["dead_ends"] * base + stranded_inflow
+            base = (1 - damping + damping * stranded) / page_count
+            states, totals = checkpoint_observing(
+                channel.send(shares).groupBy(F.expr("dst AS id")).agg(*gather),
+                stranded=F.expr("sum(if(out_degree = 0, inflow, 0D))"),
             )
-    return graph.named(scores.select("id", "score"), "id")
+            stranded_inflow = totals["stranded"] or 0.0
+    return graph.named(states.selectExpr("id", f"{base!r}D + inflow AS score"), "id")
 
 
 def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -49,8 +54,8 @@ def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
     graph = Graph.from_links(links)
     hubs = graph.ids.selectExpr("id", "1D AS score")
     with (
-        open_channel(graph.edges, graph.edge_count) as forward,
-        open_channel(reverse_edges(graph.edges), graph.edge_count) as backward,
+        open_channel(graph.edges, graph.edge_count, graph.pages.rows) as forward,
+        open_channel(reverse_edges(graph.edges), graph.edge_count, graph.pages.rows) as backward,
     ):
         for iteration in range(1, iterations):
             hubs = _summed(backward, _summed(forward, hubs))

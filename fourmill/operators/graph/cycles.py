@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
 from fourmill.operators.graph.islands import describe_components, split_off_small_islands
-from fourmill.operators.graph.model import Graph, open_channel
+from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Graph, open_channel
 from fourmill.operators.graph.search import search
 from fourmill.operators.skew import Measured, join_lookup, measure
-from fourmill.sources.scratch import checkpoint, checkpoint_observing
+from fourmill.sources.scratch import checkpoint_observing
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     """
     graph = Graph.from_links(links)
     edges = graph.edges.where("src != dst")
-    colours = _colour_from_pivot(edges, graph.edge_count)
+    colours = _colour_from_pivot(edges)
     labels = graph.ids.selectExpr("id", "id AS component").where("false")
     for attempt in count():
         settled, undecided = _separate(edges, colours)
@@ -41,7 +41,7 @@ def _two_way(edges: DataFrame) -> DataFrame:
     )
 
 
-def _colour_from_pivot(edges: DataFrame, edge_count: int) -> DataFrame:
+def _colour_from_pivot(edges: DataFrame) -> DataFrame:
     """Colour, in the two-way graph, what the page with most paths through it reaches."""
     busiest = (
         edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
@@ -51,29 +51,27 @@ def _colour_from_pivot(edges: DataFrame, edge_count: int) -> DataFrame:
         .first()
     )
     pivot = busiest.id if busiest else 0
-    reached = search(_two_way(edges), 2 * edge_count, [2 * pivot, 2 * pivot + 1])
+    reached = search(_two_way(edges), [2 * pivot, 2 * pivot + 1])
     return reached.selectExpr("id", f"{pivot}L AS colour")
 
 
 def _colour_from_all(edges: Measured, attempt: int) -> DataFrame:
     """Colour each page of the two-way graph with the lowest-hashing page that reaches it."""
     two_way = _two_way(edges.frame)
-    states = checkpoint(
-        two_way.selectExpr("explode(array(src, dst)) AS id")
-        .distinct()
-        .selectExpr("id", "id div 2 AS colour", "true AS changed")
-    )
+    pages = measure(two_way.selectExpr("explode(array(src, dst)) AS id").distinct())
+    states = pages.frame.selectExpr("id", "id div 2 AS colour")
     lowest = f"min_by(colour, xxhash64({attempt}, colour))"
-    with open_channel(two_way, 2 * edges.rows) as channel:
+    changed = f"{lowest} != min(if(src = dst, colour, NULL))"
+    two_way = two_way.union(pages.frame.select("id", "id"))
+    with open_channel(two_way, 2 * edges.rows, pages.rows) as channel:
         while True:
-            offers = channel.send(states.where("changed")).selectExpr("dst", "colour", "NULL")
-            states, progress = checkpoint_observing(
-                states.selectExpr("id", "colour", "colour AS before")
-                .union(offers)
-                .groupBy("id")
-                .agg(F.expr(f"{lowest} AS colour"), F.expr(f"{lowest} != min(before) AS changed")),
-                changes=F.count_if("changed"),
-            )
+            for _ in range(PASSES_PER_CHECKPOINT):
+                states = (
+                    channel.send(states.select("id", "colour"))
+                    .groupBy(F.expr("dst AS id"))
+                    .agg(F.expr(f"{lowest} AS colour"), F.expr(f"{changed} AS changed"))
+                )
+            states, progress = checkpoint_observing(states, changes=F.count_if("changed"))
             if not progress["changes"]:
                 return states.drop("changed")
 

@@ -2,20 +2,20 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
 from fourmill.operators.graph.model import Graph, both_directions, with_group_sizes
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.settings import ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint
+from fourmill.sources.scratch import checkpoint, materialize
 
 
 def weak_components(links: DataFrame) -> DataFrame:
     """``page, component, component_size``, a component being named after its smallest page."""
     graph = Graph.from_links(links)
-    return describe_components(graph, label_islands(graph.edges))
+    return describe_components(graph, label_islands(graph.edges, graph.edge_count))
 
 
 def describe_components(graph: Graph, labels: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def describe_components(graph: Graph, labels: DataFrame) -> DataFrame:
     return join_lookup(labels, components, "label").drop("label")
 
 
-def label_islands(edges: DataFrame) -> DataFrame:
+def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
     """``id, component`` for the pages that have a neighbour; the label is one of the members.
 
     Each pass merges every page into whichever of its neighbours, or itself, hashes lowest. That
@@ -49,11 +49,10 @@ def label_islands(edges: DataFrame) -> DataFrame:
         merges.append(merge.frame)
         edges = join_lookup(edges, merge.pick(src="id", a="head"), "src")
         edges = join_lookup(edges, merge.pick(dst="id", b="head"), "dst")
-        left = measure(
-            edges.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
-        )
+        between = edges.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+        left = measure(between.distinct(), materialize)
         edges = left.frame
-        if left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
+        if left.rows <= small_remainder(edges.sparkSession, edge_count):
             break
     labels = both_directions(edges).groupBy().applyInArrow(
         remainder.label_cycles, remainder.COMPONENTS
@@ -65,6 +64,11 @@ def label_islands(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def small_remainder(spark: SparkSession, edge_count: int) -> int:
+    """The number of edges at which distributed passes may stop: a fraction that fits one task."""
+    return min(ROWS_PER_TASK.of(spark), edge_count // 4)
+
+
 def split_off_small_islands(edges: Measured) -> tuple[DataFrame, Measured | None]:
     """Separate the edges of islands that fit a task from those of larger islands, if any.
 
@@ -73,9 +77,9 @@ def split_off_small_islands(edges: Measured) -> tuple[DataFrame, Measured | None
     limit = ROWS_PER_TASK.of(edges.frame.sparkSession)
     if edges.rows <= limit:
         return edges.frame.withColumn("piece", F.lit(0)), None
-    islands = label_islands(edges.frame).toDF("src", "island")
+    islands = label_islands(edges.frame, edges.rows).toDF("src", "island")
     sized = with_group_sizes(checkpoint(join_lookup(edges.frame, islands, "src")), "island", "n")
     piece = f"pmod(xxhash64(island), {-(-edges.rows // limit)}) AS piece"
     small = sized.where(f"n <= {limit}").selectExpr("src", "dst", piece)
-    large = measure(sized.where(f"n > {limit}").select("src", "dst"))
+    large = measure(sized.where(f"n > {limit}").select("src", "dst"), materialize)
     return small, large if large.rows else None

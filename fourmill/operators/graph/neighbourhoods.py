@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.cooccurrence import Groups, shared_groups
-from fourmill.operators.graph.model import Graph, both_directions, open_channel, with_group_sizes
+from fourmill.operators.graph.model import (
+    PASSES_PER_CHECKPOINT,
+    Graph,
+    both_directions,
+    open_channel,
+    with_group_sizes,
+)
 from fourmill.operators.graph.reverse import complete_links
 from fourmill.operators.ranking import top_k_per_group
 from fourmill.operators.skew import join_lookup, measure
@@ -81,13 +87,16 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
         F.expr(f"{_VOTE_WEIGHT} div greatest(count(*) - 1, {_VOTE_DEGREE_FLOOR}) AS weight")
     )
     labels = graph.ids.selectExpr("id", "id AS community")
-    with open_channel(join_lookup(ballots, weights, "src"), 2 * graph.edge_count) as channel:
-        for _ in range(iterations):
-            labels = checkpoint(
+    ballots = join_lookup(ballots, weights, "src")
+    with open_channel(ballots, 2 * graph.edge_count, graph.pages.rows) as channel:
+        for iteration in range(1, iterations + 1):
+            labels = (
                 channel.send(labels)
                 .groupBy("dst", "community")
                 .agg(F.expr("sum(weight) AS weight"))
                 .groupBy(F.expr("dst AS id"))
                 .agg(F.expr("max(struct(weight, community)).community AS community"))
             )
+            if iteration % PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
+                labels = checkpoint(labels)
     return graph.named(with_group_sizes(labels, "community", "community_size"), "id", "community")

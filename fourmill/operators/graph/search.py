@@ -1,21 +1,19 @@
 """Breadth-first search."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
-from fourmill.operators.graph.islands import split_off_small_islands
-from fourmill.operators.graph.model import Graph, open_channel
+from fourmill.operators.graph.islands import small_remainder, split_off_small_islands
+from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Channel, Graph, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.skew import join_lookup, measure
-from fourmill.settings import ROWS_PER_TASK
 from fourmill.sources.scratch import checkpoint, checkpoint_observing
+from fourmill.sources.tables import small_table
 
 # A search that is still going after this many passes is crawling along chains. What it has not
 # reached yet is then split into islands.
-PASSES_BETWEEN_SPLITS = 16
+PASSES_BETWEEN_SPLITS = 20
 
 
 def routes_to_top_page(links: DataFrame) -> DataFrame:
@@ -25,63 +23,74 @@ def routes_to_top_page(links: DataFrame) -> DataFrame:
     """
     graph = Graph.from_links(links)
     top = graph.edges.groupBy("dst").count().orderBy(F.desc("count"), "dst").first()
-    reached = search(reverse_edges(graph.edges), graph.edge_count, [top.dst] if top else [])
+    reached = search(reverse_edges(graph.edges), [top.dst] if top else [])
     routes = graph.pages.frame.join(reached, "id", "left")
     return graph.named(routes.selectExpr("page", "hops", "via AS next_page"), "next_page")
 
 
-def search(edges: DataFrame, edge_count: int, starts: list[int]) -> DataFrame:
+def search(edges: DataFrame, starts: list[int]) -> DataFrame:
     """``id, hops, via`` for the pages that can be reached from ``starts``, at any distance.
 
     ``via`` is the smallest page one hop nearer to the starts, and null for a start.
     """
-    frontier = edges.sparkSession.range(1).select(
-        F.explode(F.lit(starts).cast("array<bigint>")).alias("id")
+    reached = small_table(
+        edges.sparkSession, [(start, 0, None) for start in starts], remainder.REACHED
     )
-    reached = frontier.selectExpr("id", "0 AS hops", "bigint(NULL) AS via")
-    edges, depth = edges.where("src != dst"), 0
+    edges, frontier, depth = edges.where("src != dst"), reached.select("id"), 0
     while True:
-        states, depth = _advance(edges, edge_count, frontier, depth)
+        states, depth = _advance(edges, frontier, depth)
         unreached = states.where("hops IS NULL").selectExpr("id AS dst")
         ahead = join_lookup(edges, unreached, "dst", "left_semi").select("src", "dst")
-        markers = states.where(f"hops = {depth}").select("id", "id")
+        markers = states.where("fresh").select("id", "id")
         small, large = split_off_small_islands(measure(ahead.union(markers)))
         finished = small.groupBy("piece").applyInArrow(remainder.finish_search, remainder.REACHED)
-        reached = reached.union(states.where("via IS NOT NULL").select("id", "hops", "via")).union(
-            finished.selectExpr("id", f"hops + {depth}", "via")
-        )
+        reached = reached.union(states.where("via IS NOT NULL").select("id", "hops", "via"))
+        reached = reached.union(finished.selectExpr("id", f"hops + {depth}", "via"))
         if large is None or large.frame.where("src = dst").isEmpty():
             return reached
         reached = checkpoint(reached)
         frontier = large.frame.where("src = dst").selectExpr("src AS id")
-        edges, edge_count = large.frame.where("src != dst"), large.rows
+        edges = large.frame.where("src != dst")
 
 
-def _advance(
-    edges: DataFrame, edge_count: int, frontier: DataFrame, depth: int
-) -> tuple[DataFrame, int]:
+def _advance(edges: DataFrame, frontier: DataFrame, depth: int) -> tuple[DataFrame, int]:
     """Expand the frontier a level per pass, until it dies out or little is left ahead of it."""
-    limit = ROWS_PER_TASK.of(edges.sparkSession)
-    states = edges.selectExpr(
-        "dst AS id", "1L AS in_degree", "int(NULL) AS hops", "bigint(NULL) AS via"
-    ).union(frontier.selectExpr("id", "0L", str(depth), "NULL"))
-    with open_channel(edges, edge_count) as channel:
-        for passes in count(1):
-            depth += 1
-            offers = channel.send(frontier).selectExpr("dst", "0L", "NULL", "NULL", "src")
+    states, size = checkpoint_observing(
+        edges.selectExpr("dst AS id", "1L AS incoming", "int(NULL) AS hops")
+        .union(frontier.selectExpr("id", "0L", str(depth)))
+        .groupBy("id")
+        .agg(F.expr("sum(incoming) AS in_degree"), F.expr("min(hops) AS hops"))
+        .selectExpr("*", "bigint(NULL) AS via", "hops IS NOT NULL AS fresh"),
+        pages=F.count("*"),
+        edges=F.expr("coalesce(sum(in_degree), 0)"),
+    )
+    limit, last = small_remainder(edges.sparkSession, size["edges"]), depth + PASSES_BETWEEN_SPLITS
+    loops = states.select("id", "id")
+    with open_channel(edges.union(loops), size["edges"], size["pages"]) as channel:
+        while depth < last:
+            for _ in range(PASSES_PER_CHECKPOINT):
+                states = _next_level(channel, states)
+            depth += PASSES_PER_CHECKPOINT
             states, progress = checkpoint_observing(
-                states.selectExpr("*", "bigint(NULL) AS offer")
-                .union(offers)
-                .groupBy("id")
-                .agg(
-                    F.expr("sum(in_degree) AS in_degree"),
-                    F.expr(f"coalesce(min(hops), if(min(offer) IS NULL, NULL, {depth})) AS hops"),
-                    F.expr("if(min(hops) IS NULL, min(offer), min(via)) AS via"),
-                ),
-                new=F.expr(f"count_if(hops = {depth})"),
+                states,
+                new=F.count_if("fresh"),
                 edges_ahead=F.expr("sum(if(hops IS NULL, in_degree, 0))"),
             )
-            frontier = states.where(f"hops = {depth}").select("id")
-            done = not progress["new"] or progress["edges_ahead"] <= limit
-            if done or passes == PASSES_BETWEEN_SPLITS:
-                return states, depth
+            if not progress["new"] or progress["new"] + progress["edges_ahead"] <= limit:
+                break
+    return states, depth
+
+
+def _next_level(channel: Channel, states: DataFrame) -> DataFrame:
+    """Each page hears from itself and from those of its predecessors that are on the frontier."""
+    return (
+        channel.send(states)
+        .where("src = dst OR fresh")
+        .groupBy(F.expr("dst AS id"))
+        .agg(
+            F.expr("min(if(src = dst, in_degree, NULL)) AS in_degree"),
+            F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
+            F.expr("if(any(hops IS NULL), min(nullif(src, dst)), min(if(src = dst, via, NULL))) via"),
+            F.expr("any(hops IS NULL) AND count(*) > 1 AS fresh"),
+        )
+    )

@@ -44,7 +44,7 @@ def backlink_reach(links: DataFrame, max_hops: int = 3, precision: int = 11) ->
         edges.groupBy(by_target).agg(F.hll_sketch_agg("src", precision).alias("sketch"))
     )
     estimates = reach.selectExpr("id", "1 AS hops", "hll_sketch_estimate(sketch) AS estimate")
-    with open_channel(edges, graph.edge_count) as channel:
+    with open_channel(edges, graph.edge_count, graph.pages.rows, 2**precision + 64) as channel:
         for hops in range(2, max_hops + 1):
             united = F.hll_union_agg("sketch").alias("sketch")
             reach = checkpoint(channel.send(reach).groupBy(by_target).agg(united))

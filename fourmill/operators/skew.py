@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint_observing
+from fourmill.sources.scratch import checkpoint, checkpoint_observing
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -23,7 +24,7 @@ _ROW_OVERHEAD_BYTES = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its row count and in-memory size."""
+    """A stored table with its row count and in-memory size."""
 
     frame: DataFrame
     rows: int
@@ -44,11 +45,11 @@ class Measured:
         return replace(self, frame=self.frame.where(condition))
 
 
-def measure(df: DataFrame) -> Measured:
-    """Checkpoint a table and weigh it in the same pass."""
+def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store a table and weigh it in the same pass."""
     cells = (_size_bytes(F.col(field.name), field.dataType) for field in df.schema)
     row_bytes = sum(cells, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    frame, totals = checkpoint_observing(df, rows=F.count("*"), size=F.sum(row_bytes))
+    frame, totals = checkpoint_observing(df, store, rows=F.count("*"), size=F.sum(row_bytes))
     return Measured(frame, totals["rows"], totals["size"] or 0)
 
 

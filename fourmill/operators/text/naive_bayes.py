@@ -13,7 +13,7 @@ WEIGHTS = Dataset("weights", "word string, label string, prior bigint, weight bi
 _UNIT = 1_000_000
 
 
-def train(texts: DataFrame, model_dir: str, smoothing: float = 30.0) -> None:
+def train(texts: DataFrame, model_dir: str, smoothing: float = 10.0) -> None:
     """Learn from the ``keywords`` and ``labels`` arrays of ``texts`` and save the model.
 
     Each word starts with ``smoothing`` imaginary texts whose labels follow the overall mix. A

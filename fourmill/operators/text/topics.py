@@ -1,19 +1,90 @@
-"""Topics of short texts, as a mixture of word distributions.
+"""Topics of short texts, by the biterm topic model of Yan, Guo, Lan and Cheng.
 
-A title has too few words to be a blend of topics, so each text is taken to have one. The mixture
-is fitted by expectation-maximisation. Its word table stays distributed: no word is cut from the
-vocabulary, and only one number per topic leaves the cluster in each iteration.
+A title has too few words to reveal a mix of topics, so the model explains which words occur
+together across all titles instead. Spark counts that once for the commonest words. Fitting topics
+to the resulting matrix, whose size is fixed, needs no further pass over the texts. A last pass
+gives every text its topic and counts all words, common or not, per topic.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.operators.ranking import top_k_per_group
-from fourmill.operators.skew import join_lookup, measure
-from fourmill.sources.scratch import checkpoint
+from fourmill.operators.arrays import lists_by_row
+from fourmill.operators.cooccurrence import Groups
+from fourmill.operators.text.keywords import count_terms
+from fourmill.operators.text.statistics import distinctive_terms
+from fourmill.sources.scratch import checkpoint_observing
 
+MAX_MODEL_WORDS = 1000
 
-def learn_topics(texts: DataFrame, topics: int = 10, iterations: int = 10, k: int = 10) -> DataFrame:
-    raise NotImplementedError
+_SMOOTHING = 0.1
+
+# Pair weights are whole numbers of this unit, so that their sums don't depend on order.
+_UNIT = 10_000
+
+
+def learn_topics(texts: DataFrame, topics: int = 10, k: int = 10, iterations: int = 150) -> DataFrame:
+    """``topic_no, place, word, occurrences, score``: the ``k`` words that mark each topic most.
+
+    ``texts`` has the array ``keywords``. Topics are numbered from the largest.
+    """
+    texts, found = checkpoint_observing(
+        texts.selectExpr("array_distinct(keywords) AS words"), count=F.count("*")
+    )
+    # A small collection supports only a small model.
+    size = min(MAX_MODEL_WORDS, 5 * topics + 4 * math.isqrt(found["count"]))
+    counts = count_terms(texts.selectExpr("explode(words) AS word"), [])
+    vocabulary = counts.orderBy(F.desc("occurrences"), "word").limit(size).toArrow()["word"]
+
+    @F.arrow_udf("array<int>")
+    def model_words(words: pa.Array) -> pa.Array:
+        codes = pc.index_in(pc.list_flatten(words), vocabulary)
+        rows = pc.list_parent_indices(words).filter(codes.is_valid())
+        return lists_by_row(rows.to_numpy(), codes.drop_null().to_numpy(), len(words))
+
+    coded = texts.withColumn("codes", model_words("words"))
+    shares, word_probabilities = _fit(_pair_weights(coded, len(vocabulary)), topics, iterations)
+
+    @F.arrow_udf("int")
+    def likeliest_topic(codes: pa.Array) -> pa.Array:
+        scores = np.tile(np.log(shares), (len(codes), 1))
+        evidence = np.log(word_probabilities)[pc.list_flatten(codes).to_numpy()]
+        np.add.at(scores, pc.list_parent_indices(codes).to_numpy(), evidence)
+        unknown = pc.list_value_length(codes).to_numpy() == 0
+        return pa.array(scores.argmax(axis=1) + 1, pa.int32(), mask=unknown)
+
+    assigned = coded.withColumn("topic_no", likeliest_topic.asNondeterministic()("codes"))
+    words = assigned.where("topic_no IS NOT NULL").selectExpr("topic_no", "explode(words) AS word")
+    return distinctive_terms(count_terms(words, ["topic_no"]), "topic_no", k)
+
+
+def _pair_weights(coded: DataFrame, size: int) -> np.ndarray:
+    """How often two model words share a text. A word weighs the same in long and short texts."""
+    blocks = (
+        coded.groupBy(F.sort_array("codes").alias("members"))
+        .count()
+        .withColumn("weight", F.expr(f"count * ({_UNIT} div greatest(size(members) - 1, 1))"))
+        .selectExpr("xxhash64(members) AS group", "1 AS chunk_no", "members", "weight")
+    )
+    pairs = Groups.from_blocks(blocks).pairs().groupBy("a", "b").sum("weight").toArrow()
+    a, b, weight = (column.to_numpy() for column in pairs.columns)
+    weights = np.zeros((size, size))
+    weights[a, b] = weights[b, a] = weight / _UNIT
+    return weights
+
+
+def _fit(weights: np.ndarray, topics: int, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+    """Topic shares, descending, and word probabilities per topic, by expectation-maximisation."""
+    noise = np.random.default_rng(0).uniform(0.9, 1.1, (len(weights), topics))
+    expected = noise * weights.sum(axis=1, keepdims=True) + _SMOOTHING
+    for _ in range(iterations):
+        joint, conditional = expected / expected.sum(), expected / expected.sum(axis=0)
+        expected = joint * (weights / (joint @ conditional.T) @ conditional) + _SMOOTHING
+    totals = expected.sum(axis=0) + _SMOOTHING
+    order = np.argsort(-totals, kind="stable")
+    return totals[order] / totals.sum(), (expected / totals)[:, order]

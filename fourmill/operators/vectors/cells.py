@@ -4,18 +4,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fourmill.operators.arrays import to_matrix
+from fourmill.operators.arrays import lists_by_row, to_matrix
 from fourmill.operators.vectors.kdtree import KdTree
 from fourmill.settings import POINTS_PER_CELL, partitions_for
-from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import checkpoint_observing
 
-ship_with_tasks(__name__)
-
 # Bounds the sample that the cutting planes are drawn from, and with it the number of cells.
 MAX_SAMPLED_VALUES = 16_000_000
 
@@ -71,7 +68,7 @@ class Cells:
         def cells_near(features: pa.Array, space: pa.Array) -> pa.Array:
             radii = np.full(len(space), radius)
             rows, cells = tree.touched(to_matrix(features), radii, space.to_numpy())
-            return cell_lists(rows, cells, len(space))
+            return lists_by_row(rows, cells, len(space))
 
         return df.withColumn("cell", F.explode(cells_near("features", "space")))
 
@@ -84,31 +81,25 @@ class Cells:
         that each get a copy of its points.
         """
         spark = probes.sparkSession
-        # One row per cell at most, which the bounded sample keeps small enough to broadcast.
+        # One number per cell, and the bounded sample bounds the cells.
         load = probes.groupBy("cell").count().toArrow()
-        counts = load["count"].to_numpy()
+        counts = np.zeros(len(self.tree.axis), dtype=np.int64)
+        counts[load["cell"].to_numpy()] = load["count"].to_numpy()
         per_core = counts.sum() // spark.sparkContext.defaultParallelism
         per_shard = min(POINTS_PER_CELL.of(spark), max(per_core, _SMALLEST_USEFUL_SHARD))
-        shard_counts = -(-counts // per_shard)
-        shards = F.broadcast(spark.createDataFrame(load.set_column(1, "shards", [shard_counts])))
-        dice = F.xxhash64(*probes.columns, F.spark_partition_id())
-        width = partitions_for(spark, int(shard_counts.sum()), 1)
+        shard_counts = (-(-counts // per_shard)).tolist()
+        shards = F.from_json(F.lit(str(shard_counts)), "array<bigint>")[F.col("cell")]
+        width = partitions_for(spark, sum(shard_counts), 1)
 
-        def grouped(df: DataFrame, shard: F.Column):
-            sharded = df.join(shards, "cell").withColumn("shard", shard).drop("shards")
+        def grouped(df: DataFrame, shard: Column) -> GroupedData:
             # Fresh column identities keep the two sides apart when they share an ancestor.
-            sharded = sharded.toDF(*sharded.columns)
+            sharded = df.withColumn("shard", shard).toDF(*df.columns, "shard")
             return sharded.repartition(width, "cell", "shard").groupBy("cell", "shard")
 
-        copies = grouped(self.points, F.expr("explode(sequence(0L, shards - 1))"))
-        return grouped(probes, F.pmod(dice, "shards")).cogroup(copies).applyInArrow(task, schema)
-
-
-def cell_lists(rows: np.ndarray, cells: np.ndarray, length: int) -> pa.Array:
-    """(row, cell) pairs as one list of cells for each of ``length`` rows."""
-    order = np.argsort(rows, kind="stable")
-    offsets = np.searchsorted(rows[order], np.arange(length + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, cells[order])
+        one_shard = F.pmod(F.xxhash64(*probes.columns, F.spark_partition_id()), shards) + 1
+        every_shard = F.explode(F.when(shards > 0, F.sequence(F.lit(1), shards)))
+        copies = grouped(self.points, every_shard)
+        return grouped(probes, one_shard).cogroup(copies).applyInArrow(task, schema)
 
 
 def _sample(points: DataFrame, fraction: float, spaces: int) -> list[np.ndarray]:

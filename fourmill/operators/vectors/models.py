@@ -13,6 +13,7 @@ from fourmill.functions.numeric import (
 from fourmill.operators.vectors.classify import split_by_label
 from fourmill.sources.scratch import checkpoint
 from fourmill.sources.store import Dataset, Store
+from fourmill.sources.tables import small_table
 
 CLASSES = Dataset(
     "classes", "label string, bias double, mean array<double>, whitening array<array<double>>"
@@ -91,7 +92,7 @@ def train_gaussian(labelled: DataFrame, width: int, model_dir: str) -> None:
         model.append((row.label, float(bias), row.mean, np.linalg.inv(root).tolist()))
     spark = labelled.sparkSession
     with Store(spark, model_dir).change() as change:
-        change.replace(CLASSES, spark.createDataFrame(model, CLASSES.schema))
+        change.replace(CLASSES, small_table(spark, model, CLASSES.schema))
 
 
 def predict_gaussian(samples: DataFrame, model_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from fourmill.operators.arrays import to_matrix
+from fourmill.operators.arrays import lists_by_row, to_matrix
 from fourmill.operators.ranking import first_k_per_group, nearest_k_per_group
 from fourmill.operators.vectors.blocks import Block
-from fourmill.operators.vectors.cells import Cells, cell_lists
+from fourmill.operators.vectors.cells import Cells
 from fourmill.operators.vectors.kdtree import KdTree
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import checkpoint
@@ -135,7 +135,7 @@ def _nearest_in_cell(
         travelling = farthest[near[away]]
         staying = ~np.isin(np.arange(len(rows)), travelling)
         columns["features"] = probes["features"].take(pa.array(rows, mask=staying))
-        columns["other_cells"] = cell_lists(travelling, cells[away], len(rows))
+        columns["other_cells"] = lists_by_row(travelling, cells[away], len(rows))
     return pa.table(columns)
 
 

@@ -73,14 +73,9 @@ def document_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent keywords of long documents, per language and per source."""
     documents = read_table(spark, data_dir, "documents", spread=True)
     words = keywords.explode_keywords(documents, "text", _stop_words(spark, data_dir))
-    counts = (
-        keywords.count_terms(words, ["lang", "source"])
-        .selectExpr("*", "explode(map('lang', lang, 'source', source)) AS (tag_kind, tag)")
-        .where("tag IS NOT NULL")
-        .groupBy("tag_kind", "tag", "word")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    return keywords.rank_terms(counts, ["tag_kind", "tag"])
+    tags = "stack(2, 'lang', lang, 'source', source) AS (tag_kind, tag)"
+    tagged = words.selectExpr(tags, "word").where("tag IS NOT NULL")
+    return keywords.top_terms(tagged, ["tag_kind", "tag"])
 
 
 def genre_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

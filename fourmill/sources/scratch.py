@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,8 +34,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_observing(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and take whole-table aggregates in the same pass."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, which also resets Spark's size estimate.
+
+    A checkpoint inherits the estimate of its query, and a join multiplies estimates. In a loop
+    that joins a table with its own summary, the number would soon have millions of digits.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_observing(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``df`` and take whole-table aggregates in the same pass."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
-    return checkpoint(df.observe(observation, *named)), observation.get
+    return store(df.observe(observation, *named)), observation.get

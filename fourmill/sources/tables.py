@@ -1,6 +1,11 @@
 """The Parquet tables that the ready-made plans read, with their declared schemas."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fourmill.sources.filesystem import FileSystem
 
@@ -28,7 +33,7 @@ SCHEMAS = {
     ),
 }
 
-_WORTH_SPREADING_BYTES = 2 << 20
+_WORTH_SPREADING_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -46,3 +51,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         if _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES / 2:
             return table.repartition(cores, table.columns[0])
     return table
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that lives in the query plan and needs no Python worker to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,9 +1,11 @@
 """Helpers that the tests share."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fourmill import settings
+from fourmill.sources.filesystem import FileSystem
 from fourmill.sources.tables import SCHEMAS
 
 # Limits so low that small tables take the routes meant for huge and skewed ones.
@@ -85,6 +88,45 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(found, rows(expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def write_file(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Raise ``Stop`` just before, or just after, a store's commit record ``number`` appears."""
+    create_text = FileSystem.create_text
+
+    def stop(files: FileSystem, path: str, text: str) -> None:
+        fatal = path.endswith(f"/{number:08d}.json")
+        if published or not fatal:
+            create_text(files, path, text)
+        if fatal:
+            raise Stop
+
+    with mock.patch.object(FileSystem, "create_text", stop):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
