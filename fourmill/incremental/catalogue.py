@@ -60,7 +60,7 @@ def current_movies(store: Store) -> DataFrame:
 def refresh_keywords(
     store: Store, movies: DataFrame, changes: DataFrame, stop_words: StopWords = None, k: int = 10
 ) -> None:
-    """Merge changes like ``merge_changes``, and record each genre's top keywords after each delivery.
+    """Do as ``merge_changes`` does, and record each genre's top keywords after each delivery.
 
     Only the movies that a delivery changes are tokenized: their old titles are subtracted from
     the stored counts and their new ones added.
@@ -78,7 +78,7 @@ def refresh_keywords(
     if not store.version:
         with store.change() as change:
             change.replace(CATALOGUE, _original_versions(movies))
-            change.add({COUNTS: keywords(movies.selectExpr("title", "genres", "1L AS occurrences"))})
+            change.add({COUNTS: keywords(movies.withColumn("occurrences", F.lit(1)))})
     elif COUNTS.name not in store.parts:
         raise ValueError(f"{store.path} was started without keyword counts")
     apply_deliveries(store, changes, apply)

@@ -5,8 +5,9 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import is_finite, row_sum_squares
+from fourmill.functions.numeric import is_finite
 from fourmill.incremental.deliveries import apply_deliveries
+from fourmill.operators.matrix.norms import explode_cells
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.sources.store import Change, Dataset, Store
 from fourmill.sources.tables import SCHEMAS
@@ -19,7 +20,9 @@ def _latest_edits(edits: DataFrame) -> DataFrame:
 
 ORIGINALS = Dataset("originals", f"{SCHEMAS['matrix_rows']}, cell_count int")
 EDITS = Dataset(
-    "edits", "row_id bigint, col_no int, edited_at timestamp, edit_id bigint, new_val double", _latest_edits
+    "edits",
+    "row_id bigint, col_no int, edited_at timestamp, edit_id bigint, new_val double",
+    _latest_edits,
 )
 INVALID_EDITS = Dataset("rejected", f"{SCHEMAS['matrix_edits']}, reason string")
 
@@ -36,8 +39,9 @@ def merge_edits(store: Store, rows: DataFrame, edits: DataFrame) -> None:
     the delivery and the row lengths. The wide rows are rewritten once, after the last delivery.
     """
     if ORIGINALS.name not in store.parts:
+        sized = rows.selectExpr("*", "coalesce(array_size(vals), 0) AS cell_count")
         with store.change() as change:
-            change.replace(ORIGINALS, rows.selectExpr("*", "nvl(array_size(vals), 0) AS cell_count"))
+            change.replace(ORIGINALS, sized)
 
     @cache
     def lengths() -> Measured:
@@ -51,9 +55,8 @@ def merge_edits(store: Store, rows: DataFrame, edits: DataFrame) -> None:
 
     def apply(change: Change, delivery: DataFrame, _: int) -> None:
         judged = join_lookup(delivery, lengths(), "row_id", "left").withColumn("reason", reason)
-        change.add(
-            {EDITS: judged.where("reason IS NULL"), INVALID_EDITS: judged.where("reason IS NOT NULL")}
-        )
+        valid = F.isnull("reason")
+        change.add({EDITS: judged.where(valid), INVALID_EDITS: judged.where(~valid)})
 
     apply_deliveries(store, edits, apply)
     applied = store.notes.get("deliveries", [])
@@ -82,22 +85,16 @@ def drift(store: Store) -> DataFrame:
 
     Null, NaN and infinite cells count as 0.
     """
-
-    def cleaned(vals: str) -> F.Column:
-        return F.transform(F.expr(vals), lambda x: F.when(is_finite(x), x).otherwise(0.0))
-
-    def norm(vals: F.Column | str) -> F.Column:
-        return F.sqrt(F.sum(row_sum_squares(vals)))
-
-    before, after = cleaned("coalesce(old_vals, vals, array())"), cleaned("coalesce(vals, array())")
+    cells = explode_cells(store.read(MATRICES), keep_empty=True)
+    old, new = F.expr("if(old_vals IS NULL, val, old_vals[col_no - 1])"), F.col("val")
+    before, after = (F.when(is_finite(cell), cell).otherwise(0.0) for cell in (old, new))
     return (
-        store.read(MATRICES)
-        .withColumns({"before": before, "after": after})
+        cells.withColumns({"before": before, "after": after})
         .groupBy("matrix_name")
         .agg(
-            F.sum("edited_cells").alias("edited_cells"),
-            norm("before").alias("norm_before"),
-            norm("after").alias("norm_after"),
-            norm(F.expr("zip_with(after, before, (x, y) -> x - y)")).alias("change_norm"),
+            F.expr("sum(if(col_no = 1, edited_cells, 0)) AS edited_cells"),
+            F.expr("sqrt(sum(before * before)) AS norm_before"),
+            F.expr("sqrt(sum(after * after)) AS norm_after"),
+            F.expr("sqrt(sum((after - before) * (after - before))) AS change_norm"),
         )
     )

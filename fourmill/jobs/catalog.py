@@ -22,7 +22,7 @@ from fourmill.sources.formats import (
 )
 from fourmill.sources.key_value import read_key_value, write_key_value
 from fourmill.sources.lines import Paths, read_lines, read_numbered_lines
-from fourmill.sources.scratch import checkpoint
+from fourmill.sources.scratch import checkpoint, materialize
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
@@ -97,9 +97,11 @@ class ReverseLinks(Job):
     sources_per_line: int | None = None
 
     def compute(self, rows: DataFrame) -> DataFrame:
+        # Hubs and ordinary pages are read separately, so the text is parsed once beforehand.
+        links = materialize(rows.select("src", "dst"))
         if self.sources_per_line is None:
-            return reverse_graph(rows)
-        return reverse_graph_in_chunks(rows, self.sources_per_line)
+            return reverse_graph(links)
+        return reverse_graph_in_chunks(links, self.sources_per_line)
 
     def write(self, result: DataFrame, folder: str) -> None:
         write_key_value(result, folder, "dst", "sources")

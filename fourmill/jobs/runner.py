@@ -66,7 +66,7 @@ def run_job(
         change.replace(MALFORMED, _counted(_malformed(job, _counted(lines, read)), set_aside))
         result = job.compute(job.line_format.parse(lines))
         job.write(_counted(result, written), change.replace_files(RESULT))
-        report = JobReport(job.name, run_no, *(seen.get["n"] for seen in (read, set_aside, written)))
+        report = JobReport(job.name, run_no, read.get["n"], set_aside.get["n"], written.get["n"])
         if before_publish:
             before_publish(report)
         change.notes.update(work=work, report=asdict(report))

@@ -34,7 +34,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # A score is the page's inflow plus a base that all pages share. Keeping the base out of the
     # pass over the edges lets Spark reuse that pass's compiled code.
     base, stranded_inflow = 1 / page_count, 0.0
-    with open_channel(edges, graph.edge_count, page_count) as channel:
+    with open_channel(edges, page_count) as channel:
         for _ in range(iterations):
             shares = states.selectExpr("id", f"try_divide({base!r}D + inflow, out_degree) AS share")
             stranded = found["dead_ends"] * base + stranded_inflow
@@ -54,8 +54,8 @@ def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
     graph = Graph.from_links(links)
     hubs = graph.ids.selectExpr("id", "1D AS score")
     with (
-        open_channel(graph.edges, graph.edge_count, graph.pages.rows) as forward,
-        open_channel(reverse_edges(graph.edges), graph.edge_count, graph.pages.rows) as backward,
+        open_channel(graph.edges, graph.pages.rows) as forward,
+        open_channel(reverse_edges(graph.edges), graph.pages.rows) as backward,
     ):
         for iteration in range(1, iterations):
             hubs = _summed(backward, _summed(forward, hubs))

@@ -10,15 +10,18 @@ from fourmill.operators.graph.islands import describe_components, split_off_smal
 from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Graph, open_channel
 from fourmill.operators.graph.search import search
 from fourmill.operators.skew import Measured, join_lookup, measure
-from fourmill.sources.scratch import checkpoint_observing
+from fourmill.settings import ROWS_PER_TASK
+from fourmill.sources.scratch import checkpoint_observing, materialize
+
+_WORTHWHILE_SHRINK = 0.9
 
 
 def strong_components(links: DataFrame) -> DataFrame:
     """``page, component, component_size`` for the groups of pages that all reach each other.
 
     One search, forward and backward from a well-linked page, finds the giant component that a
-    web graph has. What is left falls into islands. Small ones are solved side by side in tasks,
-    and large ones are cut further by two-way colouring until they are small too.
+    web graph has. What is left is trimmed of dead ends and falls into islands. Small ones are
+    solved side by side in tasks, and large ones are cut by two-way colouring until they are small.
     """
     graph = Graph.from_links(links)
     edges = graph.edges.where("src != dst")
@@ -26,7 +29,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     labels = graph.ids.selectExpr("id", "id AS component").where("false")
     for attempt in count():
         settled, undecided = _separate(edges, colours)
-        small, large = split_off_small_islands(undecided)
+        small, large = split_off_small_islands(_trimmed(undecided))
         solved = small.groupBy("piece").applyInArrow(remainder.label_cycles, remainder.COMPONENTS)
         labels = labels.union(settled).union(solved)
         if large is None:
@@ -43,13 +46,7 @@ def _two_way(edges: DataFrame) -> DataFrame:
 
 def _colour_from_pivot(edges: DataFrame) -> DataFrame:
     """Colour, in the two-way graph, what the page with most paths through it reaches."""
-    busiest = (
-        edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
-        .groupBy("id")
-        .agg(F.expr("double(sum(outgoing)) * sum(1 - outgoing) AS paths"))
-        .orderBy(F.desc("paths"), "id")
-        .first()
-    )
+    busiest = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
     pivot = busiest.id if busiest else 0
     reached = search(_two_way(edges), [2 * pivot, 2 * pivot + 1])
     return reached.selectExpr("id", f"{pivot}L AS colour")
@@ -63,7 +60,7 @@ def _colour_from_all(edges: Measured, attempt: int) -> DataFrame:
     lowest = f"min_by(colour, xxhash64({attempt}, colour))"
     changed = f"{lowest} != min(if(src = dst, colour, NULL))"
     two_way = two_way.union(pages.frame.select("id", "id"))
-    with open_channel(two_way, 2 * edges.rows, pages.rows) as channel:
+    with open_channel(two_way, pages.rows) as channel:
         while True:
             for _ in range(PASSES_PER_CHECKPOINT):
                 states = (
@@ -88,10 +85,32 @@ def _separate(edges: DataFrame, colours: DataFrame) -> tuple[DataFrame, Measured
             F.expr("min(colour) FILTER (WHERE id % 2 = 1) AS backward"),
         )
     )
-    edges = join_lookup(edges, pages.pick("forward", "backward", src="page"), "src", "left")
-    edges = join_lookup(edges, pages.pick(dst="page", fore="forward", back="backward"), "dst", "left")
+    at_source = pages.pick("forward", "backward", src="page")
+    at_target = pages.pick(dst="page", dst_forward="forward", dst_backward="backward")
+    edges = join_lookup(join_lookup(edges, at_source, "src", "left"), at_target, "dst", "left")
     undecided = edges.where(
-        "forward <=> fore AND backward <=> back AND (forward = backward) IS NOT TRUE"
+        "forward <=> dst_forward AND backward <=> dst_backward AND (forward = backward) IS NOT TRUE"
     )
     settled = pages.frame.where("forward = backward").select("page", "forward")
     return settled, measure(undecided.select("src", "dst"))
+
+
+def _trimmed(edges: Measured) -> Measured:
+    """Peel off the pages without in-links or out-links, for as long as that pays."""
+    while edges.rows > ROWS_PER_TASK.of(edges.frame.sparkSession):
+        passable = measure(_paths_through(edges.frame).where("paths > 0"))
+        kept = join_lookup(edges.frame, passable.pick(src="id"), "src", "left_semi")
+        kept = join_lookup(kept, passable.pick(dst="id"), "dst", "left_semi")
+        before, edges = edges.rows, measure(kept.select("src", "dst"), materialize)
+        if edges.rows > _WORTHWHILE_SHRINK * before:
+            break
+    return edges
+
+
+def _paths_through(edges: DataFrame) -> DataFrame:
+    """``id, paths``: each page's in-degree times its out-degree."""
+    return (
+        edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
+        .groupBy("id")
+        .agg(F.expr("double(sum(outgoing)) * sum(1 - outgoing) AS paths"))
+    )

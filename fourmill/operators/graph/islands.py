@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
@@ -38,7 +38,8 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
     removes a constant share of the pages in expectation, so even a long chain takes a logarithmic
     number of passes (the randomised contraction of Bögeholz, Brand and Todor).
     """
-    merges = []
+    # The passes go on until what is left is both a fraction of the graph and fit for one task.
+    small, merges = min(ROWS_PER_TASK.of(edges.sparkSession), edge_count // 4), []
     for level in count():
         merge = measure(
             both_directions(edges)
@@ -52,7 +53,7 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
         between = edges.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
         left = measure(between.distinct(), materialize)
         edges = left.frame
-        if left.rows <= small_remainder(edges.sparkSession, edge_count):
+        if left.rows <= small:
             break
     labels = both_directions(edges).groupBy().applyInArrow(
         remainder.label_cycles, remainder.COMPONENTS
@@ -64,11 +65,6 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
     return labels
 
 
-def small_remainder(spark: SparkSession, edge_count: int) -> int:
-    """The number of edges at which distributed passes may stop: a fraction that fits one task."""
-    return min(ROWS_PER_TASK.of(spark), edge_count // 4)
-
-
 def split_off_small_islands(edges: Measured) -> tuple[DataFrame, Measured | None]:
     """Separate the edges of islands that fit a task from those of larger islands, if any.
 

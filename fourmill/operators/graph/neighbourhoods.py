@@ -88,7 +88,7 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     )
     labels = graph.ids.selectExpr("id", "id AS community")
     ballots = join_lookup(ballots, weights, "src")
-    with open_channel(ballots, 2 * graph.edge_count, graph.pages.rows) as channel:
+    with open_channel(ballots, graph.pages.rows) as channel:
         for iteration in range(1, iterations + 1):
             labels = (
                 channel.send(labels)

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
-from fourmill.operators.graph.islands import small_remainder, split_off_small_islands
+from fourmill.operators.graph.islands import split_off_small_islands
 from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Channel, Graph, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.skew import join_lookup, measure
-from fourmill.sources.scratch import checkpoint, checkpoint_observing
+from fourmill.settings import ROWS_PER_TASK
+from fourmill.sources.scratch import checkpoint, checkpoint_observing, materialize
 from fourmill.sources.tables import small_table
 
 # A search that is still going after this many passes is crawling along chains. What it has not
 # reached yet is then split into islands.
-PASSES_BETWEEN_SPLITS = 20
+PASSES_BETWEEN_SPLITS = 40
+
+# Once this share of the pages is reached, the search goes on with only the edges ahead of it.
+_COVERED_SHARE = 0.75
 
 
 def routes_to_top_page(links: DataFrame) -> DataFrame:
@@ -38,59 +42,58 @@ def search(edges: DataFrame, starts: list[int]) -> DataFrame:
     )
     edges, frontier, depth = edges.where("src != dst"), reached.select("id"), 0
     while True:
-        states, depth = _advance(edges, frontier, depth)
-        unreached = states.where("hops IS NULL").selectExpr("id AS dst")
-        ahead = join_lookup(edges, unreached, "dst", "left_semi").select("src", "dst")
+        states, passes, alive = _advance(edges, frontier)
+        reached = reached.union(_deeper(states.where("hops > 0"), depth))
+        if not alive:
+            return reached
+        depth += passes
+        ahead = join_lookup(edges, states.selectExpr("id AS dst"), "dst", "left_anti")
+        # The frontier travels with the edges ahead of it, as edges from a page to itself.
         markers = states.where("fresh").select("id", "id")
-        small, large = split_off_small_islands(measure(ahead.union(markers)))
-        finished = small.groupBy("piece").applyInArrow(remainder.finish_search, remainder.REACHED)
-        reached = reached.union(states.where("via IS NOT NULL").select("id", "hops", "via"))
-        reached = reached.union(finished.selectExpr("id", f"hops + {depth}", "via"))
-        if large is None or large.frame.where("src = dst").isEmpty():
+        left = measure(ahead.select("src", "dst").union(markers), materialize)
+        if passes >= PASSES_BETWEEN_SPLITS or left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
+            small, left = split_off_small_islands(left)
+            ends = small.groupBy("piece").applyInArrow(remainder.finish_search, remainder.REACHED)
+            reached = reached.union(_deeper(ends, depth))
+        if left is None:
             return reached
         reached = checkpoint(reached)
-        frontier = large.frame.where("src = dst").selectExpr("src AS id")
-        edges = large.frame.where("src != dst")
-
-
-def _advance(edges: DataFrame, frontier: DataFrame, depth: int) -> tuple[DataFrame, int]:
-    """Expand the frontier a level per pass, until it dies out or little is left ahead of it."""
-    states, size = checkpoint_observing(
-        edges.selectExpr("dst AS id", "1L AS incoming", "int(NULL) AS hops")
-        .union(frontier.selectExpr("id", "0L", str(depth)))
-        .groupBy("id")
-        .agg(F.expr("sum(incoming) AS in_degree"), F.expr("min(hops) AS hops"))
-        .selectExpr("*", "bigint(NULL) AS via", "hops IS NOT NULL AS fresh"),
-        pages=F.count("*"),
-        edges=F.expr("coalesce(sum(in_degree), 0)"),
-    )
-    limit, last = small_remainder(edges.sparkSession, size["edges"]), depth + PASSES_BETWEEN_SPLITS
-    loops = states.select("id", "id")
-    with open_channel(edges.union(loops), size["edges"], size["pages"]) as channel:
-        while depth < last:
+        frontier = left.frame.where("src = dst").selectExpr("src AS id")
+        edges = left.frame.where("src != dst")
+
+
+def _deeper(found: DataFrame, depth: int) -> DataFrame:
+    return found.selectExpr("id", f"hops + {depth} AS hops", "via")
+
+
+def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Expand a frontier by a level per pass, until it dies out or has covered most pages.
+
+    Returns the pages reached, the passes made and whether there still is a frontier.
+    """
+    pages = measure(edges.select("dst").union(frontier).distinct())
+    states = frontier.selectExpr("id", "0 AS hops", "bigint(NULL) AS via", "true AS fresh")
+    passes = 0
+    with open_channel(edges.union(pages.frame.select("dst", "dst")), pages.rows) as channel:
+        while True:
             for _ in range(PASSES_PER_CHECKPOINT):
                 states = _next_level(channel, states)
-            depth += PASSES_PER_CHECKPOINT
-            states, progress = checkpoint_observing(
-                states,
-                new=F.count_if("fresh"),
-                edges_ahead=F.expr("sum(if(hops IS NULL, in_degree, 0))"),
-            )
-            if not progress["new"] or progress["new"] + progress["edges_ahead"] <= limit:
-                break
-    return states, depth
+            passes += PASSES_PER_CHECKPOINT
+            states, found = checkpoint_observing(states, all=F.count("*"), new=F.count_if("fresh"))
+            mostly_covered = found["all"] >= _COVERED_SHARE * pages.rows
+            if not found["new"] or mostly_covered or passes >= PASSES_BETWEEN_SPLITS:
+                return states, passes, found["new"] > 0
 
 
 def _next_level(channel: Channel, states: DataFrame) -> DataFrame:
-    """Each page hears from itself and from those of its predecessors that are on the frontier."""
+    """A reached page hears from itself, and any page from its predecessors on the frontier."""
     return (
         channel.send(states)
         .where("src = dst OR fresh")
         .groupBy(F.expr("dst AS id"))
         .agg(
-            F.expr("min(if(src = dst, in_degree, NULL)) AS in_degree"),
             F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
-            F.expr("if(any(hops IS NULL), min(nullif(src, dst)), min(if(src = dst, via, NULL))) via"),
-            F.expr("any(hops IS NULL) AND count(*) > 1 AS fresh"),
+            F.expr("if(any(src = dst), min(if(src = dst, via, NULL)), min(src)) AS via"),
+            F.expr("NOT any(src = dst) AS fresh"),
         )
     )

@@ -1,4 +1,4 @@
-"""Distinct counts over the link graph from HyperLogLog sketches, which have a fixed largest size."""
+"""Distinct counts over the link graph from HyperLogLog sketches, whose size is bounded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,8 @@ def source_sketches(links: DataFrame, by: str, precision: int = 14) -> DataFrame
     The standard error is 1.04 / sqrt(2 ** precision); a page with few sources takes a few bytes.
     """
     # Sources are hashed first because the sketch would ignore an empty string.
-    return complete_links(links).groupBy("dst", by).agg(
-        F.count("*").alias("link_count"),
-        F.hll_sketch_agg(F.xxhash64("src"), precision).alias("sketch"),
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("src"), precision).alias("sketch")
+    return complete_links(links).groupBy("dst", by).agg(F.count("*").alias("link_count"), sketch)
 
 
 def estimate_sources(sketches: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def backlink_reach(links: DataFrame, max_hops: int = 3, precision: int = 11) ->
         edges.groupBy(by_target).agg(F.hll_sketch_agg("src", precision).alias("sketch"))
     )
     estimates = reach.selectExpr("id", "1 AS hops", "hll_sketch_estimate(sketch) AS estimate")
-    with open_channel(edges, graph.edge_count, graph.pages.rows, 2**precision + 64) as channel:
+    with open_channel(edges, graph.pages.rows, 2**precision + 64) as channel:
         for hops in range(2, max_hops + 1):
             united = F.hll_union_agg("sketch").alias("sketch")
             reach = checkpoint(channel.send(reach).groupBy(by_target).agg(united))

@@ -1,20 +1,39 @@
-"""Norms and column profiles. Rows are reduced where they lie; only partial sums are shuffled."""
+"""Norms and column profiles. Rows are reduced where they lie; only partial sums are shuffled.
+
+Cells are exploded straight into an aggregation. That compiles to one tight loop, and is several
+times faster than folding each row with an array lambda, which Spark interprets.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import is_finite, norm_from_squares, row_sum_squares
+from fourmill.functions.numeric import is_finite, norm_from_squares
 from fourmill.operators.skew import join_lookup
+from fourmill.sources.scratch import checkpoint
 
 _HASH_RANGE = 1 << 40
+_SQUARES = "coalesce(sum(val * val), 0D)"
+
+
+def explode_cells(rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Replace ``vals`` by one row per cell, with ``col_no`` from 1 and ``val``.
+
+    With ``keep_empty``, a row without cells yields one record with ``col_no`` 0 and no value, so
+    that every row has exactly one record with ``col_no <= 1``.
+    """
+    others = [name for name in rows.columns if name != "vals"]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    cells = rows.select(*others, explode("vals").alias("col_no", "val"))
+    return cells.withColumn("col_no", F.expr("coalesce(col_no + 1, 0)"))
 
 
 def total_sum_squares(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total``, the sum of all squared cells, overall or per group. No rows give no row."""
-    totals = rows.groupBy(*by).agg(F.sum(row_sum_squares("vals")).alias("total"))
-    return totals.where("total IS NOT NULL")
+    cells = explode_cells(rows.select(*by, F.expr("cast(vals AS array<double>)")), keep_empty=True)
+    totals = cells.groupBy(*by).agg(F.expr(f"{_SQUARES} AS total"), F.expr("count(*) AS records"))
+    return totals.where("records > 0").drop("records")
 
 
 def frobenius_norm(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -22,53 +41,44 @@ def frobenius_norm(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return total_sum_squares(rows, by).select(*by, norm_from_squares("total").alias("norm"))
 
 
-def explode_cells(rows: DataFrame) -> DataFrame:
-    """Replace ``vals`` by one row per cell, with ``col_no`` from 1 and ``val``."""
-    others = [name for name in rows.columns if name != "vals"]
-    cells = rows.select(*others, F.posexplode("vals").alias("col_no", "val"))
-    return cells.withColumn("col_no", F.expr("col_no + 1"))
-
-
 def row_norms(rows: DataFrame) -> DataFrame:
     """Each row's size, sum of squares, norm and share of its matrix's squared norm."""
-    totals = total_sum_squares(rows, ["matrix_name"])
-    measured = rows.select(
-        "row_id",
-        "matrix_name",
-        F.size("vals").alias("cell_count"),
-        row_sum_squares("vals").alias("sum_squares"),
+    measured = checkpoint(
+        explode_cells(rows, keep_empty=True)
+        .groupBy("row_id", "matrix_name")
+        .agg(F.expr("max(col_no) AS cell_count"), F.expr(f"{_SQUARES} AS sum_squares"))
     )
+    totals = measured.groupBy("matrix_name").agg(F.sum("sum_squares").alias("total"))
     return join_lookup(measured, totals, "matrix_name").selectExpr(
         *measured.columns, "sqrt(sum_squares) AS norm", "try_divide(sum_squares, total) AS share"
     )
 
 
 def normalize(rows: DataFrame) -> DataFrame:
-    """Divide each matrix by its Frobenius norm. A matrix of zeros stays as it is."""
-    scaled = F.expr("transform(vals, x -> if(norm = 0, 0D, x / norm))")
-    norms = frobenius_norm(rows, ["matrix_name"])
-    return join_lookup(rows, norms, "matrix_name").withColumn("vals", scaled).select(*rows.columns)
+    """The cells of each matrix divided by its Frobenius norm. A matrix of zeros stays as it is."""
+    cells = explode_cells(join_lookup(rows, frobenius_norm(rows, ["matrix_name"]), "matrix_name"))
+    return cells.selectExpr("row_id", "col_no", "matrix_name", "if(norm = 0, 0D, val / norm) val")
 
 
 def matrix_norms(rows: DataFrame) -> DataFrame:
     """Each matrix's Frobenius, row-sum, column-sum and largest-cell norms, in one scan."""
-    # An empty row still yields one record, in a column of its own, so that it is counted.
-    cells = rows.selectExpr(
-        "matrix_name", "vals", "aggregate(vals, 0D, (total, x) -> total + abs(x)) AS row_sum"
-    ).selectExpr("matrix_name", "row_sum", "posexplode_outer(vals)")
-    columns = cells.groupBy("matrix_name", "pos").agg(
-        F.expr("count(*) AS height"),
-        F.expr("sum(col * col) AS squares"),
-        F.expr("max(row_sum) AS row_sum"),
-        F.expr("sum(abs(col)) AS column_sum"),
-        F.expr("max(abs(col)) AS largest"),
+    by_row, by_column = ["matrix_name", "row_id"], ["matrix_name", "col_no"]
+    lines = (
+        explode_cells(rows, keep_empty=True)
+        .groupingSets([by_row, by_column], "matrix_name", "row_id", "col_no")
+        .agg(
+            F.expr("col_no IS NULL AS is_row"),
+            F.expr(f"{_SQUARES} AS squares"),
+            F.expr("coalesce(sum(abs(val)), 0D) AS total"),
+            F.expr("coalesce(max(abs(val)), 0D) AS largest"),
+        )
     )
-    return columns.groupBy("matrix_name").agg(
-        F.expr("sum(if(pos > 0, 0, height)) AS row_count"),
-        F.expr("sqrt(coalesce(sum(squares), 0D)) AS frobenius"),
-        F.expr("max(row_sum) AS max_row_sum"),
-        F.expr("coalesce(max(column_sum), 0D) AS max_column_sum"),
-        F.expr("coalesce(max(largest), 0D) AS max_abs"),
+    return lines.groupBy("matrix_name").agg(
+        F.expr("count_if(is_row) AS row_count"),
+        F.expr("sqrt(sum(if(is_row, squares, 0D))) AS frobenius"),
+        F.expr("max(if(is_row, total, 0D)) AS max_row_sum"),
+        F.expr("max(if(is_row, 0D, total)) AS max_column_sum"),
+        F.expr("max(largest) AS max_abs"),
     )
 
 
@@ -94,10 +104,14 @@ def sampled_norms(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
     """Estimate each Frobenius norm from rows drawn by a hash of ``row_id``, so repeatably."""
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    drawn = F.expr(f"pmod(xxhash64({seed}, row_id), {_HASH_RANGE}) < {int(fraction * _HASH_RANGE)}")
-    squares = F.sum(F.when(drawn, row_sum_squares("vals")).otherwise(0.0))
-    return rows.groupBy("matrix_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(drawn).alias("sampled_rows"),
-        norm_from_squares(squares / fraction).alias("norm_estimate"),
+    drawn = f"pmod(xxhash64({seed}, row_id), {_HASH_RANGE}) < {int(fraction * _HASH_RANGE)}"
+    sample = rows.selectExpr("matrix_name", f"{drawn} AS drawn", f"if({drawn}, vals, NULL) AS vals")
+    return (
+        explode_cells(sample, keep_empty=True)
+        .groupBy("matrix_name")
+        .agg(
+            F.expr("count_if(col_no <= 1) AS row_count"),
+            F.expr("count_if(col_no <= 1 AND drawn) AS sampled_rows"),
+            F.expr(f"sqrt({_SQUARES} / {fraction!r}D) AS norm_estimate"),
+        )
     )

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import dot_product, is_finite
+from fourmill.functions.numeric import is_finite
 from fourmill.operators.arrays import to_lists, to_matrix
+from fourmill.operators.matrix.norms import explode_cells
 from fourmill.operators.matrix.summary import Factor, from_factors
 from fourmill.operators.skew import join_lookup
 from fourmill.sources.store import Dataset
@@ -69,12 +70,23 @@ def principal_directions(rows: DataFrame, count: int = 3, min_rows: int = 10) ->
     return from_factors(rows, learn, "means array<double>, directions array<array<double>>")
 
 
-def project(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace ``vals`` by ``scores``, the centred row's coordinates along its matrix's directions."""
-    centred = F.zip_with("vals", "means", lambda x, mean: x - mean)
-    scores = F.transform("directions", lambda direction: dot_product(centred, direction))
-    others = [name for name in rows.columns if name != "vals"]
-    return join_lookup(rows, models, "matrix_name").select(*others, scores.alias("scores"))
+def project(rows: DataFrame, models: DataFrame, count: int = 3) -> DataFrame:
+    """Each centred row's coordinates ``score_1``, ... along its matrix's first directions.
+
+    ``residual`` is the row's distance from the point that those coordinates describe.
+    """
+    scores = {f"score_{i + 1}": f"sum(offset * directions[{i}][col_no - 1])" for i in range(count)}
+    explained = " + ".join(f"{name} * {name}" for name in scores)
+    return (
+        explode_cells(join_lookup(rows, models, "matrix_name"))
+        .withColumn("offset", F.expr("val - means[col_no - 1]"))
+        .groupBy("row_id", "matrix_name")
+        .agg(
+            *(F.expr(total).alias(name) for name, total in scores.items()),
+            F.expr("sum(offset * offset) AS residual"),
+        )
+        .withColumn("residual", F.expr(f"sqrt(greatest(residual - ({explained}), 0D))"))
+    )
 
 
 def fill_cells(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def count_terms(df: DataFrame, group: Sequence[str], term: str = "word") -> Data
     return df.groupBy(*group, term).agg(F.count("*").alias("occurrences"))
 
 
-def rank_terms(counts: DataFrame, group: Sequence[str], term: str = "word", k: int = 10) -> DataFrame:
+def rank_terms(
+    counts: DataFrame, group: Sequence[str], term: str = "word", k: int = 10
+) -> DataFrame:
     """The ``k`` terms with most ``occurrences`` in each group, ties ascending by code point."""
     ranked = top_k_per_group(counts, group, "occurrences", term, k)
     return ranked.select(*group, "place", term, "occurrences")
@@ -110,9 +112,7 @@ def top_keywords(
     return collect_ranked(top_terms(occurrences, ["tag"], k=k), ["tag"], "word", "keywords")
 
 
-def keyword_counts(
-    df: DataFrame, text: str, tags: str, stop_words: StopWords = None
-) -> DataFrame:
+def keyword_counts(df: DataFrame, text: str, tags: str, stop_words: StopWords = None) -> DataFrame:
     """``tag, word, occurrences, text_count`` for every tag and keyword that occur together.
 
     Repeats inside a row are recognised before the shuffle, so counting distinct texts costs no

@@ -25,6 +25,10 @@ _SUBSETS = f"""explode(slice(
         concat(found, transform(found, subset -> concat(subset, ' ', word)))),
     2, {2**MAX_SHORT_SET})) AS subset"""
 
+_PAIR = ("query_id", "query_size", "neighbour_id", "neighbour_size")
+_AS_QUERY = ("id AS query_id", "size AS query_size")
+_AS_NEIGHBOUR = ("id AS neighbour_id", "size AS neighbour_size")
+
 
 def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) -> DataFrame:
     """``query_id, neighbour_id, similarity, place`` for each query's ``k`` best candidates.
@@ -46,11 +50,6 @@ def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) ->
     return top_k_per_group(scored, ["query_id"], "similarity", "neighbour_id", k)
 
 
-_PAIR = ("query_id", "query_size", "neighbour_id", "neighbour_size")
-_AS_QUERY = ("id AS query_id", "size AS query_size")
-_AS_NEIGHBOUR = ("id AS neighbour_id", "size AS neighbour_size")
-
-
 def _short_overlaps(sets: DataFrame, k: int) -> DataFrame:
     short = sets.where(f"size <= {MAX_SHORT_SET}")
     asked = short.where("is_query").selectExpr(*_AS_QUERY, _SUBSETS)
@@ -74,8 +73,9 @@ def _long_overlaps(sets: DataFrame) -> DataFrame:
         long.where("NOT is_query").pick("word", neighbour_id="id", neighbour_size="size"),
         "word",
     )
+    short_candidates = postings.where(f"NOT is_query AND size <= {MAX_SHORT_SET}")
     with_long_query = join_lookup(
-        postings.where(f"NOT is_query AND size <= {MAX_SHORT_SET}").selectExpr(*_AS_NEIGHBOUR, "word"),
+        short_candidates.selectExpr(*_AS_NEIGHBOUR, "word"),
         long.where("is_query").pick("word", query_id="id", query_size="size"),
         "word",
     )

@@ -39,11 +39,11 @@ def tag_similarity(counts: DataFrame, tag: str) -> DataFrame:
     return (
         Groups.from_rows(entries, "word", F.struct("tag", "value"))
         .pairs()
-        .selectExpr("a.tag AS a", "b.tag AS b", "group != '' AS real", "a.value * b.value AS product")
+        .selectExpr("a.tag AS a", "b.tag AS b", "group != '' AS real", "a.value * b.value AS term")
         .groupBy("a", "b")
         .agg(
             F.expr("count_if(real) AS shared_words"),
-            F.expr("least(1D, sum(if(real, product, 0)) / sum(if(real, 0, product))) AS cosine"),
+            F.expr("least(1D, sum(if(real, term, 0)) / sum(if(real, 0, term))) AS cosine"),
         )
     )
 
@@ -84,9 +84,10 @@ def frequent_terms(df: DataFrame, tag: str, share: float, tolerance: float) -> D
         raise ValueError("expected 0 < tolerance < share <= 1")
     reported = math.ceil(1 / (share - tolerance))
     tracked = max(reported, math.ceil(_SKETCH_ERROR_FACTOR / (tolerance / 2)))
+    top = F.expr(f"approx_top_k(word, {reported}, {tracked}) AS top")
     return (
         df.groupBy(tag)
-        .agg(F.expr(f"approx_top_k(word, {reported}, {tracked}) AS top"), F.count("*").alias("total"))
+        .agg(top, F.count("*").alias("total"))
         .selectExpr(tag, "inline(top) AS (word, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * (share - tolerance / 2))
     )

@@ -28,7 +28,9 @@ _SMOOTHING = 0.1
 _UNIT = 10_000
 
 
-def learn_topics(texts: DataFrame, topics: int = 10, k: int = 10, iterations: int = 150) -> DataFrame:
+def learn_topics(
+    texts: DataFrame, topics: int = 10, k: int = 10, iterations: int = 150
+) -> DataFrame:
     """``topic_no, place, word, occurrences, score``: the ``k`` words that mark each topic most.
 
     ``texts`` has the array ``keywords``. Topics are numbered from the largest.

@@ -8,8 +8,8 @@ from fourmill.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_LEAF_SIZE = 256
-_QUERIES_AT_ONCE = 8192
+_LEAF_SIZE = 192
+_QUERIES_AT_ONCE = 2048
 
 # Bounds the relative error of a squared distance that was found by a matrix product.
 _PRODUCT_ERROR = 1e-11
@@ -20,6 +20,11 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(sum((a[..., axis] - b[..., axis]) ** 2 for axis in range(a.shape[-1])))
 
 
+def places(rows: np.ndarray) -> np.ndarray:
+    """The place, from 1, of each entry of a sorted array among the entries equal to it."""
+    return np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+
+
 class Block:
     """The points of one cell, cut into leaves so that a query only meets those nearby."""
 
@@ -41,7 +46,7 @@ class Block:
             exact = distances(queries[rows], self.points[members])
             order = np.lexsort((members, exact, rows))
             rows, members, exact = rows[order], members[order], exact[order]
-            keep = (np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & ~(exact > radii[rows])
+            keep = (places(rows) <= k) & ~(exact > radii[rows])
             found.append((rows[keep], members[keep], exact[keep]))
         return [np.concatenate(column) for column in zip(*found)]
 

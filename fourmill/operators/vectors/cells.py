@@ -87,17 +87,19 @@ class Cells:
         counts[load["cell"].to_numpy()] = load["count"].to_numpy()
         per_core = counts.sum() // spark.sparkContext.defaultParallelism
         per_shard = min(POINTS_PER_CELL.of(spark), max(per_core, _SMALLEST_USEFUL_SHARD))
-        shard_counts = (-(-counts // per_shard)).tolist()
-        shards = F.from_json(F.lit(str(shard_counts)), "array<bigint>")[F.col("cell")]
-        width = partitions_for(spark, sum(shard_counts), 1)
+        # Shards are numbered through all cells, so that they can be dealt out to tasks in turn.
+        starts = [0, *np.cumsum(-(-counts // per_shard)).tolist()]
+        bounds = F.from_json(F.lit(str(starts)), "array<int>")
+        first, end = bounds[F.col("cell")], bounds[F.expr("cell + 1")]
+        width = partitions_for(spark, starts[-1], 1)
 
         def grouped(df: DataFrame, shard: Column) -> GroupedData:
             # Fresh column identities keep the two sides apart when they share an ancestor.
             sharded = df.withColumn("shard", shard).toDF(*df.columns, "shard")
-            return sharded.repartition(width, "cell", "shard").groupBy("cell", "shard")
+            return sharded.repartitionById(width, "shard").groupBy("shard")
 
-        one_shard = F.pmod(F.xxhash64(*probes.columns, F.spark_partition_id()), shards) + 1
-        every_shard = F.explode(F.when(shards > 0, F.sequence(F.lit(1), shards)))
+        one_shard = first + F.pmod(F.hash(*probes.columns, F.spark_partition_id()), end - first)
+        every_shard = F.explode(F.when(first < end, F.sequence(first, end - 1)))
         copies = grouped(self.points, every_shard)
         return grouped(probes, one_shard).cogroup(copies).applyInArrow(task, schema)
 

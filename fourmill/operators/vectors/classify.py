@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fourmill.functions.numeric import all_finite
-from fourmill.operators.ranking import first_k_per_group
+from fourmill.operators.ranking import nearest_k_per_group
 from fourmill.operators.vectors.neighbours import NeighbourIndex, count_within
 from fourmill.operators.vectors.scaling import Bounds, minmax_scale
 from fourmill.operators.voting import count_votes, majority_vote
@@ -43,15 +43,17 @@ def elect(neighbours: DataFrame, voter: Sequence[str] = ("id",)) -> DataFrame:
 def knn_classify(samples: DataFrame, k: int = 15, digits: int = 4, exact: bool = True) -> DataFrame:
     """``id, label, votes`` for each unlabelled sample, by its ``k`` nearest labelled ones.
 
-    The features are min-max scaled over all samples first, and must be finite. Without ``exact``,
-    only the sample's own cell is searched, which saves the second pass.
+    The features are min-max scaled over all samples first, and must be finite. Unlabelled rows
+    with one id pool their neighbours and get one answer. Without ``exact``, only the sample's own
+    cell is searched, which saves the second pass.
     """
     finite = F.assert_true(all_finite("features"), "features must be finite").isNull()
     scaled = minmax_scale(samples, bounds=Bounds.of(samples.where(finite)), digits=digits)
     labelled, unlabelled = split_by_label(scaled.select("id", "features", "label"))
     index = index_labelled(labelled, k)
     neighbours = index.search(unlabelled) if exact else index.search_own_cell(unlabelled)
-    return elect(neighbours).selectExpr("id", "label", "int(votes) AS votes")
+    pooled = nearest_k_per_group(neighbours, ["id"], "distance", index.tiebreak, k)
+    return elect(pooled).selectExpr("id", "label", "int(votes) AS votes")
 
 
 def radius_classify(samples: DataFrame, radius: float) -> DataFrame:
@@ -68,8 +70,10 @@ def nearest_others(samples: DataFrame, k: int, carry: Sequence[str] = ()) -> Dat
     """Each sample's ``k`` nearest other samples. A carried column ``c`` also comes as ``own_c``."""
     points = samples.selectExpr("id AS neighbour_id", "features", *carry)
     queries = samples.selectExpr("id", "features", *(f"{name} AS own_{name}" for name in carry))
-    others = NeighbourIndex(points, k + 1).search(queries).where("id != neighbour_id")
-    return first_k_per_group(others, ["id"], ["distance", "neighbour_id"], k)
+    # A sample is among its own k + 1 nearest, unless copies with smaller ids fill every place.
+    crowded_out = f"place = {k + 1} AND distance = 0 AND neighbour_id < id"
+    found = NeighbourIndex(points, k + 1).search(queries)
+    return found.where(f"NOT (id = neighbour_id OR {crowded_out})").drop("place")
 
 
 def confusion(samples: DataFrame, k: int = 15) -> DataFrame:
@@ -83,33 +87,22 @@ def confusion(samples: DataFrame, k: int = 15) -> DataFrame:
 def cross_validate(samples: DataFrame, ks: Sequence[int], folds: int = 5) -> DataFrame:
     """``k, tested, correct, best`` when each fold, the id modulo ``folds``, is held out in turn.
 
-    One search for the largest k serves all folds and all ks: the winner among a sample's first k
-    neighbours is the running maximum of the labels' running counts.
+    One search for the largest k, with a space for each fold, serves all folds and all ks.
     """
     labelled = split_by_label(samples)[0].withColumn("fold", F.expr(f"int(pmod(id, {folds}))"))
     other_folds = f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS space"
     points = labelled.selectExpr("id AS neighbour_id", "label", "features", other_folds)
     queries = labelled.selectExpr("id", "label AS own_label", "features", "fold AS space")
-    nearest_first = "OVER (PARTITION BY id ORDER BY place)"
-    by_place = (
+    outcomes = ", ".join(f"{k}, hits_{k}" for k in ks)
+    return (
         NeighbourIndex(points, max(ks), spaces=folds)
         .search(queries)
-        .selectExpr("*", "row_number() OVER (PARTITION BY id, label ORDER BY place) AS votes")
-        .selectExpr(
-            "place",
-            f"lead(place) {nearest_first} IS NULL AS is_last",
-            f"(max(struct(votes, label)) {nearest_first}).label = own_label AS hit",
-        )
-        .groupBy("place", "is_last")
-        .agg(F.count("*").alias("tested"), F.count_if("hit").alias("correct"))
-    )
-    # A sample with fewer than k neighbours is judged by all it has. The blank row keeps every k.
-    blank = samples.sparkSession.sql("SELECT 0, true, 0L, 0L")
-    served = f"filter(array({', '.join(map(str, ks))}), k -> k = place OR is_last AND k > place)"
-    return (
-        by_place.union(blank)
-        .selectExpr(f"explode({served}) AS k", "tested", "correct")
-        .groupBy("k")
-        .agg(F.sum("tested").alias("tested"), F.sum("correct").alias("correct"))
-        .selectExpr("*", "row_number() OVER (ORDER BY correct DESC, k) = 1 AS best")
+        .groupBy("id", "own_label", "label")
+        .agg(*(F.expr(f"count_if(place <= {k}) AS votes_{k}") for k in ks))
+        .groupBy("id", "own_label")
+        .agg(*(F.expr(f"max(struct(votes_{k}, label)).label AS pick_{k}") for k in ks))
+        .selectExpr("count(*) AS tested", *(f"count_if(pick_{k} = own_label) hits_{k}" for k in ks))
+        .selectExpr("tested", f"stack({len(ks)}, {outcomes}) AS (k, correct)")
+        .select("k", "tested", "correct")
+        .withColumn("best", F.expr("row_number() OVER (ORDER BY correct DESC, k) = 1"))
     )

@@ -74,14 +74,15 @@ def train_gaussian(labelled: DataFrame, width: int, model_dir: str) -> None:
         for i in range(width)
         for j in range(width)
     )
+    covariance = F.expr(f"array({', '.join(entries)}) AS covariance")
     classes = (
         labelled.groupBy("label")
-        .agg(F.count("*").alias("n"), _mean(width), F.expr(f"array({', '.join(entries)}) AS spread"))
+        .agg(F.count("*").alias("n"), _mean(width), covariance)
         .orderBy(F.desc("n"), "label")
         .take(MAX_CLASSES)
     )
     total = sum(row.n for row in classes)
-    scatters = [row.n * np.reshape(row.spread, (width, width)) for row in classes]
+    scatters = [row.n * np.reshape(row.covariance, (width, width)) for row in classes]
     pooled = sum(scatters, np.zeros((width, width))) / max(total, 1)
     # Keeps the covariance invertible when a feature is constant or repeats another.
     pooled += np.diag(np.where(pooled.diagonal() > 0, pooled.diagonal() * 1e-3, 1e-9))
@@ -108,4 +109,5 @@ def predict_gaussian(samples: DataFrame, model_dir: str) -> DataFrame:
         likelihood = double_array(biases)[number] - row_sum_squares(white) / 2
         return F.struct(likelihood, F.lit(labels)[number].alias("label"))
 
-    return samples.withColumn("predicted", F.array_max(F.transform(double_array(means), score)).label)
+    likeliest = F.array_max(F.transform(double_array(means), score))
+    return samples.withColumn("predicted", likeliest["label"])

@@ -3,17 +3,17 @@
 Neither side is broadcast and no pair is formed outside a task. Both sides may grow with the data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from fourmill.operators.arrays import lists_by_row, to_matrix
 from fourmill.operators.ranking import first_k_per_group, nearest_k_per_group
-from fourmill.operators.vectors.blocks import Block
+from fourmill.operators.vectors.blocks import Block, places
 from fourmill.operators.vectors.cells import Cells
 from fourmill.operators.vectors.kdtree import KdTree
 from fourmill.shipping import ship_with_tasks
@@ -22,6 +22,7 @@ from fourmill.sources.scratch import checkpoint
 ship_with_tasks(__name__)
 
 _ROUTING = ("features", "space", "cell", "shard", "radius")
+_ROUTES = "at_border boolean, features array<double>, other_cells array<int>"
 _QUERIES_PER_TALLY = 8192
 
 
@@ -48,43 +49,49 @@ class NeighbourIndex:
         candidates = first_k_per_group(_in_space(points), ["space", "features"], tiebreak, k)
         self.cells = Cells(candidates.drop("place"), spaces, k, cell_size)
 
-    def search(self, queries: DataFrame, key: str = "id") -> DataFrame:
-        """The ``k`` nearest points of each query ``key``, with ``distance`` and ``place``.
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The ``k`` nearest points of each query, with their ``distance`` and ``place``.
 
-        A query first searches its own cell. The distance to its k-th neighbour there bounds the
-        search, and it is then sent to just those other cells that come within that distance.
+        Queries have a unique ``id``. Each first searches its own cell. The distance to its k-th
+        neighbour there bounds the search, and it is then sent to just those other cells that come
+        within that distance. Only such border queries have results to merge.
         """
-        found = self._search_home(queries, look_beyond=self.cells.has_borders)
-        if self.cells.has_borders:
-            found = checkpoint(found)
-            probes = found.select(
-                *_carried(queries.schema).names,
-                "features",
-                F.col("distance").alias("radius"),
-                F.explode("other_cells").alias("cell"),
-            )
-            beyond = self.cells.match(probes, self._task(None), self._schema(queries))
-            found = found.select(*beyond.columns).union(beyond)
-        return nearest_k_per_group(found, [key], "distance", self.tiebreak, self.k)
+        if not self.cells.has_borders:
+            return self.search_own_cell(queries)
+        schema = self._schema(queries)
+        with_routes = StructType([*schema, *StructType.fromDDL(_ROUTES)])
+        found = checkpoint(self._match(self._at_home(queries), with_routes, self.cells.tree))
+        probes = found.selectExpr(
+            *_carried(queries.schema).names,
+            "features",
+            "distance AS radius",
+            "explode(other_cells) AS cell",
+        )
+        beyond = self._match(probes, schema)
+        candidates = found.where("at_border").select(*schema.names).union(beyond)
+        merged = nearest_k_per_group(candidates, ["id"], "distance", self.tiebreak, self.k)
+        return merged.union(found.where("NOT at_border").select(*schema.names))
 
     def search_own_cell(self, queries: DataFrame) -> DataFrame:
-        """The ``k`` nearest points in each query row's own cell: one pass, wrong only at borders."""
-        return self._search_home(queries, look_beyond=False)
+        """Like ``search``, but within each query's own cell: one pass, wrong only near borders."""
+        return self._match(self._at_home(queries), self._schema(queries))
 
-    def _search_home(self, queries: DataFrame, look_beyond: bool) -> DataFrame:
-        probes = self.cells.locate(_in_space(queries)).withColumn("radius", F.lit(np.inf))
-        schema = self._schema(queries)
-        if look_beyond:
-            schema.add("features", ArrayType(DoubleType())).add("other_cells", ArrayType(IntegerType()))
-        return self.cells.match(probes, self._task(self.cells.tree if look_beyond else None), schema)
+    def _at_home(self, queries: DataFrame) -> DataFrame:
+        return self.cells.locate(_in_space(queries)).withColumn("radius", F.lit(np.inf))
 
     def _schema(self, queries: DataFrame) -> StructType:
         fields = [*_carried(queries.schema), *_carried(self.cells.points.schema)]
-        return StructType(fields).add("distance", DoubleType())
+        return StructType(fields).add("distance", "double").add("place", "integer")
 
-    def _task(self, tree: KdTree | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def _match(
+        self, probes: DataFrame, schema: StructType, tree: KdTree | None = None
+    ) -> DataFrame:
         k, tiebreak = self.k, self.tiebreak
-        return lambda probes, points: _nearest_in_cell(probes, points, k, tiebreak, tree)
+
+        def task(queries: pa.Table, points: pa.Table) -> pa.Table:
+            return _nearest_in_cell(queries, points, k, tiebreak, tree)
+
+        return self.cells.match(probes, task, schema)
 
 
 def count_within(queries: DataFrame, points: DataFrame, radius: float) -> DataFrame:
@@ -126,7 +133,8 @@ def _nearest_in_cell(
     queries = to_matrix(probes["features"])
     block = Block(to_matrix(points["features"]), k)
     rows, members, distance = block.nearest(queries, probes["radius"].to_numpy(), k)
-    columns = {**_carried_rows(probes, rows), **_carried_rows(points, members), "distance": distance}
+    columns = _carried_rows(probes, rows) | _carried_rows(points, members)
+    columns.update(distance=distance, place=places(rows).astype(np.int32))
     if tree is not None:
         # A cell holds at least k points unless it is its space's only one.
         farthest = np.searchsorted(rows, np.arange(len(queries)), side="right") - 1
@@ -134,6 +142,7 @@ def _nearest_in_cell(
         away = cells != probes["cell"][0].as_py()
         travelling = farthest[near[away]]
         staying = ~np.isin(np.arange(len(rows)), travelling)
+        columns["at_border"] = np.isin(rows, near[away])
         columns["features"] = probes["features"].take(pa.array(rows, mask=staying))
         columns["other_cells"] = lists_by_row(travelling, cells[away], len(rows))
     return pa.table(columns)

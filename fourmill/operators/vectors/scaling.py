@@ -25,7 +25,8 @@ def feature_quantiles(
     return (
         _cells(df, features)
         .groupBy("feature_no")
-        .agg(F.lit(percents).alias("pct"), estimates.alias("estimate"), F.expr("count(*) row_count"))
+        .agg(estimates.alias("estimate"), F.count("*").alias("row_count"))
+        .withColumn("pct", F.lit(percents))
         .selectExpr("feature_no", "inline(arrays_zip(pct, estimate))", "row_count")
     )
 

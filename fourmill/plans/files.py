@@ -26,7 +26,9 @@ def _run(job: catalog.Job, archive: DataFrame, output_dir: str | None) -> DataFr
     return read_result(spark, job, output_dir)
 
 
-def genre_keywords_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def genre_keywords_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """From movie CSV files to result files: each genre's ten most frequent title keywords."""
     stop_words = resolve_stop_words(spark, read_table(spark, data_dir, "stop_words"))
     job = catalog.GenreKeywords(stop_words=stop_words)
@@ -34,7 +36,9 @@ def genre_keywords_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return result.selectExpr("genre", "array_join(keywords, ' ') AS keywords")
 
 
-def reverse_links_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reverse_links_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """From edge lists to result files: for each linked page, all the pages that link to it."""
     result = _run(catalog.ReverseLinks(), read_table(spark, data_dir, "link_lines"), output_dir)
     return result.selectExpr(
@@ -42,17 +46,23 @@ def reverse_links_job(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def classify_flowers_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_flowers_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """From measurement files to result files: each unlabelled flower's species by 15 neighbours."""
     return _run(catalog.ClassifyFlowers(), read_table(spark, data_dir, "flower_lines"), output_dir)
 
 
-def frobenius_norm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def frobenius_norm_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """From matrix text files to a result file: the Frobenius norm of one large matrix."""
     return _run(catalog.FrobeniusNorm(), read_table(spark, data_dir, "matrix_lines"), output_dir)
 
 
-def load_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_movie_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load movie CSV files, whose titles hold commas and stray quotes, into a typed table."""
     return _run(catalog.LoadMovies(), read_table(spark, data_dir, "movie_lines"), output_dir)
 
@@ -62,17 +72,23 @@ def load_link_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _run(catalog.LoadLinks(), read_table(spark, data_dir, "link_lines"), output_dir)
 
 
-def load_flower_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_flower_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load measurement CSV files into a typed table in which an unknown species is null."""
     return _run(catalog.LoadFlowers(), read_table(spark, data_dir, "flower_lines"), output_dir)
 
 
-def load_matrix_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_matrix_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load matrix text files into a table with one row per file, line and column."""
     return _run(catalog.LoadMatrix(), read_table(spark, data_dir, "matrix_lines"), output_dir)
 
 
-def audit_input_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_input_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count every input file's accepted, skipped and malformed lines, and store the malformed."""
     inputs = {name: (read_table(spark, data_dir, name), form) for name, form in ARCHIVES.items()}
     return audit_lines(inputs, open_output(spark, output_dir).path)

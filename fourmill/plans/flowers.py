@@ -124,7 +124,9 @@ def flower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(models.cluster_from_labels(_scaled(spark, data_dir), WIDTH))
 
 
-def species_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a small model, then predict for unlabelled flowers and a held-out fifth."""
     flowers = _flowers(spark, data_dir).withColumn("label", F.expr("nullif(label, '')"))
     trains = F.expr("label IS NOT NULL AND id % 5 != 0")
@@ -134,7 +136,9 @@ def species_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predictions.selectExpr("id AS flower_id", "predicted", "predicted = label AS correct")
 
 
-def stream_classify_flowers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_classify_flowers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the flowers through a job that classifies the unlabelled ones as they arrive."""
     output_dir, flowers = open_output(spark, output_dir).path, _all_flowers(spark, data_dir)
     replay(flowers, lambda arrivals: classify_arrivals(arrivals, flowers, output_dir, WIDTH))

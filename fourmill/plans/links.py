@@ -20,7 +20,9 @@ from fourmill.streaming import links as streams
 from fourmill.streaming.replay import replay
 
 REVERSED_EDGES = Dataset("reversed_edges", SCHEMAS["links"])
-SOURCE_SKETCHES = Dataset("source_sketches", "dst string, batch_no int, link_count bigint, sketch binary")
+SOURCE_SKETCHES = Dataset(
+    "source_sketches", "dst string, batch_no int, link_count bigint, sketch binary"
+)
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,9 @@ def hops_to_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.routes_to_top_page(_links(spark, data_dir))
 
 
-def approx_distinct_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each page's sources per delivery, and estimate their distinct number."""
     summaries = sketches.source_sketches(_links(spark, data_dir), "batch_no")
     store = publish(open_output(spark, output_dir), {SOURCE_SKETCHES: summaries})
@@ -126,21 +130,27 @@ def approx_backlink_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.backlink_reach(_links(spark, data_dir))
 
 
-def merge_link_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_link_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each delivery into a stored reversed graph with first and last sightings."""
     store = open_output(spark, output_dir)
     merge_links(store, _links(spark, data_dir))
     return store.read(INLINKS)
 
 
-def stream_inlink_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_inlink_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the links through a job that keeps each page's in-links and distinct sources."""
     output_dir = open_output(spark, output_dir).path
     replay(_links(spark, data_dir), lambda links: streams.track_inlinks(links, output_dir))
     return open_output(spark, output_dir).read(streams.INLINK_TOTALS)
 
 
-def stream_daily_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the deliveries through a job that counts links per day and keeps late ones apart."""
     output_dir = open_output(spark, output_dir).path
     replay(

@@ -75,11 +75,13 @@ GROUP BY a.dst, b.dst HAVING count(*) >= 2 QUALIFY place <= 10"""
 
 PAGE_TRIANGLES = f"""
 WITH {_GRAPH},
-sides AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src != dst),
+sides AS (
+  SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src != dst),
 corners AS (
   SELECT unnest([x.a, x.b, y.b]) AS page
   FROM sides x JOIN sides y ON x.b = y.a SEMI JOIN sides z ON z.a = x.a AND z.b = y.b),
-degrees AS (SELECT page, count(*) AS d FROM (SELECT unnest([a, b]) AS page FROM sides) GROUP BY ALL),
+degrees AS (
+  SELECT page, count(*) AS d FROM (SELECT unnest([a, b]) AS page FROM sides) GROUP BY ALL),
 totals AS (SELECT page, count(*) AS t FROM corners GROUP BY ALL)
 SELECT page, coalesce(d, 0) AS neighbour_count, coalesce(t, 0) AS triangles,
        coalesce(2 * t / (d * (d - 1)), 0) AS clustering

@@ -17,7 +17,7 @@ WIDTH = 50
 # A row that misses more cells than this is too damaged to fill.
 MAX_MISSING_CELLS = 10
 
-NORMALIZED = Dataset("normalized", SCHEMAS["matrix_rows"])
+NORMALIZED = Dataset("normalized", "row_id bigint, col_no int, matrix_name string, val double")
 UNUSABLE_ROWS = Dataset("rejected", SCHEMAS["matrix_rows"])
 
 
@@ -58,14 +58,15 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return norms.column_statistics(_all_rows(spark, data_dir))
 
 
-def normalize_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each matrix rescaled to norm 1, and its rows with bad cells apart; return the cells."""
+def normalize_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cells of each matrix rescaled to norm 1, and its rows with bad cells apart."""
     tables = {
         NORMALIZED: norms.normalize(_finite_rows(spark, data_dir)),
         UNUSABLE_ROWS: _all_rows(spark, data_dir).where(~all_finite("vals")),
     }
-    stored = publish(open_output(spark, output_dir), tables).read(NORMALIZED)
-    return norms.explode_cells(stored).select("row_id", "col_no", "matrix_name", "val")
+    return publish(open_output(spark, output_dir), tables).read(NORMALIZED)
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +84,21 @@ def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral.singular_values(_complete_rows(spark, data_dir))
 
 
-def principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def principal_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save each matrix's three main directions and reduce every row to three scores."""
     rows = _complete_rows(spark, data_dir)
     learnt = {spectral.DIRECTIONS: spectral.principal_directions(rows)}
     saved = publish(open_output(spark, output_dir), learnt).read(spectral.DIRECTIONS)
-    return spectral.project(rows, saved).selectExpr(
-        "row_id", "matrix_name", *(f"scores[{i}] AS score_{i + 1}" for i in range(3))
-    )
+    return spectral.project(rows, saved).drop("residual")
+
+
+def low_rank_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each row lies from its matrix's rank-three model, which exposes faulty rows."""
+    rows = _complete_rows(spark, data_dir)
+    projected = spectral.project(rows, spectral.principal_directions(rows))
+    return projected.select("row_id", "matrix_name", "residual")
 
 
 def matrix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +111,18 @@ def matrix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral.fill_cells(damaged, models)
 
 
-def merge_matrix_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_matrix_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge cell corrections into stored matrices and measure how far each matrix moved."""
     store = open_output(spark, output_dir)
     merge_edits(store, _all_rows(spark, data_dir), read_table(spark, data_dir, "matrix_edits"))
     return drift(store)
 
 
-def stream_frobenius_norm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_frobenius_norm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the rows through a job that keeps each matrix's Frobenius norm current."""
     output_dir = open_output(spark, output_dir).path
     replay(_all_rows(spark, data_dir), lambda rows: track_norms(rows, output_dir))

@@ -58,7 +58,8 @@ FROM {_CELL_PAIRS} AND a.col_no < b.col_no GROUP BY ALL"""
 MATRIX_DRIFT = f"""
 WITH latest AS (
   FROM matrix_edits WHERE isfinite(new_val)
-  QUALIFY row_number() OVER (PARTITION BY row_id, col_no ORDER BY edited_at DESC, edit_id DESC) = 1),
+  QUALIFY row_number() OVER (
+    PARTITION BY row_id, col_no ORDER BY edited_at DESC, edit_id DESC) = 1),
 cells AS (
   SELECT matrix_name, new_val, if(isfinite(x), x, 0) AS old, coalesce(new_val, old) AS new
   FROM (SELECT {_CELLS} FROM matrix_rows) LEFT JOIN latest USING (row_id, col_no)

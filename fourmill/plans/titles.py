@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fourmill.functions.fields import split_fields
 from fourmill.functions.text import release_year
 from fourmill.incremental import catalogue
-from fourmill.operators.lists import sorted_lists
+from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.text import keywords, naive_bayes, statistics
 from fourmill.operators.text.similar_sets import suggest_labels
 from fourmill.operators.text.topics import learn_topics
@@ -20,7 +20,9 @@ from fourmill.streaming.replay import replay
 # The placeholder that the catalogue uses for a movie without a genre.
 NO_GENRE = "(no genres listed)"
 
-KEYWORD_INDEX = Dataset("keyword_index", "word string, movie_ids array<bigint>")
+# A common word's ids are stored in chunks, so that no row of the index outgrows a task.
+KEYWORD_INDEX = Dataset("keyword_index", "word string, chunk_no int, movie_ids array<bigint>")
+IDS_PER_CHUNK = 100_000
 
 
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _genre_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``genre, word`` row per keyword occurrence and genre entry."""
     movies = read_table(spark, data_dir, "movies", spread=True)
-    return keywords.tagged_keywords(movies, "title", "genres", "genre", _stop_words(spark, data_dir))
+    stop_words = _stop_words(spark, data_dir)
+    return keywords.tagged_keywords(movies, "title", "genres", "genre", stop_words)
 
 
 def _movie_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,8 @@ def genre_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten most frequent pairs of consecutive keywords."""
     movies = read_table(spark, data_dir, "movies", spread=True)
     phrases = keywords.explode_phrases(movies, "title", _stop_words(spark, data_dir))
-    return keywords.top_terms(keywords.explode_tags(phrases, "genres", "genre"), ["genre"], "phrase")
+    by_genre = keywords.explode_tags(phrases, "genres", "genre")
+    return keywords.top_terms(by_genre, ["genre"], "phrase")
 
 
 def decade_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,8 @@ def decade_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("decade", (F.floor(release_year("title") / 10) * 10).cast("int"))
         .where("decade IS NOT NULL")
     )
-    words = keywords.tagged_keywords(dated, "title", "genres", "genre", _stop_words(spark, data_dir))
+    stop_words = _stop_words(spark, data_dir)
+    words = keywords.tagged_keywords(dated, "title", "genres", "genre", stop_words)
     return keywords.top_terms(words, ["genre", "decade"])
 
 
@@ -113,12 +118,12 @@ def keyword_index(spark: SparkSession, data_dir: str, output_dir: str | None = N
     postings = _movie_keywords(spark, data_dir).selectExpr(
         "explode(array_distinct(keywords)) AS word", "movie_id"
     )
-    index = sorted_lists(checkpoint(postings), "word", "movie_id", "movie_ids")
+    index = sorted_chunks(checkpoint(postings), "word", "movie_id", "movie_ids", IDS_PER_CHUNK)
     stored = publish(open_output(spark, output_dir), {KEYWORD_INDEX: index}).read(KEYWORD_INDEX)
-    return stored.selectExpr(
-        "word",
-        "array_join(cast(movie_ids AS array<string>), ' ') AS movie_ids",
-        "bigint(size(movie_ids)) AS movie_count",
+    chunk = "struct(chunk_no, array_join(cast(movie_ids AS array<string>), ' ') AS ids)"
+    return stored.groupBy("word").agg(
+        F.expr(f"array_join(sort_array(collect_list({chunk})).ids, ' ') AS movie_ids"),
+        F.expr("sum(size(movie_ids)) AS movie_count"),
     )
 
 
@@ -149,7 +154,9 @@ def knn_genre_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.toDF("movie_id", "genre", "votes", "neighbour_count")
 
 
-def genre_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def genre_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a genre model, then predict for unlabelled movies and a held-out fifth."""
     movies = checkpoint(_labelled_keywords(spark, data_dir))
     trains = F.expr("size(labels) > 0 AND id % 5 != 0")
@@ -167,7 +174,9 @@ def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_topics(_movie_keywords(spark, data_dir))
 
 
-def merge_movie_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_movie_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed of new, changed and removed movies into a stored catalogue."""
     store = open_output(spark, output_dir)
     movies, changes = (read_table(spark, data_dir, name) for name in ("movies", "movie_changes"))
@@ -175,7 +184,9 @@ def merge_movie_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     return catalogue.current_movies(store)
 
 
-def refresh_top_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_top_keywords(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each genre's ten most frequent keywords after every delivery, from stored counts."""
     store = open_output(spark, output_dir)
     movies = read_table(spark, data_dir, "movies", spread=True)
@@ -184,7 +195,9 @@ def refresh_top_keywords(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.read(catalogue.RANKINGS)
 
 
-def stream_genre_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_genre_keywords(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the movies through a job that keeps each genre's top ten keywords current."""
     output_dir, stop_words = open_output(spark, output_dir).path, _stop_words(spark, data_dir)
     replay(
@@ -194,7 +207,9 @@ def stream_genre_keywords(spark: SparkSession, data_dir: str, output_dir: str |
     return open_output(spark, output_dir).read(streams.GENRE_TOP)
 
 
-def stream_trending_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_trending_keywords(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the change feed through a job that ranks title keywords over a sliding week."""
     output_dir, stop_words = open_output(spark, output_dir).path, _stop_words(spark, data_dir)
     replay(

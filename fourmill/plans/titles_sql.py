@@ -4,7 +4,7 @@ WHITE_SPACE = r"\t-\r\x{85}\pZ"
 
 
 def keywords(texts: str) -> str:
-    """A CTE ``keywords``: the columns of ``texts``, which has ``text``, plus ``word`` and ``pos``."""
+    """A CTE ``keywords``: the query ``texts`` with ``word`` and ``pos`` in place of ``text``."""
     return rf"""
 tokens AS (
   SELECT * EXCLUDE (text), flatten(list_transform(

@@ -85,13 +85,14 @@ def track_daily_links(
             "bigint(late) AS late_links",
             "0L AS timely_targets",
         ).union(new_targets.selectExpr("crawl_day", "0L", "0L", "1L"))
-        change.add({DAILY_TOTALS: counts, DAILY_TARGETS: new_targets, LATE_LINKS: rows.where("late")})
+        late = rows.where("late")
+        change.add({DAILY_TOTALS: counts, DAILY_TARGETS: new_targets, LATE_LINKS: late})
 
     return into_store(usable.withColumn("crawl_day", utc_day), output_dir, apply)
 
 
 def _advance_cutoffs(change: Change, batch: DataFrame, delay: timedelta) -> dict[int, int | None]:
-    """Note each delivery's newest time, and return the epoch microsecond before which it is late."""
+    """Note each delivery's newest time, and return its lateness cutoff in epoch microseconds."""
     newest = dict(change.notes.get("newest_by_delivery", []))
     arrivals = batch.groupBy("batch_no").agg(F.expr("max(unix_micros(crawled_at))")).collect()
     cutoffs = {}

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fourmill.functions.numeric import all_finite, row_sum_squares
+from fourmill.functions.numeric import all_finite
+from fourmill.operators.matrix.norms import explode_cells
 from fourmill.sources.store import Dataset
 from fourmill.streaming.sink import into_store
 
@@ -25,12 +26,13 @@ NORMS = Dataset(
 
 def track_norms(rows: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each matrix's Frobenius norm in ``NORMS``. A row with a bad cell is rejected whole."""
-    accepted = rows.withColumn("vals", F.when(all_finite("vals"), F.col("vals")))
-    contributions = accepted.withColumn("squares", row_sum_squares("vals")).selectExpr(
+    judged = rows.withColumn("good", all_finite("vals"))
+    accepted = judged.withColumn("vals", F.expr("if(good, vals, NULL)"))
+    contributions = explode_cells(accepted, keep_empty=True).selectExpr(
         "matrix_name",
-        "bigint(vals IS NOT NULL) AS row_count",
-        "bigint(vals IS NULL) AS rejected_rows",
-        "coalesce(array_size(vals), 0) AS cell_count",
-        "coalesce(squares, 0D) AS sum_squares",
+        "bigint(good AND col_no <= 1) AS row_count",
+        "bigint(NOT good) AS rejected_rows",
+        "bigint(col_no > 0) AS cell_count",
+        "coalesce(val * val, 0D) AS sum_squares",
     )
     return into_store(contributions, output_dir, lambda change, batch: change.add({NORMS: batch}))

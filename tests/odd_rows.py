@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted lines too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -52,7 +52,7 @@ _TITLES = [
     ("The of le (1999)", "Silent"),
     ("《Red》，Moon！ (2001)  ", "Drama||drama"),
     ("«Red» Moon„GONNA cannot gonnas (0007)", "Action|Action"),
-    ("Red Red\tMoon　back\\slash — é é (1999)\t", "Drama"),
+    ("Red\u00a0Red\tMoon\u3000back\\slash — é e\u0301 (1999)\t", "Drama"),
     ("\U0001f3ac Ａ Moon (19999)", "\U0001f3ac|Ａ"),
     ("Line\nBreak (1980)\n", 'Quo"te'),
     (" ".join(_WORDS), "Epic"),
@@ -160,11 +160,11 @@ TABLES = {
     "movie_lines": archived(
         clean=MOVIE_FILE,
         dirty=["", " 1,Indented,Drama", "12", "12,Cut", "7x,,", '1,",A:', '1,"""Red"" Moon",a\tb']
-        + ["1234567890123456789,Red,Moon,Drama", "٣,Red,Drama", "2,Red Moon,\\|\\"],
+        + ["1234567890123456789,Red,Moon,Drama", "٣,Red,Drama", "2,Red\u2028Moon,\\|\\"],
     ),
     "link_lines": archived(
         clean=LINK_FILE,
-        dirty=["", " ", "#Nodes: 5", " # 1 2", "7", "01 \t3", '"a\\ #b', "1 2"],
+        dirty=["", "\u00a0", "#Nodes: 5", " # 1 2", "7", "01\u00a0\t3", '"a\\ #b', "1\u20282"],
     ),
     "flower_lines": archived(
         clean=FLOWER_FILE,
@@ -174,7 +174,7 @@ TABLES = {
     ),
     "matrix_lines": archived(
         clean=MATRIX_FILE,
-        dirty=["1 nan", "1,5", "1.2.3", "0x10", "1f", "1e999", "9" * 400, " +1\t.5 2. 1E-2 "]
+        dirty=["1 nan", "1,5", "1.2.3", "0x10", "1f", "1e999", "9" * 400, "\u00a0+1\t.5 2. 1E-2 "]
         + ["3 4", ".", "1e-999 0", "Infinity"],
     ),
 }

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ def test_words(spark):
         "Sky-Vem's 2nd (1999)": ["skyvems", "nd"],
         "《Red》，Moon！": ["redmoon"],
         "«Red» Moon„x": ["«", "red", "»", "moon", "„", "x"],
-        "CANNOT wan-na «gonna» gonnas": ["can", "not", "wan", "na", "«", "gon", "na", "»", "gonnas"],
-        "a\\b — É z y​y": ["a\\b", "—", "é", "z", "y​y"],
-        "ΟΔΟΣ İ": ["οδος", "i̇"],
+        "CANNOT wan-na": ["can", "not", "wan", "na"],
+        "«gonna» gonnas": ["«", "gon", "na", "»", "gonnas"],
+        "a\\b — É\u00a0z\u2028y\u200by": ["a\\b", "—", "é", "z", "y\u200by"],
+        "ΟΔΟΣ İ": ["οδος", "i\u0307"],
         "!\"#$%&'()*+,-./09:;<=>?@[]^_`{|}~": [],
         None: None,
     }
@@ -47,7 +49,7 @@ def test_release_year(spark):
 
 
 def test_split_fields(spark):
-    assert_maps(spark, fields.split_fields, {" a \tb ": ["a", "b"], "": []})
+    assert_maps(spark, fields.split_fields, {" a\u00a0\tb ": ["a", "b"], "": []})
     assert_maps(spark, lambda x: fields.split_fields(x, "|"), {"a|| b|": ["a", "", " b", ""]})
 
 
@@ -57,7 +59,7 @@ def test_unquote(spark):
 
 
 def test_parse_id(spark):
-    cases = {"007": 7, "9" * 18: 10**18 - 1, "1" * 19: None, " 1": None, "+1": None, "1\u0085": None}
+    cases = {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["1" * 19, " 1", "+1", "1\u0085"])
     assert_maps(spark, fields.parse_id, cases)
 
 
@@ -90,5 +92,5 @@ def test_all_finite(spark):
 def test_distance_adds_squares_in_order(spark):
     origin = numeric.double_array([0.0] * 5)
     points = [[1e8, 1.0, 1.0, 1.0, 1.0], [1.0, 1.0, 1.0, 1.0, 1e8]]
-    found = evaluate(spark, lambda x: numeric.euclidean_distance(x, origin), points, "array<double>")
+    found = evaluate(spark, partial(numeric.euclidean_distance, origin), points, "array<double>")
     assert found == [1e8, math.sqrt(1e16 + 4)]

@@ -24,8 +24,9 @@ def wide_matrices(data_dir):
     for row_id, name, vals in rows(query(data_dir, "FROM matrix_rows WHERE len(vals) = 50")):
         found[name].append((row_id, vals))
     for name, records in found.items():
-        cells = np.array([vals for _, vals in records], dtype=float)
-        yield name, np.array([row_id for row_id, _ in records]), cells, np.isfinite(cells).all(axis=1)
+        ids, vals = zip(*records)
+        cells = np.array(vals, dtype=float)
+        yield name, np.array(ids), cells, np.isfinite(cells).all(axis=1)
 
 
 def main_directions(cells):
@@ -59,6 +60,17 @@ def test_principal_components(spark, data_dir, tmp_path):
     assert {row.matrix_name for row in saved} == {row[1] for row in expected}
 
 
+def test_low_rank_residuals(spark, data_dir):
+    expected = []
+    for name, ids, cells, complete in wide_matrices(data_dir):
+        if complete.sum() >= 10:
+            centred = cells[complete] - cells[complete].mean(axis=0)
+            directions = main_directions(centred)
+            lengths = np.linalg.norm(centred - centred @ directions @ directions.T, axis=1)
+            expected += [(n, name, x) for n, x in zip(ids[complete].tolist(), lengths.tolist())]
+    assert_rows(matrices.low_rank_residuals(spark, data_dir), expected, 1e-8)
+
+
 def test_matrix_completion(spark, data_dir):
     expected = []
     for name, ids, cells, complete in wide_matrices(data_dir):

@@ -107,7 +107,12 @@ def test_link_scans_are_pruned_and_filtered(spark, small_tables):
 
 @pytest.mark.parametrize(
     "plan",
-    [titles.top_keywords, titles.title_keywords, titles.genre_keyword_counts, titles.genre_top_phrases],
+    [
+        titles.top_keywords,
+        titles.title_keywords,
+        titles.genre_keyword_counts,
+        titles.genre_top_phrases,
+    ],
 )
 def test_titles_are_tokenized_once(spark, small_tables, plan):
     assert physical_plan(plan(spark, small_tables)).count("regexp_extract_all") == 1

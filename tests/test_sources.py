@@ -70,13 +70,13 @@ def test_archived_lines_come_back_in_order_under_their_names(spark):
 @pytest.mark.parametrize(
     ("key_type", "value_type", "pairs"),
     [
-        ("string", "array<string>", [('a\t"\\\n]', ["[", "é "]), ("", []), ("Infinity", None)]),
+        ("string", "array<string>", [('a\t"\\\n]', ["[", "é\u2028"]), ("", []), ("Infinity", None)]),
         ("double", "array<bigint>", [(1e-7, [5]), (13.0, None), (math.inf, [2**62])]),
     ],
 )
 def test_result_files_hold_valid_json_and_read_back(spark, tmp_path, key_type, value_type, pairs):
-    folder = tmp_path / "out"
-    write_key_value(small_table(spark, pairs, f"k {key_type}, v {value_type}"), str(folder), "k", "v")
+    folder, table = tmp_path / "out", small_table(spark, pairs, f"k {key_type}, v {value_type}")
+    write_key_value(table, str(folder), "k", "v")
     lines = [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
     parsed = [
         tuple(json.loads(half, parse_constant=pytest.fail) for half in line.split(b"\t"))

@@ -31,7 +31,10 @@ def run_with_restart(spark, odd_tables, tmp_path, request):
             writer = job(reader.parquet(str(inbox)), output)
             writer.trigger(availableNow=True).start().awaitTermination()
 
-        with stopping_at_commit(2, request.param), pytest.raises(StreamingQueryException, match="Stop"):
+        with (
+            stopping_at_commit(2, published=request.param),
+            pytest.raises(StreamingQueryException, match="Stop"),
+        ):
             start()
         start()
         store = Store(spark, output)
@@ -53,7 +56,9 @@ def test_genre_keywords(run_with_restart, odd_tables, stop_words):
     assert_matches_sql(store.read(keywords.GENRE_TOP), odd_tables, titles_sql.GENRE_TOP_KEYWORDS)
 
 
-def test_trending_keywords_with_a_change_repeated_in_two_pieces(run_with_restart, odd_tables, stop_words):
+def test_trending_keywords_with_a_change_repeated_in_two_pieces(
+    run_with_restart, odd_tables, stop_words
+):
     store = run_with_restart(
         "movie_changes",
         lambda changes, output: keywords.track_trending_keywords(changes, output, stop_words),
@@ -80,7 +85,7 @@ def test_predictions(spark, run_with_restart, odd_tables):
     labelled = read_table(spark, odd_tables, "flowers").toDF(*names)
     store = run_with_restart(
         "flowers",
-        lambda flowers, output: samples.classify_arrivals(flowers.toDF(*names), labelled, output, 4),
+        lambda rows, output: samples.classify_arrivals(rows.toDF(*names), labelled, output, 4),
     )
     predictions = store.read(samples.PREDICTIONS).toDF("flower_id", "species", "votes")
     assert_matches_sql(predictions, odd_tables, flowers_sql.SPECIES_BY_LABELLED_BOUNDS)

@@ -41,8 +41,8 @@ def test_most_similar_sets_against_brute_force(spark):
             if set(words) & set(other)
         )
         expected += [(query_id, n, -score, i) for i, (score, n) in enumerate(scored[:4], start=1)]
-    tables = (small_table(spark, side, "id long, words array<string>") for side in (queries, candidates))
-    assert_rows(most_similar_sets(*tables, k=4), expected)
+    table = small_table(spark, sets, "id bigint, words array<string>")
+    assert_rows(most_similar_sets(table.where("id < 50"), table.where("id >= 50"), k=4), expected)
 
 
 def test_frequent_keywords_keep_their_promise(spark, medium_tables):
@@ -50,7 +50,8 @@ def test_frequent_keywords_keep_their_promise(spark, medium_tables):
     totals = Counter()
     for genre, _, count, _ in exact:
         totals[genre] += count
-    reported = {row[:2]: row[2:] for row in rows(titles.approx_frequent_keywords(spark, medium_tables))}
+    found = rows(titles.approx_frequent_keywords(spark, medium_tables))
+    reported = {row[:2]: row[2:] for row in found}
     for genre, word, count, _ in exact:
         if (genre, word) in reported:
             estimate, total = reported.pop((genre, word))
@@ -101,8 +102,8 @@ def test_a_model_without_any_keyword_predicts_the_commonest_label(spark, tmp_pat
 def test_planted_topics_are_recovered_in_any_row_order(spark):
     chance = random.Random(4)
     themes = [[f"{theme}{n}" for n in range(12)] for theme in ("sea", "war", "love")]
-    texts = [chance.sample(chance.choice(themes), 3) + ["story"] for _ in range(600)] + [[], ["odd"]]
-    table = small_table(spark, zip(texts), "keywords array<string>")
+    texts = [chance.sample(chance.choice(themes), 3) + ["story"] for _ in range(600)]
+    table = small_table(spark, zip([*texts, [], ["odd"]]), "keywords array<string>")
     learnt = rows(learn_topics(table, topics=3))
     stems = defaultdict(list)
     for topic_no, _, word, *_ in learnt:

@@ -41,7 +41,12 @@ def as_table(spark, points, name="id"):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 999), st.integers(1, 1500), st.sampled_from([1, 2, 4, 30]), st.integers(1, 30))
+@given(
+    seed=st.integers(0, 999),
+    count=st.integers(1, 1500),
+    width=st.sampled_from([1, 2, 4, 30]),
+    k=st.integers(1, 30),
+)
 def test_a_block_is_exact(seed, count, width, k):
     points, queries = awkward_points(seed, count, width, seed % 3), awkward_points(k, 40, width)
     truth = all_distances(queries, points)
@@ -90,8 +95,9 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
 
 def test_classification_refuses_features_that_are_not_finite(spark):
     samples = [(1, [1.0], "a"), (2, [np.nan], None)]
+    table = small_table(spark, samples, "id int, features array<double>, label string")
     with pytest.raises(PySparkException, match="finite"):
-        classify.knn_classify(small_table(spark, samples, "id int, features array<double>, label string"))
+        classify.knn_classify(table)
 
 
 def test_without_labelled_flowers_nothing_is_classified(spark, tmp_path):
@@ -147,7 +153,7 @@ def test_nearest_embeddings(spark, small_tables):
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_quantiles_have_the_promised_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    usable = f"SELECT features FROM flowers SEMI JOIN ({flowers_sql.SCALED_FEATURES}) USING (flower_id)"
+    usable = f"FROM flowers SEMI JOIN ({flowers_sql.SCALED_FEATURES}) USING (flower_id)"
     features = np.array(query(data_dir, usable)["features"].to_pylist())
     found = rows(flowers.approx_feature_quantiles(spark, data_dir))
     assert len(found) == 28
