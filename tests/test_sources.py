@@ -70,7 +70,7 @@ def test_archived_lines_come_back_in_order_under_their_names(spark):
 @pytest.mark.parametrize(
     ("key_type", "value_type", "pairs"),
     [
-        ("string", "array<string>", [('a\t"\\\n]', ["[", "é\u2028"]), ("", []), ("Infinity", None)]),
+        ("string", "array<string>", [('a\t"\\\n]', ["[", "é\u2028"]), ("", []), ("NaN", None)]),
         ("double", "array<bigint>", [(1e-7, [5]), (13.0, None), (math.inf, [2**62])]),
     ],
 )
