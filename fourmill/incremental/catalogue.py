@@ -43,12 +43,14 @@ def merge_changes(store: Store, movies: DataFrame, changes: DataFrame) -> None:
     """Bring the stored catalogue up to date. ``movies`` is read only if the store is new.
 
     The change with the greatest ``changed_at``, then ``change_id``, decides a movie, whichever
-    delivery brought it. A delivery writes only the movies that it names.
+    delivery brought it. A delivery writes only the movies that it names, and the whole catalogue
+    is rewritten only when enough of those have piled up.
     """
     if CATALOGUE.name not in store.parts:
         with store.change() as change:
             change.replace(CATALOGUE, _original_versions(movies))
     apply_deliveries(store, changes, lambda change, rows, _: change.add({CATALOGUE: rows}))
+    store.compact(CATALOGUE)
 
 
 def current_movies(store: Store) -> DataFrame:

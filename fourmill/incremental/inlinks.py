@@ -47,3 +47,4 @@ def merge_links(store: Store, links: DataFrame) -> None:
         change.add({INLINKS: sightings, BROKEN_LINKS: broken_links(rows)})
 
     apply_deliveries(store, links, apply)
+    store.compact(INLINKS)

@@ -55,9 +55,8 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
         edges = left.frame
         if left.rows <= small:
             break
-    labels = both_directions(edges).groupBy().applyInArrow(
-        remainder.label_cycles, remainder.COMPONENTS
-    )
+    rest = both_directions(edges).groupBy()
+    labels = rest.applyInArrow(remainder.label_cycles, remainder.COMPONENTS)
     for merge in reversed(merges):
         labels = join_lookup(merge, labels.toDF("head", "component"), "head", "left").selectExpr(
             "id", "coalesce(component, head) AS component"

@@ -110,7 +110,10 @@ class HotKeys:
         return self._with_shards(df).withColumn("_salt", salts).drop("_shards")
 
     def _with_shards(self, df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(self.shards), self.key, "left").fillna({"_shards": 1})
+        # Null matches nothing, but in an outer join its rows would still all go to one task.
+        hot = F.broadcast(self.shards.withColumnRenamed(self.key, "_hot"))
+        marked = df.join(hot, F.col(self.key).eqNullSafe(F.col("_hot")), "left")
+        return marked.drop("_hot").fillna({"_shards": 1})
 
 
 def join_lookup(

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from fourmill.operators.ranking import first_k_per_group, top_k_per_group
 from fourmill.operators.skew import join_lookup, measure
 from fourmill.operators.voting import count_votes, majority_vote
-from fourmill.settings import shuffle_partitions
+from fourmill.settings import partitions_for
 from fourmill.sources.scratch import checkpoint
 
 MAX_SHORT_SET = 8
 
+_MIN_SETS_PER_PARTITION = 5000
+
 # Every non-empty subset of ``words``, spelt with a space before each of its words.
 _SUBSETS = f"""explode(slice(
     aggregate(words, array(''), (found, word) ->
@@ -36,12 +38,14 @@ def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) ->
     Both tables have a unique ``id`` and ``words``, a sorted array of distinct words without
     spaces. Neighbours share at least one word, and ties go to the smaller id.
     """
+    # Spark would size partitions by the sets, which are far smaller than their subsets.
+    width = partitions_for(queries.sparkSession, candidates.count(), _MIN_SETS_PER_PARTITION)
     candidates = first_k_per_group(candidates, ["words"], ["id"], k)
     sets = checkpoint(
         queries.selectExpr("true AS is_query", "id", "words")
         .union(candidates.selectExpr("false", "id", "words"))
         .withColumn("size", F.size("words"))
-        .repartition(shuffle_partitions(queries.sparkSession), "id")
+        .repartition(width, "id")
     )
     overlaps = _short_overlaps(sets, k).unionByName(_long_overlaps(sets))
     scored = overlaps.selectExpr(

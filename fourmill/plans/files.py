@@ -6,7 +6,7 @@ from fourmill.jobs import catalog
 from fourmill.jobs.audit import audit_lines
 from fourmill.jobs.runner import read_result, run_job
 from fourmill.operators.text.keywords import resolve_stop_words
-from fourmill.plans.outputs import open_output
+from fourmill.plans.outputs import output_path
 from fourmill.sources.formats import FLOWER_FORMAT, LINK_FORMAT, MATRIX_FORMAT, MOVIE_FORMAT
 from fourmill.sources.lines import restore_files
 from fourmill.sources.tables import read_table
@@ -21,7 +21,7 @@ ARCHIVES = {
 
 def _run(job: catalog.Job, archive: DataFrame, output_dir: str | None) -> DataFrame:
     spark = archive.sparkSession
-    output_dir = open_output(spark, output_dir).path
+    output_dir = output_path(spark, output_dir)
     run_job(spark, job, restore_files(archive), output_dir)
     return read_result(spark, job, output_dir)
 
@@ -91,4 +91,4 @@ def audit_input_lines(
 ) -> DataFrame:
     """Count every input file's accepted, skipped and malformed lines, and store the malformed."""
     inputs = {name: (read_table(spark, data_dir, name), form) for name, form in ARCHIVES.items()}
-    return audit_lines(inputs, open_output(spark, output_dir).path)
+    return audit_lines(inputs, output_path(spark, output_dir))

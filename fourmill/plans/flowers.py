@@ -3,6 +3,8 @@
 A flower counts if it has exactly four features, all finite. A null or empty species is unknown.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fourmill.jobs.catalog import FLOWER_FEATURES
 from fourmill.operators import voting
 from fourmill.operators.vectors import classify, models, repair, scaling
 from fourmill.operators.vectors.forest import approximate_neighbours
-from fourmill.plans.outputs import open_output, publish
+from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import SCHEMAS, read_table
 from fourmill.streaming.replay import replay
@@ -130,7 +132,7 @@ def species_classifier(
     """Train and save a small model, then predict for unlabelled flowers and a held-out fifth."""
     flowers = _flowers(spark, data_dir).withColumn("label", F.expr("nullif(label, '')"))
     trains = F.expr("label IS NOT NULL AND id % 5 != 0")
-    model_dir = open_output(spark, output_dir).path
+    model_dir = output_path(spark, output_dir)
     models.train_gaussian(flowers.where(trains), WIDTH, model_dir)
     predictions = models.predict_gaussian(flowers.where(~trains), model_dir)
     return predictions.selectExpr("id AS flower_id", "predicted", "predicted = label AS correct")
@@ -140,9 +142,9 @@ def stream_classify_flowers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the flowers through a job that classifies the unlabelled ones as they arrive."""
-    output_dir, flowers = open_output(spark, output_dir).path, _all_flowers(spark, data_dir)
-    replay(flowers, lambda arrivals: classify_arrivals(arrivals, flowers, output_dir, WIDTH))
-    return _named(open_output(spark, output_dir).read(PREDICTIONS))
+    flowers = _all_flowers(spark, data_dir)
+    job = partial(classify_arrivals, labelled=flowers, width=WIDTH)
+    return _named(replay(flowers, job, output_path(spark, output_dir)).read(PREDICTIONS))
 
 
 def approx_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

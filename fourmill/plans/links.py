@@ -13,7 +13,7 @@ from fourmill.operators.graph import (
     search,
     sketches,
 )
-from fourmill.plans.outputs import open_output, publish
+from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import SCHEMAS, read_table
 from fourmill.streaming import links as streams
@@ -143,19 +143,14 @@ def stream_inlink_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the links through a job that keeps each page's in-links and distinct sources."""
-    output_dir = open_output(spark, output_dir).path
-    replay(_links(spark, data_dir), lambda links: streams.track_inlinks(links, output_dir))
-    return open_output(spark, output_dir).read(streams.INLINK_TOTALS)
+    store = replay(_links(spark, data_dir), streams.track_inlinks, output_path(spark, output_dir))
+    return store.read(streams.INLINK_TOTALS)
 
 
 def stream_daily_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the deliveries through a job that counts links per day and keeps late ones apart."""
-    output_dir = open_output(spark, output_dir).path
-    replay(
-        _links(spark, data_dir),
-        lambda links: streams.track_daily_links(links, output_dir),
-        pieces="batch_no",
-    )
-    return open_output(spark, output_dir).read(streams.DAILY_TOTALS)
+    links, output_dir = _links(spark, data_dir), output_path(spark, output_dir)
+    store = replay(links, streams.track_daily_links, output_dir, pieces="batch_no")
+    return store.read(streams.DAILY_TOTALS)

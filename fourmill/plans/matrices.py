@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fourmill.functions.numeric import all_finite, is_finite
 from fourmill.incremental.matrices import drift, merge_edits
 from fourmill.operators.matrix import norms, spectral, summary
-from fourmill.plans.outputs import open_output, publish
+from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import SCHEMAS, read_table
 from fourmill.streaming.norms import NORMS, track_norms
@@ -124,6 +124,5 @@ def stream_frobenius_norm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the rows through a job that keeps each matrix's Frobenius norm current."""
-    output_dir = open_output(spark, output_dir).path
-    replay(_all_rows(spark, data_dir), lambda rows: track_norms(rows, output_dir))
-    return open_output(spark, output_dir).read(NORMS).drop("sum_squares")
+    store = replay(_all_rows(spark, data_dir), track_norms, output_path(spark, output_dir))
+    return store.read(NORMS).drop("sum_squares")

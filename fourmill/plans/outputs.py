@@ -8,9 +8,14 @@ from fourmill.sources.scratch import scratch_path
 from fourmill.sources.store import Dataset, Store
 
 
+def output_path(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or else a new path in the shared folder."""
+    return output_dir or scratch_path(spark, "output")
+
+
 def open_output(spark: SparkSession, output_dir: str | None) -> Store:
-    """The store at ``output_dir``, or a new one in the shared folder."""
-    return Store(spark, output_dir or scratch_path(spark, "output"))
+    """The store at ``output_path``."""
+    return Store(spark, output_path(spark, output_dir))
 
 
 def publish(store: Store, tables: Mapping[Dataset, DataFrame]) -> Store:

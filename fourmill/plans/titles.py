@@ -1,5 +1,7 @@
 """Keywords and genres of the ``movies`` catalogue, its change feed and long ``documents``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.text import keywords, naive_bayes, statistics
 from fourmill.operators.text.similar_sets import suggest_labels
 from fourmill.operators.text.topics import learn_topics
-from fourmill.plans.outputs import open_output, publish
+from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.scratch import checkpoint
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import read_table
@@ -160,7 +162,7 @@ def genre_classifier(
     """Train and save a genre model, then predict for unlabelled movies and a held-out fifth."""
     movies = checkpoint(_labelled_keywords(spark, data_dir))
     trains = F.expr("size(labels) > 0 AND id % 5 != 0")
-    model_dir = open_output(spark, output_dir).path
+    model_dir = output_path(spark, output_dir)
     naive_bayes.train(movies.where(trains), model_dir)
     return naive_bayes.predict(movies.where(~trains), model_dir).selectExpr(
         "id AS movie_id",
@@ -199,21 +201,15 @@ def stream_genre_keywords(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the movies through a job that keeps each genre's top ten keywords current."""
-    output_dir, stop_words = open_output(spark, output_dir).path, _stop_words(spark, data_dir)
-    replay(
-        read_table(spark, data_dir, "movies", spread=True),
-        lambda movies: streams.track_genre_keywords(movies, output_dir, stop_words),
-    )
-    return open_output(spark, output_dir).read(streams.GENRE_TOP)
+    movies = read_table(spark, data_dir, "movies", spread=True)
+    job = partial(streams.track_genre_keywords, stop_words=_stop_words(spark, data_dir))
+    return replay(movies, job, output_path(spark, output_dir)).read(streams.GENRE_TOP)
 
 
 def stream_trending_keywords(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the change feed through a job that ranks title keywords over a sliding week."""
-    output_dir, stop_words = open_output(spark, output_dir).path, _stop_words(spark, data_dir)
-    replay(
-        read_table(spark, data_dir, "movie_changes", spread=True),
-        lambda changes: streams.track_trending_keywords(changes, output_dir, stop_words),
-    )
-    return open_output(spark, output_dir).read(streams.TRENDING)
+    changes = read_table(spark, data_dir, "movie_changes", spread=True)
+    job = partial(streams.track_trending_keywords, stop_words=_stop_words(spark, data_dir))
+    return replay(changes, job, output_path(spark, output_dir)).read(streams.TRENDING)

@@ -4,6 +4,8 @@ Each is read from the Spark session, so a cluster can tune it with ``--conf``. N
 changes the result of an exact operator.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,7 +47,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
-    """A partition count that suits ``rows`` rows, capped by the width the session allows."""
+def partitions_for(spark: SparkSession, work: int, work_per_partition: int) -> int:
+    """A partition count that suits an amount of work, capped by the width the session allows."""
     widest = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(1, min(widest, -(-rows // rows_per_partition)))
+    return max(1, min(widest, -(-work // work_per_partition)))
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

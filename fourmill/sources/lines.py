@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fourmill.operators.skew import join_lookup
 from fourmill.sources.filesystem import FileSystem
 from fourmill.sources.scratch import checkpoint, scratch_path
 
@@ -38,18 +39,17 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         spark.read.text(path_list(paths)).selectExpr(
             _FILE_NAME,
             "value AS line_text",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
+            "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
             "monotonically_increasing_id() AS serial",
         )
     )
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("split_start"))
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("split.path").orderBy("split.start"))
     shifts = (
-        lines.groupBy("path", "split_start")
+        lines.groupBy("split")
         .agg(F.count("*").alias("line_count"), F.max("serial").alias("last_serial"))
-        .select("path", "split_start", (lines_so_far - F.col("last_serial")).alias("shift"))
+        .select("split", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(shifts, ["path", "split_start"]).selectExpr(
+    return join_lookup(lines, shifts, "split").selectExpr(
         "file_name", "serial + shift AS line_no", "line_text"
     )
 
@@ -89,5 +89,7 @@ def restore_files(archive: DataFrame) -> str:
     for partition in files.names(f"{root}/written"):
         (part,) = files.names(f"{root}/written/{partition}")
         name = unquote(partition.removeprefix("file_name="))
+        if name.startswith(("_", ".")) or "/" in name:
+            raise ValueError(f"Spark would not read a file named {name!r}")
         files.move(f"{root}/written/{partition}/{part}", f"{root}/files/{name}")
     return f"{root}/files"

@@ -11,6 +11,7 @@ half-written data, and nothing is ever overwritten or deleted. One writer at a t
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -48,11 +49,10 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
-        records = self._files.names(f"{self.path}/_commits")
-        record = {"version": 0, "parts": {}, "notes": {}}
-        if records:
-            record = json.loads(self._files.read_text(f"{self.path}/_commits/{records[-1]}"))
-        self.version: int = record["version"]
+        self.version = self._newest_version()
+        record = {"parts": {}, "notes": {}}
+        if self.version:
+            record = json.loads(self._files.read_text(self._record_path(self.version)))
         self.parts: dict[str, list[dict[str, Any]]] = record["parts"]
         self.notes: dict[str, Any] = record["notes"]
 
@@ -82,10 +82,33 @@ class Store:
         """Collect writes and publish them together, unless the block raises."""
         change = Change(self)
         yield change
-        record = {"version": self.version + 1, "parts": change.parts, "notes": change.notes}
-        path = f"{self.path}/_commits/{record['version']:08d}.json"
-        self._files.create_text(path, json.dumps(record, indent=1))
-        self.version, self.parts, self.notes = record["version"], change.parts, change.notes
+        record = json.dumps({"parts": change.parts, "notes": change.notes}, indent=1)
+        self._files.create_text(self._record_path(self.version + 1), record)
+        self.version, self.parts, self.notes = self.version + 1, change.parts, change.notes
+
+    def compact(self, dataset: Dataset, min_share: float = 0.1) -> None:
+        """Rewrite a dataset as one part, if later parts add ``min_share`` to the first one's size.
+
+        A keyed dataset is then plain Parquet with one row per key, and is read without a shuffle.
+        """
+        sizes = [self._files.size(folder) for folder in self.folders(dataset.name)]
+        if len(sizes) > 1 and sum(sizes[1:]) >= min_share * sizes[0]:
+            with self.change() as change:
+                change.replace(dataset, self.read(dataset))
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:08d}.json"
+
+    def _newest_version(self) -> int:
+        """Found by bisection, because a long stream leaves too many records to list each time."""
+
+        def missing(version: int) -> bool:
+            return not self._files.exists(self._record_path(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=missing)
 
 
 class Change:

@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fourmill.settings import configured, partitions_for
 from fourmill.sources.filesystem import FileSystem
-from fourmill.sources.scratch import scratch_path
+from fourmill.sources.store import Store
+
+_BYTES_PER_STATE_PARTITION = 256 << 10
 
 
 def replay(
-    table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], pieces: int | str = 3
-) -> None:
-    """Run ``job`` over all rows of ``table``, one piece per micro-batch, and stop it.
+    table: DataFrame,
+    job: Callable[[DataFrame, str], DataStreamWriter],
+    output_dir: str,
+    pieces: int | str = 3,
+) -> Store:
+    """Run ``job(stream, output_dir)`` over all rows of ``table``, one piece per micro-batch.
 
     ``pieces`` is either their number, or an integer column whose values are fed in ascending
-    order. A piece is a folder of many files, so it is written and read in parallel.
+    order. A piece is a folder of many files, so it is written and read in parallel. The table is
+    cut only once per output folder: calling this again resumes with what has not been fed yet.
     """
-    spark = table.sparkSession
-    root = scratch_path(spark, "replay")
-    by_hash = isinstance(pieces, int)
-    piece = F.pmod(F.xxhash64(table.columns[0]), F.lit(pieces)) if by_hash else F.col(pieces)
-    table.withColumn("piece", piece).write.partitionBy("piece").parquet(f"{root}/waiting")
-    files = FileSystem(spark, root)
-    numbers = sorted(int(name.removeprefix("piece=")) for name in files.names(f"{root}/waiting"))
-    files.make_folder(f"{root}/arrived")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    query = job(reader.parquet(f"{root}/arrived")).start()
+    spark, root = table.sparkSession, f"{output_dir}/replay"
+    files, staged = FileSystem(spark, root), _cut_once(table, pieces, Store(spark, root))
+    (waiting,), arrived = staged.folders("waiting"), f"{root}/arrived"
+    files.make_folder(arrived)
+    stream = spark.readStream.schema(table.schema).parquet(arrived, recursiveFileLookup=True)
+    # A stream fixes its state partitions when it starts, and Spark never merges small ones.
+    width = partitions_for(spark, files.size(root), _BYTES_PER_STATE_PARTITION)
+    with configured(spark, {"spark.sql.shuffle.partitions": width}):
+        query = job(stream, output_dir).start()
     try:
-        for number in numbers:
-            files.move(f"{root}/waiting/piece={number}", f"{root}/arrived/piece-{number}")
+        query.processAllAvailable()
+        for number in sorted(int(name.removeprefix("piece=")) for name in files.names(waiting)):
+            files.move(f"{waiting}/piece={number}", f"{arrived}/piece-{number}")
             query.processAllAvailable()
     finally:
         query.stop()
+    return Store(spark, output_dir)
+
+
+def _cut_once(table: DataFrame, pieces: int | str, staged: Store) -> Store:
+    if not staged.version:
+        by_hash = isinstance(pieces, int)
+        piece = F.pmod(F.xxhash64(table.columns[0]), F.lit(pieces)) if by_hash else F.col(pieces)
+        with staged.change() as change:
+            folder = change.replace_files("waiting")
+            table.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)
+    return staged

@@ -14,7 +14,7 @@ UNUSABLE = Dataset("rejected", "id bigint, features array<double>, label string"
 
 
 def classify_arrivals(
-    samples: DataFrame, labelled: DataFrame, output_dir: str, width: int, k: int = 15
+    samples: DataFrame, output_dir: str, labelled: DataFrame, width: int, k: int = 15
 ) -> DataStreamWriter:
     """Append a prediction to ``PREDICTIONS`` for each unlabelled sample of a stream.
 

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from fourmill.session import get_session
+from fourmill.settings import configured
 from tests import odd_rows
-from tests.support import TINY_LIMITS, configured, write_tables
+from tests.support import TINY_LIMITS, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -11,10 +11,10 @@ from fourmill.operators.graph import centrality, cycles, islands, neighbourhoods
 from fourmill.operators.graph.sketches import estimate_sources, source_sketches
 from fourmill.plans import links as plans
 from fourmill.plans import links_sql
-from fourmill.settings import ROWS_PER_TASK
+from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources.store import Store
 from fourmill.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_rows, configured, query, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, query, rows, write_tables
 
 
 class PlainGraph:

@@ -8,9 +8,10 @@ import pytest
 
 from fourmill.operators.matrix import norms, spectral
 from fourmill.plans import matrices
+from fourmill.settings import configured
 from fourmill.sources.store import Store
 from fourmill.sources.tables import SCHEMAS, read_table, small_table
-from tests.support import assert_rows, configured, query, rows
+from tests.support import assert_rows, query, rows
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])

@@ -12,9 +12,9 @@ from fourmill.operators.cooccurrence import Groups, shared_groups
 from fourmill.operators.lists import sorted_chunks, sorted_lists
 from fourmill.operators.ranking import top_k_per_group
 from fourmill.operators.skew import HotKeys, join_lookup, measure
-from fourmill.settings import BROADCAST_BYTES, MEMBERS_PER_BLOCK, ROWS_PER_TASK
+from fourmill.settings import BROADCAST_BYTES, MEMBERS_PER_BLOCK, ROWS_PER_TASK, configured
 from fourmill.sources.tables import small_table
-from tests.support import assert_rows, configured, physical_plan, rows
+from tests.support import assert_rows, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +46,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, table, tiny_limits, how):
     assert_rows(joined, rows(facts.join(lookup, "key", how)))
 
 
-def test_salting_spreads_a_hot_key_found_by_sampling(spark):
-    facts = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_salting_spreads_a_hot_key_found_by_sampling(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    facts = spark.range(90_000).withColumn("key", key)
     with configured(spark, {ROWS_PER_TASK.key: 2000}):
         hot = HotKeys.find(facts, "key")
-    assert [row.key for row in hot.shards.collect()] == [-1]
+    assert [row.key for row in hot.shards.collect()] == [hot_key]
     assert hot.salt(facts).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 2500
 
 

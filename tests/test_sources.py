@@ -8,13 +8,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
+from fourmill.settings import configured
 from fourmill.sources import formats
 from fourmill.sources.key_value import read_key_value, write_key_value
 from fourmill.sources.lines import read_lines, read_numbered_lines, restore_files
 from fourmill.sources.scratch import checkpoint_root
 from fourmill.sources.tables import SCHEMAS, small_table
 from tests import odd_rows
-from tests.support import assert_rows, configured, rows, write_file
+from tests.support import assert_rows, rows, write_file
 
 
 def test_titles_keep_their_commas_and_quotes(spark, tmp_path):
@@ -67,6 +68,11 @@ def test_archived_lines_come_back_in_order_under_their_names(spark):
     assert_rows(read_numbered_lines(spark, folder), expected)
 
 
+def test_a_name_that_readers_would_skip_is_refused(spark):
+    with pytest.raises(ValueError, match="_hidden"):
+        restore_files(small_table(spark, [(1, "_hidden", "1 2")], SCHEMAS["link_lines"]))
+
+
 @pytest.mark.parametrize(
     ("key_type", "value_type", "pairs"),
     [

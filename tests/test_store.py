@@ -53,3 +53,14 @@ def test_parts_are_merged_as_they_pile_up(spark, tmp_path):
     assert rows(store.read(TOTALS)) == [("a", 17), ("b", 3)]
     assert rows(store.read(TOTALS, keys=small_table(spark, [("b",)], "key string"))) == [("b", 3)]
     assert store.read(LOG).count() == 10
+    assert Store(spark, tmp_path).version == 5
+
+
+def test_compaction_waits_until_it_pays_and_leaves_plain_parquet(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    add(store, ("a", 1))
+    add(store, ("a", 2))
+    store.compact(TOTALS, min_share=5)
+    assert len(store.folders("totals")) == 2
+    store.compact(TOTALS)
+    assert rows(spark.read.parquet(*store.folders("totals"))) == [("a", 3)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fourmill.plans import flowers_sql, links_sql, matrices_sql, titles_sql
+from fourmill.plans.links import stream_inlink_counts
 from fourmill.sources.store import Store
 from fourmill.sources.tables import SCHEMAS, read_table
 from fourmill.streaming import keywords, links, norms, samples
@@ -85,7 +86,7 @@ def test_predictions(spark, run_with_restart, odd_tables):
     labelled = read_table(spark, odd_tables, "flowers").toDF(*names)
     store = run_with_restart(
         "flowers",
-        lambda rows, output: samples.classify_arrivals(rows.toDF(*names), labelled, output, 4),
+        lambda rows, output: samples.classify_arrivals(rows.toDF(*names), output, labelled, 4),
     )
     predictions = store.read(samples.PREDICTIONS).toDF("flower_id", "species", "votes")
     assert_matches_sql(predictions, odd_tables, flowers_sql.SPECIES_BY_LABELLED_BOUNDS)
@@ -95,3 +96,11 @@ def test_predictions(spark, run_with_restart, odd_tables):
 def test_norms(run_with_restart, odd_tables):
     totals = run_with_restart("matrix_rows", norms.track_norms).read(norms.NORMS)
     assert_matches_sql(totals.drop("sum_squares"), odd_tables, matrices_sql.RUNNING_NORMS)
+
+
+def test_a_replay_resumes_and_never_feeds_a_row_twice(spark, odd_tables, tmp_path):
+    with stopping_at_commit(2), pytest.raises(StreamingQueryException, match="Stop"):
+        stream_inlink_counts(spark, odd_tables, str(tmp_path))
+    for _ in range(2):
+        totals = stream_inlink_counts(spark, odd_tables, str(tmp_path))
+        assert_matches_sql(totals, odd_tables, links_sql.INLINK_TOTALS)

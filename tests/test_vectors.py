@@ -14,10 +14,10 @@ from fourmill.operators.vectors.blocks import Block
 from fourmill.operators.vectors.forest import approximate_neighbours
 from fourmill.operators.vectors.neighbours import NeighbourIndex, count_within
 from fourmill.plans import flowers, flowers_sql
-from fourmill.settings import POINTS_PER_CELL
+from fourmill.settings import POINTS_PER_CELL, configured
 from fourmill.sources.store import Store
 from fourmill.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_rows, configured, query, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, query, rows, write_tables
 
 
 def all_distances(queries, points):
