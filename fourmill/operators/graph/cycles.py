@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
 from fourmill.operators.graph.islands import describe_components, split_off_small_islands
-from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Graph, open_channel
+from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Graph, join_ends, open_channel
 from fourmill.operators.graph.search import search
-from fourmill.operators.skew import Measured, join_lookup, measure
+from fourmill.operators.skew import Measured, measure
 from fourmill.settings import ROWS_PER_TASK
 from fourmill.sources.scratch import checkpoint_observing, materialize
 
@@ -85,11 +85,10 @@ def _separate(edges: DataFrame, colours: DataFrame) -> tuple[DataFrame, Measured
             F.expr("min(colour) FILTER (WHERE id % 2 = 1) AS backward"),
         )
     )
-    at_source = pages.pick("forward", "backward", src="page")
-    at_target = pages.pick(dst="page", dst_forward="forward", dst_backward="backward")
-    edges = join_lookup(join_lookup(edges, at_source, "src", "left"), at_target, "dst", "left")
-    undecided = edges.where(
-        "forward <=> dst_forward AND backward <=> dst_backward AND (forward = backward) IS NOT TRUE"
+    undecided = (
+        join_ends(edges, pages, "page", "left")
+        .where("src_forward <=> dst_forward AND src_backward <=> dst_backward")
+        .where("(src_forward = src_backward) IS NOT TRUE")
     )
     settled = pages.frame.where("forward = backward").select("page", "forward")
     return settled, measure(undecided.select("src", "dst"))
@@ -99,8 +98,7 @@ def _trimmed(edges: Measured) -> Measured:
     """Peel off the pages without in-links or out-links, for as long as that pays."""
     while edges.rows > ROWS_PER_TASK.of(edges.frame.sparkSession):
         passable = measure(_paths_through(edges.frame).where("paths > 0"))
-        kept = join_lookup(edges.frame, passable.pick(src="id"), "src", "left_semi")
-        kept = join_lookup(kept, passable.pick(dst="id"), "dst", "left_semi")
+        kept = join_ends(edges.frame, passable.pick("id"), how="left_semi")
         before, edges = edges.rows, measure(kept.select("src", "dst"), materialize)
         if edges.rows > _WORTHWHILE_SHRINK * before:
             break

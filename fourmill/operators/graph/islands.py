@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
-from fourmill.operators.graph.model import Graph, both_directions, with_group_sizes
+from fourmill.operators.graph.model import (
+    Graph,
+    both_directions,
+    join_ends,
+    undirected,
+    with_group_sizes,
+)
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.settings import ROWS_PER_TASK
 from fourmill.sources.scratch import checkpoint, materialize
@@ -48,10 +54,8 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
             .selectExpr("id", f"if(xxhash64({level}, pick) < xxhash64({level}, id), pick, id) head")
         )
         merges.append(merge.frame)
-        edges = join_lookup(edges, merge.pick(src="id", a="head"), "src")
-        edges = join_lookup(edges, merge.pick(dst="id", b="head"), "dst")
-        between = edges.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        left = measure(between.distinct(), materialize)
+        merged = join_ends(edges, merge).selectExpr("src_head AS src", "dst_head AS dst")
+        left = measure(undirected(merged.where("src != dst")), materialize)
         edges = left.frame
         if left.rows <= small:
             break

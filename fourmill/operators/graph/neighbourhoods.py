@@ -8,7 +8,9 @@ from fourmill.operators.graph.model import (
     PASSES_PER_CHECKPOINT,
     Graph,
     both_directions,
+    join_ends,
     open_channel,
+    undirected,
     with_group_sizes,
 )
 from fourmill.operators.graph.reverse import complete_links
@@ -40,20 +42,16 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     m edges and a hub almost none, and each triangle is found once, by intersecting two such lists.
     """
     graph = Graph.from_links(links)
-    edges = checkpoint(
-        graph.edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b").distinct()
-    )
+    edges = checkpoint(undirected(graph.edges))
     degrees = measure(
-        edges.selectExpr("explode(array(a, b)) AS id", "a != b AS counts")
+        edges.selectExpr("explode(array(src, dst)) AS id", "src != dst AS counts")
         .groupBy("id")
         .agg(F.count_if("counts").alias("degree"))
     )
-    edges = join_lookup(edges.where("a != b"), degrees.pick(a="id", degree_a="degree"), "a")
-    edges = join_lookup(edges, degrees.pick(b="id", degree_b="degree"), "b")
     upward = measure(
-        edges.groupBy(F.expr("if(degree_a <= degree_b, a, b) AS low")).agg(
-            F.expr("collect_list(if(degree_a <= degree_b, b, a)) AS above_low")
-        )
+        join_ends(edges.where("src != dst"), degrees)
+        .groupBy(F.expr("if(src_degree <= dst_degree, src, dst) AS low"))
+        .agg(F.expr("collect_list(if(src_degree <= dst_degree, dst, src)) AS above_low"))
     )
     wedges = upward.frame.where("size(above_low) > 1").withColumn("mid", F.explode("above_low"))
     corners = (

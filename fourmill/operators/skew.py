@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -124,14 +124,29 @@ def join_lookup(
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with
     the hot keys of ``facts`` salted. ``how`` is inner, left, left_semi or left_anti.
     """
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
+    return join_lookups(facts, {key: measured}, how)
+
+
+def join_lookups(
+    facts: DataFrame, lookups: Mapping[str, Measured], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Do ``join_lookup`` for several keys of ``facts``, such as both ends of an edge.
+
+    Looking for hot keys reads ``facts`` once more. If they are ``costly`` to compute, they are
+    stored first, but only when a lookup is too large to broadcast.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if isinstance(lookup, DataFrame):
-        lookup = measure(lookup)
-    if lookup.fits_broadcast:
-        return facts.join(F.broadcast(lookup.frame), key, how)
-    hot = HotKeys.find(facts, key)
-    if hot is None:
-        return facts.join(lookup.frame.hint("merge"), key, how)
-    copies = hot.replicate(lookup.frame).hint("merge")
-    return hot.salt(facts).join(copies, [key, "_salt"], how).drop("_salt")
+    if costly and not all(lookup.fits_broadcast for lookup in lookups.values()):
+        facts = checkpoint(facts)
+    joined = facts
+    for key, lookup in lookups.items():
+        if lookup.fits_broadcast:
+            joined = joined.join(F.broadcast(lookup.frame), key, how)
+        elif hot := HotKeys.find(facts, key):
+            copies = hot.replicate(lookup.frame).hint("merge")
+            joined = hot.salt(joined).join(copies, [key, "_salt"], how).drop("_salt")
+        else:
+            joined = joined.join(lookup.frame.hint("merge"), key, how)
+    return joined

@@ -5,19 +5,22 @@ sets avoid that. Among the candidates that contain a given subset of a query, th
 the more similar, so only the k smallest candidates of each subset can be neighbours through it.
 A query then meets at most k candidates per subset, however common its words are.
 
-A long set has too many subsets. Its overlaps are counted by a salted join on words instead.
+A long set has too many subsets, so long sets are joined with each other on their words. A long and
+a short set are at most as similar as the ratio of their sizes. They only meet if that ratio
+reaches the k-th best similarity that the query already has, which is rare.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.ranking import first_k_per_group, top_k_per_group
-from fourmill.operators.skew import join_lookup, measure
+from fourmill.operators.skew import join_lookup
 from fourmill.operators.voting import count_votes, majority_vote
 from fourmill.settings import partitions_for
 from fourmill.sources.scratch import checkpoint
 
-MAX_SHORT_SET = 8
+_SHORT_BANDS = 3
+MAX_SHORT_SET = 2**_SHORT_BANDS
 
 _MIN_SETS_PER_PARTITION = 5000
 
@@ -47,10 +50,14 @@ def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) ->
         .withColumn("size", F.size("words"))
         .repartition(width, "id")
     )
-    overlaps = _short_overlaps(sets, k).unionByName(_long_overlaps(sets))
-    scored = overlaps.selectExpr(
-        "query_id", "neighbour_id", "shared / (query_size + neighbour_size - shared) AS similarity"
-    )
+    postings = sets.selectExpr("is_query", "id", "size", "explode(words) AS word")
+    alike = checkpoint(_best(_short_overlaps(sets, k).union(_long_overlaps(postings)), k))
+    overlaps = alike.select(*_PAIR, "shared").union(_mixed_overlaps(postings, alike, k))
+    return _best(overlaps, k).select("query_id", "neighbour_id", "similarity", "place")
+
+
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    scored = overlaps.selectExpr("*", "shared / (query_size + neighbour_size - shared) similarity")
     return top_k_per_group(scored, ["query_id"], "similarity", "neighbour_id", k)
 
 
@@ -69,22 +76,30 @@ def _short_overlaps(sets: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _long_overlaps(sets: DataFrame) -> DataFrame:
-    postings = sets.selectExpr("is_query", "id", "size", "explode(words) AS word")
-    long = measure(postings.where(f"size > {MAX_SHORT_SET}"))
-    with_long_candidate = join_lookup(
-        postings.where("is_query").selectExpr(*_AS_QUERY, "word"),
-        long.where("NOT is_query").pick("word", neighbour_id="id", neighbour_size="size"),
-        "word",
+def _long_overlaps(postings: DataFrame) -> DataFrame:
+    long = postings.where(f"size > {MAX_SHORT_SET}")
+    asked = long.where("is_query").selectExpr(*_AS_QUERY, "word")
+    offered = long.where("NOT is_query").selectExpr(*_AS_NEIGHBOUR, "word")
+    return join_lookup(offered, asked, "word").groupBy(*_PAIR).count()
+
+
+def _mixed_overlaps(postings: DataFrame, alike: DataFrame, k: int) -> DataFrame:
+    """Short sets against long ones, joined on a word and a band of sizes up to a power of two."""
+    to_beat = alike.where(f"place = {k}").selectExpr("query_id AS id", "similarity * 0.999 AS bar")
+    bands = f"""if(size > {MAX_SHORT_SET},
+        filter(sequence(0, {_SHORT_BANDS}), band -> pow(2, band) >= bar * size),
+        filter(sequence({_SHORT_BANDS + 1}, 31), band -> pow(2, band - 1) * bar < size))"""
+    asked = (
+        postings.where("is_query")
+        .join(to_beat, "id", "left")
+        .fillna({"bar": 0.0})
+        .selectExpr("*", f"explode({bands}) AS band")
+        .selectExpr(*_AS_QUERY, "struct(word, band) AS slot")
     )
-    short_candidates = postings.where(f"NOT is_query AND size <= {MAX_SHORT_SET}")
-    with_long_query = join_lookup(
-        short_candidates.selectExpr(*_AS_NEIGHBOUR, "word"),
-        long.where("is_query").pick("word", query_id="id", query_size="size"),
-        "word",
+    offered = postings.where("NOT is_query").selectExpr(
+        *_AS_NEIGHBOUR, "struct(word, int(ceil(log2(size - 0.25))) AS band) AS slot"
     )
-    meetings = with_long_candidate.unionByName(with_long_query)
-    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    return join_lookup(offered, asked, "slot").groupBy(*_PAIR).count()
 
 
 def suggest_labels(texts: DataFrame, k: int = 15) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.cooccurrence import Groups, shared_groups
 from fourmill.operators.ranking import top_k_per_group
-from fourmill.operators.skew import Measured, join_lookup, measure
+from fourmill.operators.skew import Measured, join_lookup, join_lookups, measure
 from fourmill.sources.scratch import checkpoint, checkpoint_observing
 
 # A frequent-items sketch that tracks n items errs by less than this many totals divided by n.
@@ -69,8 +69,11 @@ def item_overlap(df: DataFrame, items: Column | str) -> DataFrame:
 
 
 def _with_counts(pairs: DataFrame, counts: Measured) -> DataFrame:
-    pairs = join_lookup(pairs, counts.pick(a="item", count_a="group_count"), "a")
-    return join_lookup(pairs, counts.pick(b="item", count_b="group_count"), "b")
+    sides = {
+        "a": counts.pick(a="item", count_a="group_count"),
+        "b": counts.pick(b="item", count_b="group_count"),
+    }
+    return join_lookups(pairs, sides, costly=True)
 
 
 def frequent_terms(df: DataFrame, tag: str, share: float, tolerance: float) -> DataFrame:

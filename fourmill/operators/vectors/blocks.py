@@ -26,11 +26,16 @@ def places(rows: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """The points of one cell, cut into leaves so that a query only meets those nearby."""
+    """The points of one cell, cut into leaves so that a query only meets those nearby.
 
-    def __init__(self, points: np.ndarray, min_leaf: int = 1):
+    With ``search_limit``, the leaves have that size and ``nearest`` looks at a query's own only.
+    """
+
+    def __init__(self, points: np.ndarray, min_leaf: int = 1, search_limit: int | None = None):
         self.points = points
-        self.tree = KdTree([points], max(_LEAF_SIZE, 2 * min_leaf), min_leaf)
+        self.exact = search_limit is None or len(points) <= search_limit
+        leaf_size = _LEAF_SIZE if self.exact else search_limit
+        self.tree = KdTree([points], max(leaf_size, 2 * min_leaf), min_leaf)
         self.members = dict(positions_by_value(self.tree.leaves(points)))
 
     def nearest(self, queries: np.ndarray, radii: np.ndarray, k: int) -> list[np.ndarray]:
@@ -69,10 +74,11 @@ class Block:
         home = self.tree.leaves(queries)
         for leaf, rows in positions_by_value(home):
             visit(rows, leaf)
-        rows, leaves = self.tree.touched(queries, np.sqrt(best[:, -1]))
-        away = np.flatnonzero(leaves != home[rows])
-        for leaf, positions in positions_by_value(leaves[away]):
-            visit(rows[away[positions]], leaf)
+        if self.exact:
+            rows, leaves = self.tree.touched(queries, np.sqrt(best[:, -1]))
+            away = np.flatnonzero(leaves != home[rows])
+            for leaf, positions in positions_by_value(leaves[away]):
+                visit(rows[away[positions]], leaf)
         return [np.concatenate(column) for column in zip(*found)]
 
     def tally(

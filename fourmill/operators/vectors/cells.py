@@ -27,6 +27,8 @@ class Cells:
 
     Every row has a ``space``, a small whole number from 0 to ``spaces - 1``. Each space is
     divided on its own, so several independent searches can share one pass over the cluster.
+    The planes come from a bounded sample, so for billions of points the cells exceed their wanted
+    size; the tasks cut them further.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class Cells:
         if found["count"] > cell_size:
             samples = _sample(points, fraction, spaces)
         self.tree = KdTree(samples, sampled_per_cell, min_points)
+        self.wanted_size, self.actual_size = cell_size, int(sampled_per_cell / fraction)
         self.has_borders = self.tree.has_cuts
         self.points = self.locate(points)
 
@@ -86,7 +89,8 @@ class Cells:
         counts = np.zeros(len(self.tree.axis), dtype=np.int64)
         counts[load["cell"].to_numpy()] = load["count"].to_numpy()
         per_core = counts.sum() // spark.sparkContext.defaultParallelism
-        per_shard = min(POINTS_PER_CELL.of(spark), max(per_core, _SMALLEST_USEFUL_SHARD))
+        largest = max(POINTS_PER_CELL.of(spark), self.actual_size)
+        per_shard = min(largest, max(per_core, _SMALLEST_USEFUL_SHARD))
         # Shards are numbered through all cells, so that they can be dealt out to tasks in turn.
         starts = [0, *np.cumsum(-(-counts // per_shard)).tolist()]
         bounds = F.from_json(F.lit(str(starts)), "array<int>")

@@ -56,9 +56,9 @@ class NeighbourIndex:
         neighbour there bounds the search, and it is then sent to just those other cells that come
         within that distance. Only such border queries have results to merge.
         """
-        if not self.cells.has_borders:
-            return self.search_own_cell(queries)
         schema = self._schema(queries)
+        if not self.cells.has_borders:
+            return self._match(self._at_home(queries), schema)
         with_routes = StructType([*schema, *StructType.fromDDL(_ROUTES)])
         found = checkpoint(self._match(self._at_home(queries), with_routes, self.cells.tree))
         probes = found.selectExpr(
@@ -74,7 +74,8 @@ class NeighbourIndex:
 
     def search_own_cell(self, queries: DataFrame) -> DataFrame:
         """Like ``search``, but within each query's own cell: one pass, wrong only near borders."""
-        return self._match(self._at_home(queries), self._schema(queries))
+        limit = 2 * self.cells.wanted_size
+        return self._match(self._at_home(queries), self._schema(queries), search_limit=limit)
 
     def _at_home(self, queries: DataFrame) -> DataFrame:
         return self.cells.locate(_in_space(queries)).withColumn("radius", F.lit(np.inf))
@@ -84,12 +85,16 @@ class NeighbourIndex:
         return StructType(fields).add("distance", "double").add("place", "integer")
 
     def _match(
-        self, probes: DataFrame, schema: StructType, tree: KdTree | None = None
+        self,
+        probes: DataFrame,
+        schema: StructType,
+        tree: KdTree | None = None,
+        search_limit: int | None = None,
     ) -> DataFrame:
         k, tiebreak = self.k, self.tiebreak
 
         def task(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return _nearest_in_cell(queries, points, k, tiebreak, tree)
+            return _nearest_in_cell(queries, points, k, tiebreak, tree, search_limit)
 
         return self.cells.match(probes, task, schema)
 
@@ -121,7 +126,12 @@ def _carried_rows(table: pa.Table, rows: np.ndarray) -> dict[str, pa.ChunkedArra
 
 
 def _nearest_in_cell(
-    probes: pa.Table, points: pa.Table, k: int, tiebreak: list[str], tree: KdTree | None
+    probes: pa.Table,
+    points: pa.Table,
+    k: int,
+    tiebreak: list[str],
+    tree: KdTree | None,
+    search_limit: int | None,
 ) -> pa.Table:
     """One row per probe and neighbour.
 
@@ -131,7 +141,7 @@ def _nearest_in_cell(
         return pa.table({})
     points = points.sort_by([(name, "ascending") for name in tiebreak])
     queries = to_matrix(probes["features"])
-    block = Block(to_matrix(points["features"]), k)
+    block = Block(to_matrix(points["features"]), k, search_limit)
     rows, members, distance = block.nearest(queries, probes["radius"].to_numpy(), k)
     columns = _carried_rows(probes, rows) | _carried_rows(points, members)
     columns.update(distance=distance, place=places(rows).astype(np.int32))

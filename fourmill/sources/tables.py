@@ -33,7 +33,7 @@ SCHEMAS = {
     ),
 }
 
-_WORTH_SPREADING_BYTES = 1 << 20
+_WORTH_SPREADING_BYTES = 512 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 

@@ -28,10 +28,11 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
     assert_matches_sql(plan(spark, odd_tables), odd_tables, sql)
 
 
-def test_most_similar_sets_against_brute_force(spark):
-    chance = random.Random(3)
-    sizes = [chance.choice([0, 1, 2, 3, 3, 4, 8, 9, 14]) for _ in range(400)]
-    sets = [(n, sorted(chance.sample("abcdefghijklmnop", size))) for n, size in enumerate(sizes)]
+@pytest.mark.parametrize("vocabulary", [17, 60, 3000])
+def test_most_similar_sets_against_brute_force(spark, vocabulary):
+    chance, words = random.Random(3), [f"w{n}" for n in range(vocabulary)]
+    sizes = [chance.choice([0, 1, 2, 3, 3, 4, 5, 8, 9, 16, 17]) for _ in range(400)]
+    sets = [(n, sorted(chance.sample(words, size))) for n, size in enumerate(sizes)]
     queries, candidates = sets[:50], sets[50:]
     expected = []
     for query_id, words in queries:

@@ -1,6 +1,7 @@
 """Neighbour search and the models on feature vectors, against NumPy."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -71,6 +72,18 @@ def test_search_across_many_cells_is_exact(spark, tiny_limits, width):
     assert_rows(index.search(as_table(spark, queries)), expected)
 
 
+@mock.patch("fourmill.operators.vectors.cells.MAX_SAMPLED_VALUES", 300)
+def test_cells_that_outgrow_the_sample_are_cut_inside_tasks(spark, tiny_limits):
+    points, queries = awkward_points(6, 3000, 2, 3), awkward_points(7, 300, 2, 3)
+    index = NeighbourIndex(as_table(spark, points, "neighbour_id"), 1)
+    assert index.cells.actual_size > 10 * index.cells.wanted_size
+    truth = list(enumerate(all_distances(queries, points).argmin(axis=1).tolist()))
+    table = as_table(spark, queries)
+    assert rows(index.search(table).select("id", "neighbour_id")) == truth
+    nearly = rows(index.search_own_cell(table).select("id", "neighbour_id"))
+    assert len(nearly) == 300 and 150 < len(set(nearly) & set(truth)) < 300
+
+
 def test_radius_counts_across_many_cells_are_exact(spark, tiny_limits):
     points, queries = awkward_points(3, 1500, 3), awkward_points(4, 100, 3)
     labelled = as_table(spark, points).withColumn("label", F.col("id") % 3)
