@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.functions.fields import suffix_label
-from fourmill.operators.graph.reverse import reverse_graph, reverse_graph_in_chunks
+from fourmill.operators.graph.reverse import LONGEST_LIST, reverse_graph
 from fourmill.operators.matrix.norms import explode_cells, frobenius_norm
 from fourmill.operators.text.keywords import StopWords, resolve_stop_words, top_keywords
 from fourmill.operators.vectors.classify import knn_classify
@@ -87,21 +87,18 @@ class GenreKeywords(Job):
 class ReverseLinks(Job):
     """The sources of each linked page, as lines like ``"3"  ["1","10","2"]``.
 
-    A line can hold 2 GB. For a graph with larger hubs, ``sources_per_line`` spreads a page's list
-    over several lines with the same key, each holding a consecutive piece.
+    A list of more than ``sources_per_line``, by default as many as Spark can put on a line, is
+    spread over several lines with the same key, each holding a consecutive piece.
     """
 
     name = "reverse_links_job"
     line_format = LINK_FORMAT
 
-    sources_per_line: int | None = None
+    sources_per_line: int = LONGEST_LIST
 
     def compute(self, rows: DataFrame) -> DataFrame:
         # Hubs and ordinary pages are read separately, so the text is parsed once beforehand.
-        links = materialize(rows.select("src", "dst"))
-        if self.sources_per_line is None:
-            return reverse_graph(links)
-        return reverse_graph_in_chunks(links, self.sources_per_line)
+        return reverse_graph(materialize(rows.select("src", "dst")), self.sources_per_line)
 
     def write(self, result: DataFrame, folder: str) -> None:
         write_key_value(result, folder, "dst", "sources")

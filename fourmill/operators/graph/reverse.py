@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from fourmill.operators.lists import sorted_chunks, sorted_lists
+from fourmill.operators.lists import sorted_chunks
+
+# About as many ids as fit into the 2 GB that Spark allows a row.
+LONGEST_LIST = 50_000_000
 
 _COMPLETE = "src IS NOT NULL AND dst IS NOT NULL"
 
@@ -23,16 +26,16 @@ def reverse_edges(links: DataFrame) -> DataFrame:
     return links.toDF(*(swapped.get(name, name) for name in links.columns)).select(*links.columns)
 
 
-def collect_adjacency(links: DataFrame, key: str, neighbour: str, name: str) -> DataFrame:
-    """For each ``key`` end, the sorted array of its other ends. Repeats and self-links stay."""
-    return sorted_lists(links.dropna(subset=[key, neighbour]), key, neighbour, name)
-
+def collect_adjacency(
+    links: DataFrame, key: str, neighbour: str, name: str, chunk_size: int = LONGEST_LIST
+) -> DataFrame:
+    """For each ``key`` end, its other ends in ascending order, repeats and self-links included.
 
-def reverse_graph(links: DataFrame) -> DataFrame:
-    """``dst, sources``: for each linked page, the source of every link to it, ascending."""
-    return collect_adjacency(complete_links(links), "dst", "src", "sources")
+    A list longer than ``chunk_size`` continues in further rows, numbered by ``chunk_no``.
+    """
+    return sorted_chunks(links, key, neighbour, name, chunk_size)
 
 
-def reverse_graph_in_chunks(links: DataFrame, chunk_size: int = 1000) -> DataFrame:
-    """``dst, chunk_no, sources``: the same lists in pieces, so that no hub is too large."""
-    return sorted_chunks(complete_links(links), "dst", "src", "sources", chunk_size)
+def reverse_graph(links: DataFrame, chunk_size: int = LONGEST_LIST) -> DataFrame:
+    """``dst, chunk_no, sources``: for each linked page, the source of every link to it."""
+    return collect_adjacency(links, "dst", "src", "sources", chunk_size)

@@ -1,7 +1,7 @@
 """Sorted lists of values per key, for keys of any size.
 
 An ordinary key is gathered and sorted by one task. The values of a hot key are range-partitioned
-into segments instead, so that many tasks sort them.
+into segments instead, so that many tasks sort them, and only the pieces of one chunk ever meet.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,43 +12,24 @@ from fourmill.settings import shuffle_partitions
 from fourmill.sources.scratch import checkpoint
 
 
-def sorted_lists(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """One row per key, with all its values ascending in the array ``name``. Repeats are kept.
-
-    The sorted segments of a hot key are joined end to end in a last step, because the result is
-    one row. Spark limits a row to 2 GB; ``sorted_chunks`` has no such limit.
-    """
-    entries = df.select(key, value)
-    hot = HotKeys.find(entries, key)
-    if hot is None:
-        return entries.groupBy(key).agg(_ascending(value).alias(name))
-    crowded, ordinary = hot.split(entries)
-    joined = (
-        _in_segments(crowded, key, value)
-        .groupBy(key, "_segment")
-        .agg(_ascending(value).alias("_values"))
-        .groupBy(key)
-        .agg(F.flatten(_ascending(F.struct("_segment", "_values"))["_values"]).alias(name))
-    )
-    return ordinary.groupBy(key).agg(_ascending(value).alias(name)).unionByName(joined)
-
-
 def sorted_chunks(df: DataFrame, key: str, value: str, name: str, chunk_size: int) -> DataFrame:
     """Each key's ascending values, cut into arrays of ``chunk_size`` numbered by ``chunk_no``.
 
-    Only a key's last chunk may be shorter. A hot key's list is never assembled.
+    Repeats are kept, nulls are not, and only a key's last chunk may be shorter.
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
-    entries = df.select(key, value).where(F.isnotnull(value))
+    entries = df.select(key, value).where(F.isnotnull(key) & F.isnotnull(value))
     hot = HotKeys.find(entries, key)
     if hot is None:
         return _slice_lists(entries, key, value, name, chunk_size)
     crowded, ordinary = hot.split(entries)
     chunks = (
         _with_positions(crowded, key, value)
-        .groupBy(key, F.expr(f"int(_position div {chunk_size}) + 1").alias("chunk_no"))
-        .agg(_ascending(value).alias(name))
+        .groupBy(key, "_segment", F.expr(f"int(_position div {chunk_size}) + 1 AS chunk_no"))
+        .agg(_ascending(value).alias("_values"))
+        .groupBy(key, "chunk_no")
+        .agg(F.flatten(_ascending(F.struct("_segment", "_values"))["_values"]).alias(name))
     )
     return _slice_lists(ordinary, key, value, name, chunk_size).unionByName(chunks)
 

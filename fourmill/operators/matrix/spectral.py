@@ -13,8 +13,11 @@ from fourmill.operators.arrays import to_lists, to_matrix
 from fourmill.operators.matrix.norms import explode_cells
 from fourmill.operators.matrix.summary import Factor, from_factors
 from fourmill.operators.skew import join_lookup
+from fourmill.shipping import ship_with_tasks
 from fourmill.sources.store import Dataset
 
+ship_with_tasks(__name__)
+
 DIRECTIONS = Dataset(
     "directions", "matrix_name string, means array<double>, directions array<array<double>>"
 )
@@ -41,7 +44,7 @@ def singular_values(rows: DataFrame, count: int = 10) -> DataFrame:
     """
 
     def decompose(factor: Factor) -> dict:
-        values = np.linalg.svd(factor.uncentred, compute_uv=False)
+        values = _svd(factor.uncentred)[0]
         residuals = np.hypot.accumulate(np.append(values, 0.0)[::-1])[::-1][1:]
         ranks = np.arange(1, min(count, len(values)) + 1, dtype=np.int32)
         return {"k": ranks, "singular_value": values[:count], "residual_norm": residuals[:count]}
@@ -58,7 +61,7 @@ def principal_directions(rows: DataFrame, count: int = 3, min_rows: int = 10) ->
 
     def learn(factor: Factor) -> dict:
         padded = np.vstack([factor.centred, np.zeros_like(factor.origin)])
-        directions = np.linalg.svd(padded).Vh[:count]
+        directions = _svd(padded)[1][:count]
         peaks = directions[np.arange(len(directions)), np.abs(directions).argmax(axis=1)]
         signed = to_lists(directions * np.sign(peaks)[:, None])
         kept = slice(int(factor.height >= min_rows))
@@ -101,7 +104,7 @@ def fill_cells(rows: DataFrame, models: DataFrame) -> DataFrame:
         offsets = to_matrix(vals) - centre
         present = np.isfinite(offsets)
         basis = to_matrix(directions).reshape(len(centre), -1, centre.shape[1])
-        solver = np.linalg.pinv(basis * present[:, None], rcond=1e-12)
+        solver = np.linalg.pinv(np.nan_to_num(basis) * present[:, None], rcond=1e-12)
         mix = np.where(present, offsets, 0.0)[:, None] @ solver
         return to_lists(centre + (mix @ basis)[:, 0])
 
@@ -112,3 +115,11 @@ def fill_cells(rows: DataFrame, models: DataFrame) -> DataFrame:
         .where(~is_finite("col"))
         .selectExpr("row_id", "pos + 1 AS col_no", "matrix_name", "fitted[pos] AS filled_val")
     )
+
+
+def _svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and right vectors. A matrix that overflowed gets NaN and fails no other."""
+    if np.isfinite(matrix).all():
+        return np.linalg.svd(matrix)[1:]
+    width = matrix.shape[1]
+    return np.full(min(matrix.shape), np.nan), np.full((width, width), np.nan)

@@ -20,6 +20,7 @@ MAX_SHARDS = 10_000
 _SAMPLED_PER_TASK = 200
 
 _ROW_OVERHEAD_BYTES = 16
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType)
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,11 @@ class HotKeys:
     def salt(self, df: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals the rows of each hot key out over its shards.
 
-        It depends on the row and its partition, not on row order, so a retried task salts alike
-        and copies of one row still spread.
+        A retried task must salt alike. So the salt comes from the row's partition and its exact
+        values, never from row order or from doubles, whose last digits may depend on that order.
         """
-        dice = F.xxhash64(*df.columns, F.spark_partition_id())
+        exact = (field.name for field in df.schema if isinstance(field.dataType, _EXACT_TYPES))
+        dice = F.xxhash64(*exact, F.spark_partition_id())
         return self._with_shards(df).withColumn("_salt", F.pmod(dice, "_shards")).drop("_shards")
 
     def replicate(self, df: DataFrame) -> DataFrame:

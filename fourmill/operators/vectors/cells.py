@@ -102,7 +102,7 @@ class Cells:
             sharded = df.withColumn("shard", shard).toDF(*df.columns, "shard")
             return sharded.repartitionById(width, "shard").groupBy("shard")
 
-        one_shard = first + F.pmod(F.hash(*probes.columns, F.spark_partition_id()), end - first)
+        one_shard = first + F.pmod(F.hash("id", "features", F.spark_partition_id()), end - first)
         every_shard = F.explode(F.when(first < end, F.sequence(first, end - 1)))
         copies = grouped(self.points, every_shard)
         return grouped(probes, one_shard).cogroup(copies).applyInArrow(task, schema)

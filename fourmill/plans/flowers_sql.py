@@ -93,7 +93,7 @@ SELECT id AS flower_id, v.label AS species, coalesce(v.votes, 0) AS votes,
 FROM scaled LEFT JOIN votes v USING (id) WHERE scaled.label IS NULL"""
 
 CROSS_VALIDATION = f"""
-WITH {_SCALED}, {nearest(4, f"{_BOTH_LABELLED} AND (q.id - p.id) % 5 != 0", 25)},
+WITH {_SCALED}, {nearest(4, f"{_BOTH_LABELLED} AND (q.id % 5 - p.id % 5) % 5 != 0", 25)},
 ks AS (FROM range(1, 26, 2) odd(k)),
 winners AS (
   SELECT k, own_label, label FROM ks JOIN nearest ON place <= k GROUP BY k, id, own_label, label

@@ -41,7 +41,7 @@ def reversed_edges(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def inlink_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's sorted in-link list in numbered chunks of 1,000."""
-    return reverse.reverse_graph_in_chunks(_links(spark, data_dir), 1000).selectExpr(
+    return reverse.reverse_graph(_links(spark, data_dir), chunk_size=1000).selectExpr(
         "dst", "chunk_no", "array_join(sources, ' ') AS sources", "size(sources) AS source_count"
     )
 

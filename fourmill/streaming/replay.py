@@ -47,7 +47,7 @@ def replay(
 def _cut_once(table: DataFrame, pieces: int | str, staged: Store) -> Store:
     if not staged.version:
         by_hash = isinstance(pieces, int)
-        piece = F.pmod(F.xxhash64(table.columns[0]), F.lit(pieces)) if by_hash else F.col(pieces)
+        piece = F.pmod(F.xxhash64(*table.columns), F.lit(pieces)) if by_hash else F.col(pieces)
         with staged.change() as change:
             folder = change.replace_files("waiting")
             table.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)

@@ -105,6 +105,13 @@ def test_a_low_rank_matrix_has_no_residual(spark):
     assert residuals[0] > 1 and max(residuals[1:]) < 1e-12 * np.linalg.norm(cells)
 
 
+def test_a_matrix_that_overflows_does_not_fail_the_others(spark):
+    huge = [(n, "huge", [(-1) ** n * 1.7e308, 1.0]) for n in range(4)]
+    table = small_table(spark, [*huge, (4, "plain", [3.0, 4.0])], SCHEMAS["matrix_rows"])
+    expected = [("huge", 1, np.nan, np.nan), ("plain", 1, 5.0, 0.0)]
+    assert_rows(spectral.singular_values(table, count=1), expected)
+
+
 def test_sampled_norms_stay_within_their_bounds(spark, data_dir):
     squares = defaultdict(list)
     for row in matrices.row_norms(spark, data_dir).collect():

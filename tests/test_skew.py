@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fourmill.operators.cooccurrence import Groups, shared_groups
-from fourmill.operators.lists import sorted_chunks, sorted_lists
+from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.ranking import top_k_per_group
 from fourmill.operators.skew import HotKeys, join_lookup, measure
 from fourmill.settings import BROADCAST_BYTES, MEMBERS_PER_BLOCK, ROWS_PER_TASK, configured
@@ -63,17 +63,14 @@ def test_a_lookup_is_weighed_in_bytes_not_rows(spark):
             assert not measure(spark.range(3).selectExpr(f"{heavy} AS load")).fits_broadcast
 
 
-def test_sorted_lists(table, entries, any_limits):
-    assert_rows(sorted_lists(table, "key", "value", "values"), lists_of(entries).items())
-
-
-def test_sorted_chunks(table, entries, any_limits):
+@pytest.mark.parametrize("size", [7, 1000])
+def test_sorted_chunks(table, entries, any_limits, size):
     expected = [
-        (key, start // 7 + 1, values[start : start + 7])
+        (key, start // size + 1, values[start : start + size])
         for key, values in lists_of(entries).items()
-        for start in range(0, len(values), 7)
+        for start in range(0, len(values), size)
     ]
-    assert_rows(sorted_chunks(table, "key", "value", "values", 7), expected)
+    assert_rows(sorted_chunks(table, "key", "value", "values", size), expected)
 
 
 @pytest.mark.parametrize("k", [3, 1200])
