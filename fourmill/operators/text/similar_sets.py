@@ -1,13 +1,15 @@
 """Exact nearest neighbours of word sets by Jaccard similarity.
 
-Joining sets on their words pairs everything that shares a common word, which is quadratic. Short
-sets avoid that. Among the candidates that contain a given subset of a query, the smaller ones are
-the more similar, so only the k smallest candidates of each subset can be neighbours through it.
-A query then meets at most k candidates per subset, however common its words are.
-
-A long set has too many subsets, so long sets are joined with each other on their words. A long and
-a short set are at most as similar as the ratio of their sizes. They only meet if that ratio
-reaches the k-th best similarity that the query already has, which is rare.
+Joining sets on their words would pair everything that shares a common word. Three exact rules
+avoid that. All rest on the fact that, for the same overlap, a smaller candidate is more similar.
+
+- Short sets meet on subsets. Of the candidates that contain a subset, only the k smallest can be
+  neighbours through it, however common its words are.
+- A long set has too many subsets and meets others on single words. The commonest words are also
+  kept as a bit mask, and of the candidates with equal masks only the k smallest are listed under
+  those words.
+- A long and a short set are at most as similar as the ratio of their sizes. They meet only if
+  that ratio reaches the k-th best similarity that the query already has.
 """
 
 from pyspark.sql import DataFrame
@@ -16,19 +18,22 @@ from pyspark.sql import functions as F
 from fourmill.operators.ranking import first_k_per_group, top_k_per_group
 from fourmill.operators.skew import join_lookup
 from fourmill.operators.voting import count_votes, majority_vote
-from fourmill.settings import partitions_for
+from fourmill.settings import MEMBERS_PER_BLOCK, partitions_for
 from fourmill.sources.scratch import checkpoint
 
-_SHORT_BANDS = 3
-MAX_SHORT_SET = 2**_SHORT_BANDS
+# Band b holds the sizes above 2 ** (b - 1) and up to 2 ** b. Sets up to this band are short.
+LAST_SHORT_BAND = 3
+
+MAX_MASKED_WORDS = 63
 
 _MIN_SETS_PER_PARTITION = 5000
+_IS_SHORT = f"band <= {LAST_SHORT_BAND}"
 
 # Every non-empty subset of ``words``, spelt with a space before each of its words.
-_SUBSETS = f"""explode(slice(
+_SUBSETS = """explode(slice(
     aggregate(words, array(''), (found, word) ->
         concat(found, transform(found, subset -> concat(subset, ' ', word)))),
-    2, {2**MAX_SHORT_SET})) AS subset"""
+    2, shiftleft(1, size))) AS subset"""
 
 _PAIR = ("query_id", "query_size", "neighbour_id", "neighbour_size")
 _AS_QUERY = ("id AS query_id", "size AS query_size")
@@ -41,28 +46,38 @@ def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) ->
     Both tables have a unique ``id`` and ``words``, a sorted array of distinct words without
     spaces. Neighbours share at least one word, and ties go to the smaller id.
     """
+    sets = _prepared(queries, candidates, k)
+    asked, offered = _postings(sets, k)
+    long = _count_meetings(*(side.where(f"NOT {_IS_SHORT}") for side in (asked, offered)), "word")
+    alike = checkpoint(_best(_short_overlaps(sets.where(_IS_SHORT), k).union(long), k))
+    mixed = _count_meetings(_in_promising_bands(asked, alike, k), offered, "struct(word, band)")
+    best = _best(alike.select(*_PAIR, "shared").union(mixed), k)
+    return best.select("query_id", "neighbour_id", "similarity", "place")
+
+
+def _prepared(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Both sides with their ``size``, ``band``, ``common`` words and the ``mask`` of those."""
+    spark = queries.sparkSession
+    counts = candidates.selectExpr("explode(words) AS word").groupBy("word").count()
+    crowded = counts.where(F.col("count") > MEMBERS_PER_BLOCK.of(spark))
+    commonest = [row.word for row in crowded.orderBy(F.desc("count")).take(MAX_MASKED_WORDS)]
+    bit = "shiftleft(1L, int(array_position(commonest, word)) - 1)"
     # Spark would size partitions by the sets, which are far smaller than their subsets.
-    width = partitions_for(queries.sparkSession, candidates.count(), _MIN_SETS_PER_PARTITION)
+    width = partitions_for(spark, candidates.count(), _MIN_SETS_PER_PARTITION)
     candidates = first_k_per_group(candidates, ["words"], ["id"], k)
-    sets = checkpoint(
+    return checkpoint(
         queries.selectExpr("true AS is_query", "id", "words")
         .union(candidates.selectExpr("false", "id", "words"))
-        .withColumn("size", F.size("words"))
         .repartition(width, "id")
+        .withColumn("commonest", F.lit(commonest).cast("array<string>"))
+        .selectExpr("*", "size(words) AS size", "array_intersect(words, commonest) AS common")
+        .withColumn("band", F.expr("if(size <= 1, 0, length(bin(size - 1)))"))
+        .withColumn("mask", F.expr(f"aggregate(common, 0L, (mask, word) -> mask | {bit})"))
+        .drop("commonest")
     )
-    postings = sets.selectExpr("is_query", "id", "size", "explode(words) AS word")
-    alike = checkpoint(_best(_short_overlaps(sets, k).union(_long_overlaps(postings)), k))
-    overlaps = alike.select(*_PAIR, "shared").union(_mixed_overlaps(postings, alike, k))
-    return _best(overlaps, k).select("query_id", "neighbour_id", "similarity", "place")
-
 
-def _best(overlaps: DataFrame, k: int) -> DataFrame:
-    scored = overlaps.selectExpr("*", "shared / (query_size + neighbour_size - shared) similarity")
-    return top_k_per_group(scored, ["query_id"], "similarity", "neighbour_id", k)
 
-
-def _short_overlaps(sets: DataFrame, k: int) -> DataFrame:
-    short = sets.where(f"size <= {MAX_SHORT_SET}")
+def _short_overlaps(short: DataFrame, k: int) -> DataFrame:
     asked = short.where("is_query").selectExpr(*_AS_QUERY, _SUBSETS)
     offered = short.where("NOT is_query").selectExpr(*_AS_NEIGHBOUR, _SUBSETS)
     wanted = join_lookup(offered, asked.select("subset").distinct(), "subset", "left_semi")
@@ -76,30 +91,35 @@ def _short_overlaps(sets: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _long_overlaps(postings: DataFrame) -> DataFrame:
-    long = postings.where(f"size > {MAX_SHORT_SET}")
-    asked = long.where("is_query").selectExpr(*_AS_QUERY, "word")
-    offered = long.where("NOT is_query").selectExpr(*_AS_NEIGHBOUR, "word")
-    return join_lookup(offered, asked, "word").groupBy(*_PAIR).count()
-
-
-def _mixed_overlaps(postings: DataFrame, alike: DataFrame, k: int) -> DataFrame:
-    """Short sets against long ones, joined on a word and a band of sizes up to a power of two."""
-    to_beat = alike.where(f"place = {k}").selectExpr("query_id AS id", "similarity * 0.999 AS bar")
-    bands = f"""if(size > {MAX_SHORT_SET},
-        filter(sequence(0, {_SHORT_BANDS}), band -> pow(2, band) >= bar * size),
-        filter(sequence({_SHORT_BANDS + 1}, 31), band -> pow(2, band - 1) * bar < size))"""
-    asked = (
-        postings.where("is_query")
-        .join(to_beat, "id", "left")
-        .fillna({"bar": 0.0})
-        .selectExpr("*", f"explode({bands}) AS band")
-        .selectExpr(*_AS_QUERY, "struct(word, band) AS slot")
-    )
-    offered = postings.where("NOT is_query").selectExpr(
-        *_AS_NEIGHBOUR, "struct(word, int(ceil(log2(size - 0.25))) AS band) AS slot"
-    )
-    return join_lookup(offered, asked, "slot").groupBy(*_PAIR).count()
+def _postings(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Queries under each of their words, and candidates under those that they can win through."""
+    queries, candidates = sets.where("is_query"), sets.where("NOT is_query")
+    asked = queries.selectExpr(*_AS_QUERY, "band", "mask AS query_mask", "explode(words) AS word")
+    kept = (*_AS_NEIGHBOUR, "band", "mask")
+    rare = candidates.selectExpr(*kept, "true AS rare", "explode(array_except(words, common)) word")
+    smallest = first_k_per_group(candidates.where("mask != 0"), ["mask"], ["size", "id"], k)
+    return asked, rare.union(smallest.selectExpr(*kept, "false", "explode(common)"))
+
+
+def _in_promising_bands(asked: DataFrame, alike: DataFrame, k: int) -> DataFrame:
+    """Move query postings into each ``band`` of the other kind that could hold a better set."""
+    to_beat = alike.where(f"place = {k}").selectExpr("query_id", "similarity * 0.999 AS bar")
+    bands = f"""if({_IS_SHORT},
+        filter(sequence({LAST_SHORT_BAND + 1}, 31), b -> pow(2, b - 1) * bar < query_size),
+        filter(sequence(0, {LAST_SHORT_BAND}), b -> pow(2, b) >= bar * query_size))"""
+    with_bars = asked.join(to_beat, "query_id", "left").fillna({"bar": 0.0})
+    return with_bars.withColumn("band", F.explode(F.expr(bands)))
+
+
+def _count_meetings(asked: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    facts, lookup = (side.withColumn("key", F.expr(key)) for side in (offered, asked))
+    shared = F.expr("count_if(rare) + max(bit_count(mask & query_mask)) AS shared")
+    return join_lookup(facts, lookup.drop("word", "band"), "key").groupBy(*_PAIR).agg(shared)
+
+
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    scored = overlaps.selectExpr("*", "shared / (query_size + neighbour_size - shared) similarity")
+    return top_k_per_group(scored, ["query_id"], "similarity", "neighbour_id", k)
 
 
 def suggest_labels(texts: DataFrame, k: int = 15) -> DataFrame:

@@ -10,6 +10,7 @@ from fourmill.operators.text.similar_sets import most_similar_sets
 from fourmill.operators.text.statistics import frequent_terms
 from fourmill.operators.text.topics import learn_topics
 from fourmill.plans import titles, titles_sql
+from fourmill.settings import MEMBERS_PER_BLOCK, configured
 from fourmill.sources.tables import small_table
 from tests.support import assert_matches_sql, assert_rows, query, rows, write_tables
 
@@ -28,8 +29,9 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
     assert_matches_sql(plan(spark, odd_tables), odd_tables, sql)
 
 
-@pytest.mark.parametrize("vocabulary", [17, 60, 3000])
-def test_most_similar_sets_against_brute_force(spark, vocabulary):
+@pytest.mark.parametrize(("vocabulary", "masked"), [(17, 3), (100, 63), (3000, 0)])
+def test_most_similar_sets_against_brute_force(spark, monkeypatch, vocabulary, masked):
+    monkeypatch.setattr("fourmill.operators.text.similar_sets.MAX_MASKED_WORDS", masked)
     chance, words = random.Random(3), [f"w{n}" for n in range(vocabulary)]
     sizes = [chance.choice([0, 1, 2, 3, 3, 4, 5, 8, 9, 16, 17]) for _ in range(400)]
     sets = [(n, sorted(chance.sample(words, size))) for n, size in enumerate(sizes)]
@@ -43,7 +45,16 @@ def test_most_similar_sets_against_brute_force(spark, vocabulary):
         )
         expected += [(query_id, n, -score, i) for i, (score, n) in enumerate(scored[:4], start=1)]
     table = small_table(spark, sets, "id bigint, words array<string>")
-    assert_rows(most_similar_sets(table.where("id < 50"), table.where("id >= 50"), k=4), expected)
+    with configured(spark, {MEMBERS_PER_BLOCK.key: 3}):
+        found = most_similar_sets(table.where("id < 50"), table.where("id >= 50"), k=4)
+    assert_rows(found, expected)
+
+
+def test_long_sets_that_all_share_their_common_words_cost_linear_work(spark):
+    words = "array_append(split('a b c d e f g h i j', ' '), concat('z', id)) AS words"
+    sets = spark.range(40_000).selectExpr("id", words)
+    found = most_similar_sets(sets.where("id >= 20000"), sets.where("id < 20000"), k=2)
+    assert rows(found.groupBy("neighbour_id", "place").count()) == [(0, 1, 20_000), (1, 2, 20_000)]
 
 
 def test_frequent_keywords_keep_their_promise(spark, medium_tables):
