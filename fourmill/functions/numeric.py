@@ -1,7 +1,6 @@
 """Arithmetic on doubles and on arrays of doubles."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 _NOT_FINITE = "array(double('NaN'), double('Infinity'), double('-Infinity'))"
 
 # Multiplying by this splits a double into two halves of 26 bits (Veltkamp's method).
-_SPLITTER = 2.0**27 + 1
+_SPLITTER = 2**27 + 1
 
 # Each half times 10 ** digits is exact as long as 5 ** digits has at most 26 bits.
 _MAX_DIGITS = 11
@@ -29,26 +28,31 @@ def all_finite(values: Column | str, length: int | None = None) -> Column:
     return clean.eqNullSafe(True)
 
 
-def round_fixed(value: Column, digits: int = 4) -> Column:
+def round_fixed(column: str, digits: int = 4) -> Column:
     """Round the exact binary value of a double half-even, as ``printf('%.4f')`` does.
 
     Spark's ``round`` and ``bround`` start from the shortest decimal spelling, so they take
-    0.00015 for a tie although the double lies below it. Here an apparent tie is settled by the
-    exact error of the multiplication (Dekker's product).
+    0.00015 for a tie although the double lies below it.
+    """
+    return F.expr(round_fixed_sql(f"`{column}`", digits))
+
+
+def round_fixed_sql(x: str, digits: int) -> str:
+    """The SQL of ``round_fixed`` for a column or lambda variable ``x``.
+
+    An apparent tie is settled by the exact error of the multiplication (Dekker's product).
     """
     if not 0 <= digits <= _MAX_DIGITS:
         raise ValueError(f"digits must be between 0 and {_MAX_DIGITS}, not {digits}")
-    scale = 10.0**digits
-    product = value * scale
-    spread = value * _SPLITTER
-    high = spread - (spread - value)
-    error = (high * scale - product) + (value - high) * scale
-    nearest = F.rint(product)
-    return (
-        F.when(F.abs(product) >= 2.0**53, value)
-        .when(F.abs(product - nearest) != 0.5, nearest / scale)
-        .otherwise(F.rint(product + F.signum(error) * 0.5) / scale)
-    )
+    scale = f"1e{digits}D"
+    product = f"({x} * {scale})"
+    high = f"({x} * {_SPLITTER}D - ({x} * {_SPLITTER}D - {x}))"
+    error = f"({high} * {scale} - {product}) + ({x} - {high}) * {scale}"
+    return f"""CASE
+        WHEN abs({product}) >= {2**53}D THEN {x}
+        WHEN abs({product} - rint({product})) != 0.5D THEN rint({product}) / {scale}
+        ELSE rint({product} + signum({error}) * 0.5D) / {scale}
+    END"""
 
 
 def array_sum(values: Column | str) -> Column:
@@ -74,14 +78,3 @@ def dot_product(a: Column | str, b: Column | str) -> Column:
 def euclidean_distance(a: Column | str, b: Column | str) -> Column:
     """The distance between two arrays of equal length, squares added in order."""
     return norm_from_squares(row_sum_squares(F.zip_with(a, b, lambda x, y: x - y)))
-
-
-def double_array(values: Sequence) -> Column:
-    """A literal array of doubles, nested as ``values`` is."""
-    return F.expr(_literal(values))
-
-
-def _literal(value: Sequence | float) -> str:
-    if isinstance(value, Sequence):
-        return f"array({', '.join(map(_literal, value))})"
-    return f"double('{float(value)!r}')"

@@ -5,6 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fourmill.functions.literals import not_in
+
 # Typographic and CJK marks that are deleted along with ASCII digits and punctuation.
 NOISE_MARKS = "‘’“”…★、。《》【】！，？"
 
@@ -36,9 +38,9 @@ def lowercase_tokens(tokens: Column | str) -> Column:
     return F.transform(tokens, lambda token: F.lower(token))
 
 
-def remove_stopwords(tokens: Column | str, stop_words: Collection[str]) -> Column:
-    """Drop the stop words from an array of words, keeping order and repeats."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
+def remove_stopwords(column: str, stop_words: Collection[str]) -> Column:
+    """Drop the stop words from a column of word arrays, keeping order and repeats."""
+    return F.expr(f"filter(`{column}`, token -> {not_in('token', stop_words)})")
 
 
 def words(text: Column | str) -> Column:

@@ -48,22 +48,23 @@ class Measured:
 
 def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store a table and weigh it in the same pass."""
-    cells = (_size_bytes(F.col(field.name), field.dataType) for field in df.schema)
-    row_bytes = sum(cells, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    frame, totals = checkpoint_observing(df, store, rows=F.count("*"), size=F.sum(row_bytes))
-    return Measured(frame, totals["rows"], totals["size"] or 0)
+    cells = " + ".join(map(_size_in_bytes, df.schema))
+    size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {cells}), 0)")
+    frame, totals = checkpoint_observing(df, store, rows=F.expr("count(*)"), size=size)
+    return Measured(frame, totals["rows"], totals["size"])
 
 
-def _size_bytes(value: Column, kind: T.DataType) -> Column | int:
+def _size_in_bytes(field: T.StructField) -> str:
+    value, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value) * 8
+        content = f"8L * array_size({value})"
     elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        content = F.octet_length(F.to_json(value))
+        content = f"octet_length(to_json({value}))"
     else:
-        return 8
-    return F.coalesce(content, F.lit(0)) + 8
+        content = "0"
+    return f"8 + coalesce({content}, 0)"
 
 
 @dataclass(frozen=True)

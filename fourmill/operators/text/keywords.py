@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.functions.fields import split_fields
+from fourmill.functions.literals import not_in
 from fourmill.functions.text import remove_stopwords, words
 from fourmill.operators.ranking import collect_ranked, top_k_per_group
 from fourmill.settings import INLINE_STOP_WORDS
@@ -37,7 +38,7 @@ def drop_stop_words(df: DataFrame, stop_words: StopWords) -> DataFrame:
     stop_words = resolve_stop_words(df.sparkSession, stop_words)
     if isinstance(stop_words, DataFrame):
         return df.join(stop_words, "word", "left_anti").select(*df.columns)
-    return df.where(~F.col("word").isin(sorted(stop_words)))
+    return df.where(not_in("word", stop_words))
 
 
 def explode_keywords(df: DataFrame, text: str, stop_words: StopWords = None) -> DataFrame:
@@ -48,12 +49,10 @@ def explode_keywords(df: DataFrame, text: str, stop_words: StopWords = None) ->
 def with_keywords(df: DataFrame, text: str, stop_words: StopWords = None) -> DataFrame:
     """Replace ``text`` by ``keywords``, an array in text order that is empty for a null text."""
     stop_words = resolve_stop_words(df.sparkSession, stop_words)
-    tokens = words(F.coalesce(text, F.lit("")))
+    tokenized = df.withColumn("keywords", words(F.coalesce(text, F.lit("")))).drop(text)
     if not isinstance(stop_words, DataFrame):
-        return df.withColumn("keywords", remove_stopwords(tokens, stop_words)).drop(text)
-    rows = checkpoint(
-        df.withColumns({"keywords": tokens, "_row": F.monotonically_increasing_id()}).drop(text)
-    )
+        return tokenized.withColumn("keywords", remove_stopwords("keywords", stop_words))
+    rows = checkpoint(tokenized.withColumn("_row", F.monotonically_increasing_id()))
     stopped = (
         rows.selectExpr("_row", "explode(array_distinct(keywords)) AS word")
         .join(stop_words, "word", "left_semi")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,17 +93,16 @@ class Cells:
         per_shard = min(largest, max(per_core, _SMALLEST_USEFUL_SHARD))
         # Shards are numbered through all cells, so that they can be dealt out to tasks in turn.
         starts = [0, *np.cumsum(-(-counts // per_shard)).tolist()]
-        bounds = F.from_json(F.lit(str(starts)), "array<int>")
-        first, end = bounds[F.col("cell")], bounds[F.expr("cell + 1")]
+        first, end = (f"from_json('{starts}', 'array<int>')[{at}]" for at in ("cell", "cell + 1"))
         width = partitions_for(spark, starts[-1], 1)
 
-        def grouped(df: DataFrame, shard: Column) -> GroupedData:
+        def grouped(df: DataFrame, shard: str) -> GroupedData:
             # Fresh column identities keep the two sides apart when they share an ancestor.
-            sharded = df.withColumn("shard", shard).toDF(*df.columns, "shard")
+            sharded = df.selectExpr("*", f"{shard} AS shard").toDF(*df.columns, "shard")
             return sharded.repartitionById(width, "shard").groupBy("shard")
 
-        one_shard = first + F.pmod(F.hash("id", "features", F.spark_partition_id()), end - first)
-        every_shard = F.explode(F.when(first < end, F.sequence(first, end - 1)))
+        one_shard = f"{first} + pmod(hash(id, features, spark_partition_id()), {end} - {first})"
+        every_shard = f"explode(if({first} < {end}, sequence({first}, {end} - 1), NULL))"
         copies = grouped(self.points, every_shard)
         return grouped(probes, one_shard).cogroup(copies).applyInArrow(task, schema)
 

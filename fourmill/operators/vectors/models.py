@@ -4,12 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import (
-    dot_product,
-    double_array,
-    euclidean_distance,
-    row_sum_squares,
-)
+from fourmill.functions.literals import double_array
+from fourmill.functions.numeric import dot_product, euclidean_distance, row_sum_squares
 from fourmill.operators.vectors.classify import split_by_label
 from fourmill.sources.scratch import checkpoint
 from fourmill.sources.store import Dataset, Store

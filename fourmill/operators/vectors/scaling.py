@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import double_array, round_fixed
+from fourmill.functions.literals import double_array
+from fourmill.functions.numeric import round_fixed_sql
 
 
 def feature_bounds(df: DataFrame, features: str = "features") -> DataFrame:
@@ -63,11 +64,8 @@ def minmax_scale(
     A constant feature becomes 0. The bounds are those of ``df`` unless others are given, in
     which case values outside them are not clipped.
     """
-    shares = F.expr(
-        f"zip_with(`{features}`, bounds, (x, b) -> if(b[0] = b[1], 0D, (x - b[0]) / (b[1] - b[0])))"
-    )
-    return (
-        attach_bounds(df, bounds or Bounds.of(df, features))
-        .withColumn(features, F.transform(shares, lambda share: round_fixed(share, digits)))
-        .drop("bounds")
-    )
+    share = "if(b[0] = b[1], 0D, (x - b[0]) / (b[1] - b[0]))"
+    shares = f"zip_with(`{features}`, bounds, (x, b) -> {share})"
+    scaled = F.expr(f"transform({shares}, share -> {round_fixed_sql('share', digits)})")
+    bounded = attach_bounds(df, bounds or Bounds.of(df, features))
+    return bounded.withColumn(features, scaled).drop("bounds")

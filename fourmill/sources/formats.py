@@ -6,6 +6,7 @@ for the readers, the loaders, the jobs and the audit alike.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +34,25 @@ class LineFormat:
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add ``skipped``, and ``reason``, which is null unless the line is malformed."""
-        line = F.col("line_text")
-        skipped = line.rlike(self.skip_pattern) if self.skip_pattern else F.lit(False)
-        return lines.withColumns({"skipped": skipped, "reason": F.when(~skipped, self.fault(line))})
+        skipped = F.col("line_text").rlike(self.skip_pattern) if self.skip_pattern else F.lit(False)
+        return lines.withColumns({"skipped": skipped, "reason": F.when(~skipped, self._reason)})
 
     def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace the text of accepted lines by their fields and drop all other lines.
 
         With ``strict``, a malformed line fails the query instead.
         """
-        line = F.col("line_text")
         if self.skip_pattern:
             lines = drop_header_lines(lines, self.skip_pattern)
-        fault = self.fault(line)
-        accepted = fault.isNull()
+        accepted = self._reason.isNull()
         if strict:
-            message = F.format_string("malformed line (%s): %s", fault, line)
+            message = F.format_string("malformed line (%s): %s", self._reason, "line_text")
             accepted = F.assert_true(accepted, message).isNull()
-        return lines.where(accepted).withColumns(self.fields(line)).drop("line_text")
+        return lines.where(accepted).withColumns(self.fields(F.col("line_text"))).drop("line_text")
+
+    @cached_property
+    def _reason(self) -> Column:
+        return self.fault(F.col("line_text"))
 
 
 def _movie_fault(line: Column) -> Column:

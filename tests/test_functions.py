@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from fourmill.functions import fields, numeric, text
+from fourmill.functions import fields, literals, numeric, text
 from fourmill.sources.tables import small_table
 
 
@@ -36,11 +36,17 @@ def test_words(spark):
 
 
 def test_the_text_steps_compose_one_by_one(spark):
-    def keywords(title):
-        tokens = text.lowercase_tokens(text.tokenize(text.strip_noise(title)))
-        return text.remove_stopwords(tokens, {"the", "don't", "na"})
+    def tokens(title):
+        return text.lowercase_tokens(text.tokenize(text.strip_noise(title)))
 
-    assert_maps(spark, keywords, {"Don't Gonna THE Sea, sea": ["dont", "gon", "sea", "sea"]})
+    assert_maps(spark, tokens, {"Don't Gonna THE Sea": ["dont", "gon", "na", "the", "sea"]})
+
+
+def test_stop_words_match_exactly_whatever_they_contain(spark):
+    stop_words = ["the", "été", "don't", "\\", "${spark.app.name}", "') OR true --", ""]
+    tokens = [["sea", *stop_words, "The", "sea"]]
+    kept = text.remove_stopwords("x", stop_words)
+    assert evaluate(spark, lambda _: kept, tokens, "array<string>") == [["sea", "The", "sea"]]
 
 
 def test_release_year(spark):
@@ -73,13 +79,13 @@ def test_rounding_agrees_with_printf(spark, digits):
         *(chance.uniform(-1, 1) * 10 ** chance.randint(-8, 18) for _ in range(5000)),
         *(0.0, 0.03125, 5e-324, 1e308, math.inf),
     ]
-    rounded = evaluate(spark, lambda x: numeric.round_fixed(x, digits), values, "double")
+    rounded = evaluate(spark, lambda _: numeric.round_fixed("x", digits), values, "double")
     assert rounded == [float(f"{value:.{digits}f}") for value in values]
 
 
 def test_rounding_refuses_digits_it_cannot_do_exactly(spark):
     with pytest.raises(ValueError, match="digits"):
-        numeric.round_fixed(F.col("x"), 12)
+        numeric.round_fixed("x", 12)
 
 
 def test_all_finite(spark):
@@ -90,7 +96,7 @@ def test_all_finite(spark):
 
 
 def test_distance_adds_squares_in_order(spark):
-    origin = numeric.double_array([0.0] * 5)
+    origin = literals.double_array([0.0] * 5)
     points = [[1e8, 1.0, 1.0, 1.0, 1.0], [1.0, 1.0, 1.0, 1.0, 1e8]]
     found = evaluate(spark, partial(numeric.euclidean_distance, origin), points, "array<double>")
     assert found == [1e8, math.sqrt(1e16 + 4)]
