@@ -1,4 +1,4 @@
-"""Strongly connected components."""
+"""Strongly connected components, and the bow-tie shape around the central one."""
 
 from itertools import count
 
@@ -37,6 +37,27 @@ def strong_components(links: DataFrame) -> DataFrame:
         edges, colours = large.frame, _colour_from_all(large, attempt)
 
 
+def bow_tie(links: DataFrame) -> DataFrame:
+    """``page, region``: where each page lies in relation to the graph's core.
+
+    The ``core`` is the strong component of the page with the greatest product of in- and
+    out-degree. Other pages lead ``in`` to it, are reached ``out`` of it, or lie ``apart``.
+    """
+    graph = Graph.from_links(links)
+    colours = _by_page(_colour_from_pivot(graph.edges.where("src != dst")))
+    region = """CASE WHEN forward = backward THEN 'core' WHEN backward IS NOT NULL THEN 'in'
+        WHEN forward IS NOT NULL THEN 'out' ELSE 'apart' END AS region"""
+    return graph.pages.frame.join(colours, "id", "left").selectExpr("page", region)
+
+
+def _by_page(colours: DataFrame) -> DataFrame:
+    """The colours of the two-way graph as ``id, forward, backward``."""
+    return colours.groupBy(F.expr("id div 2 AS id")).agg(
+        F.expr("min(colour) FILTER (WHERE id % 2 = 0) AS forward"),
+        F.expr("min(colour) FILTER (WHERE id % 2 = 1) AS backward"),
+    )
+
+
 def _two_way(edges: DataFrame) -> DataFrame:
     """The graph on even ids and its reverse on odd ones, so one pass serves both directions."""
     return edges.selectExpr(
@@ -79,18 +100,13 @@ def _separate(edges: DataFrame, colours: DataFrame) -> tuple[DataFrame, Measured
     A page that reaches, and is reached by, the same page belongs to its component. Pages that
     differ in either colour cannot share one.
     """
-    pages = measure(
-        colours.groupBy(F.expr("id div 2 AS page")).agg(
-            F.expr("min(colour) FILTER (WHERE id % 2 = 0) AS forward"),
-            F.expr("min(colour) FILTER (WHERE id % 2 = 1) AS backward"),
-        )
-    )
+    pages = measure(_by_page(colours))
     undecided = (
-        join_ends(edges, pages, "page", "left")
+        join_ends(edges, pages, how="left")
         .where("src_forward <=> dst_forward AND src_backward <=> dst_backward")
         .where("(src_forward = src_backward) IS NOT TRUE")
     )
-    settled = pages.frame.where("forward = backward").select("page", "forward")
+    settled = pages.frame.where("forward = backward").select("id", "forward")
     return settled, measure(undecided.select("src", "dst"))
 
 

@@ -92,28 +92,32 @@ def project(rows: DataFrame, models: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def fill_cells(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """``row_id, col_no, matrix_name, filled_val`` for the null, NaN and infinite cells of rows.
+def complete_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``completed``: ``vals`` with a value in place of each null, NaN and infinite cell.
 
-    The value comes from the point of the matrix's model that best fits the row's other cells.
+    The values come from the point of the matrix's model that best fits the row's other cells.
+    Rows of matrices without a model are left out.
     """
 
     @F.arrow_udf("array<double>")
-    def best_fit(vals: pa.Array, means: pa.Array, directions: pa.Array) -> pa.Array:
-        centre = to_matrix(means)
-        offsets = to_matrix(vals) - centre
-        present = np.isfinite(offsets)
+    def complete(vals: pa.Array, means: pa.Array, directions: pa.Array) -> pa.Array:
+        cells, centre = to_matrix(vals), to_matrix(means)
+        present = np.isfinite(cells)
         basis = to_matrix(directions).reshape(len(centre), -1, centre.shape[1])
         solver = np.linalg.pinv(np.nan_to_num(basis) * present[:, None], rcond=1e-12)
-        mix = np.where(present, offsets, 0.0)[:, None] @ solver
-        return to_lists(centre + (mix @ basis)[:, 0])
+        mix = np.where(present, cells - centre, 0.0)[:, None] @ solver
+        return to_lists(np.where(present, cells, centre + (mix @ basis)[:, 0]))
+
+    completed = complete("vals", "means", F.flatten("directions")).alias("completed")
+    return join_lookup(rows, models, "matrix_name").select(*rows.columns, completed)
 
+
+def fill_cells(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``row_id, col_no, matrix_name, filled_val`` for the cells that ``complete_rows`` fills."""
     return (
-        join_lookup(rows, models, "matrix_name")
-        .withColumn("fitted", best_fit("vals", "means", F.flatten("directions")))
-        .select("row_id", "matrix_name", "fitted", F.posexplode("vals"))
-        .where(~is_finite("col"))
-        .selectExpr("row_id", "pos + 1 AS col_no", "matrix_name", "fitted[pos] AS filled_val")
+        explode_cells(complete_rows(rows, models))
+        .where(~is_finite("val"))
+        .selectExpr("row_id", "col_no", "matrix_name", "completed[col_no - 1] AS filled_val")
     )
 
 

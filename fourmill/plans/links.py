@@ -111,6 +111,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.strong_components(_links(spark, data_dir))
 
 
+def link_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages form the graph's core, lead into it, hang off it or have no path either way."""
+    return cycles.bow_tie(_links(spark, data_dir))
+
+
 def hops_to_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page is from the most linked page, and which link to follow."""
     return search.routes_to_top_page(_links(spark, data_dir))

@@ -33,6 +33,13 @@ def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_rows(spark, data_dir).where(all_finite("vals", WIDTH))
 
 
+def _damaged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    missing = F.size(F.filter("vals", lambda x: ~is_finite(x)))
+    return _all_rows(spark, data_dir).where(
+        (F.size("vals") == WIDTH) & ~all_finite("vals") & (missing <= MAX_MISSING_CELLS)
+    )
+
+
 def frobenius_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Frobenius norm of each matrix, over its rows without a bad cell."""
     return norms.frobenius_norm(_finite_rows(spark, data_dir), ["matrix_name"])
@@ -103,12 +110,16 @@ def low_rank_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value for each missing cell of lightly damaged rows, from a rank-three model."""
-    missing = F.size(F.filter("vals", lambda x: ~is_finite(x)))
-    damaged = _all_rows(spark, data_dir).where(
-        (F.size("vals") == WIDTH) & ~all_finite("vals") & (missing <= MAX_MISSING_CELLS)
-    )
     models = spectral.principal_directions(_complete_rows(spark, data_dir))
-    return spectral.fill_cells(damaged, models)
+    return spectral.fill_cells(_damaged_rows(spark, data_dir), models)
+
+
+def completed_frobenius_norm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matrix's Frobenius norm with its lightly damaged rows filled in instead of left out."""
+    models = spectral.principal_directions(_complete_rows(spark, data_dir))
+    mended = spectral.complete_rows(_damaged_rows(spark, data_dir), models)
+    rows = _finite_rows(spark, data_dir).union(mended.select("row_id", "matrix_name", "completed"))
+    return norms.frobenius_norm(rows, ["matrix_name"])
 
 
 def merge_matrix_edits(

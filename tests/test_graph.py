@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from fourmill.operators.graph import centrality, cycles, islands, neighbourhoods, reverse, search
+from fourmill.operators.graph.model import Channel
 from fourmill.operators.graph.sketches import estimate_sources, source_sketches
 from fourmill.plans import links as plans
 from fourmill.plans import links_sql
@@ -84,6 +85,12 @@ class PlainGraph:
     def strong_components(self):
         return self.components(self.out, self.into)
 
+    def link_bow_tie(self):
+        pivot = min(self.pages, key=lambda p: -len(self.into[p] - {p}) * len(self.out[p] - {p}))
+        before, after = self.hops(pivot, self.into), self.hops(pivot, self.out)
+        regions = [["apart", "out"], ["in", "core"]]
+        return [(page, regions[page in before][page in after]) for page in self.pages]
+
     def hops_to_top_page(self):
         hops = self.hops(min(self.pages, key=lambda page: -len(self.into[page])), self.into)
         for page in self.pages:
@@ -139,6 +146,7 @@ def mixed_tables(spark, small_tables, tmp_path_factory):
         plans.link_communities,
         plans.weak_components,
         plans.strong_components,
+        plans.link_bow_tie,
         plans.hops_to_top_page,
     ],
 )
@@ -172,6 +180,18 @@ def test_islands_too_large_for_a_task_stay_distributed(spark, operator, plain):
         assert_rows(operator(as_table(spark, tangle())), plain(PlainGraph(tangle())))
 
 
+def test_iterations_survive_the_loss_of_all_cached_blocks(spark):
+    send = Channel.send
+
+    def send_after_loss(channel, states):
+        spark.catalog.clearCache()
+        return send(channel, states)
+
+    with mock.patch.object(Channel, "send", send_after_loss):
+        found = centrality.page_rank(as_table(spark, tangle()), 3)
+    assert_rows(found, PlainGraph(tangle()).page_rank(3))
+
+
 def test_a_chain_of_thousands_is_one_component(spark):
     links = chain("p", 3000, 6)
     with configured(spark, {ROWS_PER_TASK.key: 200}):

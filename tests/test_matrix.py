@@ -86,6 +86,17 @@ def test_matrix_completion(spark, data_dir):
     assert_rows(matrices.matrix_completion(spark, data_dir), expected, 1e-8)
 
 
+def test_filled_rows_count_toward_the_completed_norm(spark, data_dir):
+    filled = {row[:2]: row[3] for row in rows(matrices.matrix_completion(spark, data_dir))}
+    squares = defaultdict(float)
+    for row_id, name, vals in rows(query(data_dir, "FROM matrix_rows WHERE vals IS NOT NULL")):
+        cells = np.array([filled.get((row_id, n), x) for n, x in enumerate(vals, 1)], dtype=float)
+        if np.isfinite(cells).all():
+            squares[name] += float(cells @ cells)
+    expected = [(name, total**0.5) for name, total in squares.items()]
+    assert_rows(matrices.completed_frobenius_norm(spark, data_dir), expected)
+
+
 def test_correlations_ignore_a_huge_offset_however_rows_are_batched(spark):
     cells = np.random.default_rng(1).integers(0, 8, (300, 4)) / 8
     cells[:, 3] = 0.1

@@ -56,6 +56,13 @@ def test_salting_spreads_a_hot_key_found_by_sampling(spark, hot_key):
     assert hot.salt(facts).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 2500
 
 
+def test_a_recomputed_partition_gets_the_same_salts(table, tiny_limits):
+    hot = HotKeys.find(table, "key")
+    first = table.withColumn("total", F.lit(0.3))
+    retried = table.sortWithinPartitions(F.desc("value")).withColumn("total", F.lit(0.1 + 0.2))
+    assert rows(hot.salt(first).drop("total")) == rows(hot.salt(retried).drop("total"))
+
+
 def test_a_lookup_is_weighed_in_bytes_not_rows(spark):
     with configured(spark, {BROADCAST_BYTES.key: 1000}):
         assert measure(spark.range(3)).fits_broadcast
