@@ -30,8 +30,12 @@ def explode_cells(rows: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def total_sum_squares(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``total``, the sum of all squared cells, overall or per group. No rows give no row."""
+    """``total``, the sum of all squared cells, overall or per group.
+
+    No rows give no row, and a null cell fails the query instead of passing for 0.
+    """
     cells = explode_cells(rows.select(*by, F.expr("cast(vals AS array<double>)")), keep_empty=True)
+    cells = cells.where("assert_true(val IS NOT NULL OR col_no = 0, 'a cell is null') IS NULL")
     totals = cells.groupBy(*by).agg(F.expr(f"{_SQUARES} AS total"), F.expr("count(*) AS records"))
     return totals.where("records > 0").drop("records")
 

@@ -43,13 +43,13 @@ def drop_stop_words(df: DataFrame, stop_words: StopWords) -> DataFrame:
 
 def explode_keywords(df: DataFrame, text: str, stop_words: StopWords = None) -> DataFrame:
     """Replace ``text`` by ``word``, with one row per occurrence of a keyword."""
-    return drop_stop_words(df.withColumn("word", F.explode(words(text))).drop(text), stop_words)
+    return drop_stop_words(_swap(df, text, "word", F.explode(words(text))), stop_words)
 
 
 def with_keywords(df: DataFrame, text: str, stop_words: StopWords = None) -> DataFrame:
     """Replace ``text`` by ``keywords``, an array in text order that is empty for a null text."""
     stop_words = resolve_stop_words(df.sparkSession, stop_words)
-    tokenized = df.withColumn("keywords", words(F.coalesce(text, F.lit("")))).drop(text)
+    tokenized = _swap(df, text, "keywords", words(F.coalesce(text, F.lit(""))))
     if not isinstance(stop_words, DataFrame):
         return tokenized.withColumn("keywords", remove_stopwords("keywords", stop_words))
     rows = checkpoint(tokenized.withColumn("_row", F.monotonically_increasing_id()))
@@ -75,7 +75,7 @@ def explode_phrases(df: DataFrame, text: str, stop_words: StopWords = None) -> D
 
 def explode_tags(df: DataFrame, tags: str, name: str = "tag", sep: str = "|") -> DataFrame:
     """Replace ``tags`` by one row per entry. Empty, padded and repeated entries are kept."""
-    return df.withColumn(name, F.explode(split_fields(tags, sep))).drop(tags)
+    return _swap(df, tags, name, F.explode(split_fields(tags, sep)))
 
 
 def tagged_keywords(
@@ -117,16 +117,19 @@ def keyword_counts(df: DataFrame, text: str, tags: str, stop_words: StopWords =
     Repeats inside a row are recognised before the shuffle, so counting distinct texts costs no
     more than counting occurrences.
     """
-    by_word = _explode_marking_first(df.select(text, tags), words(text), "word")
-    by_tag = _explode_marking_first(
-        drop_stop_words(by_word, stop_words), split_fields(tags, "|"), "tag"
-    )
+    texts = df.select(text, tags).toDF("text", "tags")
+    by_word = drop_stop_words(_explode_marking_first(texts, words("text"), "word"), stop_words)
+    by_tag = _explode_marking_first(by_word, split_fields("tags", "|"), "tag")
     return by_tag.groupBy("tag", "word").agg(
         F.count("*").alias("occurrences"),
         F.expr("count_if(first_word AND first_tag)").alias("text_count"),
     )
 
 
+def _swap(df: DataFrame, old: str, new: str, value: Column) -> DataFrame:
+    return df.select(*(name for name in df.columns if name not in (old, new)), value.alias(new))
+
+
 def _explode_marking_first(df: DataFrame, values: Column, name: str) -> DataFrame:
     # The outer form keeps Spark from inferring a filter that would evaluate ``values`` again.
     return (

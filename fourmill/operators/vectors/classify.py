@@ -47,8 +47,9 @@ def knn_classify(samples: DataFrame, k: int = 15, digits: int = 4, exact: bool =
     with one id pool their neighbours and get one answer. Without ``exact``, only the sample's own
     cell is searched, which saves the second pass.
     """
-    finite = F.assert_true(all_finite("features"), "features must be finite").isNull()
-    scaled = minmax_scale(samples, bounds=Bounds.of(samples.where(finite)), digits=digits)
+    usable = all_finite("features") & (F.size("features") > 0)
+    checked = samples.where(F.assert_true(usable, "features must be finite numbers").isNull())
+    scaled = minmax_scale(samples, bounds=Bounds.of(checked), digits=digits)
     labelled, unlabelled = split_by_label(scaled.select("id", "features", "label"))
     index = index_labelled(labelled, k)
     neighbours = index.search(unlabelled) if exact else index.search_own_cell(unlabelled)

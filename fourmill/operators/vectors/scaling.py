@@ -47,6 +47,8 @@ class Bounds:
     def of(cls, df: DataFrame, features: str = "features") -> "Bounds":
         """Measure the bounds in one pass."""
         rows = sorted(feature_bounds(df, features).collect())
+        if len({row.row_count for row in rows}) > 1:
+            raise ValueError(f"the arrays in {features} differ in length")
         return cls(tuple(row.min_val for row in rows), tuple(row.max_val for row in rows))
 
 

@@ -19,7 +19,10 @@ def into_store(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output_dir)
-        if batch_id <= store.notes.get("last_batch", -1):
+        last_batch = store.notes.get("last_batch", -1)
+        if batch_id < last_batch:
+            raise RuntimeError(f"the checkpoint in {output_dir} is older than its output")
+        if batch_id == last_batch:
             # Stateful operators only record a batch once all its rows have been drawn.
             batch.write.format("noop").mode("append").save()
             return

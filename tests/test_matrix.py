@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from fourmill.operators.matrix import norms, spectral
 from fourmill.plans import matrices
@@ -40,6 +41,12 @@ def as_table(spark, cells):
     return small_table(spark, records, SCHEMAS["matrix_rows"])
 
 
+def test_a_null_cell_fails_the_norm(spark):
+    table = small_table(spark, [(1, "m", [3.0, None])], SCHEMAS["matrix_rows"])
+    with pytest.raises(PySparkException, match="a cell is null"):
+        norms.frobenius_norm(table).collect()
+
+
 def test_singular_values(spark, data_dir):
     expected = []
     for name, _, cells, complete in wide_matrices(data_dir):

@@ -104,3 +104,10 @@ def test_a_replay_resumes_and_never_feeds_a_row_twice(spark, odd_tables, tmp_pat
     for _ in range(2):
         totals = stream_inlink_counts(spark, odd_tables, str(tmp_path))
         assert_matches_sql(totals, odd_tables, links_sql.INLINK_TOTALS)
+
+
+def test_output_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd_tables, tmp_path):
+    with Store(spark, tmp_path).change() as change:
+        change.notes["last_batch"] = 5
+    with pytest.raises(StreamingQueryException, match="older than its output"):
+        stream_inlink_counts(spark, odd_tables, str(tmp_path))

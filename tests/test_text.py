@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fourmill.operators.text import naive_bayes
+from fourmill.operators.text import keywords, naive_bayes
 from fourmill.operators.text.similar_sets import most_similar_sets
 from fourmill.operators.text.statistics import frequent_terms
 from fourmill.operators.text.topics import learn_topics
@@ -29,6 +29,13 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
     assert_matches_sql(plan(spark, odd_tables), odd_tables, sql)
 
 
+def test_input_columns_may_be_named_like_the_results(spark):
+    table = small_table(spark, [("Red red Moon", "a|a")], "word string, tag string")
+    assert rows(keywords.top_keywords(table, "word", "tag")) == [("a", ["red", "moon"])]
+    counts = keywords.keyword_counts(table, "word", "tag")
+    assert rows(counts) == [("a", "moon", 2, 1), ("a", "red", 4, 1)]
+
+
 @pytest.mark.parametrize(("vocabulary", "masked"), [(17, 3), (100, 63), (3000, 0)])
 def test_most_similar_sets_against_brute_force(spark, monkeypatch, vocabulary, masked):
     monkeypatch.setattr("fourmill.operators.text.similar_sets.MAX_MASKED_WORDS", masked)

@@ -106,10 +106,11 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
     assert_matches_sql(plan(spark, odd_tables), odd_tables, sql)
 
 
-def test_classification_refuses_features_that_are_not_finite(spark):
-    samples = [(1, [1.0], "a"), (2, [np.nan], None)]
+@pytest.mark.parametrize("features", [[np.nan], [None], [], None, [1.0, 2.0]])
+def test_classification_refuses_unusable_features(spark, features):
+    samples = [(1, [1.0], "a"), (2, features, None)]
     table = small_table(spark, samples, "id int, features array<double>, label string")
-    with pytest.raises(PySparkException, match="finite"):
+    with pytest.raises((PySparkException, ValueError), match="must be finite|differ in length"):
         classify.knn_classify(table)
 
 
