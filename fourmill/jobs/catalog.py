@@ -21,7 +21,7 @@ from fourmill.sources.formats import (
     LineFormat,
 )
 from fourmill.sources.key_value import read_key_value, write_key_value
-from fourmill.sources.lines import Paths, read_lines, read_numbered_lines
+from fourmill.sources.lines import as_lines, as_numbered_lines
 from fourmill.sources.scratch import checkpoint, materialize
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -33,9 +33,9 @@ class Job(ABC):
     name: ClassVar[str]
     line_format: ClassVar[LineFormat]
 
-    def lines(self, spark: SparkSession, inputs: Paths) -> DataFrame:
-        """The lines of the input files."""
-        return read_lines(spark, inputs)
+    def lines(self, text: DataFrame) -> DataFrame:
+        """The lines of a scan of the input files."""
+        return as_lines(text)
 
     def signature(self, spark: SparkSession) -> str:
         """Text that is equal for two jobs exactly if they compute the same thing."""
@@ -201,8 +201,8 @@ class LoadMatrix(Load):
     line_format = MATRIX_FORMAT
     schema = "file_name string, line_no bigint, col_no int, val double"
 
-    def lines(self, spark: SparkSession, inputs: Paths) -> DataFrame:
-        return read_numbered_lines(spark, inputs)
+    def lines(self, text: DataFrame) -> DataFrame:
+        return as_numbered_lines(text)
 
     def compute(self, rows: DataFrame) -> DataFrame:
         return explode_cells(rows)

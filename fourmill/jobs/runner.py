@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.jobs.catalog import JOBS, Job
-from fourmill.sources.lines import Paths, fingerprint
+from fourmill.sources.lines import Paths, fingerprint, scan_text
 from fourmill.sources.store import Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -57,13 +57,14 @@ def run_job(
             log.info("%s is up to date in %s", job.name, output_dir)
             return report
 
-    lines = job.lines(spark, inputs)
-    if strict and (bad := _malformed(job, lines).first()):
+    lines = job.lines(scan_text(spark, inputs))
+    if strict and (bad := job.line_format.malformed(lines).first()):
         raise MalformedInput(f"{bad.file_name}: {bad.reason}: {bad.line_text!r}")
 
     read, set_aside, written = Observation(), Observation(), Observation()
     with store.change() as change:
-        change.replace(MALFORMED, _counted(_malformed(job, _counted(lines, read)), set_aside))
+        malformed = job.line_format.malformed(_counted(lines, read))
+        change.replace(MALFORMED, _counted(malformed, set_aside))
         result = job.compute(job.line_format.parse(lines))
         job.write(_counted(result, written), change.replace_files(RESULT))
         report = JobReport(job.name, run_no, read.get["n"], set_aside.get["n"], written.get["n"])
@@ -114,9 +115,5 @@ def _resolve(job: Job | str) -> Job:
     return JOBS[job]()
 
 
-def _malformed(job: Job, lines: DataFrame) -> DataFrame:
-    return job.line_format.check(lines).where("reason IS NOT NULL")
-
-
 def _counted(df: DataFrame, observation: Observation) -> DataFrame:
     return df.observe(observation, F.count("*").alias("n"))

@@ -37,6 +37,10 @@ class LineFormat:
         skipped = F.col("line_text").rlike(self.skip_pattern) if self.skip_pattern else F.lit(False)
         return lines.withColumns({"skipped": skipped, "reason": F.when(~skipped, self._reason)})
 
+    def malformed(self, lines: DataFrame) -> DataFrame:
+        """The malformed lines, each with its ``reason``."""
+        return self.check(lines).where("reason IS NOT NULL").drop("skipped")
+
     def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace the text of accepted lines by their fields and drop all other lines.
 

@@ -24,19 +24,29 @@ def path_list(paths: Paths) -> list[str]:
     return [os.fspath(path) for path in paths]
 
 
+def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Spark's own view of text files: ``value``, and the hidden ``_metadata``."""
+    return spark.read.text(path_list(paths))
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line of UTF-8 text: ``file_name``, without its folder, and ``line_text``."""
-    return spark.read.text(path_list(paths)).selectExpr(_FILE_NAME, "value AS line_text")
+    return as_lines(scan_text(spark, paths))
+
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """A text scan, or a micro-batch of one, as ``file_name, line_text``."""
+    return text.selectExpr(_FILE_NAME, "value AS line_text")
 
 
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Like ``read_lines``, with ``line_no``, the line's place in its file from 1.
+def as_numbered_lines(text: DataFrame) -> DataFrame:
+    """Like ``as_lines``, with ``line_no``, the line's place in its file from 1.
 
     A large file is still read as many splits. Each numbers its own lines, and only the line
     counts of the splits are brought together to find where each one starts.
     """
     lines = checkpoint(
-        spark.read.text(path_list(paths)).selectExpr(
+        text.selectExpr(
             _FILE_NAME,
             "value AS line_text",
             "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",

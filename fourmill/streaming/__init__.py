@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep output tables current.
 
-Each takes a streaming DataFrame and an output folder, and returns a ``DataStreamWriter`` for the
-caller to give a trigger and start. Started again on the same folder, it resumes where it stopped.
+Each takes a source and an output folder, and returns a ``DataStreamWriter`` for the caller to give
+a trigger and start. Started again on the same folder, it resumes where it stopped.
 """

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from fourmill.settings import configured
 from fourmill.sources import formats
 from fourmill.sources.key_value import read_key_value, write_key_value
-from fourmill.sources.lines import read_lines, read_numbered_lines, restore_files
+from fourmill.sources.lines import as_numbered_lines, read_lines, restore_files, scan_text
 from fourmill.sources.scratch import checkpoint_root
 from fourmill.sources.tables import SCHEMAS, small_table
 from tests import odd_rows
@@ -57,7 +57,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     paths = [tmp_path / "a", tmp_path / "b"]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
         assert read_lines(spark, paths).rdd.getNumPartitions() > 10
-        assert_rows(read_numbered_lines(spark, paths), expected)
+        assert_rows(as_numbered_lines(scan_text(spark, paths)), expected)
 
 
 def test_archived_lines_come_back_in_order_under_their_names(spark):
@@ -65,7 +65,7 @@ def test_archived_lines_come_back_in_order_under_their_names(spark):
     archive = [(line_id, names[line_id % 2], str(line_id)) for line_id in (10, 3, 2, 7)]
     folder = restore_files(small_table(spark, archive, SCHEMAS["movie_lines"]))
     expected = [(names[0], 1, "2"), (names[0], 2, "10"), (names[1], 1, "3"), (names[1], 2, "7")]
-    assert_rows(read_numbered_lines(spark, folder), expected)
+    assert_rows(as_numbered_lines(scan_text(spark, folder)), expected)
 
 
 def test_a_name_that_readers_would_skip_is_refused(spark):

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fourmill.jobs.catalog import LoadMatrix
+from fourmill.jobs.runner import MALFORMED, read_result
 from fourmill.plans import flowers_sql, links_sql, matrices_sql, titles_sql
 from fourmill.plans.links import stream_inlink_counts
 from fourmill.sources.store import Store
 from fourmill.sources.tables import SCHEMAS, read_table
-from fourmill.streaming import keywords, links, norms, samples
-from tests.support import assert_matches_sql, query, stopping_at_commit
+from fourmill.streaming import files, keywords, links, norms, samples
+from tests.support import assert_matches_sql, query, rows, stopping_at_commit, write_file
 
 
 @pytest.fixture(params=[False, True], ids=["stop before publishing", "stop after publishing"])
@@ -86,7 +88,7 @@ def test_predictions(spark, run_with_restart, odd_tables):
     labelled = read_table(spark, odd_tables, "flowers").toDF(*names)
     store = run_with_restart(
         "flowers",
-        lambda rows, output: samples.classify_arrivals(rows.toDF(*names), output, labelled, 4),
+        lambda feed, output: samples.classify_arrivals(feed.toDF(*names), output, labelled, 4),
     )
     predictions = store.read(samples.PREDICTIONS).toDF("flower_id", "species", "votes")
     assert_matches_sql(predictions, odd_tables, flowers_sql.SPECIES_BY_LABELLED_BOUNDS)
@@ -111,3 +113,16 @@ def test_output_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd_tabl
         change.notes["last_batch"] = 5
     with pytest.raises(StreamingQueryException, match="older than its output"):
         stream_inlink_counts(spark, odd_tables, str(tmp_path))
+
+
+def test_arriving_files_are_loaded_once_each(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    # The malformed line is made up for the test.
+    for name, lines in (("a.txt", ["1 2"]), ("b.txt", ["n/a", "", "3"])):
+        write_file(inbox / name, lines)
+        writer = files.load_new_files(spark, LoadMatrix(), str(inbox), output)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    cells = [("a.txt", 1, 1, 1.0), ("a.txt", 1, 2, 2.0), ("b.txt", 3, 1, 3.0)]
+    assert rows(read_result(spark, LoadMatrix(), output)) == cells
+    set_aside = Store(spark, output).read(MALFORMED)
+    assert rows(set_aside) == [("b.txt", "n/a", "a cell is not a number")]
