@@ -67,22 +67,25 @@ def _deeper(found: DataFrame, depth: int) -> DataFrame:
 
 
 def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Expand a frontier by a level per pass, until it dies out or has covered most pages.
+    """Expand a frontier by a level per pass, until it dies out, covers most pages or crawls.
 
     Returns the pages reached, the passes made and whether there still is a frontier.
     """
     pages = measure(edges.select("dst").union(frontier).distinct())
     states = frontier.selectExpr("id", "0 AS hops", "bigint(NULL) AS via", "true AS fresh")
-    passes = 0
+    passes, widest = 0, 0
     with open_channel(edges.union(pages.frame.select("dst", "dst")), pages.rows) as channel:
+        fits_a_task = channel.edge_count <= ROWS_PER_TASK.of(edges.sparkSession)
         while True:
             for _ in range(PASSES_PER_CHECKPOINT):
                 states = _next_level(channel, states)
             passes += PASSES_PER_CHECKPOINT
             states, found = checkpoint_observing(states, all=F.count("*"), new=F.count_if("fresh"))
             mostly_covered = found["all"] >= _COVERED_SHARE * pages.rows
-            if not found["new"] or mostly_covered or passes >= PASSES_BETWEEN_SPLITS:
+            crawling = passes >= PASSES_BETWEEN_SPLITS or (fits_a_task and found["new"] <= widest)
+            if not found["new"] or mostly_covered or crawling:
                 return states, passes, found["new"] > 0
+            widest = max(widest, found["new"])
 
 
 def _next_level(channel: Channel, states: DataFrame) -> DataFrame:

@@ -199,6 +199,22 @@ def test_a_chain_of_thousands_is_one_component(spark):
     assert_rows(found, PlainGraph(links).weak_components())
 
 
+@pytest.mark.parametrize(
+    ("operator", "plain"),
+    [
+        (cycles.strong_components, PlainGraph.strong_components),
+        (search.routes_to_top_page, PlainGraph.hops_to_top_page),
+    ],
+)
+def test_a_ring_of_thousands_takes_few_passes(spark, operator, plain):
+    links = chain("p", 4000, 7)
+    links.append((links[-1][1], links[0][0]))
+    with mock.patch.object(Channel, "send", autospec=True, side_effect=Channel.send) as send:
+        found = operator(as_table(spark, links))
+    assert send.call_count < 10
+    assert_rows(found, plain(PlainGraph(links)))
+
+
 @pytest.mark.parametrize(
     ("operator", "expected"),
     [
