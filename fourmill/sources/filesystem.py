@@ -38,6 +38,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder with all it holds."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

@@ -4,9 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fourmill.settings import configured
+from fourmill.sources.filesystem import FileSystem
+
+# The folder behind each table that ``materialize`` has returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -39,10 +46,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A checkpoint inherits the estimate of its query, and a join multiplies estimates. In a loop
     that joins a table with its own summary, the number would soon have millions of digits.
+    The shuffle files behind the table are dropped as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so this never removes a folder it did not create.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            FileSystem(table.sparkSession, path).remove(path)
 
 
 def checkpoint_observing(
