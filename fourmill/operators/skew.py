@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint, checkpoint_observing
+from fourmill.sources.scratch import checkpoint, checkpoint_observing, materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -19,6 +19,7 @@ MAX_SHARDS = 10_000
 # A key that just fills one task is expected this often in the sample that finds hot keys.
 _SAMPLED_PER_TASK = 200
 
+_FILE_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 16
 _EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType)
 
@@ -48,19 +49,37 @@ class Measured:
 
 def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store a table and weigh it in the same pass."""
-    cells = " + ".join(map(_size_in_bytes, df.schema))
-    size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {cells}), 0)")
-    frame, totals = checkpoint_observing(df, store, rows=F.expr("count(*)"), size=size)
+    frame, totals = checkpoint_observing(df, store, rows=F.expr("count(*)"), size=_total_bytes(df))
     return Measured(frame, totals["rows"], totals["size"])
 
 
-def _size_in_bytes(field: T.StructField) -> str:
-    value, kind = f"`{field.name}`", field.dataType
+def compact(df: DataFrame) -> Measured:
+    """Weigh a table in the cache, then ``materialize`` it in no more files than its size needs.
+
+    A selective step may leave a few rows in each of thousands of partitions. A file for each would
+    cost more to create, list and open than the rows cost to compute.
+    """
+    try:
+        rows, size = df.persist().agg(F.expr("count(*)"), _total_bytes(df)).collect()[0]
+        return Measured(materialize(df.coalesce(1 + size // _FILE_BYTES)), rows, size)
+    finally:
+        df.unpersist()
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    cells = " + ".join(map(_size_in_bytes, df.schema))
+    return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {cells}), 0)")
+
+
+def _size_in_bytes(field: T.StructField, within: str = "") -> str:
+    value, kind = f"{within}`{field.name}`", field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
         content = f"octet_length({value})"
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         content = f"8L * array_size({value})"
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_size_in_bytes(inner, f"{value}.") for inner in kind)
+    elif isinstance(kind, (T.ArrayType, T.MapType)):
         content = f"octet_length(to_json({value}))"
     else:
         content = "0"
