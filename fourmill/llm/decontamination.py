@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import map_texts, one_row_per_id
 from fourmill.llm.tokens import Ragged, Words, covered, mix, odd_constants, runs
-from fourmill.operators.skew import join_lookup
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import checkpoint_observing, materialize
 
 ship_with_tasks(__name__)
 
@@ -70,26 +69,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
     items = map_texts(items, partial(_seeded_items, overlap), f"item_id bigint, {_SEEDED}")
-    items, totals = checkpoint_observing(
-        items.withColumn("item", F.monotonically_increasing_id()),
-        materialize,
-        seeds=F.sum(F.size("seeds")),
-    )
-    seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds, totals["seeds"] or 0))
-    excerpts = materialize(
+    items = compact(items.withColumn("item", F.monotonically_increasing_id())).frame
+    seeds = compact(items.selectExpr("item", "inline(seeds) AS (item_place, seed)"))
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds.frame, seeds.rows))
+    excerpts = compact(
         map_texts(
             one_row_per_id(docs, "text"),
             partial(_excerpts, overlap, bloom),
             f"doc_id bigint, start bigint, {_SEEDED}",
         )
-    )
+    ).frame
     hits = join_lookup(excerpts.select("doc_id", "start", F.inline("seeds")), seeds, "seed")
     alignments = hits.selectExpr("doc_id", "start", "item", "int(place - item_place) AS shift")
-    item_words = items.selectExpr("item", "item_id", "words AS item_words")
+    item_words = compact(items.selectExpr("item", "item_id", "words AS item_words"))
     length = "least(size(words) - greatest(shift, 0), size(item_words) + least(shift, 0))"
     return (
-        join_lookup(materialize(alignments.distinct()), item_words, "item")
+        join_lookup(compact(alignments.distinct()).frame, item_words, "item")
         .join(excerpts, ["doc_id", "start"])
         .selectExpr(
             *("doc_id", "item_id", "size(item_words) AS item_length"),
@@ -121,7 +116,7 @@ def flag_contaminated(
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_items"), F.max("n_words").alias("longest_overlap"))
     )
-    flagged = one_row_per_id(docs, "text").join(leaks, "doc_id", "left").fillna(0)
+    flagged = one_row_per_id(docs, "text").join(compact(leaks).frame, "doc_id", "left").fillna(0)
     return flagged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap")
 
 

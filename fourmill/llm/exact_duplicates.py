@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import one_row_per_id
-from fourmill.operators.skew import join_lookup
-from fourmill.sources.scratch import materialize
+from fourmill.operators.skew import compact, join_lookup
+from fourmill.sources.scratch import release
 
 # The sieve of surviving groups has at most this many rows of 64 bits, which bounds its broadcast.
 _SIEVE_WORDS = 1 << 20
@@ -24,24 +24,26 @@ def group_exact_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFram
     ignored, and rows that share an id count once.
     """
     docs = one_row_per_id(docs, "text").withColumn("text", F.coalesce("text", F.lit("")))
-    docs = docs.withColumns(
-        {"length": F.octet_length("text"), "prefix": F.xxhash64(F.left("text", F.lit(prefix_chars)))}
-    )
-    heads = materialize(docs.drop("text"))
-    same_length = join_lookup(heads, _repeated(heads, "length"), "length", "left_semi")
+    prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
+    docs = docs.withColumns({"length": F.octet_length("text"), "prefix": prefix})
+    heads = compact(docs.drop("text")).frame
+    same_length = join_lookup(heads, compact(_repeated(heads, "length")), "length", "left_semi")
     same_prefix = _repeated(same_length, "length", "prefix")
     survivors = _sieve(docs, same_prefix, F.xxhash64("length", "prefix"))
-    digests = materialize(survivors.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    digests = compact(survivors.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest")).frame
     groups = digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    copies = join_lookup(digests, groups.where("group_size > 1"), "digest")
-    return heads.join(copies, "doc_id", "left").selectExpr(
+    copies = join_lookup(digests, compact(groups.where("group_size > 1")), "digest")
+    result = heads.join(copies, "doc_id", "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(group_size, 1L) AS group_size",
         "coalesce(keep_id = doc_id, true) AS kept",
     )
+    result = compact(result).frame
+    release(heads, digests)
+    return result
 
 
 def _repeated(df: DataFrame, *keys: str) -> DataFrame:

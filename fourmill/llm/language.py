@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import map_texts, one_row_per_id, sample_by_id, text_function
 from fourmill.llm.tokens import Ragged, code_points, strings, translate, window_hashes
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -93,8 +94,8 @@ def fit_language_filters(
     chosen = sample_by_id(docs.drop("text"), max_docs_per_language, F.col("lang")).select("doc_id")
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     sample = docs.join(F.broadcast(chosen), "doc_id").select(number.alias("number"), "text")
-    counts = map_texts(sample, partial(_count_grams, orders), "number bigint, gram bigint, n bigint")
-    counts = materialize(counts.groupBy("number", "gram").agg(F.sum("n").alias("n")))
+    counts = map_texts(sample, partial(_count_grams, orders), "number long, gram long, n long")
+    counts = compact(counts.groupBy("number", "gram").agg(F.sum("n").alias("n"))).frame
     totals = counts.groupBy("number").agg(F.sum("n").alias("total"))
     shifted = (F.shiftright("gram", probe * _SLOT_BITS) for probe in range(_PROBES))
     slots = F.array(*(bits.bitwiseAND(2**_SLOT_BITS - 1) for bits in shifted))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import WORD, one_row_per_id
-from fourmill.operators.skew import join_lookup, measure
-from fourmill.sources.scratch import materialize
+from fourmill.operators.skew import compact, join_lookup
 
 _TICKET_BITS = 60
 _BITS_PER_LEVEL = 10
@@ -50,19 +49,12 @@ def mix_sources(
     """
     if max_copies < 1 or not budgets or min(budgets) < 0:
         raise ValueError("there must be a budget, none negative, and room for at least one copy")
-    sizes = materialize(
-        one_row_per_id(docs, "text", "source").select(
-            "doc_id",
-            "source",
-            F.expr(_SOURCE_KEY),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _TICKET_BITS).alias(
-                "ticket"
-            ),
-        )
-    )
-    targets = materialize(_targets(sizes, weights, budgets, max_copies))
-    rules = targets.join(_thresholds(sizes, targets), ["key", "budget"], "left")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _TICKET_BITS)
+    docs = one_row_per_id(docs, "text", "source").withColumn("ticket", ticket)
+    sizes = compact(docs.select("doc_id", "source", F.expr(_SOURCE_KEY), size, "ticket")).frame
+    targets = compact(_targets(sizes, weights, budgets, max_copies)).frame
+    rules = compact(targets.join(_thresholds(sizes, targets), ["key", "budget"], "left"))
     copies = "IF(size = 0, 0, passes + IF(ticket < threshold, 1, 0))"
     return join_lookup(sizes, rules, "key").selectExpr(
         *("doc_id", "source", "size", "budget", "source_size", "target"),
@@ -109,10 +101,10 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     level crossed the need, until every such bucket is down to one document.
     """
     need = "target - passes * source_size AS need"
-    boundaries = measure(targets.selectExpr("key", "budget", "0L AS bucket", need))
+    boundaries = compact(targets.selectExpr("key", "budget", "0L AS bucket", need))
     so_far = F.sum("words").over(Window.partitionBy("key", "budget").orderBy("bucket"))
     for shift in range(_TICKET_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
-        boundaries = measure(
+        boundaries = compact(
             join_lookup(sizes.where("size > 0"), boundaries, "key")
             .where(F.shiftright("ticket", shift + _BITS_PER_LEVEL) == F.col("bucket"))
             .groupBy("key", "budget", "need", F.shiftright("ticket", shift).alias("bucket"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fourmill.llm.corpus import labelled_sample, map_texts, text_function
 from fourmill.llm.tokens import Ragged, Words, code_points, runs, shingles, strings, translate
 from fourmill.operators.arrays import to_lists, to_matrix
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -124,13 +125,13 @@ def fit_quality_model(
     Labels other than 0 and 1, null ones and those without a document are ignored, and of a
     document's several labels the greatest counts. Without any, texts with words score 0.5.
     """
-    examples = materialize(
+    examples = compact(
         map_texts(
             labelled_sample(docs, labels, max_labelled),
             lambda batch: [batch["label"], to_lists(document_statistics(batch["text"]))],
             "label double, statistics array<double>",
         )
-    )
+    ).frame
     width = document_statistics(pa.array([""])).shape[1]
     each = [F.col("statistics")[place] for place in range(width)]
     count, prior, mean, deviation = examples.agg(
@@ -144,7 +145,7 @@ def fit_quality_model(
     )
     if count == 0:
         return QualityModel(features, np.zeros(2 * n_frequencies), np.zeros(1), np.array([0.5]))
-    tasks = examples.coalesce(-(-count // _ROWS_PER_TASK))
+    tasks = examples.repartition(-(-count // _ROWS_PER_TASK))
     equations = _normal_equations(tasks, features, prior)
     # Not np.linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
     spectrum, axes = np.linalg.eigh(equations[:, :-1])

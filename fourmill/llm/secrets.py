@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import limit_batch_bytes, map_texts, one_row_per_id, text_function
 from fourmill.llm.tokens import raw_bytes, runs, strings
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -34,7 +35,7 @@ _CONTEXT_CHARS = 60
 _NEIGHBOURS = 3
 
 _SHORTEST_WORD, _LONGEST_WORD = 3, 8
-_CLASS_OF = str.maketrans(ascii_lowercase + ascii_uppercase + digits, "a" * 26 + "A" * 26 + "0" * 10)
+_CLASS_OF = str.maketrans(ascii_letters + digits, "a" * 26 + "A" * 26 + "0" * 10)
 
 
 class Dictionary:
@@ -132,11 +133,11 @@ class SecretScanner:
         read whole, and an empty table gives no rows. A score equal to the threshold is a secret.
         Rows without an id and other columns are ignored, and rows that share an id count once.
         """
-        candidates = materialize(find_candidates(docs, path))
+        candidates = find_candidates(docs, path)
         if isinstance(self.forest, float):
             scored = candidates.withColumn("score", F.lit(self.forest))
         else:
-            scored = self.forest.transform(_described(candidates, self.dictionary))
+            scored = self.forest.transform(_vectorized(_described(candidates, self.dictionary)))
             scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
         return scored.select(
             *("doc_id", "start", F.length("value").alias("length"), "score"),
@@ -162,10 +163,8 @@ def fit_secret_scanner(
         "path", "value", "before", "after", "double(is_secret) AS label"
     )
     # A fixed layout, because the forest draws its bootstrap samples by partition and row order.
-    findings = findings.repartition(F.xxhash64("value", "before")).sortWithinPartitions(
-        *findings.columns
-    )
-    examples = materialize(_described(findings, dictionary).drop("path", "value", "before", "after"))
+    findings = findings.repartition(*findings.columns).sortWithinPartitions(*findings.columns)
+    examples = compact(_described(findings, dictionary).drop("value", "before", "after")).frame
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return SecretScanner(dictionary, 1.0 if lowest is None else lowest)
@@ -181,11 +180,15 @@ def fit_secret_scanner(
     ).setMaxMemoryInMB(32)
     stages = [*bags, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
     # The copy has no training summary, which would drag the session into every task.
-    model = Pipeline(stages=stages).fit(examples).copy()
+    model = Pipeline(stages=stages).fit(_vectorized(examples)).copy()
     release(examples)
     return SecretScanner(dictionary, model)
 
 
+def _vectorized(described: DataFrame) -> DataFrame:
+    return described.withColumn("shape", array_to_vector(F.col("shape")))
+
+
 def _described(candidates: DataFrame, dictionary: Dictionary) -> DataFrame:
     def shapes(values: pa.Array) -> pa.Array:
         return pa.array(map(dictionary.shape, strings(values)), pa.list_(pa.float64()))
@@ -196,7 +199,7 @@ def _described(candidates: DataFrame, dictionary: Dictionary) -> DataFrame:
 
     return candidates.withColumns(
         {
-            "shape": array_to_vector(text_function(shapes, "array<double>")("value")),
+            "shape": text_function(shapes, "array<double>")("value"),
             "path_words": words("path"),
             "before_words": F.slice(F.reverse(words("before")), 1, _NEIGHBOURS),
             "after_words": F.slice(words("after"), 1, _NEIGHBOURS),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fourmill.llm.corpus import map_texts, one_row_per_id, sliced
 from fourmill.llm.repeats import Occurrences, places_seen_earlier, positions_in, repeated_places
 from fourmill.llm.tokens import Ragged, Words, covered, runs, window_hashes
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -42,11 +43,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shortest: int =
     while True:
         search, n_hashes = (places_seen_earlier, 2) if length == window else (repeated_places, 1)
         candidates = docs if found is None else docs.join(found, "id")
-        level = search(candidates, partial(_windows, half, length, n_hashes), survivors)
-        level, totals = checkpoint_observing(level, materialize, places=F.sum("n_places"))
+        level = compact(search(candidates, partial(_windows, half, length, n_hashes), survivors))
         if found is not None:
             release(found)
-        found, survivors = level, totals["places"]
+        found, survivors = level.frame, level.frame.agg(F.sum("n_places")).first()[0]
         if length == window or not survivors:
             break
         half, length = length, min(2 * length, window)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import labelled_sample, map_texts, text_function
 from fourmill.llm.tokens import Ragged, Words, mix
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -77,7 +78,7 @@ def fit_toxicity_model(
     Labels other than 0 and 1, null ones and those without a document are ignored, and of a
     document's several labels the greatest counts. Without a toxic example, every text scores 0.
     """
-    examples = materialize(labelled_sample(docs, labels, max_labelled))
+    examples = compact(labelled_sample(docs, labels, max_labelled)).frame
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, count):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.inf if toxic else -np.inf)
