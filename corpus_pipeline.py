@@ -7,13 +7,13 @@ empty, and rows without an id are dropped. From the second stage on, rows that s
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fourmill.llm import plans
 from fourmill.llm.corpus import one_row_per_id
 from fourmill.llm.decontamination import find_overlaps
 from fourmill.llm.exact_duplicates import group_exact_duplicates
 from fourmill.llm.near_duplicates import group_near_duplicates
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.sources.scratch import materialize, release
 
 
@@ -45,7 +45,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     taken = plans.standard_mix(docs).where("copies > 0")
     copies = taken.selectExpr("doc_id", "explode(sequence(1, copies)) AS copy_no")
-    return _distinct(docs.drop("copy_no")).join(copies, "doc_id")
+    return join_lookup(_distinct(docs.drop("copy_no")), compact(copies), "doc_id")
 
 
 STAGES = [
@@ -66,13 +66,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _names(docs: DataFrame) -> list[str]:
+    return ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+
+
 def _distinct(docs: DataFrame) -> DataFrame:
-    names = ["`" + name.replace("`", "``") + "`" for name in docs.columns]
-    return one_row_per_id(docs, *(name for name in names if name != "`doc_id`")).select(*names)
+    return one_row_per_id(docs, *_names(docs.drop("doc_id")))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # Stored first, so that Spark knows their size when it chooses how to join.
-    ids = materialize(dropped.select(F.col("doc_id").alias("id")).distinct())
-    docs = _distinct(docs)
-    return docs.join(ids, docs["doc_id"] == ids["id"], "left_anti")
+    ids = compact(dropped.select("doc_id").distinct())
+    return join_lookup(_distinct(docs), ids, "doc_id", "left_anti").select(*_names(docs))
