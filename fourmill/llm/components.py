@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.operators.skew import join_lookups, measure
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.operators.skew import compact, join_lookups
+from fourmill.sources.scratch import release
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def union_find(links: DataFrame) -> DataFrame:
     of a component, and a chain of n nodes takes about log n passes.
     """
     ends = F.greatest(*links.columns).alias("id"), F.least(*links.columns).alias("up")
-    forest = materialize(links.select(*ends).where("id != up"))
+    forest = compact(links.select(*ends).where("id != up")).frame
     while True:
-        parents = measure(forest.groupBy("id").agg(F.min("up").alias("component")), materialize)
+        parents = compact(forest.groupBy("id").agg(F.min("up").alias("component")))
         lookups = {"id": parents, "up": parents.pick(up="id", above="component")}
         own = F.when(F.col("up") == F.col("component"), F.col("id")).otherwise(F.col("component"))
         other = F.coalesce("above", "up")
@@ -27,11 +27,8 @@ def union_find(links: DataFrame) -> DataFrame:
             F.least(own, other).alias("up"),
             F.expr("up != component OR above IS NOT NULL").alias("moved"),
         )
-        rewired, totals = checkpoint_observing(
-            rewired.where("id != up"), materialize, moved=F.count_if("moved")
-        )
-        if not totals["moved"]:
-            release(forest, rewired)
+        if rewired.where("moved").isEmpty():
+            release(forest)
             return parents.frame
-        release(forest, parents.frame)
-        forest = rewired
+        spent, forest = forest, compact(rewired.where("id != up").drop("moved")).frame
+        release(spent, parents.frame)

@@ -14,9 +14,9 @@ from fourmill.llm.corpus import map_texts, one_row_per_id, slices
 from fourmill.llm.linking import Similarity, similar_groups
 from fourmill.llm.repeats import Occurrences, positions_in, repeated_places
 from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
-from fourmill.operators.skew import join_lookup
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -63,23 +63,23 @@ def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarit
     docs = one_row_per_id(docs, "text")
     n_lines = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
     read = partial(_band_occurrences, similarity)
-    colliding = materialize(repeated_places(docs, read, n_lines * similarity.bands))
+    colliding = compact(repeated_places(docs, read, n_lines * similarity.bands)).frame
     candidates = map_texts(
         docs.join(colliding.withColumnRenamed("id", "doc_id"), "doc_id"),
         _listed_lines,
         "doc_id bigint, line_no bigint, text string",
     )
-    candidates = materialize(candidates.withColumn("id", F.monotonically_increasing_id()))
-    lines = materialize(similar_groups(candidates, similarity).drop("id"))
+    candidates = compact(candidates.withColumn("id", F.monotonically_increasing_id())).frame
+    lines = compact(similar_groups(candidates, similarity).drop("id")).frame
     groups = lines.groupBy("component").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("lines")
     )
-    removed = materialize(
-        join_lookup(lines, groups.where("lines > 1"), "component")
+    removed = compact(
+        join_lookup(lines, compact(groups.where("lines > 1")), "component")
         .where("doc_id != first.doc_id OR line_no != first.line_no")
         .groupBy("doc_id")
         .agg(F.collect_list("line_no").alias("removed"))
-    )
+    ).frame
     release(colliding, candidates, lines)
     return map_texts(
         docs.join(removed, "doc_id", "left"),

@@ -25,10 +25,10 @@ from fourmill.llm.corpus import map_texts, sliced
 from fourmill.llm.repeats import Occurrences, repeated_places
 from fourmill.llm.tokens import Ragged, changes, mix, odd_constants, ranges
 from fourmill.operators.arrays import to_lists
-from fourmill.operators.skew import join_lookup, measure
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.settings import Limit
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -96,16 +96,14 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     Ids must be unique, and every text must have a shingle.
     """
     originals = items.groupBy("text").agg(F.min("id").alias("id"))
-    texts, totals = checkpoint_observing(
-        describe(originals, similarity, keep_text=True), materialize, shingles=F.sum("size")
-    )
-    members = _band_members(texts, similarity, totals["shingles"] or 0)
+    texts = compact(describe(originals, similarity, keep_text=True)).frame
+    members = _band_members(texts, similarity)
     groups = union_find(_link(_around_pivots(members), texts, similarity))
     meetings = _around_largest_groups(members, groups)
     if not meetings.isEmpty():
         groups = union_find(groups.union(_link(meetings, texts, similarity)))
     digest = F.unhex(F.sha2("text", 256)).alias("_digest")
-    by_text = measure(_with_component(texts.select("id", digest), groups).drop("id"), materialize)
+    by_text = compact(_with_component(texts.select("id", digest), groups).drop("id"))
     release(texts, members, meetings, groups)
     return join_lookup(items.select("*", digest).drop("text"), by_text, "_digest").drop("_digest")
 
@@ -114,7 +112,7 @@ def _with_component(df: DataFrame, groups: DataFrame) -> DataFrame:
     return df.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _band_members(texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
+def _band_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``band, id, size, pivot`` for the texts that could have a link within a band.
 
     A text's own shingles, which no other has, count towards every union and no intersection. That
@@ -124,21 +122,21 @@ def _band_members(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
     profiles = texts.drop("text").withColumn("own", F.lit(0))
     if similarity.has_rare_shingles:
         read = partial(_shingle_occurrences, similarity)
+        n_shingles = texts.agg(F.sum("size")).first()[0] or 0
         shared = repeated_places(texts.select("id", "text"), read, n_shingles)
-        profiles = materialize(
+        profiles = compact(
             profiles.join(shared, "id")
             .where(similarity.reaches(F.col("n_places"), F.col("size")))
             .selectExpr("id", "size", "bands", "size - n_places AS own")
-        )
+        ).frame
     members = profiles.select("id", "size", "own", F.explode("bands").alias("band"))
     pivots = members.groupBy("band").agg(
         F.min(F.struct("own", "id", "size")).alias("pivot"), F.count("*").alias("members")
     )
-    pivots = measure(pivots.where("members > 1").drop("members"), materialize)
+    pivots = compact(pivots.where("members > 1").drop("members"))
     in_reach = similarity.reaches(F.expr("size - own"), F.expr("size + pivot.own"))
-    members = materialize(
-        join_lookup(members, pivots, "band").where(in_reach | F.expr("id = pivot.id")).drop("own")
-    )
+    members = join_lookup(members, pivots, "band").where(in_reach | F.expr("id = pivot.id"))
+    members = compact(members.select("band", "id", "size", "pivot")).frame
     release(profiles, pivots.frame)
     return members
 
@@ -156,18 +154,18 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     best = members.where("id != pivot.id").groupBy("id", "size").agg(F.min("pivot").alias("pivot"))
     both = "inline(array(struct(id, size), struct(pivot.id AS id, pivot.size AS size)))"
     meetings = best.selectExpr("pivot.id AS meeting", both).distinct()
-    return materialize(meetings.selectExpr("*", "id AS component", "id = meeting AS visitor"))
+    return compact(meetings.selectExpr("*", "id AS component", "id = meeting AS visitor")).frame
 
 
 def _around_largest_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """A meeting for each group that leads a divided band, which the other texts visit."""
-    members = materialize(_with_component(members.drop("pivot"), groups))
+    members = compact(_with_component(members.drop("pivot"), groups)).frame
     leader = F.expr("min(struct(-count, component)).component").alias("meeting")
     bands = members.groupBy("band", "component").count().groupBy("band")
     divided = bands.agg(leader, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    divided = measure(divided, materialize)
+    divided = compact(divided)
     meetings = join_lookup(members, divided, "band").drop("band").distinct()
-    meetings = materialize(meetings.selectExpr("*", "component != meeting AS visitor"))
+    meetings = compact(meetings.selectExpr("*", "component != meeting AS visitor")).frame
     release(members, divided.frame)
     return meetings
 
@@ -189,7 +187,7 @@ def _link(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
            transform(sequence(0L, columns - 1), c -> pmod(xxhash64(id, 1), rows) * columns + c),
            array()))"""
     return (
-        join_lookup(meetings, grids.where("columns > 1"), "meeting", "left")
+        join_lookup(meetings, compact(grids.where("columns > 1")), "meeting", "left")
         .fillna(1, ["columns", "rows"])
         .join(texts.select("id", "text"), "id")
         .withColumn("cell", F.explode(F.expr(cells)))

@@ -7,15 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import one_row_per_id
 from fourmill.llm.linking import Similarity, describe, similar_groups
 from fourmill.llm.repeats import Occurrences, repeated_places
 from fourmill.llm.set_sketch import JointEstimate, sketch
 from fourmill.llm.tokens import Ragged, Words, shingles
+from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -62,21 +62,21 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilari
     are ignored, and rows that share an id count once.
     """
     docs = one_row_per_id(docs, "text").withColumnRenamed("doc_id", "id")
-    sketches, totals = checkpoint_observing(
-        describe(docs, similarity), materialize, rows=F.count("*")
-    )
+    sketches = compact(describe(docs, similarity))
     colliding = repeated_places(
-        sketches.where("size > 0"), _band_occurrences, totals["rows"] * similarity.bands
+        sketches.frame.where("size > 0"), _band_occurrences, sketches.rows * similarity.bands
     )
-    candidates = materialize(docs.join(materialize(colliding.select("id")), "id"))
-    groups = materialize(similar_groups(candidates, similarity))
-    release(candidates)
-    return sketches.join(groups, "id", "left").selectExpr(
+    colliding = compact(colliding.select("id")).frame
+    candidates = compact(docs.join(colliding, "id")).frame
+    groups = sketches.frame.join(similar_groups(candidates, similarity), "id", "left").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
         "coalesce(component, id) AS component_id",
         "coalesce(component, id) = id AS kept",
     )
+    groups = compact(groups).frame
+    release(sketches.frame, colliding, candidates)
+    return groups
 
 
 def _band_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[Occurrences]:
