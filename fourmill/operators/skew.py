@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint, checkpoint_observing, materialize
+from fourmill.sources.scratch import cached, checkpoint, checkpoint_observing, materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -59,11 +59,9 @@ def compact(df: DataFrame) -> Measured:
     A selective step may leave a few rows in each of thousands of partitions. A file for each would
     cost more to create, list and open than the rows cost to compute.
     """
-    try:
-        rows, size = df.persist().agg(F.expr("count(*)"), _total_bytes(df)).collect()[0]
+    with cached(df):
+        rows, size = df.agg(F.expr("count(*)"), _total_bytes(df)).collect()[0]
         return Measured(materialize(df.coalesce(1 + size // _FILE_BYTES)), rows, size)
-    finally:
-        df.unpersist()
 
 
 def _total_bytes(df: DataFrame) -> Column:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -67,6 +68,17 @@ def release(*tables: DataFrame) -> None:
             FileSystem(table.sparkSession, path).remove(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in the cache for the length of a block, then drop it and its shuffle files."""
+    try:
+        yield df.persist()
+        lineage = df.select()._jdf.queryExecution().toRdd()
+    finally:
+        df.unpersist()
+    lineage.cleanShuffleDependencies(False)
+
+
 def checkpoint_observing(
     df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
