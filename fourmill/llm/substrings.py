@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fourmill.llm.corpus import map_texts, one_row_per_id, sliced
 from fourmill.llm.repeats import Occurrences, places_seen_earlier, positions_in, repeated_places
 from fourmill.llm.tokens import Ragged, Words, covered, runs, window_hashes
-from fourmill.operators.skew import compact
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
 
@@ -42,16 +42,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shortest: int =
     found, half, length = None, 0, min(shortest, window)
     while True:
         search, n_hashes = (places_seen_earlier, 2) if length == window else (repeated_places, 1)
-        candidates = docs if found is None else docs.join(found, "id")
+        candidates = docs if found is None else join_lookup(docs, found, "id")
         level = compact(search(candidates, partial(_windows, half, length, n_hashes), survivors))
         if found is not None:
-            release(found)
-        found, survivors = level.frame, level.frame.agg(F.sum("n_places")).first()[0]
+            release(found.frame)
+        found, survivors = level, level.frame.agg(F.sum("n_places")).first()[0]
         if length == window or not survivors:
             break
         half, length = length, min(2 * length, window)
     return map_texts(
-        docs.join(found, "id", "left"),
+        join_lookup(docs, found, "id", "left"),
         partial(_cut, window),
         "doc_id bigint, text binary, n_words bigint, n_removed bigint, "
         "removed array<struct<start: bigint, length: bigint>>",
