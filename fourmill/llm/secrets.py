@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,7 +178,8 @@ def fit_secret_scanner(
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed
     ).setMaxMemoryInMB(32)
-    stages = [*bags, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+    sized = VectorSizeHint(inputCol="shape", size=len(dictionary.shape("")))
+    stages = [sized, *bags, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
     # The copy has no training summary, which would drag the session into every task.
     model = Pipeline(stages=stages).fit(_vectorized(examples)).copy()
     release(examples)
