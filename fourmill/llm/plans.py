@@ -61,7 +61,8 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cut = remove_repeated_passages(read(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     words = spans.hashes()
     lines = Words(spans.units, *runs(spans.units.values != 0x0A, spans.units.offsets)).hashes()
     kinds = translate(code_points(strings(texts)), _kind)
-    counts = np.bincount(kinds.rows * len(_KINDS) + kinds.values, minlength=len(texts) * len(_KINDS))
-    counts = counts.reshape(len(texts), len(_KINDS))
+    cells = kinds.rows * len(_KINDS) + kinds.values
+    counts = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(-1, len(_KINDS))
     n_words = np.maximum(words.lengths, 1)
     neighbours = words.window_starts(2)
     echoes = neighbours[words.values[neighbours] == words.values[neighbours + 1]]
