@@ -16,7 +16,7 @@ from fourmill.llm.repeats import Occurrences, positions_in, repeated_places
 from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
 from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import release
+from fourmill.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -33,19 +33,33 @@ class LineSimilarity(Similarity):
     bands: int = 24
     rows: int = 6
 
-    def shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(code_points([text.strip().lower() for text in strings(texts)]), self.width)
-
-    def signatures(self, shingles: Ragged) -> np.ndarray:
-        # The hashes are random already, so multiplying by an odd number permutes them well enough.
-        factors = odd_constants(self.bands * self.rows).astype(np.uint32)
-        hashes = shingles.values.astype(np.uint32) | 1
-        filled = np.flatnonzero(shingles.lengths)
-        starts, permuted = shingles.offsets[filled], np.empty_like(hashes)
-        minima = np.zeros((len(factors), len(shingles.lengths)), np.uint32)
-        for row, factor in zip(minima, factors):
-            row[filled] = np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts)
-        return minima.T
+    def shingle_sets(self, texts: pa.Array) -> Ragged:
+        return shingles(self._characters(texts), self.width).distinct()
+
+    def summarise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Works on 32-bit hashes, of which the processor multiplies many at once."""
+        characters, width = self._characters(texts), self.width
+        filled = np.flatnonzero(characters.lengths)
+        starts, ends = characters.offsets[filled], characters.offsets[filled + 1]
+        factors = odd_constants(width + self.bands * self.rows).astype(np.uint32)
+        hashes = characters.values * factors[0]
+        for offset in range(1, width):
+            hashes[:-offset] += characters.values[offset:]
+            hashes *= factors[offset]
+            hashes ^= hashes >> 15
+        # A window that would run into the next line repeats the last whole one instead.
+        hashes[ends[:, None] - np.arange(1, width)] = hashes[ends - width, None]
+        hashes |= 1
+        minima = np.zeros((self.bands * self.rows, len(texts)), np.uint32)
+        for row, factor in zip(minima, factors[width:]):
+            # The hashes are random already, so an odd factor permutes them well enough.
+            hashes *= factor
+            row[filled] = np.minimum.reduceat(hashes, starts)
+        return np.maximum(characters.lengths - width + 1, 0), minima.T
+
+    def _characters(self, texts: pa.Array) -> Ragged:
+        lines = (text.strip().lower() for text in strings(texts))
+        return code_points([line and line.ljust(self.width) for line in lines])
 
 
 def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarity()) -> DataFrame:
@@ -65,29 +79,33 @@ def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarit
     read = partial(_band_occurrences, similarity)
     colliding = compact(repeated_places(docs, read, n_lines * similarity.bands)).frame
     candidates = map_texts(
-        docs.join(colliding.withColumnRenamed("id", "doc_id"), "doc_id"),
+        join_lookup(docs, compact(_numbered(colliding)), "doc_id"),
         _listed_lines,
-        "doc_id bigint, line_no bigint, text string",
-    )
-    candidates = compact(candidates.withColumn("id", F.monotonically_increasing_id())).frame
-    lines = compact(similar_groups(candidates, similarity).drop("id")).frame
-    groups = lines.groupBy("component").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("lines")
+        "id bigint, doc_id bigint, line_no bigint, text string",
     )
-    removed = compact(
-        join_lookup(lines, compact(groups.where("lines > 1")), "component")
-        .where("doc_id != first.doc_id OR line_no != first.line_no")
-        .groupBy("doc_id")
-        .agg(F.collect_list("line_no").alias("removed"))
-    ).frame
-    release(colliding, candidates, lines)
+    candidates = materialize(candidates)
+    later = similar_groups(candidates, similarity).where("id != component")
+    removed = compact(later.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")))
+    release(colliding, candidates)
     return map_texts(
-        docs.join(removed, "doc_id", "left"),
+        join_lookup(docs, removed, "doc_id", "left"),
         _without_removed,
         "doc_id bigint, text string, n_lines bigint, n_removed bigint",
     )
 
 
+def _numbered(colliding: DataFrame) -> DataFrame:
+    """Reserve an id for each listed line from ``first_id`` on, ascending in corpus order."""
+    return (
+        colliding.withColumnRenamed("id", "doc_id")
+        .orderBy("doc_id")
+        .selectExpr("doc_id", "starts", "lengths", "explode(sequence(1, n_places)) AS nth")
+        .withColumn("first_id", F.monotonically_increasing_id())
+        .where("nth = 1")
+        .drop("nth")
+    )
+
+
 def _lines(batch: pa.RecordBatch) -> Ragged:
     lists = pc.split_pattern(batch["text"], "\n")
     return Ragged.of(lists.flatten(), lists.value_lengths().fill_null(0).to_numpy())
@@ -100,9 +118,9 @@ def _band_occurrences(
         lines = _lines(batch)
         ids, numbers = batch["doc_id"].to_numpy()[lines.rows], lines.places
         for part in slices(lines.values):
-            shingled = similarity.shingles(lines.values[part])
-            filled = np.flatnonzero(shingled.lengths)
-            keys = similarity.band_keys(similarity.signatures(shingled)[filled])
+            sizes, signatures = similarity.summarise(lines.values[part])
+            filled = np.flatnonzero(sizes)
+            keys = similarity.band_keys(signatures[filled])
             line = np.repeat(part.start + filled, similarity.bands)
             yield Occurrences(ids[line], numbers[line], keys.ravel())
 
@@ -110,8 +128,9 @@ def _band_occurrences(
 def _listed_lines(batch: pa.RecordBatch) -> list:
     lines = _lines(batch)
     listed = positions_in(batch, lines.offsets)
-    ids = batch["doc_id"].take(lines.rows[listed])
-    return [ids, lines.places[listed], lines.values.take(listed)]
+    by_doc = lines.pick(listed, listed)
+    ids = batch["first_id"].to_numpy()[by_doc.rows] + by_doc.places
+    return [ids, batch["doc_id"].take(by_doc.rows), lines.places[listed], lines.values.take(listed)]
 
 
 def _without_removed(batch: pa.RecordBatch) -> list:

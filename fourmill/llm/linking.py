@@ -9,7 +9,7 @@ are never rows. Texts meet in tiles of bounded size, which return only a spannin
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,8 +24,8 @@ from fourmill.llm.components import union_find
 from fourmill.llm.corpus import map_texts, sliced
 from fourmill.llm.repeats import Occurrences, repeated_places
 from fourmill.llm.tokens import Ragged, changes, mix, odd_constants, ranges
-from fourmill.operators.arrays import to_lists
-from fourmill.operators.skew import compact, join_lookup
+from fourmill.operators.arrays import to_lists, to_matrix
+from fourmill.operators.skew import Measured, compact, join_lookup
 from fourmill.settings import Limit
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
@@ -56,16 +56,19 @@ class Similarity(ABC):
             raise ValueError("the threshold must be in (0, 1], and all sizes positive")
 
     @abstractmethod
-    def shingles(self, texts: pa.Array) -> Ragged:
-        """The shingle hashes of each text, with repeats."""
+    def shingle_sets(self, texts: pa.Array) -> Ragged:
+        """The distinct 64-bit shingle hashes of each text, ascending."""
 
     @abstractmethod
-    def signatures(self, shingles: Ragged) -> np.ndarray:
-        """``bands * rows`` values per text, each equal for two texts as often as they overlap."""
+    def summarise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of shingles and its signature of ``bands * rows`` values.
 
-    def plausible(self, signatures: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Which pairs of rows are worth verifying. Unless overridden, all are."""
-        return np.ones(len(pairs), bool)
+        Unless ``has_rare_shingles``, the number only sizes tasks and may count repeats.
+        """
+
+    def screen(self, sets: Ragged) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that keeps the pairs of rows worth verifying: all, unless overridden."""
+        return lambda pairs: pairs
 
     def reaches(self, shared, total):
         """Whether ``shared / total`` reaches the threshold, exactly, for arrays or columns."""
@@ -79,56 +82,71 @@ class Similarity(ABC):
 
 
 def describe(items: DataFrame, similarity: Similarity, keep_text: bool = False) -> DataFrame:
-    """``id, size, bands`` of each ``id, text``: its count of distinct shingles and band keys."""
+    """``id, size, bands`` of each ``id, text``: its number of shingles and its band keys."""
 
     def work(batch: pa.RecordBatch) -> list:
-        sets = similarity.shingles(batch["text"]).distinct()
-        keys = similarity.band_keys(similarity.signatures(sets)).view(np.int64)
-        return [batch["id"], sets.lengths, to_lists(keys)] + [batch["text"]] * keep_text
+        sizes, signatures = similarity.summarise(batch["text"])
+        keys = similarity.band_keys(signatures).view(np.int64)
+        return [batch["id"], sizes, to_lists(keys)] + [batch["text"]] * keep_text
 
     schema = "id bigint, size bigint, bands array<bigint>" + ", text string" * keep_text
     return map_texts(items.select("id", "text"), work, schema)
 
 
+def shared_bands(described: Measured, similarity: Similarity) -> DataFrame:
+    """``id, starts, lengths``: the runs of band numbers in which a text equals another."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Occurrences]:
+        for batch in batches:
+            bands = Ragged.from_arrow(batch["bands"])
+            ids = batch["id"].to_numpy()[bands.rows]
+            yield Occurrences(ids, bands.places, bands.values.view(np.uint64))
+
+    keys = described.frame.where("size > 0").select("id", "bands")
+    return repeated_places(keys, read, described.rows * similarity.bands).drop("n_places")
+
+
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``component`` to a stored table of ``id, text``: the smallest id that links reach.
 
     Ids must be unique, and every text must have a shingle.
     """
     originals = items.groupBy("text").agg(F.min("id").alias("id"))
-    texts = compact(describe(originals, similarity, keep_text=True)).frame
-    members = _band_members(texts, similarity)
+    described = compact(describe(originals, similarity, keep_text=True))
+    texts, members = described.frame, _band_members(described, similarity)
     groups = union_find(_link(_around_pivots(members), texts, similarity))
     meetings = _around_largest_groups(members, groups)
     if not meetings.isEmpty():
         groups = union_find(groups.union(_link(meetings, texts, similarity)))
-    digest = F.unhex(F.sha2("text", 256)).alias("_digest")
+    digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
     by_text = compact(_with_component(texts.select("id", digest), groups).drop("id"))
     release(texts, members, meetings, groups)
-    return join_lookup(items.select("*", digest).drop("text"), by_text, "_digest").drop("_digest")
+    return join_lookup(items.select("*", digest).drop("text"), by_text, "digest").drop("digest")
 
 
 def _with_component(df: DataFrame, groups: DataFrame) -> DataFrame:
     return df.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _band_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _band_members(texts: Measured, similarity: Similarity) -> DataFrame:
     """``band, id, size, pivot`` for the texts that could have a link within a band.
 
     A text's own shingles, which no other has, count towards every union and no intersection. That
     rules out most texts which merely share a passage, without comparing any. The pivot of a band
     is the text with the fewest.
     """
-    profiles = texts.drop("text").withColumn("own", F.lit(0))
+    runs = "zip_with(starts, lengths, (start, length) -> slice(bands, start + 1, length))"
+    profiles = texts.frame.join(shared_bands(texts, similarity), "id")
+    profiles = profiles.selectExpr("id", "size", f"flatten({runs}) AS bands", "0L AS own")
     if similarity.has_rare_shingles:
         read = partial(_shingle_occurrences, similarity)
-        n_shingles = texts.agg(F.sum("size")).first()[0] or 0
-        shared = repeated_places(texts.select("id", "text"), read, n_shingles)
-        profiles = compact(
-            profiles.join(shared, "id")
+        n_shingles = texts.frame.agg(F.sum("size")).first()[0] or 0
+        profiles = (
+            profiles.join(repeated_places(texts.frame.select("id", "text"), read, n_shingles), "id")
             .where(similarity.reaches(F.col("n_places"), F.col("size")))
             .selectExpr("id", "size", "bands", "size - n_places AS own")
-        ).frame
+        )
+    profiles = compact(profiles).frame
     members = profiles.select("id", "size", "own", F.explode("bands").alias("band"))
     pivots = members.groupBy("band").agg(
         F.min(F.struct("own", "id", "size")).alias("pivot"), F.count("*").alias("members")
@@ -145,13 +163,18 @@ def _shingle_occurrences(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Occurrences]:
     for batch in sliced(batches):
-        sets = similarity.shingles(batch["text"]).distinct()
+        sets = similarity.shingle_sets(batch["text"])
         yield Occurrences(batch["id"].to_numpy()[sets.rows], sets.places, sets.values)
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
-    """A meeting for each pivot, in which it visits the texts that have no better pivot."""
-    best = members.where("id != pivot.id").groupBy("id", "size").agg(F.min("pivot").alias("pivot"))
+    """A meeting for each pivot, in which it visits the texts that have no better pivot.
+
+    Of equally central pivots, the better one is that of more of the text's bands.
+    """
+    choices = members.where("id != pivot.id").groupBy("id", "size", "pivot").count()
+    better = F.expr("min(struct(pivot.own, -count, pivot)).pivot").alias("pivot")
+    best = choices.groupBy("id", "size").agg(better)
     both = "inline(array(struct(id, size), struct(pivot.id AS id, pivot.size AS size)))"
     meetings = best.selectExpr("pivot.id AS meeting", both).distinct()
     return compact(meetings.selectExpr("*", "id AS component", "id = meeting AS visitor")).frame
@@ -189,9 +212,9 @@ def _link(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return (
         join_lookup(meetings, compact(grids.where("columns > 1")), "meeting", "left")
         .fillna(1, ["columns", "rows"])
-        .join(texts.select("id", "text"), "id")
+        .join(texts.drop("size"), "id")
         .withColumn("cell", F.explode(F.expr(cells)))
-        .select(F.xxhash64("meeting", "cell").alias("tile"), "visitor", "component", "text")
+        .selectExpr("xxhash64(meeting, cell) AS tile", "visitor", "component", "bands", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("visitor"))
         .mapInArrow(partial(_link_tiles, similarity), "id bigint, component bigint")
@@ -218,9 +241,8 @@ def _forest(similarity: Similarity, batches: list[pa.RecordBatch]) -> pa.RecordB
     """Compare the n-th row of every tile with the later ones that are not yet united with it."""
     table = pa.Table.from_batches(batches).combine_chunks()
     tiles, components = table["tile"].to_numpy(), table["component"].to_numpy()
-    sets = similarity.shingles(table["text"].chunk(0)).distinct()
-    signatures, sizes = similarity.signatures(sets), sets.lengths
-    keys, overlap = similarity.band_keys(signatures), _Overlap(sets)
+    sets = similarity.shingle_sets(table["text"].chunk(0))
+    keys, sizes, screen = to_matrix(table["bands"]), sets.lengths, similarity.screen(sets)
     _, labels = np.unique(np.column_stack([tiles, components]), axis=0, return_inverse=True)
     current = np.flatnonzero(changes(tiles))
     ends = np.searchsorted(tiles, tiles, side="right")
@@ -230,9 +252,10 @@ def _forest(similarity: Similarity, batches: list[pa.RecordBatch]) -> pa.RecordB
         pairs = pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]]
         current = np.unique(pairs[:, 0]) + 1
         pairs = pairs[(keys[pairs[:, 0]] == keys[pairs[:, 1]]).any(axis=1)]
+        pairs = pairs[similarity.reaches(sizes[pairs].min(axis=1), sizes[pairs].max(axis=1))]
         if len(pairs):
-            pairs = pairs[similarity.plausible(signatures, sizes, pairs)]
-            shared = overlap.sizes(pairs)
+            pairs = screen(pairs)
+            shared = np.array([_overlap(sets, a, b) for a, b in pairs.tolist()], np.int64)
             pairs = pairs[similarity.reaches(shared, sizes[pairs].sum(axis=1) - shared)]
             united = np.arange(len(labels))
             united[labels[pairs[:, 1]]] = labels[pairs[:, 0]]
@@ -244,19 +267,7 @@ def _forest(similarity: Similarity, batches: list[pa.RecordBatch]) -> pa.RecordB
     return pa.record_batch({"id": links[:, 0], "component": links[:, 1]})
 
 
-class _Overlap:
-    """Exact intersection sizes among sorted sets."""
-
-    def __init__(self, sets: Ragged):
-        self._sets = sets
-        self._ranks = np.unique(sets.values, return_inverse=True)[1]
-        self._held = sets.rows * len(sets.values) + self._ranks
-
-    def sizes(self, pairs: np.ndarray) -> np.ndarray:
-        left, right = pairs.T
-        lengths = self._sets.lengths[right]
-        pair = np.repeat(np.arange(len(pairs)), lengths)
-        ranks = self._ranks[ranges(self._sets.offsets[right], lengths)]
-        wanted = left[pair] * len(self._ranks) + ranks
-        found = self._held.take(np.searchsorted(self._held, wanted), mode="clip") == wanted
-        return np.bincount(pair[found], minlength=len(pairs))
+def _overlap(sets: Ragged, a: int, b: int) -> int:
+    values, offsets = sets
+    left, right = values[offsets[a] : offsets[a + 1]], values[offsets[b] : offsets[b + 1]]
+    return np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)

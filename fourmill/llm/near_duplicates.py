@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, proposed by SetSketch bands and verified on full sets."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fourmill.llm.corpus import one_row_per_id
-from fourmill.llm.linking import Similarity, describe, similar_groups
-from fourmill.llm.repeats import Occurrences, repeated_places
+from fourmill.llm.linking import Similarity, describe, shared_bands, similar_groups
 from fourmill.llm.set_sketch import JointEstimate, sketch
 from fourmill.llm.tokens import Ragged, Words, shingles
 from fourmill.operators.skew import compact
@@ -37,19 +36,24 @@ class WordSimilarity(Similarity):
 
     has_rare_shingles = True
 
-    def shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(Words.split(pc.ascii_lower(texts)).hashes(), self.width)
+    def shingle_sets(self, texts: pa.Array) -> Ragged:
+        return shingles(Words.split(pc.ascii_lower(texts)).hashes(), self.width).distinct()
 
-    def signatures(self, shingles: Ragged) -> np.ndarray:
-        return sketch(shingles, self.bands * self.rows)
+    def summarise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sets = self.shingle_sets(texts)
+        return sets.lengths, sketch(sets, self.bands * self.rows)
 
-    def plausible(self, signatures: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        joint = JointEstimate(signatures[pairs[:, 0]], signatures[pairs[:, 1]], sizes[pairs])
-        estimate = joint.most_likely()
-        rivals = np.column_stack([estimate, np.maximum(estimate, self.threshold)])
-        best, at_threshold = joint.log_likelihood(np.minimum(rivals, joint.ceiling[:, None])).T
-        possible = self.reaches(sizes[pairs].min(axis=1), sizes[pairs].max(axis=1))
-        return possible & (best - at_threshold <= _DISMISSAL_LOG_ODDS)
+    def screen(self, sets: Ragged) -> Callable[[np.ndarray], np.ndarray]:
+        registers, sizes = sketch(sets, self.bands * self.rows), sets.lengths
+
+        def likely(pairs: np.ndarray) -> np.ndarray:
+            joint = JointEstimate(registers[pairs[:, 0]], registers[pairs[:, 1]], sizes[pairs])
+            estimate = joint.most_likely()
+            rivals = np.column_stack([estimate, np.maximum(estimate, self.threshold)])
+            best, at_threshold = joint.log_likelihood(rivals).T
+            return pairs[best - at_threshold <= _DISMISSAL_LOG_ODDS]
+
+        return likely
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilarity()) -> DataFrame:
@@ -63,10 +67,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilari
     """
     docs = one_row_per_id(docs, "text").withColumnRenamed("doc_id", "id")
     sketches = compact(describe(docs, similarity))
-    colliding = repeated_places(
-        sketches.frame.where("size > 0"), _band_occurrences, sketches.rows * similarity.bands
-    )
-    colliding = compact(colliding.select("id")).frame
+    colliding = compact(shared_bands(sketches, similarity).select("id")).frame
     candidates = compact(docs.join(colliding, "id")).frame
     groups = sketches.frame.join(similar_groups(candidates, similarity), "id", "left").selectExpr(
         "id AS doc_id",
@@ -77,10 +78,3 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilari
     groups = compact(groups).frame
     release(sketches.frame, colliding, candidates)
     return groups
-
-
-def _band_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[Occurrences]:
-    for batch in batches:
-        bands = Ragged.from_arrow(batch["bands"])
-        ids = batch["id"].to_numpy()[bands.rows]
-        yield Occurrences(ids, np.zeros_like(ids), bands.values.view(np.uint64))
