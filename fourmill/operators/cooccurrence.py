@@ -1,12 +1,12 @@
 """Exact counts of how many groups two items share.
 
 Pairing the members of a group is quadratic in its size, so large groups get two defences. Every
-group is held as blocks of bounded size, and a task only ever pairs two blocks. And the largest
-groups are not paired at all: each item carries a bit mask of the ones it belongs to, and the
-overlap of two masks says how many of them a pair shares.
+group is held as blocks of bounded size, and a task only ever pairs two blocks. And the heavy
+groups, however many, are not paired at all: each item carries a mask that lists the ones it belongs
+to, and the overlap of two masks says how many of them a pair shares.
 """
 
-from collections import defaultdict
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,6 @@ from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.settings import MEMBERS_PER_BLOCK, partitions_for, shuffle_partitions
 from fourmill.sources.scratch import checkpoint_observing
-from fourmill.sources.tables import small_table
-
-# One bit of a bigint each, leaving out the sign.
-MAX_MASKED_GROUPS = 63
 
 _PAIRS_PER_PARTITION = 50_000
 
@@ -80,6 +76,19 @@ class Groups:
         """One row per member: ``group, chunk_no, weight, item``."""
         return self.blocks.selectExpr("group", "chunk_no", "weight", "explode(members) AS item")
 
+    def heavy(self) -> Measured:
+        """``group, number`` for the groups that are larger than a block and too large to pair.
+
+        Of n memberships in all, a heavy group has more than the root of n. So there are fewer
+        heavy groups than that root, and each member of another has fewer partners in it.
+        """
+        total = self.blocks.agg(F.sum(F.size("members"))).first()[0]
+        sizes = self.blocks.groupBy("group").agg(
+            F.expr("sum(size(members)) AS size"), F.expr("count(*) AS blocks")
+        )
+        heavy = sizes.where(f"blocks > 1 AND size > {math.isqrt(total)}")
+        return measure(heavy.selectExpr("group", "monotonically_increasing_id() AS number"))
+
     def pairs(self) -> DataFrame:
         """``group, weight, a, b`` for members a < b, meant to feed an aggregation directly."""
         spark = self.blocks.sparkSession
@@ -117,59 +126,44 @@ def shared_groups(groups: Groups, min_shared: int = 1, best: int | None = None)
     A caller that wants only each item's ``best`` partners, by ``shared`` and then by smaller
     item, can say so. Pairs that provably rank lower for both items may then be missing.
     """
-    if not groups.has_large:
+    heavy = groups.heavy() if groups.has_large else None
+    if heavy is None or not heavy.rows:
         counts = groups.pairs().groupBy("a", "b").agg(F.sum("weight").alias("shared"))
         return counts.where(F.col("shared") >= min_shared)
-    masks = _Masks(groups)
+    masks = _Masks(groups, heavy)
     met = masks.pairs_met_elsewhere().where(F.col("shared") >= min_shared)
     implied = masks.pairs_implied(min_shared, best)
     return met.unionByName(implied).groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
+def _weight(mask: str) -> Column:
+    """The number of groups that the entries of a mask expression stand for."""
+    return F.expr(f"aggregate({mask}, 0L, (total, entry) -> total + entry.weight)")
+
+
 class _Masks:
-    """Membership in the largest groups, as one bit mask per item."""
-
-    def __init__(self, groups: Groups):
-        spark = groups.blocks.sparkSession
-        sizes = groups.blocks.where("chunk_no > 1").groupBy("group", "weight").count()
-        largest = sizes.orderBy(F.desc("count"), "group").limit(MAX_MASKED_GROUPS).collect()
-        bits = small_table(
-            spark,
-            [(row.group, 1 << place) for place, row in enumerate(largest)],
-            f"group {sizes.schema['group'].dataType.simpleString()}, bit bigint",
-        )
-        self._bits_by_weight: dict[int, int] = defaultdict(int)
-        for place, row in enumerate(largest):
-            self._bits_by_weight[row.weight] |= 1 << place
-        members = groups.memberships().join(F.broadcast(bits), "group", "left")
-        self._other_members = members.where("bit IS NULL").drop("bit")
-        self._masks: Measured = measure(
-            members.where("bit IS NOT NULL").groupBy("item").agg(F.bit_or("bit").alias("mask"))
-        )
+    """Membership in the heavy groups, as one sorted array of them per item."""
 
-    def _weight(self, mask: str) -> Column:
-        """The number of groups that the bits of a mask expression stand for."""
-        terms = (
-            f"{weight}L * bit_count(({mask}) & {bits}L)"
-            for weight, bits in self._bits_by_weight.items()
-        )
-        return F.expr(" + ".join(terms))
+    def __init__(self, groups: Groups, heavy: Measured):
+        members = join_lookup(groups.memberships(), heavy, "group", "left")
+        self._other_members = members.where("number IS NULL").drop("number")
+        mask = F.expr("sort_array(collect_list(struct(number, weight))) AS mask")
+        self._masks = measure(members.where("number IS NOT NULL").groupBy("item").agg(mask))
 
     def pairs_met_elsewhere(self) -> DataFrame:
         """The full counts of all pairs that share a group outside the masks."""
-        member = F.expr("struct(item, coalesce(mask, 0L) AS mask)")
         blocks = (
             join_lookup(self._other_members, self._masks, "item", "left")
             .groupBy("group", "chunk_no", "weight")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
+            .agg(F.expr("sort_array(collect_list(struct(item, mask))) AS members"))
         )
+        masked = F.coalesce(_weight("array_intersect(a.mask, b.mask)"), F.lit(0)).alias("masked")
         return (
             Groups.from_blocks(blocks)
             .pairs()
-            .selectExpr("a.item AS a", "b.item AS b", "a.mask & b.mask AS common", "weight")
-            .groupBy("a", "b", "common")
-            .agg((F.sum("weight") + self._weight("common")).alias("shared"))
-            .drop("common")
+            .groupBy(F.expr("a.item AS a"), F.expr("b.item AS b"), masked)
+            .agg(F.sum("weight").alias("met"))
+            .selectExpr("a", "b", "met + masked AS shared")
         )
 
     def pairs_implied(self, min_shared: int, best: int | None) -> DataFrame:
@@ -178,7 +172,7 @@ class _Masks:
         Items with equal masks are interchangeable, so the masks are matched instead of the
         items, and only the ``best + 1`` smallest items of a mask can be anyone's best partner.
         """
-        items = self._masks.frame.where(self._weight("mask") >= min_shared)
+        items = self._masks.frame.where(_weight("mask") >= min_shared)
         size = max(MEMBERS_PER_BLOCK.of(items.sparkSession), (best or 0) + 1)
         blocks = sorted_chunks(items, "mask", "item", "members", size)
         side_a = blocks.toDF("mask_a", "no_a", "side_a")
@@ -187,7 +181,7 @@ class _Masks:
             side_b = side_b.where("no_b = 1").withColumn("side_b", F.slice("side_b", 1, best + 1))
         matches = self._overlapping(items.select("mask").distinct())
         tiles = (
-            matches.withColumn("shared", self._weight("mask_a & mask_b"))
+            matches.withColumn("shared", _weight("array_intersect(mask_a, mask_b)"))
             .where(F.col("shared") >= min_shared)
             .join(side_a, "mask_a")
             .join(side_b, "mask_b")
@@ -200,11 +194,9 @@ class _Masks:
 
     @staticmethod
     def _overlapping(masks: DataFrame) -> DataFrame:
-        """``mask_a, mask_b`` in both orders for masks with a common bit, met under the lowest."""
-        by_bit = masks.selectExpr(
-            "mask", f"explode(sequence(0, {MAX_MASKED_GROUPS - 1})) AS bit"
-        ).where("bit_get(mask, bit) = 1")
-        met = Groups.from_rows(by_bit, "bit", "mask").pairs()
+        """``mask_a, mask_b`` in both orders for masks with a common group, met under the first."""
+        by_group = masks.selectExpr("mask", "explode(mask.number) AS number")
+        met = Groups.from_rows(by_group, "number", "mask").pairs()
         both_orders = "inline(array(struct(a, b), struct(b AS a, a AS b))) AS (mask_a, mask_b)"
-        different = met.where("(a & b & (shiftleft(1L, group) - 1)) = 0").selectExpr(both_orders)
-        return different.union(masks.select("mask", "mask"))
+        different = met.where("array_min(array_intersect(a.number, b.number)) = group")
+        return different.selectExpr(both_orders).union(masks.select("mask", "mask"))

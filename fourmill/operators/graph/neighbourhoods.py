@@ -26,6 +26,10 @@ _VOTE_DEGREE_FLOOR = 20
 def cocited_pages(links: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """``page, place, related_page, shared_sources``: the pages with most sources in common."""
     citations = complete_links(links).where("src != dst").select("src", "dst").distinct()
+    citations = checkpoint(citations)
+    # Most pages have too few sources to be related to any other.
+    cited = citations.groupBy("dst").count().where(F.col("count") >= min_shared).drop("count")
+    citations = join_lookup(citations, cited, "dst", "left_semi")
     pairs = shared_groups(Groups.from_rows(checkpoint(citations), "src", "dst"), min_shared, k)
     related = pairs.selectExpr(
         "inline(array(struct(a, b), struct(b AS a, a AS b))) AS (page, related_page)",

@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK, shuffle_partitions
 from fourmill.sources.scratch import cached, checkpoint, checkpoint_observing, materialize
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
-
-# Bounds the copies made of one lookup row.
-MAX_SHARDS = 10_000
+# This many hot keys are broadcast whatever the limit, since they are the way around it.
+FEW_HOT_KEYS = 1_000
 
 # A key that just fills one task is expected this often in the sample that finds hot keys.
 _SAMPLED_PER_TASK = 200
@@ -89,40 +86,31 @@ class HotKeys:
     """The keys with too many rows for one task, and how many shards each of them needs."""
 
     key: str
-    shards: DataFrame
+    shards: Measured
 
     @classmethod
     def find(cls, df: DataFrame, key: str) -> "HotKeys | None":
         """Look for hot keys in a sample of ``df``. None means there are none."""
         rows_per_task = ROWS_PER_TASK.of(df.sparkSession)
         fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-        needed = F.ceil(F.count("*") / (rows_per_task * fraction))
-        hottest = (
-            df.select(key)
+        shards = measure(
+            df.select(F.col(key).alias("_hot"))
             .sample(fraction, seed=0)
-            .groupBy(key)
-            .agg(F.least(needed, F.lit(MAX_SHARDS)).alias("_shards"))
+            .groupBy("_hot")
+            .agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_shards"))
             .where("_shards > 1")
-            .orderBy(F.desc("_shards"))
-            .limit(MAX_HOT_KEYS)
-            .toArrow()
         )
-        return cls(key, df.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
+        return cls(key, shards) if shards.rows else None
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""
-        hot = F.broadcast(self.shards)
-        return df.join(hot, self.key, "left_semi"), df.join(hot, self.key, "left_anti")
+        marked = self._with_shards(df)
+        return tuple(marked.where(f"_shards {test}").drop("_shards") for test in ("> 1", "= 1"))
 
     def salt(self, df: DataFrame) -> DataFrame:
-        """Add ``_salt``, which deals the rows of each hot key out over its shards.
-
-        A retried task must salt alike. So the salt comes from the row's partition and its exact
-        values, never from row order or from doubles, whose last digits may depend on that order.
-        """
-        exact = (field.name for field in df.schema if isinstance(field.dataType, _EXACT_TYPES))
-        dice = F.xxhash64(*exact, F.spark_partition_id())
-        return self._with_shards(df).withColumn("_salt", F.pmod(dice, "_shards")).drop("_shards")
+        """Add ``_salt``, which deals the rows of each hot key out over its shards."""
+        salt = F.pmod(_dice(df), "_shards")
+        return self._with_shards(df).withColumn("_salt", salt).drop("_shards")
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat each row once for every ``_salt`` that its key can have."""
@@ -131,9 +119,26 @@ class HotKeys:
 
     def _with_shards(self, df: DataFrame) -> DataFrame:
         # Null matches nothing, but in an outer join its rows would still all go to one task.
-        hot = F.broadcast(self.shards.withColumnRenamed(self.key, "_hot"))
-        marked = df.join(hot, F.col(self.key).eqNullSafe(F.col("_hot")), "left")
-        return marked.drop("_hot").fillna({"_shards": 1})
+        matches = F.col(self.key).eqNullSafe(F.col("_hot"))
+        if self.shards.fits_broadcast or self.shards.rows <= FEW_HOT_KEYS:
+            hot = F.broadcast(self.shards.frame)
+        else:
+            # The lookup itself must not gather a hot key, so each row tries one of many copies.
+            copies = shuffle_partitions(df.sparkSession)
+            hot = self.shards.frame.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS _copy")
+            df = df.withColumn("_tried", F.pmod(_dice(df), F.lit(copies)))
+            matches &= F.col("_tried") == F.col("_copy")
+        return df.join(hot, matches, "left").drop("_hot", "_copy", "_tried").fillna({"_shards": 1})
+
+
+def _dice(df: DataFrame) -> Column:
+    """A number to deal rows out by, which a retried task must draw alike.
+
+    So it comes from the row's partition and its exact values, never from row order or from doubles,
+    whose last digits may depend on that order.
+    """
+    exact = (field.name for field in df.schema if isinstance(field.dataType, _EXACT_TYPES))
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in exact), F.spark_partition_id())
 
 
 def join_lookup(

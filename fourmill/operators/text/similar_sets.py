@@ -5,13 +5,15 @@ avoid that. All rest on the fact that, for the same overlap, a smaller candidate
 
 - Short sets meet on subsets. Of the candidates that contain a subset, only the k smallest can be
   neighbours through it, however common its words are.
-- A long set has too many subsets and meets others on single words. The commonest words are also
-  kept as a bit mask, and of the candidates with equal masks only the k smallest are listed under
-  those words.
+- A long set has too many subsets and meets others on single words. Its common words, however many,
+  are its mask, and of the candidates with equal masks only the k smallest are listed under those
+  words.
 - A long and a short set are at most as similar as the ratio of their sizes. They meet only if
   that ratio reaches the k-th best similarity that the query already has.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ from fourmill.sources.scratch import checkpoint
 # Band b holds the sizes above 2 ** (b - 1) and up to 2 ** b. Sets up to this band are short.
 LAST_SHORT_BAND = 3
 
-MAX_MASKED_WORDS = 63
-
 _MIN_SETS_PER_PARTITION = 5000
 _IS_SHORT = f"band <= {LAST_SHORT_BAND}"
 
@@ -56,24 +56,26 @@ def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) ->
 
 
 def _prepared(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Both sides with their ``size``, ``band``, ``common`` words and the ``mask`` of those."""
+    """Both sides with their ``size``, ``band`` and the ``mask`` of their common words."""
     spark = queries.sparkSession
+    count, postings = candidates.agg(F.count("*"), F.sum(F.size("words"))).first()
+    least = max(MEMBERS_PER_BLOCK.of(spark), math.isqrt(postings or 0))
     counts = candidates.selectExpr("explode(words) AS word").groupBy("word").count()
-    crowded = counts.where(F.col("count") > MEMBERS_PER_BLOCK.of(spark))
-    commonest = [row.word for row in crowded.orderBy(F.desc("count")).take(MAX_MASKED_WORDS)]
-    bit = "shiftleft(1L, int(array_position(commonest, word)) - 1)"
-    # Spark would size partitions by the sets, which are far smaller than their subsets.
-    width = partitions_for(spark, candidates.count(), _MIN_SETS_PER_PARTITION)
+    common = counts.where(F.col("count") > least).drop("count")
     candidates = first_k_per_group(candidates, ["words"], ["id"], k)
+    sets = queries.selectExpr("true AS is_query", "id", "words")
+    sets = sets.union(candidates.selectExpr("false", "id", "words"))
+    masks = (
+        join_lookup(sets.selectExpr("is_query", "id", "explode(words) AS word"), common, "word")
+        .groupBy("is_query", "id")
+        .agg(F.expr("sort_array(collect_list(word)) AS mask"))
+    )
     return checkpoint(
-        queries.selectExpr("true AS is_query", "id", "words")
-        .union(candidates.selectExpr("false", "id", "words"))
-        .repartition(width, "id")
-        .withColumn("commonest", F.lit(commonest).cast("array<string>"))
-        .selectExpr("*", "size(words) AS size", "array_intersect(words, commonest) AS common")
+        sets.join(masks, ["is_query", "id"], "left")
+        # Spark would size partitions by the sets, which are far smaller than their subsets.
+        .repartition(partitions_for(spark, count, _MIN_SETS_PER_PARTITION), "id")
+        .withColumns({"size": F.size("words"), "mask": F.expr("coalesce(mask, array())")})
         .withColumn("band", F.expr("if(size <= 1, 0, length(bin(size - 1)))"))
-        .withColumn("mask", F.expr(f"aggregate(common, 0L, (mask, word) -> mask | {bit})"))
-        .drop("commonest")
     )
 
 
@@ -96,9 +98,9 @@ def _postings(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     queries, candidates = sets.where("is_query"), sets.where("NOT is_query")
     asked = queries.selectExpr(*_AS_QUERY, "band", "mask AS query_mask", "explode(words) AS word")
     kept = (*_AS_NEIGHBOUR, "band", "mask")
-    rare = candidates.selectExpr(*kept, "true AS rare", "explode(array_except(words, common)) word")
-    smallest = first_k_per_group(candidates.where("mask != 0"), ["mask"], ["size", "id"], k)
-    return asked, rare.union(smallest.selectExpr(*kept, "false", "explode(common)"))
+    rare = candidates.selectExpr(*kept, "true AS rare", "explode(array_except(words, mask)) word")
+    smallest = first_k_per_group(candidates.where("size(mask) > 0"), ["mask"], ["size", "id"], k)
+    return asked, rare.union(smallest.selectExpr(*kept, "false", "explode(mask)"))
 
 
 def _in_promising_bands(asked: DataFrame, alike: DataFrame, k: int) -> DataFrame:
@@ -113,7 +115,7 @@ def _in_promising_bands(asked: DataFrame, alike: DataFrame, k: int) -> DataFrame
 
 def _count_meetings(asked: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     facts, lookup = (side.withColumn("key", F.expr(key)) for side in (offered, asked))
-    shared = F.expr("count_if(rare) + max(bit_count(mask & query_mask)) AS shared")
+    shared = F.expr("count_if(rare) + max(size(array_intersect(mask, query_mask))) AS shared")
     return join_lookup(facts, lookup.drop("word", "band"), "key").groupBy(*_PAIR).agg(shared)
 
 

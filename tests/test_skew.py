@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
-from unittest import mock
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from fourmill.operators.cooccurrence import Groups, shared_groups
 from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.ranking import top_k_per_group
-from fourmill.operators.skew import HotKeys, join_lookup, measure
+from fourmill.operators.skew import HotKeys, compact, join_lookup, measure
 from fourmill.settings import BROADCAST_BYTES, MEMBERS_PER_BLOCK, ROWS_PER_TASK, configured
+from fourmill.sources.scratch import release
 from fourmill.sources.tables import small_table
 from tests.support import assert_rows, physical_plan, rows
 
@@ -52,10 +54,29 @@ def test_salting_spreads_a_hot_key_found_by_sampling(spark, hot_key):
     facts = spark.range(90_000).withColumn("key", key)
     with configured(spark, {ROWS_PER_TASK.key: 2000}):
         hot = HotKeys.find(facts, "key")
-    assert [row.key for row in hot.shards.collect()] == [hot_key]
+    assert [row[0] for row in hot.shards.frame.collect()] == [hot_key]
     assert hot.salt(facts).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 2500
 
 
+def test_every_one_of_very_many_hot_keys_is_split(spark):
+    facts = spark.range(360_000).selectExpr("id", "id % 12000 AS key")
+    lookup = spark.range(12_000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {ROWS_PER_TASK.key: 3, BROADCAST_BYTES.key: 1}):
+        shards = HotKeys.find(facts, "key").salt(facts).groupBy("key", "_salt").count()
+        assert shards.agg(F.max("count")).first()[0] <= 15
+        assert join_lookup(facts, lookup, "key").where("value = -key").count() == 360_000
+
+
+def test_a_thin_table_is_stored_in_one_file_until_it_is_released(spark):
+    stored = compact(spark.range(50, numPartitions=50))
+    (file,) = stored.frame.inputFiles()
+    assert stored.rows == stored.frame.count() == 50
+    release(spark.read.parquet(file))
+    assert Path(urlparse(file).path).exists()
+    release(stored.frame)
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_a_recomputed_partition_gets_the_same_salts(table, tiny_limits):
     hot = HotKeys.find(table, "key")
     first = table.withColumn("total", F.lit(0.3))
@@ -119,7 +140,6 @@ def groups_of(spark, sets):
 
 
 @pytest.mark.parametrize("min_shared", [1, 3])
-@mock.patch("fourmill.operators.cooccurrence.MAX_MASKED_GROUPS", 3)
 def test_shared_groups_with_masked_and_blocked_groups(spark, sets, tiny_limits, min_shared):
     assert_rows(shared_groups(groups_of(spark, sets), min_shared), pair_counts(sets, min_shared))
 
@@ -136,3 +156,9 @@ def test_two_giant_groups_cost_linear_work(spark):
     members = spark.range(60_000).selectExpr("id % 2 AS source", "id div 2 AS page")
     pairs = shared_groups(Groups.from_rows(members, "source", "page"), 2, best=1)
     assert rows(pairs.groupBy("a", "shared").count()) == [(0, 2, 29_999), (1, 2, 29_998)]
+
+
+def test_a_hundred_giant_groups_cost_linear_work(spark):
+    members = spark.range(400_000).selectExpr("id % 100 AS source", "id div 100 AS page")
+    pairs = shared_groups(Groups.from_rows(members, "source", "page"), 2, best=1)
+    assert rows(pairs.groupBy("a", "shared").count()) == [(0, 100, 3_999), (1, 100, 3_998)]
