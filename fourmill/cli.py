@@ -54,7 +54,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop at a malformed line")
     run.add_argument("--stop-words", metavar="PATH", help="text file with one stop word per line")
     run.add_argument("-k", type=int, help="keywords per genre, or neighbours per flower")
-    run.add_argument("--sources-per-line", type=int, help="cut longer in-link lists into lines")
     run.set_defaults(command=_run_jobs)
 
     plan = commands.add_parser("plan", help="run a ready-made plan over Parquet tables")
@@ -77,7 +76,7 @@ def _job_input(text: str) -> tuple[str, str]:
 
 def _run_jobs(args: argparse.Namespace) -> None:
     spark = get_session()
-    options = {"k": args.k, "sources_per_line": args.sources_per_line}
+    options = {"k": args.k}
     if args.stop_words:
         listed = spark.read.text(args.stop_words).toDF("word")
         options["stop_words"] = resolve_stop_words(spark, listed)

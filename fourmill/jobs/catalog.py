@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.functions.fields import suffix_label
-from fourmill.operators.graph.reverse import LONGEST_LIST, reverse_graph
+from fourmill.operators.graph.reverse import reverse_graph
 from fourmill.operators.matrix.norms import explode_cells, frobenius_norm
 from fourmill.operators.text.keywords import StopWords, resolve_stop_words, top_keywords
 from fourmill.operators.vectors.classify import knn_classify
+from fourmill.settings import ROWS_PER_TASK
 from fourmill.sources.formats import (
     FLOWER_FORMAT,
     LINK_FORMAT,
@@ -20,9 +21,9 @@ from fourmill.sources.formats import (
     MOVIE_FORMAT,
     LineFormat,
 )
-from fourmill.sources.key_value import read_key_value, write_key_value
+from fourmill.sources.key_value import read_key_value, write_key_lists, write_key_value
 from fourmill.sources.lines import as_lines, as_numbered_lines
-from fourmill.sources.scratch import checkpoint, materialize
+from fourmill.sources.scratch import checkpoint, materialize, release
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
@@ -33,6 +34,9 @@ class Job(ABC):
     name: ClassVar[str]
     line_format: ClassVar[LineFormat]
 
+    # Which rows of the result begin a line, or a record, of the output.
+    starts_line: ClassVar[str] = "true"
+
     def lines(self, text: DataFrame) -> DataFrame:
         """The lines of a scan of the input files."""
         return as_lines(text)
@@ -87,21 +91,22 @@ class GenreKeywords(Job):
 class ReverseLinks(Job):
     """The sources of each linked page, as lines like ``"3"  ["1","10","2"]``.
 
-    A list of more than ``sources_per_line``, by default as many as Spark can put on a line, is
-    spread over several lines with the same key, each holding a consecutive piece.
+    Lists stay in chunks of bounded size up to the file, so a line may have any length.
     """
 
     name = "reverse_links_job"
     line_format = LINK_FORMAT
-
-    sources_per_line: int = LONGEST_LIST
+    starts_line = "chunk_no = 1"
 
     def compute(self, rows: DataFrame) -> DataFrame:
         # Hubs and ordinary pages are read separately, so the text is parsed once beforehand.
-        return reverse_graph(materialize(rows.select("src", "dst")), self.sources_per_line)
+        links = materialize(rows.select("src", "dst"))
+        chunks = checkpoint(reverse_graph(links, ROWS_PER_TASK.of(rows.sparkSession)))
+        release(links)
+        return chunks
 
     def write(self, result: DataFrame, folder: str) -> None:
-        write_key_value(result, folder, "dst", "sources")
+        write_key_lists(result, folder, "dst", "sources", ROWS_PER_TASK.of(result.sparkSession))
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return read_key_value(spark, folders, "string", "array<string>").toDF("dst", "sources")

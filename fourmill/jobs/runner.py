@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.jobs.catalog import JOBS, Job
-from fourmill.sources.lines import Paths, fingerprint, scan_text
+from fourmill.sources.lines import Inputs, fingerprint, scan_text
 from fourmill.sources.store import Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class JobReport:
 def run_job(
     spark: SparkSession,
     job: Job | str,
-    inputs: Paths,
+    inputs: Inputs,
     output_dir: str,
     strict: bool = False,
     run_no: int = 1,
@@ -66,7 +66,7 @@ def run_job(
         malformed = job.line_format.malformed(_counted(lines, read))
         change.replace(MALFORMED, _counted(malformed, set_aside))
         result = job.compute(job.line_format.parse(lines))
-        job.write(_counted(result, written), change.replace_files(RESULT))
+        job.write(_counted(result, written, job.starts_line), change.replace_files(RESULT))
         report = JobReport(job.name, run_no, read.get["n"], set_aside.get["n"], written.get["n"])
         if before_publish:
             before_publish(report)
@@ -77,7 +77,7 @@ def run_job(
 
 def run_jobs(
     spark: SparkSession,
-    jobs: Iterable[tuple[Job | str, Paths]],
+    jobs: Iterable[tuple[Job | str, Inputs]],
     output_dir: str,
     strict: bool = False,
     before_publish: Callable[[JobReport], None] | None = None,
@@ -115,5 +115,5 @@ def _resolve(job: Job | str) -> Job:
     return JOBS[job]()
 
 
-def _counted(df: DataFrame, observation: Observation) -> DataFrame:
-    return df.observe(observation, F.count("*").alias("n"))
+def _counted(df: DataFrame, observation: Observation, condition: str = "true") -> DataFrame:
+    return df.observe(observation, F.expr(f"count_if({condition}) AS n"))

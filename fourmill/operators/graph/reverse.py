@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from fourmill.operators.lists import sorted_chunks
 
-# About as many ids as fit into the 2 GB that Spark allows a row.
-LONGEST_LIST = 50_000_000
+# More than any array can hold, so a chunk of this size is a whole list.
+_WHOLE = 2**31 - 1
 
 _COMPLETE = "src IS NOT NULL AND dst IS NOT NULL"
 
@@ -27,15 +27,18 @@ def reverse_edges(links: DataFrame) -> DataFrame:
 
 
 def collect_adjacency(
-    links: DataFrame, key: str, neighbour: str, name: str, chunk_size: int = LONGEST_LIST
+    links: DataFrame, key: str, neighbour: str, name: str, chunk_size: int | None = None
 ) -> DataFrame:
     """For each ``key`` end, its other ends in ascending order, repeats and self-links included.
 
-    A list longer than ``chunk_size`` continues in further rows, numbered by ``chunk_no``.
+    Each key gets one row, and a list beyond the 2 GB that Spark allows a row fails the query. With
+    ``chunk_size`` there is no such limit: lists come in several rows, numbered by ``chunk_no``.
     """
+    if chunk_size is None:
+        return sorted_chunks(links, key, neighbour, name, _WHOLE).drop("chunk_no")
     return sorted_chunks(links, key, neighbour, name, chunk_size)
 
 
-def reverse_graph(links: DataFrame, chunk_size: int = LONGEST_LIST) -> DataFrame:
-    """``dst, chunk_no, sources``: for each linked page, the source of every link to it."""
+def reverse_graph(links: DataFrame, chunk_size: int | None = None) -> DataFrame:
+    """``dst, sources``: for each linked page, the source of every link to it."""
     return collect_adjacency(links, "dst", "src", "sources", chunk_size)

@@ -8,7 +8,7 @@ from fourmill.jobs.runner import read_result, run_job
 from fourmill.operators.text.keywords import resolve_stop_words
 from fourmill.plans.outputs import output_path
 from fourmill.sources.formats import FLOWER_FORMAT, LINK_FORMAT, MATRIX_FORMAT, MOVIE_FORMAT
-from fourmill.sources.lines import restore_files
+from fourmill.sources.lines import Archive
 from fourmill.sources.tables import read_table
 
 ARCHIVES = {
@@ -19,10 +19,9 @@ ARCHIVES = {
 }
 
 
-def _run(job: catalog.Job, archive: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = archive.sparkSession
+def _run(spark: SparkSession, job: catalog.Job, archive: str, output_dir: str | None) -> DataFrame:
     output_dir = output_path(spark, output_dir)
-    run_job(spark, job, restore_files(archive), output_dir)
+    run_job(spark, job, Archive(archive), output_dir)
     return read_result(spark, job, output_dir)
 
 
@@ -32,7 +31,7 @@ def genre_keywords_job(
     """From movie CSV files to result files: each genre's ten most frequent title keywords."""
     stop_words = resolve_stop_words(spark, read_table(spark, data_dir, "stop_words"))
     job = catalog.GenreKeywords(stop_words=stop_words)
-    result = _run(job, read_table(spark, data_dir, "movie_lines"), output_dir)
+    result = _run(spark, job, f"{data_dir}/movie_lines.parquet", output_dir)
     return result.selectExpr("genre", "array_join(keywords, ' ') AS keywords")
 
 
@@ -40,7 +39,7 @@ def reverse_links_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From edge lists to result files: for each linked page, all the pages that link to it."""
-    result = _run(catalog.ReverseLinks(), read_table(spark, data_dir, "link_lines"), output_dir)
+    result = _run(spark, catalog.ReverseLinks(), f"{data_dir}/link_lines.parquet", output_dir)
     return result.selectExpr(
         "dst", "array_join(sources, ' ') AS sources", "bigint(size(sources)) AS source_count"
     )
@@ -50,40 +49,40 @@ def classify_flowers_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From measurement files to result files: each unlabelled flower's species by 15 neighbours."""
-    return _run(catalog.ClassifyFlowers(), read_table(spark, data_dir, "flower_lines"), output_dir)
+    return _run(spark, catalog.ClassifyFlowers(), f"{data_dir}/flower_lines.parquet", output_dir)
 
 
 def frobenius_norm_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From matrix text files to a result file: the Frobenius norm of one large matrix."""
-    return _run(catalog.FrobeniusNorm(), read_table(spark, data_dir, "matrix_lines"), output_dir)
+    return _run(spark, catalog.FrobeniusNorm(), f"{data_dir}/matrix_lines.parquet", output_dir)
 
 
 def load_movie_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load movie CSV files, whose titles hold commas and stray quotes, into a typed table."""
-    return _run(catalog.LoadMovies(), read_table(spark, data_dir, "movie_lines"), output_dir)
+    return _run(spark, catalog.LoadMovies(), f"{data_dir}/movie_lines.parquet", output_dir)
 
 
 def load_link_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load commented edge lists into a table of links."""
-    return _run(catalog.LoadLinks(), read_table(spark, data_dir, "link_lines"), output_dir)
+    return _run(spark, catalog.LoadLinks(), f"{data_dir}/link_lines.parquet", output_dir)
 
 
 def load_flower_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load measurement CSV files into a typed table in which an unknown species is null."""
-    return _run(catalog.LoadFlowers(), read_table(spark, data_dir, "flower_lines"), output_dir)
+    return _run(spark, catalog.LoadFlowers(), f"{data_dir}/flower_lines.parquet", output_dir)
 
 
 def load_matrix_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load matrix text files into a table with one row per file, line and column."""
-    return _run(catalog.LoadMatrix(), read_table(spark, data_dir, "matrix_lines"), output_dir)
+    return _run(spark, catalog.LoadMatrix(), f"{data_dir}/matrix_lines.parquet", output_dir)
 
 
 def audit_input_lines(

@@ -15,6 +15,35 @@ def write_key_value(
     pairs.select(F.concat_ws("\t", *map(_to_json, pairs.schema))).write.text(path)
 
 
+def write_key_lists(chunks: DataFrame, path: str, key: str, values: str, chunk_size: int) -> None:
+    """Write one line per key, from a stored table of its list in chunks numbered by ``chunk_no``.
+
+    A list that fills a chunk is never put together: one task streams its chunks into the line.
+    Spark ends every record with a separator, which is then a space, so such lines have a space
+    after each chunk and their files end without a line break.
+    """
+    is_long = F.expr(f"chunk_no > 1 OR size({values}) >= {chunk_size}")
+    write_key_value(chunks.where(~is_long), path, key, values)
+    long = chunks.where(is_long)
+    if long.isEmpty():
+        return
+    items = F.regexp_replace(F.to_json(values), r"\A\[|\]\z", "")
+    opening = F.concat(F.lit("\n"), _to_json(chunks.schema[key]), F.lit("\t["))
+    lead = F.when(F.col("chunk_no") == 1, opening).otherwise(",")
+    closing = long.where("chunk_no = 1").selectExpr(key, "NULL", "']'")
+    starts_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    (
+        long.select(key, "chunk_no", F.concat(lead, items).alias("piece"))
+        .union(closing)
+        .repartition(key)
+        .sortWithinPartitions(key, F.asc_nulls_last("chunk_no"))
+        .selectExpr(f"substr(piece, if({starts_file}, 2, 1))")
+        .write.mode("append")
+        .option("maxRecordsPerFile", 0)
+        .text(path, lineSep=" ")
+    )
+
+
 def read_key_value(spark: SparkSession, paths: Paths, key_type: str, value_type: str) -> DataFrame:
     """Read result files as ``key, value`` columns of the given Spark SQL types."""
     # JSON escapes the tabs inside strings, so the separator is the only one on the line.

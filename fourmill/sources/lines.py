@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Sequence
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourmill.operators.skew import join_lookup
-from fourmill.sources.filesystem import FileSystem
 from fourmill.sources.scratch import checkpoint, scratch_path
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
@@ -17,6 +16,47 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
+@dataclass(frozen=True)
+class Archive:
+    """Text files that are kept as a Parquet table of ``line_id, file_name, line_text``."""
+
+    path: str
+
+    def restore(self, spark: SparkSession) -> DataFrame:
+        """Lay the lines out as one text file per name in the shared folder, and scan those.
+
+        Spark hides some file names, unpacks others and drops a leading byte-order mark. So a name
+        is spelt in hexadecimal over three folders, and such a mark is escaped. A file can only be
+        written from start to end, so each is streamed by one task, from a sort that spills.
+        """
+        root, levels = scratch_path(spark, "restored"), ["a", "b", "c"]
+        pieces = (f"'x' || substr(hex(file_name), {1 + 200 * i}, 200)" for i in range(len(levels)))
+        escape = r"if(left(line_text, 1) IN ('\uFEFF', '\u001B'), '\u001B', '')"
+        (
+            spark.read.schema("line_id bigint, file_name string, line_text string")
+            .parquet(self.path)
+            .repartition(spark.sparkContext.defaultParallelism, "file_name")
+            .withColumns(dict(zip(levels, map(F.expr, pieces))))
+            .sortWithinPartitions(*levels, "line_id")
+            .selectExpr(*levels, f"{escape} || line_text")
+            .write.partitionBy(*levels)
+            .option("maxRecordsPerFile", 0)
+            .text(root)
+        )
+        return (
+            spark.read.schema("value string, a string, b string, c string")
+            .text(root)
+            .selectExpr(
+                r"if(startswith(value, '\u001B'), substr(value, 2), value) AS value",
+                "string(unhex(replace(a || b || c, 'x'))) AS file_name",
+                "_metadata",
+            )
+        )
+
+
+Inputs = Paths | Archive
+
+
 def path_list(paths: Paths) -> list[str]:
     """One or several files, folders or glob patterns, as a list of strings."""
     if isinstance(paths, (str, os.PathLike)):
@@ -24,9 +64,15 @@ def path_list(paths: Paths) -> list[str]:
     return [os.fspath(path) for path in paths]
 
 
-def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_text(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spark's own view of text files: ``value``, and the hidden ``_metadata``."""
-    return spark.read.text(path_list(paths))
+    if isinstance(inputs, Archive):
+        return inputs.restore(spark)
+    return spark.read.text(path_list(inputs))
+
+
+def _file_name(text: DataFrame) -> str:
+    return "file_name" if "file_name" in text.columns else _FILE_NAME
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -36,7 +82,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def as_lines(text: DataFrame) -> DataFrame:
     """A text scan, or a micro-batch of one, as ``file_name, line_text``."""
-    return text.selectExpr(_FILE_NAME, "value AS line_text")
+    return text.selectExpr(_file_name(text), "value AS line_text")
 
 
 def as_numbered_lines(text: DataFrame) -> DataFrame:
@@ -47,7 +93,7 @@ def as_numbered_lines(text: DataFrame) -> DataFrame:
     """
     lines = checkpoint(
         text.selectExpr(
-            _FILE_NAME,
+            _file_name(text),
             "value AS line_text",
             "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
             "monotonically_increasing_id() AS serial",
@@ -69,37 +115,11 @@ def drop_header_lines(lines: DataFrame, pattern: str) -> DataFrame:
     return lines.where(~F.col("line_text").rlike(pattern))
 
 
-def fingerprint(spark: SparkSession, paths: Paths) -> str:
+def fingerprint(spark: SparkSession, inputs: Inputs) -> str:
     """A digest of the names, sizes and modification times of files. No content is read."""
+    paths = inputs.path if isinstance(inputs, Archive) else inputs
     files = spark.read.format("binaryFile").load(path_list(paths))
     digest = files.selectExpr(
         "count(*)", "sum(length)", "bit_xor(xxhash64(path, length, modificationTime))"
     )
     return "/".join(map(str, digest.first()))
-
-
-def restore_files(archive: DataFrame) -> str:
-    """Lay archived lines out as the text files they came from, and return their new folder.
-
-    ``archive`` has ``file_name``, ``line_id`` and ``line_text``. A file can only be written from
-    start to end, so each is streamed by one task, from a sort that spills to disk.
-    """
-    spark = archive.sparkSession
-    root = scratch_path(spark, "restored")
-    (
-        archive.repartition(spark.sparkContext.defaultParallelism, "file_name")
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{root}/written")
-    )
-    files = FileSystem(spark, root)
-    files.make_folder(f"{root}/files")
-    for partition in files.names(f"{root}/written"):
-        (part,) = files.names(f"{root}/written/{partition}")
-        name = unquote(partition.removeprefix("file_name="))
-        if name.startswith(("_", ".")) or "/" in name:
-            raise ValueError(f"Spark would not read a file named {name!r}")
-        files.move(f"{root}/written/{partition}/{part}", f"{root}/files/{name}")
-    return f"{root}/files"

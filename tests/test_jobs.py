@@ -9,10 +9,11 @@ from fourmill import cli
 from fourmill.jobs import catalog
 from fourmill.jobs.audit import FINDINGS
 from fourmill.jobs.runner import MALFORMED, RESULT, MalformedInput, read_result, run_job, run_jobs
-from fourmill.plans.files import audit_input_lines
+from fourmill.plans.files import audit_input_lines, load_link_files, load_movie_files
+from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources.store import Store
 from tests.odd_rows import FLOWER_FILE, LINK_FILE, MATRIX_FILE, MOVIE_FILE
-from tests.support import Stop, rows, snapshot, write_file
+from tests.support import Stop, rows, snapshot, write_file, write_tables
 
 
 def result_lines(spark, output_dir):
@@ -35,11 +36,6 @@ def result_lines(spark, output_dir):
             ],
         ),
         (catalog.ReverseLinks(), LINK_FILE, ['"2"\t["1","1","4"]', '"3"\t["1","10","2","3"]']),
-        (
-            catalog.ReverseLinks(sources_per_line=3),
-            LINK_FILE,
-            ['"2"\t["1","1","4"]', '"3"\t["1","10","2"]', '"3"\t["3"]'],
-        ),
         (catalog.ClassifyFlowers(k=1), FLOWER_FILE, ['[5]\t"a"', '[6]\t"c"']),
         (catalog.ClassifyFlowers(k=2), FLOWER_FILE, ['[5]\t"b"', '[6]\t"c"']),
         (catalog.ClassifyFlowers(), FLOWER_FILE, ['[5]\t"c"', '[6]\t"c"']),
@@ -55,6 +51,30 @@ def test_written_lines(spark, tmp_path, job, lines, expected):
     assert (report.lines_read, report.lines_written) == (len(lines), len(expected))
 
 
+def test_a_hub_of_many_chunks_gets_one_line_and_one_row(spark, tmp_path):
+    sizes = {"hub": 103, 'a"b': 20, "full": 10, "small": 9}
+    lists = {dst: sorted(str(n % 70) for n in range(size)) for dst, size in sizes.items()}
+    path = write_file(tmp_path / "in.txt", (f"{src} {dst}" for dst in lists for src in lists[dst]))
+    with configured(spark, {ROWS_PER_TASK.key: 10}):
+        assert run_job(spark, "reverse_links_job", path, tmp_path / "out").lines_written == 4
+    lines = result_lines(spark, tmp_path / "out")
+    assert [tuple(map(json.loads, line.split("\t"))) for line in lines] == sorted(lists.items())
+    assert rows(read_result(spark, "reverse_links_job", tmp_path / "out")) == sorted(lists.items())
+
+
+def test_loading_an_archive_again_writes_nothing(spark, small_tables, tmp_path):
+    first, written = rows(load_link_files(spark, small_tables, str(tmp_path))), snapshot(tmp_path)
+    assert rows(load_link_files(spark, small_tables, str(tmp_path))) == first
+    assert snapshot(tmp_path) == written and len(list((tmp_path / RESULT).iterdir())) == 1
+
+
+def test_loader_and_audit_agree_on_a_byte_order_mark(spark, tmp_path):
+    lines = [(1, "m.csv", "\ufeff1,a,b"), (2, "m.csv", "2,c,d")]
+    tables = write_tables(tmp_path, movie_lines=lines)
+    assert rows(load_movie_files(spark, tables)) == [("m.csv", 2, "c", "d")]
+    assert rows(audit_input_lines(spark, tables).select("accepted", "skipped")) == [(1, 1)]
+
+
 def test_malformed_lines_are_set_aside(spark, tmp_path):
     path = write_file(tmp_path / "links.txt", ["# comment", "1 2", "lonely"])
     assert run_job(spark, "load_link_files", path, tmp_path / "out").lines_malformed == 1

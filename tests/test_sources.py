@@ -11,11 +11,11 @@ from pyspark.errors import PySparkException
 from fourmill.settings import configured
 from fourmill.sources import formats
 from fourmill.sources.key_value import read_key_value, write_key_value
-from fourmill.sources.lines import as_numbered_lines, read_lines, restore_files, scan_text
+from fourmill.sources.lines import Archive, as_numbered_lines, read_lines, scan_text
 from fourmill.sources.scratch import checkpoint_root
-from fourmill.sources.tables import SCHEMAS, small_table
+from fourmill.sources.tables import small_table
 from tests import odd_rows
-from tests.support import assert_rows, rows, write_file
+from tests.support import assert_rows, rows, write_file, write_tables
 
 
 def test_titles_keep_their_commas_and_quotes(spark, tmp_path):
@@ -60,17 +60,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         assert_rows(as_numbered_lines(scan_text(spark, paths)), expected)
 
 
-def test_archived_lines_come_back_in_order_under_their_names(spark):
-    names = ["plain.txt", "a b+%41é=[1].txt"]
-    archive = [(line_id, names[line_id % 2], str(line_id)) for line_id in (10, 3, 2, 7)]
-    folder = restore_files(small_table(spark, archive, SCHEMAS["movie_lines"]))
-    expected = [(names[0], 1, "2"), (names[0], 2, "10"), (names[1], 1, "3"), (names[1], 2, "7")]
-    assert_rows(as_numbered_lines(scan_text(spark, folder)), expected)
-
-
-def test_a_name_that_readers_would_skip_is_refused(spark):
-    with pytest.raises(ValueError, match="_hidden"):
-        restore_files(small_table(spark, [(1, "_hidden", "1 2")], SCHEMAS["link_lines"]))
+def test_archived_lines_come_back_unchanged_and_in_order_under_any_name(spark, tmp_path):
+    names = ["plain.txt", "a b+%41é=[1].txt", "_a.txt", ".a", "a:b.txt", "a.gz", "7", "x" * 255]
+    texts = ["\ufeffmarked", "", "\x1bescaped", "\ufeff", "last"]
+    lines = [(name, number, text) for name in names for number, text in enumerate(texts, start=1)]
+    archive = [(line_id, name, text) for line_id, (name, _, text) in enumerate(lines)]
+    tables = write_tables(tmp_path, movie_lines=reversed(archive))
+    restored = scan_text(spark, Archive(f"{tables}/movie_lines.parquet"))
+    assert_rows(as_numbered_lines(restored), lines)
 
 
 @pytest.mark.parametrize(
