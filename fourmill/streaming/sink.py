@@ -7,6 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fourmill.sources.store import Change, Store
 
+# State such as the links seen so far grows with the stream, so it lives on disk and not the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def into_store(
     stream: DataFrame, output_dir: str, apply: Callable[[Change, DataFrame], None]
@@ -14,8 +23,12 @@ def into_store(
     """A writer that calls ``apply(change, rows)`` with the new or updated rows of each micro-batch.
 
     The batch's number is published with its writes, so one that Spark repeats after a restart is
-    recognised. The stream's own checkpoint lives in the output folder too.
+    recognised. The stream's own checkpoint lives in the output folder too. State is kept in
+    RocksDB, unless the session has chosen another store.
     """
+    for key, value in _STATE_DEFAULTS.items():
+        if stream.sparkSession.conf.get(key, None) is None:
+            stream.sparkSession.conf.set(key, value)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output_dir)

@@ -126,3 +126,9 @@ def test_arriving_files_are_loaded_once_each(spark, tmp_path):
     assert rows(read_result(spark, LoadMatrix(), output)) == cells
     set_aside = Store(spark, output).read(MALFORMED)
     assert rows(set_aside) == [("b.txt", "n/a", "a cell is not a number")]
+
+
+def test_state_is_kept_on_disk_and_checkpointed_by_changelog(spark, small_tables, tmp_path):
+    stream_inlink_counts(spark, small_tables, str(tmp_path))
+    state = tmp_path / "_checkpoint" / "state"
+    assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
