@@ -34,6 +34,18 @@ def sorted_chunks(df: DataFrame, key: str, value: str, name: str, chunk_size: in
     return _slice_lists(ordinary, key, value, name, chunk_size).unionByName(chunks)
 
 
+def sorted_positions(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key``, ``value`` and ``position``: the value's place, from 0, in its key's sorted list."""
+    entries = df.select(key, value)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(value)).cast("bigint") - 1
+    hot = HotKeys.find(entries, key)
+    if hot is None:
+        return entries.withColumn("position", place)
+    crowded, ordinary = hot.split(entries)
+    spread = _with_positions(crowded, key, value).select(key, value, "_position")
+    return ordinary.withColumn("position", place).union(spread)
+
+
 def _ascending(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 

@@ -1,7 +1,8 @@
 """Norms and column profiles. Rows are reduced where they lie; only partial sums are shuffled.
 
 Cells are exploded straight into an aggregation. That compiles to one tight loop, and is several
-times faster than folding each row with an array lambda, which Spark interprets.
+times faster than folding each row with an array lambda, which Spark interprets. Only a value that
+belongs to a single row is folded, because aggregating by row would shuffle every row.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import is_finite, norm_from_squares
+from fourmill.functions.numeric import array_sum, is_finite, norm_from_squares, row_sum_squares
 from fourmill.operators.skew import join_lookup
 from fourmill.sources.scratch import checkpoint
 
@@ -47,11 +48,8 @@ def frobenius_norm(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def row_norms(rows: DataFrame) -> DataFrame:
     """Each row's size, sum of squares, norm and share of its matrix's squared norm."""
-    measured = checkpoint(
-        explode_cells(rows, keep_empty=True)
-        .groupBy("row_id", "matrix_name")
-        .agg(F.expr("max(col_no) AS cell_count"), F.expr(f"{_SQUARES} AS sum_squares"))
-    )
+    sizes = F.size("vals").alias("cell_count"), row_sum_squares("vals").alias("sum_squares")
+    measured = checkpoint(rows.select("row_id", "matrix_name", *sizes))
     totals = measured.groupBy("matrix_name").agg(F.sum("sum_squares").alias("total"))
     return join_lookup(measured, totals, "matrix_name").selectExpr(
         *measured.columns, "sqrt(sum_squares) AS norm", "try_divide(sum_squares, total) AS share"
@@ -66,22 +64,22 @@ def normalize(rows: DataFrame) -> DataFrame:
 
 def matrix_norms(rows: DataFrame) -> DataFrame:
     """Each matrix's Frobenius, row-sum, column-sum and largest-cell norms, in one scan."""
-    by_row, by_column = ["matrix_name", "row_id"], ["matrix_name", "col_no"]
-    lines = (
-        explode_cells(rows, keep_empty=True)
-        .groupingSets([by_row, by_column], "matrix_name", "row_id", "col_no")
+    columns = (
+        explode_cells(rows.withColumn("row_sum", array_sum(F.transform("vals", F.abs))), True)
+        .groupBy("matrix_name", "col_no")
         .agg(
-            F.expr("col_no IS NULL AS is_row"),
+            F.expr("count_if(col_no <= 1) AS rows"),
+            F.expr("max(row_sum) AS row_sum"),
             F.expr(f"{_SQUARES} AS squares"),
-            F.expr("coalesce(sum(abs(val)), 0D) AS total"),
+            F.expr("coalesce(sum(abs(val)), 0D) AS column_sum"),
             F.expr("coalesce(max(abs(val)), 0D) AS largest"),
         )
     )
-    return lines.groupBy("matrix_name").agg(
-        F.expr("count_if(is_row) AS row_count"),
-        F.expr("sqrt(sum(if(is_row, squares, 0D))) AS frobenius"),
-        F.expr("max(if(is_row, total, 0D)) AS max_row_sum"),
-        F.expr("max(if(is_row, 0D, total)) AS max_column_sum"),
+    return columns.groupBy("matrix_name").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sqrt(sum(squares)) AS frobenius"),
+        F.expr("max(row_sum) AS max_row_sum"),
+        F.expr("max(column_sum) AS max_column_sum"),
         F.expr("max(largest) AS max_abs"),
     )
 

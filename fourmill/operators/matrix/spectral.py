@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.numeric import is_finite
+from fourmill.functions.numeric import dot_product, is_finite, row_sum_squares
 from fourmill.operators.arrays import to_lists, to_matrix
 from fourmill.operators.matrix.norms import explode_cells
 from fourmill.operators.matrix.summary import Factor, from_factors
@@ -52,6 +52,28 @@ def singular_values(rows: DataFrame, count: int = 10) -> DataFrame:
     return from_factors(rows, decompose, "k int, singular_value double, residual_norm double")
 
 
+def regress_last_column(rows: DataFrame, penalty: float = 0.001, min_rows: int = 10) -> DataFrame:
+    """``matrix_name, col_no, weight, rms_error``: a ridge fit of the last column to the others.
+
+    The penalty falls on the weights of the standardised columns, so a constant column gets none.
+    Column 0 is the intercept. Shorter matrices than ``min_rows`` are left out.
+    """
+
+    def fit(factor: Factor) -> dict:
+        inputs, target = factor.centred[:, :-1], factor.centred[:, -1]
+        lengths = np.hypot.reduce(inputs, axis=0, initial=0.0)
+        lengths[lengths == 0] = np.inf
+        unit = inputs / lengths
+        values, axes = _svd(np.vstack([unit, np.sqrt(penalty) * np.eye(len(lengths))]))
+        weights = axes.T @ (axes @ unit.T @ target / values**2) / lengths
+        error = np.hypot.reduce(target - inputs @ weights, initial=0.0) / np.sqrt(factor.height)
+        weights = np.append(factor.means[-1] - factor.means[:-1] @ weights, weights)
+        kept = np.arange(len(weights) * (factor.height >= min_rows), dtype=np.int32)
+        return {"col_no": kept, "weight": weights[kept], "rms_error": np.full(len(kept), error)}
+
+    return from_factors(rows, fit, "col_no int, weight double, rms_error double")
+
+
 def principal_directions(rows: DataFrame, count: int = 3, min_rows: int = 10) -> DataFrame:
     """Each matrix's column ``means`` and its ``count`` unit ``directions`` of greatest variance.
 
@@ -78,17 +100,15 @@ def project(rows: DataFrame, models: DataFrame, count: int = 3) -> DataFrame:
 
     ``residual`` is the row's distance from the point that those coordinates describe.
     """
-    scores = {f"score_{i + 1}": f"sum(offset * directions[{i}][col_no - 1])" for i in range(count)}
+    directions = F.col("directions")
+    scores = {f"score_{i + 1}": dot_product("offsets", directions[i]) for i in range(count)}
     explained = " + ".join(f"{name} * {name}" for name in scores)
     return (
-        explode_cells(join_lookup(rows, models, "matrix_name"))
-        .withColumn("offset", F.expr("val - means[col_no - 1]"))
-        .groupBy("row_id", "matrix_name")
-        .agg(
-            *(F.expr(total).alias(name) for name, total in scores.items()),
-            F.expr("sum(offset * offset) AS residual"),
-        )
-        .withColumn("residual", F.expr(f"sqrt(greatest(residual - ({explained}), 0D))"))
+        join_lookup(rows, models, "matrix_name")
+        .withColumn("offsets", F.zip_with("vals", "means", lambda val, mean: val - mean))
+        .withColumns({**scores, "squares": row_sum_squares("offsets")})
+        .withColumn("residual", F.expr(f"sqrt(greatest(squares - ({explained}), 0D))"))
+        .select("row_id", "matrix_name", *scores, "residual")
     )
 
 

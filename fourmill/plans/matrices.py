@@ -86,6 +86,11 @@ def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral.column_correlations(_complete_rows(spark, data_dir))
 
 
+def column_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights and error of predicting each matrix's last column from its others."""
+    return spectral.regress_last_column(_complete_rows(spark, data_dir))
+
+
 def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix's ten leading singular values and the errors of its low-rank approximations."""
     return spectral.singular_values(_complete_rows(spark, data_dir))

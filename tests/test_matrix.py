@@ -144,3 +144,19 @@ def test_sampled_norms_stay_within_their_bounds(spark, data_dir):
 def test_the_sample_does_not_depend_on_row_order(spark, small_tables):
     table = read_table(spark, small_tables, "matrix_rows")
     assert_rows(norms.sampled_norms(table.repartition(5)), rows(norms.sampled_norms(table)))
+
+
+def test_column_regression(spark, data_dir):
+    expected = []
+    for name, _, cells, complete in wide_matrices(data_dir):
+        if complete.sum() >= 10:
+            inputs, target = cells[complete, :-1], cells[complete, -1]
+            spread = np.where(np.ptp(inputs, axis=0) > 0, inputs.std(axis=0), np.inf)
+            scaled = np.vstack([(inputs - inputs.mean(axis=0)) / spread, np.eye(49)])
+            scaled[-49:] *= np.sqrt(0.001 * len(target))
+            wanted = np.append(target - target.mean(), np.zeros(49))
+            weights = np.linalg.lstsq(scaled, wanted)[0] / spread
+            errors = target - inputs @ weights
+            fit = enumerate([errors.mean(), *weights])
+            expected += [(name, col_no, weight, errors.std()) for col_no, weight in fit]
+    assert_rows(matrices.column_regression(spark, data_dir), expected, abs_tol=1e-6)
