@@ -1,6 +1,7 @@
 """Scoring pages by who links to them."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,38 +14,59 @@ from fourmill.sources.scratch import checkpoint_observing
 # the scores within the range of doubles and the query plan short.
 _ITERATIONS_PER_RESCALE = 2
 
+_RANK_PASSES_PER_CHECKPOINT = 5
+
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``page, score``. Pages without out-links share their score among all; scores sum to 1."""
+    """``page, score``. Pages without out-links share their score among all; scores sum to 1.
+
+    Each iteration gives all pages the same base, so a score is a sum of bases times the flow that
+    one unit per page becomes after 0, 1, 2, ... steps. Those flows do not depend on the bases, and
+    so a pass need not wait for the score that the last one left in dead ends.
+    """
     graph = Graph.from_links(links)
     page_count = max(graph.pages.rows, 1)
     states, found = checkpoint_observing(
         graph.edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
         .groupBy("id")
-        .agg(F.expr("sum(outgoing) AS out_degree"), F.expr("0D AS inflow")),
-        dead_ends=F.expr("count_if(out_degree = 0)"),
+        .agg(F.expr("sum(outgoing) AS out_degree"), F.expr("1D AS flow_0")),
+        flow_0=F.expr("count_if(out_degree = 0)"),
     )
     # A page keeps its row, and its out-degree, through an extra edge to itself that has no share.
     edges = graph.edges.selectExpr("*", "bigint(NULL) AS out_degree")
     edges = edges.union(states.select("id", "id", "out_degree"))
-    gather = (
-        F.expr("max(out_degree) AS out_degree"),
-        F.expr(f"{damping!r}D * sum(if(out_degree IS NULL, share, 0D)) AS inflow"),
+    stored = [(states, range(1))]
+    with open_channel(edges, page_count, 32 + 8 * _RANK_PASSES_PER_CHECKPOINT) as channel:
+        for first in range(1, iterations + 1, _RANK_PASSES_PER_CHECKPOINT):
+            steps = range(first, min(first + _RANK_PASSES_PER_CHECKPOINT, iterations + 1))
+            for step in steps:
+                states = _flow(channel, states, range(first, step), step, damping)
+            stranded = {f"flow_{n}": F.expr(f"sum(if(out_degree = 0, flow_{n}, 0))") for n in steps}
+            states, totals = checkpoint_observing(states, **stranded)
+            stored.append((states, steps))
+            found |= totals
+    bases = [1 / page_count]
+    for _ in range(iterations):
+        lost = sum(base * (found[f"flow_{age}"] or 0) for age, base in enumerate(bases))
+        bases.insert(0, (1 - damping + damping * lost) / page_count)
+    terms = (
+        flows.selectExpr("id", " + ".join(f"{bases[n]!r}D * flow_{n}" for n in steps) + " AS score")
+        for flows, steps in stored
+    )
+    scores = reduce(lambda a, b: a.union(b), terms).groupBy("id").agg(F.expr("sum(score) AS score"))
+    return graph.named(scores, "id")
+
+
+def _flow(channel: Channel, states: DataFrame, kept: range, step: int, damping: float) -> DataFrame:
+    """Add the flow after ``step`` steps, and carry those after the ``kept`` numbers along."""
+    earlier = [f"flow_{number}" for number in kept]
+    shares = states.selectExpr("id", f"try_divide(flow_{step - 1}, out_degree) AS share", *earlier)
+    gathered = (
+        "max(out_degree) AS out_degree",
+        f"{damping!r}D * sum(if(out_degree IS NULL, share, 0D)) AS flow_{step}",
+        *(f"max(if(out_degree IS NULL, NULL, {name})) AS {name}" for name in earlier),
     )
-    # A score is the page's inflow plus a base that all pages share. Keeping the base out of the
-    # pass over the edges lets Spark reuse that pass's compiled code.
-    base, stranded_inflow = 1 / page_count, 0.0
-    with open_channel(edges, page_count) as channel:
-        for _ in range(iterations):
-            shares = states.selectExpr("id", f"try_divide({base!r}D + inflow, out_degree) AS share")
-            stranded = found["dead_ends"] * base + stranded_inflow
-            base = (1 - damping + damping * stranded) / page_count
-            states, totals = checkpoint_observing(
-                channel.send(shares).groupBy(F.expr("dst AS id")).agg(*gather),
-                stranded=F.expr("sum(if(out_degree = 0, inflow, 0D))"),
-            )
-            stranded_inflow = totals["stranded"] or 0.0
-    return graph.named(states.selectExpr("id", f"{base!r}D + inflow AS score"), "id")
+    return channel.send(shares).groupBy(F.expr("dst AS id")).agg(*map(F.expr, gathered))
 
 
 def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Strongly connected components, and the bow-tie shape around the central one."""
-
-from itertools import count
+"""Strongly connected components, and the bow-tie shape around the largest one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
+from fourmill.operators.graph.contraction import Contraction
 from fourmill.operators.graph.islands import describe_components, split_off_small_islands
 from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Graph, join_ends, open_channel
 from fourmill.operators.graph.search import search
 from fourmill.operators.skew import Measured, measure
 from fourmill.settings import ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint_observing, materialize
+from fourmill.sources.scratch import checkpoint_observing, materialize, release
 
 _WORTHWHILE_SHRINK = 0.9
 
@@ -21,35 +20,59 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     One search, forward and backward from a well-linked page, finds the giant component that a
     web graph has. What is left is trimmed of dead ends and falls into islands. Small ones are
-    solved side by side in tasks, and large ones are cut by two-way colouring until they are small.
+    solved side by side in tasks. Large ones have their chains contracted and are cut by two-way
+    colouring, until they are small.
     """
     graph = Graph.from_links(links)
-    edges = graph.edges.where("src != dst")
-    colours = _colour_from_pivot(edges)
-    labels = graph.ids.selectExpr("id", "id AS component").where("false")
-    for attempt in count():
-        settled, undecided = _separate(edges, colours)
-        small, large = split_off_small_islands(_trimmed(undecided))
-        solved = small.groupBy("piece").applyInArrow(remainder.label_cycles, remainder.COMPONENTS)
-        labels = labels.union(settled).union(solved)
-        if large is None:
-            return describe_components(graph, labels)
-        edges, colours = large.frame, _colour_from_all(large, attempt)
+    return describe_components(graph, _label_cycles(graph.edges.where("src != dst")))
 
 
 def bow_tie(links: DataFrame) -> DataFrame:
     """``page, region``: where each page lies in relation to the graph's core.
 
-    The ``core`` is the strong component of the page with the greatest product of in- and
-    out-degree. Other pages lead ``in`` to it, are reached ``out`` of it, or lie ``apart``.
+    The ``core`` is the largest strong component, or of several the one with the smallest page.
+    Other pages lead ``in`` to it, are reached ``out`` of it, or lie ``apart``.
     """
     graph = Graph.from_links(links)
-    colours = _by_page(_colour_from_pivot(graph.edges.where("src != dst")))
+    edges = graph.edges.where("src != dst")
+    core = (
+        graph.ids.join(_label_cycles(edges), "id", "left")
+        .groupBy(F.coalesce("component", "id"))
+        .agg(F.count("*").alias("pages"), F.min("id").alias("smallest"))
+        .orderBy(F.desc("pages"), "smallest")
+        .first()
+    )
+    colours = _by_page(_colour_from_pivot(edges, core.smallest if core else 0))
     region = """CASE WHEN forward = backward THEN 'core' WHEN backward IS NOT NULL THEN 'in'
         WHEN forward IS NOT NULL THEN 'out' ELSE 'apart' END AS region"""
     return graph.pages.frame.join(colours, "id", "left").selectExpr("page", region)
 
 
+def _label_cycles(edges: DataFrame) -> DataFrame:
+    """``id, component`` for at least the pages on a cycle. The label is one of the members."""
+    busiest = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
+    return _refine(edges, _colour_from_pivot(edges, busiest.id if busiest else 0), attempt=0)
+
+
+def _refine(edges: DataFrame, colours: DataFrame, attempt: int) -> DataFrame:
+    settled, undecided = _separate(edges, colours)
+    small, large = split_off_small_islands(_trimmed(undecided))
+    solved = small.groupBy("piece").applyInArrow(remainder.label_cycles, remainder.COMPONENTS)
+    if large is None:
+        return solved.union(settled)
+    contraction = Contraction.of(large.frame)
+    core = contraction.core
+    labels = _refine(core.frame, _colour_from_all(core, attempt), attempt + 1)
+    return solved.union(settled).union(contraction.expand(labels, _closing_component))
+
+
+def _closing_component(spokes: DataFrame) -> DataFrame:
+    """A bypassed page belongs to the component that it has a link both from and to, if any."""
+    by_component = spokes.groupBy("page", F.coalesce("component", "id"))
+    closed = by_component.agg(F.expr("min(incoming) != max(incoming) AS closes"))
+    return closed.where("closes").drop("closes")
+
+
 def _by_page(colours: DataFrame) -> DataFrame:
     """The colours of the two-way graph as ``id, forward, backward``."""
     return colours.groupBy(F.expr("id div 2 AS id")).agg(
@@ -65,10 +88,8 @@ def _two_way(edges: DataFrame) -> DataFrame:
     )
 
 
-def _colour_from_pivot(edges: DataFrame) -> DataFrame:
-    """Colour, in the two-way graph, what the page with most paths through it reaches."""
-    busiest = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
-    pivot = busiest.id if busiest else 0
+def _colour_from_pivot(edges: DataFrame, pivot: int) -> DataFrame:
+    """Colour, in the two-way graph, what one page reaches."""
     reached = search(_two_way(edges), [2 * pivot, 2 * pivot + 1])
     return reached.selectExpr("id", f"{pivot}L AS colour")
 
@@ -115,8 +136,9 @@ def _trimmed(edges: Measured) -> Measured:
     while edges.rows > ROWS_PER_TASK.of(edges.frame.sparkSession):
         passable = measure(_paths_through(edges.frame).where("paths > 0"))
         kept = join_ends(edges.frame, passable.pick("id"), how="left_semi")
-        before, edges = edges.rows, measure(kept.select("src", "dst"), materialize)
-        if edges.rows > _WORTHWHILE_SHRINK * before:
+        before, edges = edges, measure(kept.select("src", "dst"), materialize)
+        release(before.frame)
+        if edges.rows > _WORTHWHILE_SHRINK * before.rows:
             break
     return edges
 

@@ -15,7 +15,7 @@ from fourmill.operators.graph.model import (
 )
 from fourmill.operators.skew import Measured, join_lookup, measure
 from fourmill.settings import ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint, materialize
+from fourmill.sources.scratch import checkpoint, materialize, release
 
 
 def weak_components(links: DataFrame) -> DataFrame:
@@ -56,6 +56,8 @@ def label_islands(edges: DataFrame, edge_count: int) -> DataFrame:
         merges.append(merge.frame)
         merged = join_ends(edges, merge).selectExpr("src_head AS src", "dst_head AS dst")
         left = measure(undirected(merged.where("src != dst")), materialize)
+        if level:
+            release(edges)
         edges = left.frame
         if left.rows <= small:
             break

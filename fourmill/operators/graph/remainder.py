@@ -14,7 +14,7 @@ from fourmill.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 COMPONENTS = "id bigint, component bigint"
-REACHED = "id bigint, hops int, via bigint"
+REACHED = "id bigint, hops int"
 
 
 def _adjacency(edges: pa.Table, start: str, end: str) -> dict[int, list[int]]:
@@ -55,21 +55,11 @@ def finish_search(edges: pa.Table) -> pa.Table:
     """Continue a breadth-first search. Its frontier is given as edges from a page to itself."""
     targets = _adjacency(edges, "src", "dst")
     frontier = {page for page, ends in targets.items() if page in ends}
-    seen, ids, distances, vias, hops = set(frontier), [], [], [], 0
+    seen, ids, distances, hops = set(frontier), [], [], 0
     while frontier:
         hops += 1
-        reached = {}
-        for page in sorted(frontier, reverse=True):
-            reached.update((target, page) for target in targets[page] if target not in seen)
-        frontier = set(reached)
+        frontier = {target for page in frontier for target in targets[page]} - seen
         seen |= frontier
-        ids += reached
-        vias += reached.values()
-        distances += [hops] * len(reached)
-    return pa.table(
-        {
-            "id": pa.array(ids, pa.int64()),
-            "hops": pa.array(distances, pa.int32()),
-            "via": pa.array(vias, pa.int64()),
-        }
-    )
+        ids += frontier
+        distances += [hops] * len(frontier)
+    return pa.table({"id": pa.array(ids, pa.int64()), "hops": pa.array(distances, pa.int32())})

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
+from fourmill.operators.graph.contraction import Contraction
 from fourmill.operators.graph.islands import split_off_small_islands
-from fourmill.operators.graph.model import PASSES_PER_CHECKPOINT, Channel, Graph, open_channel
+from fourmill.operators.graph.model import Channel, Graph, join_ends, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.skew import join_lookup, measure
 from fourmill.settings import ROWS_PER_TASK
-from fourmill.sources.scratch import checkpoint, checkpoint_observing, materialize
+from fourmill.sources.scratch import checkpoint_observing, materialize, release
 from fourmill.sources.tables import small_table
 
-# A search that is still going after this many passes is crawling along chains. What it has not
-# reached yet is then split into islands.
-PASSES_BETWEEN_SPLITS = 40
+# After this many passes, a search that would need as many again at its pace is crawling.
+PATIENT_PASSES = 12
 
 # Once this share of the pages is reached, the search goes on with only the edges ahead of it.
 _COVERED_SHARE = 0.75
@@ -27,76 +27,87 @@ def routes_to_top_page(links: DataFrame) -> DataFrame:
     """
     graph = Graph.from_links(links)
     top = graph.edges.groupBy("dst").count().orderBy(F.desc("count"), "dst").first()
-    reached = search(reverse_edges(graph.edges), [top.dst] if top else [])
-    routes = graph.pages.frame.join(reached, "id", "left")
-    return graph.named(routes.selectExpr("page", "hops", "via AS next_page"), "next_page")
+    reached = measure(search(reverse_edges(graph.edges), [top.dst] if top else []))
+    steps = (
+        join_ends(graph.edges, reached)
+        .where("src_hops = dst_hops + 1")
+        .groupBy(F.expr("src AS id"))
+        .agg(F.min("dst").alias("next_page"))
+    )
+    routes = graph.pages.frame.join(reached.frame, "id", "left").join(steps, "id", "left")
+    return graph.named(routes.drop("id"), "next_page")
 
 
 def search(edges: DataFrame, starts: list[int]) -> DataFrame:
-    """``id, hops, via`` for the pages that can be reached from ``starts``, at any distance.
+    """``id, hops`` for the pages that can be reached from ``starts``, at any distance.
 
-    ``via`` is the smallest page one hop nearer to the starts, and null for a start.
+    A pass per level covers the bulk of a web graph. When the search starts to crawl along chains,
+    the small islands ahead of it are finished in tasks and the large ones are contracted.
     """
-    reached = small_table(
-        edges.sparkSession, [(start, 0, None) for start in starts], remainder.REACHED
-    )
-    edges, frontier, depth = edges.where("src != dst"), reached.select("id"), 0
+    reached = small_table(edges.sparkSession, [(start, 0) for start in starts], remainder.REACHED)
+    # The frontier travels with the edges ahead of it, as edges from a page to itself.
+    edges, depth = edges.where("src != dst").union(reached.select("id", "id")), 0
     while True:
-        states, passes, alive = _advance(edges, frontier)
+        states, passes, alive, crawling = _advance(edges.withColumn("length", F.lit(1)), pause=True)
         reached = reached.union(_deeper(states.where("hops > 0"), depth))
         if not alive:
             return reached
         depth += passes
         ahead = join_lookup(edges, states.selectExpr("id AS dst"), "dst", "left_anti")
-        # The frontier travels with the edges ahead of it, as edges from a page to itself.
         markers = states.where("fresh").select("id", "id")
         left = measure(ahead.select("src", "dst").union(markers), materialize)
-        if passes >= PASSES_BETWEEN_SPLITS or left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
-            small, left = split_off_small_islands(left)
+        release(edges)
+        edges = left.frame
+        if crawling or left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
+            small, large = split_off_small_islands(left)
             ends = small.groupBy("piece").applyInArrow(remainder.finish_search, remainder.REACHED)
-            reached = reached.union(_deeper(ends, depth))
-        if left is None:
-            return reached
-        reached = checkpoint(reached)
-        frontier = left.frame.where("src = dst").selectExpr("src AS id")
-        edges = left.frame.where("src != dst")
+            if large is not None:
+                ends = ends.union(_along_chains(large.frame))
+            return reached.union(_deeper(ends, depth))
 
 
 def _deeper(found: DataFrame, depth: int) -> DataFrame:
-    return found.selectExpr("id", f"hops + {depth} AS hops", "via")
+    return found.selectExpr("id", f"hops + {depth} AS hops")
+
 
+def _along_chains(edges: DataFrame) -> DataFrame:
+    def nearest(spokes: DataFrame) -> DataFrame:
+        ways_in = spokes.where("incoming AND hops IS NOT NULL")
+        return ways_in.groupBy("page").agg(F.expr("min(hops + length)"))
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Expand a frontier by a level per pass, until it dies out, covers most pages or crawls.
+    contraction = Contraction.of(edges)
+    core, *_ = _advance(contraction.core.frame, pause=False)
+    return contraction.expand(core.drop("fresh"), nearest).where("hops > 0")
 
-    Returns the pages reached, the passes made and whether there still is a frontier.
+
+def _advance(edges: DataFrame, pause: bool) -> tuple[DataFrame, int, bool, bool]:
+    """Move the frontier until it dies out or, with ``pause``, covers most pages or crawls.
+
+    Returns the pages reached, the passes made, and whether it is still alive and crawling.
     """
-    pages = measure(edges.select("dst").union(frontier).distinct())
-    states = frontier.selectExpr("id", "0 AS hops", "bigint(NULL) AS via", "true AS fresh")
+    pages = edges.select("dst").distinct().count()
+    states = edges.where("src = dst").selectExpr("src AS id", "0 AS hops", "true AS fresh")
     passes, widest = 0, 0
-    with open_channel(edges.union(pages.frame.select("dst", "dst")), pages.rows) as channel:
+    with open_channel(edges, pages) as channel:
         fits_a_task = channel.edge_count <= ROWS_PER_TASK.of(edges.sparkSession)
         while True:
-            for _ in range(PASSES_PER_CHECKPOINT):
-                states = _next_level(channel, states)
-            passes += PASSES_PER_CHECKPOINT
-            states, found = checkpoint_observing(states, all=F.count("*"), new=F.count_if("fresh"))
-            mostly_covered = found["all"] >= _COVERED_SHARE * pages.rows
-            crawling = passes >= PASSES_BETWEEN_SPLITS or (fits_a_task and found["new"] <= widest)
-            if not found["new"] or mostly_covered or crawling:
-                return states, passes, found["new"] > 0
+            spent, passes = states, passes + 1
+            states, found = checkpoint_observing(
+                _relaxed(channel, states), materialize, all=F.count("*"), new=F.count_if("fresh")
+            )
+            release(spent)
+            slow = passes >= PATIENT_PASSES and found["new"] * passes < pages - found["all"]
+            crawling = found["new"] <= widest and (slow or fits_a_task)
+            if not found["new"] or pause and (crawling or found["all"] >= _COVERED_SHARE * pages):
+                return states, passes, found["new"] > 0, crawling
             widest = max(widest, found["new"])
 
 
-def _next_level(channel: Channel, states: DataFrame) -> DataFrame:
-    """A reached page hears from itself, and any page from its predecessors on the frontier."""
-    return (
-        channel.send(states)
-        .where("src = dst OR fresh")
-        .groupBy(F.expr("dst AS id"))
-        .agg(
-            F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
-            F.expr("if(any(src = dst), min(if(src = dst, via, NULL)), min(src)) AS via"),
-            F.expr("NOT any(src = dst) AS fresh"),
-        )
-    )
+def _relaxed(channel: Channel, states: DataFrame) -> DataFrame:
+    """Only the frontier is sent. A page joins it when it is offered a shorter way than it had."""
+    offers = channel.send(states.where("fresh").drop("fresh"))
+    # An odd number marks an offer, so the way that a page already has wins a tie.
+    ways = states.selectExpr("id", "2L * hops AS way")
+    ways = ways.union(offers.selectExpr("dst", "2L * (hops + length) + 1"))
+    best = ways.groupBy("id").agg(F.min("way").alias("way"))
+    return best.selectExpr("id", "int(way div 2) AS hops", "way % 2 = 1 AS fresh")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fourmill.incremental.inlinks import BROKEN_LINKS, INLINKS, merge_links
 from fourmill.operators.graph import (
     centrality,
+    cores,
     cycles,
     degrees,
+    factors,
     islands,
     neighbourhoods,
     reverse,
@@ -101,6 +103,16 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.hubs_and_authorities(_links(spark, data_dir))
 
 
+def page_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page lies in ever more densely linked layers of the graph."""
+    return cores.core_numbers(_links(spark, data_dir))
+
+
+def link_matrix_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten coordinates for each page as a source and as a target, from the link matrix."""
+    return factors.link_factors(_links(spark, data_dir))
+
+
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The island that each page belongs to when link direction is ignored."""
     return islands.weak_components(_links(spark, data_dir))

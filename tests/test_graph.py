@@ -5,9 +5,13 @@ import random
 from collections import Counter, defaultdict
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from fourmill.operators.graph import centrality, cycles, islands, neighbourhoods, reverse, search
+from fourmill.operators.graph.contraction import Contraction
+from fourmill.operators.graph.cores import core_numbers
+from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
 from fourmill.operators.graph.sketches import estimate_sources, source_sketches
 from fourmill.plans import links as plans
@@ -86,11 +90,20 @@ class PlainGraph:
         return self.components(self.out, self.into)
 
     def link_bow_tie(self):
-        pivot = min(self.pages, key=lambda p: -len(self.into[p] - {p}) * len(self.out[p] - {p}))
+        _, pivot = min((-size, name) for _, name, size in self.strong_components())
         before, after = self.hops(pivot, self.into), self.hops(pivot, self.out)
         regions = [["apart", "out"], ["in", "core"]]
         return [(page, regions[page in before][page in after]) for page in self.pages]
 
+    def page_cores(self):
+        left, core = {page: set(near) for page, near in self.near.items()}, 0
+        while left:
+            page = min(left, key=lambda page: len(left[page]))
+            core = max(core, len(left[page]))
+            for other in left.pop(page):
+                left[other].remove(page)
+            yield page, core
+
     def hops_to_top_page(self):
         hops = self.hops(min(self.pages, key=lambda page: -len(self.into[page])), self.into)
         for page in self.pages:
@@ -147,6 +160,7 @@ def mixed_tables(spark, small_tables, tmp_path_factory):
         plans.weak_components,
         plans.strong_components,
         plans.link_bow_tie,
+        plans.page_cores,
         plans.hops_to_top_page,
     ],
 )
@@ -174,7 +188,7 @@ def test_iterations_with_salted_hubs_and_no_broadcast(spark, tiny_limits, operat
         (search.routes_to_top_page, PlainGraph.hops_to_top_page),
     ],
 )
-@mock.patch("fourmill.operators.graph.search.PASSES_BETWEEN_SPLITS", 4)
+@mock.patch("fourmill.operators.graph.search.PATIENT_PASSES", 4)
 def test_islands_too_large_for_a_task_stay_distributed(spark, operator, plain):
     with configured(spark, {ROWS_PER_TASK.key: 22}):
         assert_rows(operator(as_table(spark, tangle())), plain(PlainGraph(tangle())))
@@ -215,6 +229,36 @@ def test_a_ring_of_thousands_takes_few_passes(spark, operator, plain):
     assert_rows(found, plain(PlainGraph(links)))
 
 
+@pytest.mark.parametrize(
+    ("operator", "plain"),
+    [
+        (cycles.strong_components, PlainGraph.strong_components),
+        (search.routes_to_top_page, PlainGraph.hops_to_top_page),
+    ],
+)
+def test_chains_far_too_long_for_a_task_take_logarithmically_many_passes(spark, operator, plain):
+    ring, pager, tail = chain("r", 5000, 7), chain("p", 1000, 8), chain("t", 500, 9)
+    joints = [(part[-1][1], ring[0][0]) for part in (ring, pager, tail)]
+    links = [*ring, *pager, *((b, a) for a, b in pager), *tail, *joints]
+    expand = Contraction.expand
+    with (
+        configured(spark, {ROWS_PER_TASK.key: 20}),
+        mock.patch.object(Channel, "send", autospec=True, side_effect=Channel.send) as send,
+        mock.patch.object(Contraction, "expand", autospec=True, side_effect=expand) as up,
+    ):
+        found = operator(as_table(spark, links))
+    assert send.call_count < 40 and 1 <= up.call_count <= 2
+    assert all(len(call.args[0].passes) < 25 for call in up.call_args_list)
+    assert_rows(found, plain(PlainGraph(links)))
+
+
+def test_the_core_is_the_largest_strong_component_and_not_the_busiest_page(spark):
+    ring = [(f"r{n}", f"r{(n + 1) % 50}") for n in range(50)]
+    links = [*ring, *((page, "hub") for page, _ in ring), ("hub", "end"), ("fan", "r0"), ("a", "b")]
+    others = [("hub", "out"), ("end", "out"), ("fan", "in"), ("a", "apart"), ("b", "apart")]
+    assert_rows(cycles.bow_tie(as_table(spark, links)), [(p, "core") for p, _ in ring] + others)
+
+
 @pytest.mark.parametrize(
     ("operator", "expected"),
     [
@@ -265,3 +309,28 @@ def test_a_hubs_sketches_stay_small_and_combine(spark):
     sketches = source_sketches(links, "batch_no")
     assert all(len(row.sketch) < 20_000 for row in sketches.collect())
     assert estimate_sources(sketches).first().source_estimate == pytest.approx(100_000, rel=0.03)
+
+
+def test_a_long_tail_is_peeled_in_few_passes(spark):
+    tail, ring = chain("p", 1500, 1), chain("q", 300, 2)
+    links = [*tangle(), *tail, *ring, (tail[-1][1], "hub"), (ring[-1][1], ring[0][0])]
+    with mock.patch.object(Channel, "send", autospec=True, side_effect=Channel.send) as send:
+        assert_rows(core_numbers(as_table(spark, links)), PlainGraph(links).page_cores())
+    assert send.call_count < 20
+
+
+@pytest.mark.parametrize(
+    "links",
+    [tangle(), [(str(n), "hub") for n in range(40)], [("a", "b"), ("b", "b"), ("c", "a")]],
+    ids=["full rank", "rank one", "three pages"],
+)
+def test_link_factors_obey_their_laws(spark, links):
+    graph = PlainGraph(links)
+    matrix = np.array([[dst in graph.out[src] for dst in graph.pages] for src in graph.pages]) * 1.0
+    rank, found = min(10, len(matrix)), rows(link_factors(as_table(spark, links)))
+    assert [row[:2] for row in found] == [(p, k) for p in graph.pages for k in range(1, rank + 1)]
+    sources, targets = np.array([row[2:] for row in found]).T.reshape(2, -1, rank)
+    assert targets.T @ targets == pytest.approx(np.eye(rank), abs=1e-9)
+    assert sources == pytest.approx(matrix @ targets, abs=1e-9)
+    values = np.linalg.svd(matrix, compute_uv=False)[:rank]
+    assert np.linalg.norm(sources, axis=0) == pytest.approx(values, rel=0.01, abs=1e-7)
