@@ -11,6 +11,10 @@ ship_with_tasks(__name__)
 _LEAF_SIZE = 192
 _QUERIES_AT_ONCE = 2048
 
+# Planes rule out next to nothing among wider vectors, so those meet in large matrix products.
+_PRUNABLE_WIDTH = 12
+_WIDE_LEAF_SIZE = 2048
+
 # Bounds the relative error of a squared distance that was found by a matrix product.
 _PRODUCT_ERROR = 1e-11
 
@@ -34,7 +38,8 @@ class Block:
     def __init__(self, points: np.ndarray, min_leaf: int = 1, search_limit: int | None = None):
         self.points = points
         self.exact = search_limit is None or len(points) <= search_limit
-        leaf_size = _LEAF_SIZE if self.exact else search_limit
+        usual_size = _LEAF_SIZE if points.shape[1] <= _PRUNABLE_WIDTH else _WIDE_LEAF_SIZE
+        leaf_size = usual_size if self.exact else search_limit
         self.tree = KdTree([points], max(leaf_size, 2 * min_leaf), min_leaf)
         self.members = dict(positions_by_value(self.tree.leaves(points)))
 

@@ -17,7 +17,6 @@ from fourmill.sources.scratch import checkpoint_observing
 MAX_SAMPLED_VALUES = 16_000_000
 
 _SAMPLED_PER_CELL = 64
-_SMALLEST_USEFUL_CELL = 4096
 _SMALLEST_USEFUL_SHARD = 256
 _HASH_RANGE = 1 << 40
 
@@ -32,21 +31,23 @@ class Cells:
     """
 
     def __init__(
-        self, points: DataFrame, spaces: int = 1, min_points: int = 1, cell_size: int | None = None
+        self,
+        points: DataFrame,
+        spaces: int = 1,
+        min_points: int = 1,
+        cell_size: int | None = None,
+        seed: int = 0,
     ):
-        spark = points.sparkSession
         points, found = checkpoint_observing(
             points, count=F.count("*"), values=F.expr("coalesce(sum(size(features)), 0)")
         )
-        if cell_size is None:
-            per_core = 2 * found["count"] // spark.sparkContext.defaultParallelism
-            cell_size = min(POINTS_PER_CELL.of(spark), max(per_core, _SMALLEST_USEFUL_CELL))
+        cell_size = cell_size or POINTS_PER_CELL.of(points.sparkSession)
         sampled_per_cell = max(min(_SAMPLED_PER_CELL, cell_size), 2 * min_points)
         fraction = min(sampled_per_cell / cell_size, MAX_SAMPLED_VALUES / max(found["values"], 1))
         samples = [np.empty((0, 0))] * spaces
         if found["count"] > cell_size:
             samples = _sample(points, fraction, spaces)
-        self.tree = KdTree(samples, sampled_per_cell, min_points)
+        self.tree = KdTree(samples, sampled_per_cell, min_points, seed)
         self.wanted_size, self.actual_size = cell_size, int(sampled_per_cell / fraction)
         self.has_borders = self.tree.has_cuts
         self.points = self.locate(points)
@@ -86,25 +87,24 @@ class Cells:
         spark = probes.sparkSession
         # One number per cell, and the bounded sample bounds the cells.
         load = probes.groupBy("cell").count().toArrow()
-        counts = np.zeros(len(self.tree.axis), dtype=np.int64)
-        counts[load["cell"].to_numpy()] = load["count"].to_numpy()
+        counts = load["count"].to_numpy()
         per_core = counts.sum() // spark.sparkContext.defaultParallelism
         largest = max(POINTS_PER_CELL.of(spark), self.actual_size)
-        per_shard = min(largest, max(per_core, _SMALLEST_USEFUL_SHARD))
+        shards = -(-counts // min(largest, max(per_core, _SMALLEST_USEFUL_SHARD)))
         # Shards are numbered through all cells, so that they can be dealt out to tasks in turn.
-        starts = [0, *np.cumsum(-(-counts // per_shard)).tolist()]
-        first, end = (f"from_json('{starts}', 'array<int>')[{at}]" for at in ("cell", "cell + 1"))
-        width = partitions_for(spark, starts[-1], 1)
+        layout = {"cell": load["cell"], "_first": np.cumsum(shards) - shards, "_shards": shards}
+        layout = F.broadcast(spark.createDataFrame(pa.table(layout)))
+        width = partitions_for(spark, int(shards.sum()), 1)
 
-        def grouped(df: DataFrame, shard: str) -> GroupedData:
+        def grouped(df: DataFrame, offsets: str) -> GroupedData:
+            placed = df.join(layout, "cell").withColumn("_offset", F.expr(offsets))
+            sharded = placed.selectExpr(*df.columns, "int(_first + _offset) AS shard")
             # Fresh column identities keep the two sides apart when they share an ancestor.
-            sharded = df.selectExpr("*", f"{shard} AS shard").toDF(*df.columns, "shard")
-            return sharded.repartitionById(width, "shard").groupBy("shard")
+            return sharded.toDF(*sharded.columns).repartitionById(width, "shard").groupBy("shard")
 
-        one_shard = f"{first} + pmod(hash(id, features, spark_partition_id()), {end} - {first})"
-        every_shard = f"explode(if({first} < {end}, sequence({first}, {end} - 1), NULL))"
-        copies = grouped(self.points, every_shard)
-        return grouped(probes, one_shard).cogroup(copies).applyInArrow(task, schema)
+        one_shard = grouped(probes, "pmod(hash(id, features, spark_partition_id()), _shards)")
+        copies = grouped(self.points, "explode(sequence(0, _shards - 1))")
+        return one_shard.cogroup(copies).applyInArrow(task, schema)
 
 
 def _sample(points: DataFrame, fraction: float, spaces: int) -> list[np.ndarray]:

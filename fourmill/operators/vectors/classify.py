@@ -44,15 +44,15 @@ def knn_classify(samples: DataFrame, k: int = 15, digits: int = 4, exact: bool =
     """``id, label, votes`` for each unlabelled sample, by its ``k`` nearest labelled ones.
 
     The features are min-max scaled over all samples first, and must be finite. Unlabelled rows
-    with one id pool their neighbours and get one answer. Without ``exact``, only the sample's own
-    cell is searched, which saves the second pass.
+    with one id pool their neighbours and get one answer. Without ``exact``, the search for a
+    row ends once its label is certain, and ``votes`` is an estimate.
     """
     usable = all_finite("features") & (F.size("features") > 0)
     checked = samples.where(F.assert_true(usable, "features must be finite numbers").isNull())
     scaled = minmax_scale(samples, bounds=Bounds.of(checked), digits=digits)
     labelled, unlabelled = split_by_label(scaled.select("id", "features", "label"))
     index = index_labelled(labelled, k)
-    neighbours = index.search(unlabelled) if exact else index.search_own_cell(unlabelled)
+    neighbours = index.search(unlabelled, vote=None if exact else "label")
     pooled = nearest_k_per_group(neighbours, ["id"], "distance", index.tiebreak, k)
     return elect(pooled).selectExpr("id", "label", "int(votes) AS votes")
 

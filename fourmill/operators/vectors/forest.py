@@ -1,18 +1,19 @@
 """Approximate neighbours of wide vectors, for which exact search can rule out almost no cell."""
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.ranking import nearest_k_per_group
 from fourmill.operators.vectors.neighbours import NeighbourIndex
-from fourmill.sources.scratch import checkpoint
-
-log = logging.getLogger(__name__)
+from fourmill.operators.skew import measure
+from fourmill.sources.scratch import checkpoint, materialize, release
 
 AUDITED_VECTORS = 256
-MAX_TREES = 64
+
+# Bounds the copies of the table that exist at one time.
+_TREES_AT_ONCE = 3
 
 
 def approximate_neighbours(
@@ -26,29 +27,29 @@ def approximate_neighbours(
 
     Several randomised trees cut the vectors into cells, and a vector is compared with those that
     share a cell with it, so its cost doesn't grow with the table. The result is audited against
-    an exact search for a few vectors, and the forest is doubled until a share ``coverage`` of the
-    distances is within ``stretch`` times the true distance at the same place.
+    an exact search for a few vectors, and trees are added until a share ``coverage`` of the
+    distances is within ``stretch`` times the true distance at the same place. Should they come to
+    cost as much as exact search before that, exact search takes over.
     """
-    vectors = vectors.select("id", "features")
-    trees = 1 if vectors.count() <= cell_size else 2
-    while True:
-        copies = vectors.withColumn("space", F.expr(f"explode(sequence(0, {trees - 1}))"))
-        points = copies.withColumnRenamed("id", "neighbour_id")
-        index = NeighbourIndex(points, k + 1, spaces=trees, cell_size=cell_size)
-        found = _best_others(index.search_own_cell(copies), k)
-        if not index.cells.has_borders:
-            return found
-        found = checkpoint(found)
-        audited = checkpoint(vectors.orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS))
-        truth = _best_others(index.search(audited), k).selectExpr("id", "place", "distance AS best")
-        close = F.expr(f"avg(int(distance <= {stretch!r}D * best))")
-        reached = found.join(F.broadcast(truth), ["id", "place"]).agg(close).first()[0]
-        if reached >= coverage:
-            return found
-        if trees >= MAX_TREES:
-            log.warning("%d trees cover only %.3f of the audited neighbours", trees, reached)
-            return found
-        trees *= 2
+    vectors = measure(vectors.select("id", "features"))
+    exact = NeighbourIndex(vectors.frame.withColumnRenamed("id", "neighbour_id"), k + 1)
+    audited = checkpoint(vectors.frame.orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS))
+    truth = _best_others(exact.search(audited), k).selectExpr("id", "place", "distance AS best")
+    truth = F.broadcast(checkpoint(truth))
+    close = F.expr(f"coalesce(avg(int(distance <= {stretch!r}D * best)), 1)")
+    copies = vectors.frame.withColumn("space", F.explode(F.lit(list(range(_TREES_AT_ONCE)))))
+    points, found = copies.withColumnRenamed("id", "neighbour_id"), []
+    # A cell is at least about half full.
+    for seed in range(-(-2 * vectors.rows // (_TREES_AT_ONCE * cell_size))):
+        trees = NeighbourIndex(points, k + 1, spaces=_TREES_AT_ONCE, cell_size=cell_size, seed=seed)
+        candidates = reduce(lambda a, b: a.unionByName(b), found, trees.search_own_cell(copies))
+        best = materialize(_best_others(candidates, k))
+        release(*found)
+        if best.join(truth, ["id", "place"]).agg(close).first()[0] >= coverage:
+            return best
+        found = [best]
+    release(*found)
+    return _best_others(exact.search(vectors.frame), k)
 
 
 def _best_others(candidates: DataFrame, k: int) -> DataFrame:

@@ -20,8 +20,10 @@ class KdTree:
     fewer than ``min_size``. The axis is drawn among the widest, so equal sets get different trees.
     """
 
-    def __init__(self, point_sets: Sequence[np.ndarray], leaf_size: int, min_size: int):
-        random = np.random.default_rng(0)
+    def __init__(
+        self, point_sets: Sequence[np.ndarray], leaf_size: int, min_size: int, seed: int = 0
+    ):
+        random = np.random.default_rng(seed)
         nodes = []
         pending = deque((points, {}) for points in point_sets)
         while pending:

@@ -1,25 +1,12 @@
-"""Small models of labelled samples: cluster centres and a Gaussian classifier."""
+"""Cluster centres of labelled samples."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.functions.literals import double_array
-from fourmill.functions.numeric import dot_product, euclidean_distance, row_sum_squares
+from fourmill.functions.numeric import euclidean_distance
 from fourmill.operators.vectors.classify import split_by_label
 from fourmill.sources.scratch import checkpoint
-from fourmill.sources.store import Dataset, Store
-from fourmill.sources.tables import small_table
-
-CLASSES = Dataset(
-    "classes", "label string, bias double, mean array<double>, whitening array<array<double>>"
-)
-
-# The classifier keeps this many of the most frequent labels, which bounds its size.
-MAX_CLASSES = 256
-
-# A class's covariance is blended with the pooled one as if that were seen this many times.
-_POOLED_WEIGHT = 20
 
 
 def _mean(width: int) -> Column:
@@ -61,49 +48,3 @@ def cluster_from_labels(
             break
         centres = moved
     return assign(centres).drop("features")
-
-
-def train_gaussian(labelled: DataFrame, width: int, model_dir: str) -> None:
-    """Fit one Gaussian per label (quadratic discriminant analysis) in one pass and save it."""
-    entries = (
-        f"covar_pop(features[{min(i, j)}], features[{max(i, j)}])"
-        for i in range(width)
-        for j in range(width)
-    )
-    covariance = F.expr(f"array({', '.join(entries)}) AS covariance")
-    classes = (
-        labelled.groupBy("label")
-        .agg(F.count("*").alias("n"), _mean(width), covariance)
-        .orderBy(F.desc("n"), "label")
-        .take(MAX_CLASSES)
-    )
-    total = sum(row.n for row in classes)
-    scatters = [row.n * np.reshape(row.covariance, (width, width)) for row in classes]
-    pooled = sum(scatters, np.zeros((width, width))) / max(total, 1)
-    # Keeps the covariance invertible when a feature is constant or repeats another.
-    pooled += np.diag(np.where(pooled.diagonal() > 0, pooled.diagonal() * 1e-3, 1e-9))
-    model = []
-    for row, scatter in zip(classes, scatters):
-        root = np.linalg.cholesky((scatter + _POOLED_WEIGHT * pooled) / (row.n + _POOLED_WEIGHT))
-        bias = np.log(row.n / total) - np.log(root.diagonal()).sum()
-        model.append((row.label, float(bias), row.mean, np.linalg.inv(root).tolist()))
-    spark = labelled.sparkSession
-    with Store(spark, model_dir).change() as change:
-        change.replace(CLASSES, small_table(spark, model, CLASSES.schema))
-
-
-def predict_gaussian(samples: DataFrame, model_dir: str) -> DataFrame:
-    """Add the most likely label as ``predicted``. An empty model gives no rows."""
-    classes = sorted(Store(samples.sparkSession, model_dir).read(CLASSES).collect())
-    if not classes:
-        return samples.selectExpr("*", "string(NULL) AS predicted").where("false")
-    labels, biases, means, whitenings = map(list, zip(*classes))
-
-    def score(mean: Column, number: Column) -> Column:
-        offset = F.zip_with("features", mean, lambda x, centre: x - centre)
-        white = F.transform(double_array(whitenings)[number], lambda row: dot_product(row, offset))
-        likelihood = double_array(biases)[number] - row_sum_squares(white) / 2
-        return F.struct(likelihood, F.lit(labels)[number].alias("label"))
-
-    likeliest = F.array_max(F.transform(double_array(means), score))
-    return samples.withColumn("predicted", likeliest["label"])

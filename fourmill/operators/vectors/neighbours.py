@@ -42,25 +42,30 @@ class NeighbourIndex:
         tiebreak: Sequence[str] = ("neighbour_id",),
         spaces: int = 1,
         cell_size: int | None = None,
+        seed: int = 0,
     ):
         self.k, self.tiebreak = k, list(tiebreak)
         # Of equal vectors only the first k can be anyone's neighbours. Leaving out the others is
         # exact, and keeps a mass of copies, which no plane could split, from filling one cell.
         candidates = first_k_per_group(_in_space(points), ["space", "features"], tiebreak, k)
-        self.cells = Cells(candidates.drop("place"), spaces, k, cell_size)
+        self.cells = Cells(candidates.drop("place"), spaces, k, cell_size, seed)
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, vote: str | None = None) -> DataFrame:
         """The ``k`` nearest points of each query, with their ``distance`` and ``place``.
 
         Queries have a unique ``id``. Each first searches its own cell. The distance to its k-th
         neighbour there bounds the search, and it is then sent to just those other cells that come
         within that distance. Only such border queries have results to merge.
+
+        With ``vote``, a column of the points, a query stays at home once more than half of its
+        ``k`` places are certain to have one value there. The rest may then be too far away.
         """
         schema = self._schema(queries)
         if not self.cells.has_borders:
             return self._match(self._at_home(queries), schema)
         with_routes = StructType([*schema, *StructType.fromDDL(_ROUTES)])
-        found = checkpoint(self._match(self._at_home(queries), with_routes, self.cells.tree))
+        located = checkpoint(self._at_home(queries))
+        found = checkpoint(self._match(located, with_routes, self.cells.tree, vote=vote))
         probes = found.selectExpr(
             *_carried(queries.schema).names,
             "features",
@@ -90,11 +95,12 @@ class NeighbourIndex:
         schema: StructType,
         tree: KdTree | None = None,
         search_limit: int | None = None,
+        vote: str | None = None,
     ) -> DataFrame:
         k, tiebreak = self.k, self.tiebreak
 
         def task(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return _nearest_in_cell(queries, points, k, tiebreak, tree, search_limit)
+            return _nearest_in_cell(queries, points, k, tiebreak, tree, search_limit, vote)
 
         return self.cells.match(probes, task, schema)
 
@@ -132,6 +138,7 @@ def _nearest_in_cell(
     tiebreak: list[str],
     tree: KdTree | None,
     search_limit: int | None,
+    vote: str | None,
 ) -> pa.Table:
     """One row per probe and neighbour.
 
@@ -148,8 +155,15 @@ def _nearest_in_cell(
     if tree is not None:
         # A cell holds at least k points unless it is its space's only one.
         farthest = np.searchsorted(rows, np.arange(len(queries)), side="right") - 1
-        near, cells = tree.touched(queries, distance[farthest], probes["space"].to_numpy())
-        away = cells != probes["cell"][0].as_py()
+        spaces, home = probes["space"].to_numpy(), probes["cell"][0].as_py()
+        near, cells = tree.touched(queries, distance[farthest], spaces)
+        away = cells != home
+        if vote is not None:
+            radii = distance[farthest]
+            deciding = _deciding_votes(rows, columns[vote], k)
+            radii[rows[deciding]] = distance[deciding]
+            unsure, reached = tree.touched(queries, radii, spaces)
+            away &= np.isin(near, unsure[reached != home])
         travelling = farthest[near[away]]
         staying = ~np.isin(np.arange(len(rows)), travelling)
         columns["at_border"] = np.isin(rows, near[away])
@@ -158,6 +172,14 @@ def _nearest_in_cell(
     return pa.table(columns)
 
 
+def _deciding_votes(rows: np.ndarray, votes: pa.ChunkedArray, k: int) -> np.ndarray:
+    """Among neighbours in order of query and distance, those that complete a majority of ``k``."""
+    codes = votes.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    ballots = rows * len(rows) + codes
+    order = np.argsort(ballots, kind="stable")
+    return order[places(ballots[order]) == k // 2 + 1]
+
+
 def _count_in_cell(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
     if not probes.num_rows or not points.num_rows:
         return pa.table({})

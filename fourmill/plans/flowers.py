@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fourmill.functions.numeric import all_finite
 from fourmill.jobs.catalog import FLOWER_FEATURES
 from fourmill.operators import voting
-from fourmill.operators.vectors import classify, models, repair, scaling
+from fourmill.operators.vectors import classify, density, models, prototypes, repair, scaling
 from fourmill.operators.vectors.forest import approximate_neighbours
 from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
@@ -77,7 +77,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A species for every unlabelled flower in one pass, by neighbours from its own cell."""
+    """A species for every unlabelled flower, searching only until its vote is decided."""
     return _named(classify.knn_classify(_flowers(spark, data_dir), exact=False).drop("votes"))
 
 
@@ -126,6 +126,11 @@ def flower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(models.cluster_from_labels(_scaled(spark, data_dir), WIDTH))
 
 
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of flowers of any shape and number, with scattered ones left out as noise."""
+    return _named(density.density_clusters(_scaled(spark, data_dir)))
+
+
 def species_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -133,9 +138,10 @@ def species_classifier(
     flowers = _flowers(spark, data_dir).withColumn("label", F.expr("nullif(label, '')"))
     trains = F.expr("label IS NOT NULL AND id % 5 != 0")
     model_dir = output_path(spark, output_dir)
-    models.train_gaussian(flowers.where(trains), WIDTH, model_dir)
-    predictions = models.predict_gaussian(flowers.where(~trains), model_dir)
-    return predictions.selectExpr("id AS flower_id", "predicted", "predicted = label AS correct")
+    prototypes.train_prototypes(flowers.where(trains), WIDTH, model_dir)
+    predictions = prototypes.predict_by_prototypes(flowers.where(~trains), model_dir)
+    judged = predictions.join(flowers, "id")
+    return judged.selectExpr("id AS flower_id", "predicted", "predicted = label AS correct")
 
 
 def stream_classify_flowers(

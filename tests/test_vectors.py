@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.vectors import classify, repair
 from fourmill.operators.vectors.blocks import Block
+from fourmill.operators.vectors.density import density_clusters
 from fourmill.operators.vectors.forest import approximate_neighbours
 from fourmill.operators.vectors.neighbours import NeighbourIndex, count_within
 from fourmill.plans import flowers, flowers_sql
-from fourmill.settings import POINTS_PER_CELL, configured
+from fourmill.settings import POINTS_PER_CELL, ROWS_PER_TASK, configured
 from fourmill.sources.store import Store
 from fourmill.sources.tables import small_table
 from tests.support import assert_matches_sql, assert_rows, query, rows, write_tables
@@ -130,13 +131,11 @@ def test_scaling_sets_unusable_flowers_aside(spark, odd_tables, tmp_path):
     assert_matches_sql(scaled.union(set_aside), odd_tables, "SELECT flower_id FROM flowers")
 
 
-def test_own_cell_votes_agree_with_exact_ones(spark, medium_tables):
+@pytest.mark.parametrize("cell_size", [60, 400])
+def test_votes_that_stop_early_are_exact_whatever_the_cells(spark, medium_tables, cell_size):
     exact = rows(query(medium_tables, flowers_sql.ELECTED_SPECIES))
-    with configured(spark, {POINTS_PER_CELL.key: 400}):
-        found = dict(rows(flowers.approx_knn_classify(spark, medium_tables)))
-    wrong = [votes for flower_id, species, votes in exact if found.pop(flower_id) != species]
-    assert not found and len(wrong) <= 0.2 * len(exact)
-    assert sum(votes >= 12 for votes in wrong) <= 1
+    with configured(spark, {POINTS_PER_CELL.key: cell_size}):
+        assert rows(flowers.approx_knn_classify(spark, medium_tables)) == [row[:2] for row in exact]
 
 
 def assert_near_neighbours(found, ids, points):
@@ -158,6 +157,21 @@ def test_approximate_neighbours_reach_their_target_and_repeat(spark):
     assert rows(approximate_neighbours(table.repartition(3), cell_size=150)) == found
 
 
+def test_exact_search_takes_over_from_trees_that_miss_their_target(spark):
+    points = np.random.default_rng(6).normal(size=(300, 32))
+    found = rows(approximate_neighbours(as_table(spark, points), 15, 1.0, 1.0, cell_size=100))
+    truth = np.sort(all_distances(points, points))[:, 1:16]
+    assert [row[3] for row in found] == truth.ravel().tolist()
+
+
+def test_nearest_embeddings_of_a_table_of_many_cells(spark, tmp_path):
+    points = np.random.default_rng(7).normal(size=(4500, 64)).astype(np.float32).astype(float)
+    tables = write_tables(tmp_path, embeddings=[(*row, None) for row in enumerate(points.tolist())])
+    found = rows(flowers.approx_nearest_embeddings(spark, tables).where("vec_id < 300"))
+    truth = np.sort(all_distances(points[:300], points))[:, 1:16]
+    assert np.mean(np.reshape([row[3] for row in found], (-1, 15)) <= 1.1 * truth) >= 0.9
+
+
 def test_nearest_embeddings(spark, small_tables):
     ids, vectors = zip(*rows(query(small_tables, "SELECT vec_id, embedding FROM embeddings")))
     found = rows(flowers.approx_nearest_embeddings(spark, small_tables))
@@ -198,12 +212,30 @@ def test_clusters(spark, request, tables):
     assert_rows(flowers.flower_clusters(spark, data_dir), expected)
 
 
-def test_the_small_model_is_nearly_as_good_as_neighbours(spark, medium_tables):
-    ids, points, species = scaled_flowers(medium_tables)
+def clumps(species_count, clump_count, size):
+    dice = np.random.default_rng(8)
+    centres = dice.uniform(0, 100, (clump_count, 4))
+    clump = np.arange(size) // 5 % clump_count
+    points = centres[clump] + dice.normal(size=(size, 4))
+    return [(n, p, f"s{clump[n] % species_count}") for n, p in enumerate(points.tolist())]
+
+
+@pytest.mark.parametrize("kind", ["as given", "an outlier", "two clumps each", "400 species"])
+def test_the_small_model_is_nearly_as_good_as_neighbours(spark, medium_tables, tmp_path, kind):
+    usual = rows(query(medium_tables, "FROM flowers"))
+    (commonest, _), *_ = Counter(row[2] for row in usual).most_common()
+    samples = {
+        "as given": usual,
+        "an outlier": [*usual, (-1, [9999.0] * 4, commonest)],
+        "two clumps each": clumps(3, 6, 1800),
+        "400 species": clumps(400, 400, 8000),
+    }
+    tables = write_tables(tmp_path, flowers=samples[kind])
+    ids, points, species = scaled_flowers(tables)
     trains, held_out = (species != "") & (ids % 5 != 0), (species != "") & (ids % 5 == 0)
     nearest = np.argsort(all_distances(points[held_out], points[trains]), kind="stable")[:, :15]
     voted = [max(row, key=lambda s: (row.count(s), s)) for row in species[trains][nearest].tolist()]
-    found = rows(flowers.species_classifier(spark, medium_tables))
+    found = rows(flowers.species_classifier(spark, tables))
     assert [row[0] for row in found] == ids[~trains].tolist()
     accuracy = np.mean([correct for *_, correct in found if correct is not None])
     assert accuracy >= np.mean(voted == species[held_out]) - 0.05
@@ -214,3 +246,26 @@ def test_the_small_model_copes_with_single_and_constant_samples(spark, tmp_path)
     samples = [(1, low, "a"), (2, high, "b"), (5, low, "secret"), (6, high, ""), (7, None, None)]
     found = flowers.species_classifier(spark, write_tables(tmp_path, flowers=samples))
     assert rows(found) == [(5, "a", False), (6, "b", None)]
+
+
+@pytest.mark.parametrize("limits", [{}, {POINTS_PER_CELL.key: 40, ROWS_PER_TASK.key: 200}])
+def test_density_clusters(spark, limits):
+    dice = np.random.default_rng(3)
+    points = (dice.normal(size=(600, 2)) + 5 * dice.integers(0, 3, (600, 2))).round(1)
+    points[:60] = points[0]
+    apart = all_distances(points, points)
+    reaches = np.sort(apart)[:, 15]
+    radius = np.sort(reaches)[299]
+    core, names = reaches <= radius, np.arange(600)
+    to_cores = np.where(core & (apart <= radius), apart, np.inf)
+    for _ in range(50):
+        names = np.where(np.isfinite(to_cores), names, 600).min(axis=1)
+    clusters = np.where(np.isfinite(to_cores).any(axis=1), names[to_cores.argmin(axis=1)], None)
+    with configured(spark, limits):
+        found = density_clusters(as_table(spark, points))
+        assert_rows(found, zip(range(600), clusters.tolist(), core.tolist()))
+    assert len(set(clusters)) > 3
+
+
+def test_too_few_points_have_no_density_clusters(spark):
+    assert density_clusters(as_table(spark, np.eye(15))).collect() == []
