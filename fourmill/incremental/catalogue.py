@@ -48,7 +48,7 @@ def merge_changes(store: Store, movies: DataFrame, changes: DataFrame) -> None:
     """
     if CATALOGUE.name not in store.parts:
         with store.change() as change:
-            change.replace(CATALOGUE, _original_versions(movies))
+            change.replace(CATALOGUE, original_versions(movies))
     apply_deliveries(store, changes, lambda change, rows, _: change.add({CATALOGUE: rows}))
     store.compact(CATALOGUE)
 
@@ -79,14 +79,15 @@ def refresh_keywords(
 
     if not store.version:
         with store.change() as change:
-            change.replace(CATALOGUE, _original_versions(movies))
+            change.replace(CATALOGUE, original_versions(movies))
             change.add({COUNTS: keywords(movies.withColumn("occurrences", F.lit(1)))})
     elif COUNTS.name not in store.parts:
         raise ValueError(f"{store.path} was started without keyword counts")
     apply_deliveries(store, changes, apply)
 
 
-def _original_versions(movies: DataFrame) -> DataFrame:
+def original_versions(movies: DataFrame) -> DataFrame:
+    """The movies as changes without an id or time, which are older than all others."""
     return movies.selectExpr(
         "*", "false AS removed", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"
     )

@@ -1,92 +1,88 @@
-"""Topics of short texts, by the biterm topic model of Yan, Guo, Lan and Cheng.
+"""Topics of short texts, by Gibbs sampling of a mixture of unigrams (Yin and Wang, KDD 2014).
 
-A title has too few words to reveal a mix of topics, so the model explains which words occur
-together across all titles instead. Spark counts that once for the commonest words. Fitting topics
-to the resulting matrix, whose size is fixed, needs no further pass over the texts. A last pass
-gives every text its topic and counts all words, common or not, per topic.
+A title has too few words for a mix of topics, so each text has one. A pass counts every word by
+topic, then lets every text draw its topic anew from the counts of all the others. The counts are a
+table like any other, so no word and no text is left out, however large the vocabulary.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.operators.arrays import lists_by_row
-from fourmill.operators.cooccurrence import Groups
-from fourmill.operators.text.keywords import count_terms
+from fourmill.functions.literals import double_array
+from fourmill.operators.skew import join_lookup, measure
 from fourmill.operators.text.statistics import distinctive_terms
-from fourmill.sources.scratch import checkpoint_observing
-
-MAX_MODEL_WORDS = 1000
+from fourmill.sources.scratch import checkpoint_observing, materialize, release
 
-_SMOOTHING = 0.1
+_SMOOTHING = 0.3
 
-# Pair weights are whole numbers of this unit, so that their sums don't depend on order.
-_UNIT = 10_000
+# One text in this many sits a pass out. If all moved at once, they would herd into the small topics.
+_RESTING = 4
 
 
-def learn_topics(
-    texts: DataFrame, topics: int = 10, k: int = 10, iterations: int = 150
-) -> DataFrame:
+def learn_topics(texts: DataFrame, topics: int = 10, k: int = 10, passes: int = 24) -> DataFrame:
     """``topic_no, place, word, occurrences, score``: the ``k`` words that mark each topic most.
 
     ``texts`` has the array ``keywords``. Topics are numbered from the largest.
     """
-    texts, found = checkpoint_observing(
-        texts.selectExpr("array_distinct(keywords) AS words"), count=F.count("*")
-    )
-    # A small collection supports only a small model.
-    size = min(MAX_MODEL_WORDS, 5 * topics + 4 * math.isqrt(found["count"]))
-    counts = count_terms(texts.selectExpr("explode(words) AS word"), [])
-    vocabulary = counts.orderBy(F.desc("occurrences"), "word").limit(size).toArrow()["word"]
+    words = assign_topics(texts, topics, passes).selectExpr("*", "explode(words) AS word")
+    counts = words.groupBy("topic_no", "word").agg(F.sum("copies").alias("occurrences"))
+    return distinctive_terms(counts, "topic_no", k)
 
-    @F.arrow_udf("array<int>")
-    def model_words(words: pa.Array) -> pa.Array:
-        codes = pc.index_in(pc.list_flatten(words), vocabulary)
-        rows = pc.list_parent_indices(words).filter(codes.is_valid())
-        return lists_by_row(rows.to_numpy(), codes.drop_null().to_numpy(), len(words))
 
-    coded = texts.withColumn("codes", model_words("words"))
-    shares, word_probabilities = _fit(_pair_weights(coded, len(vocabulary)), topics, iterations)
+def assign_topics(texts: DataFrame, topics: int = 10, passes: int = 24) -> DataFrame:
+    """``words, copies, topic_no`` for each distinct set of keywords that is not empty.
 
-    @F.arrow_udf("int")
-    def likeliest_topic(codes: pa.Array) -> pa.Array:
-        scores = np.tile(np.log(shares), (len(codes), 1))
-        evidence = np.log(word_probabilities)[pc.list_flatten(codes).to_numpy()]
-        np.add.at(scores, pc.list_parent_indices(codes).to_numpy(), evidence)
-        unknown = pc.list_value_length(codes).to_numpy() == 0
-        return pa.array(scores.argmax(axis=1) + 1, pa.int32(), mask=unknown)
-
-    assigned = coded.withColumn("topic_no", likeliest_topic.asNondeterministic()("codes"))
-    words = assigned.where("topic_no IS NOT NULL").selectExpr("topic_no", "explode(words) AS word")
-    return distinctive_terms(count_terms(words, ["topic_no"]), "topic_no", k)
+    A set teaches once, however many ``copies`` it has, so no title can claim a topic for itself.
+    The draws come from hashes and the counts are whole numbers, so reruns agree.
+    """
+    sizes = F.array(*(_sum_in(topic, "size(words)") for topic in range(topics)))
+    state, totals = checkpoint_observing(
+        texts.where("size(keywords) > 0")
+        .groupBy(F.expr("sort_array(array_distinct(keywords)) AS words"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("topic", F.expr(f"pmod(hash(words), {topics})")),
+        materialize,
+        sizes=sizes,
+    )
+    for number in range(1, passes + 1):
+        # Chance counts for less and less, and the last pass takes the likeliest topic.
+        redrawn = _redraw(state, totals["sizes"], number, temperature=1 - number / passes)
+        spent, (state, totals) = state, checkpoint_observing(redrawn, materialize, sizes=sizes)
+        release(spent)
+    by_size = sorted(range(topics), key=lambda topic: -totals["sizes"][topic])
+    topic_no = F.array_position(F.lit(by_size), F.col("topic")).cast("int")
+    return state.select("words", "copies", topic_no.alias("topic_no"))
 
 
-def _pair_weights(coded: DataFrame, size: int) -> np.ndarray:
-    """How often two model words share a text. A word weighs the same in long and short texts."""
-    blocks = (
-        coded.groupBy(F.sort_array("codes").alias("members"))
-        .count()
-        .withColumn("weight", F.expr(f"count * ({_UNIT} div greatest(size(members) - 1, 1))"))
-        .selectExpr("xxhash64(members) AS group", "1 AS chunk_no", "members", "weight")
-    )
-    pairs = Groups.from_blocks(blocks).pairs().groupBy("a", "b").sum("weight").toArrow()
-    a, b, weight = (column.to_numpy() for column in pairs.columns)
-    weights = np.zeros((size, size))
-    weights[a, b] = weights[b, a] = weight / _UNIT
-    return weights
+def _sum_in(topic: int, amount: str) -> Column:
+    return F.expr(f"coalesce(sum(if(topic = {topic}, {amount}, 0)), 0) AS n{topic}")
 
 
-def _fit(weights: np.ndarray, topics: int, iterations: int) -> tuple[np.ndarray, np.ndarray]:
-    """Topic shares, descending, and word probabilities per topic, by expectation-maximisation."""
-    noise = np.random.default_rng(0).uniform(0.9, 1.1, (len(weights), topics))
-    expected = noise * weights.sum(axis=1, keepdims=True) + _SMOOTHING
-    for _ in range(iterations):
-        joint, conditional = expected / expected.sum(), expected / expected.sum(axis=0)
-        expected = joint * (weights / (joint @ conditional.T) @ conditional) + _SMOOTHING
-    totals = expected.sum(axis=0) + _SMOOTHING
-    order = np.argsort(-totals, kind="stable")
-    return totals[order] / totals.sum(), (expected / totals)[:, order]
+def _redraw(state: DataFrame, sizes: list[int], seed: int, temperature: float) -> DataFrame:
+    topics = range(len(sizes))
+    postings = state.withColumn("text", F.monotonically_increasing_id()).selectExpr(
+        "text", "copies", "topic", "explode(words) AS word"
+    )
+    counts = measure(postings.groupBy("word").agg(*(_sum_in(t, "1") for t in topics)))
+    evidence = (f"sum(ln(n{t} - int(topic = {t}) + {_SMOOTHING}D))" for t in topics)
+    others = "sizes[t] - if(topic = t, size(words), 0)"
+    uniform = "(pmod(xxhash64(words, t, draw), 1000000007) + 0.5D) / 1000000007"
+    # The greatest of log-probabilities with Gumbel noise is a draw from those probabilities.
+    score = f"fit - size(words) * ln({others}) - temperature * ln(-ln({uniform}))"
+    drawn = f"array_max(transform(fits, (fit, t) -> ({score}, t))).t"
+    rests = f"pmod(hash(words, draw), {_RESTING}) = 0"
+    return (
+        join_lookup(postings, counts, "word")
+        .groupBy("text", "copies", "topic")
+        .agg(
+            F.expr("sort_array(collect_list(word)) AS words"),
+            F.expr(f"array({', '.join(evidence)}) AS fits"),
+        )
+        .select(
+            "*",
+            double_array([size + _SMOOTHING * counts.rows for size in sizes]).alias("sizes"),
+            F.lit(seed).alias("draw"),
+            F.lit(temperature).alias("temperature"),
+        )
+        .selectExpr("words", "copies", f"if({rests}, topic, {drawn}) AS topic")
+    )

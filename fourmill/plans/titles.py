@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fourmill.functions.fields import split_fields
 from fourmill.functions.text import release_year
-from fourmill.incremental import catalogue
+from fourmill.incremental import catalogue, history
 from fourmill.operators.lists import sorted_chunks
-from fourmill.operators.text import keywords, naive_bayes, statistics
+from fourmill.operators.text import keywords, naive_bayes, search, statistics
 from fourmill.operators.text.similar_sets import suggest_labels
 from fourmill.operators.text.topics import learn_topics
 from fourmill.plans.outputs import open_output, output_path, publish
@@ -26,6 +26,9 @@ NO_GENRE = "(no genres listed)"
 KEYWORD_INDEX = Dataset("keyword_index", "word string, chunk_no int, movie_ids array<bigint>")
 IDS_PER_CHUNK = 100_000
 
+SEARCH_INDEX = Dataset("search_index", search.INDEX_SCHEMA)
+MATCHES = Dataset("matches", "query_title string, place int, movie_id bigint, score double")
+
 
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
@@ -129,6 +132,22 @@ def keyword_index(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def search_titles_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a search index of the catalogue, and the ten best matches of every incoming title."""
+    index = search.build_index(_movie_keywords(spark, data_dir).withColumnRenamed("movie_id", "id"))
+    store = publish(open_output(spark, output_dir), {SEARCH_INDEX: index})
+    incoming = read_table(spark, data_dir, "movie_changes").select("title").dropna().distinct()
+    incoming = incoming.withColumns(
+        {"query": F.monotonically_increasing_id(), "query_title": F.col("title")}
+    )
+    queries = checkpoint(keywords.with_keywords(incoming, "title", _stop_words(spark, data_dir)))
+    matches = search.best_matches(queries.select("query", "keywords"), store.read(SEARCH_INDEX))
+    matches = matches.join(queries, "query").withColumnRenamed("id", "movie_id")
+    return publish(store, {MATCHES: matches}).read(MATCHES)
+
+
 def genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two genres are given to the same movie, against how often either is given."""
     movies = read_table(spark, data_dir, "movies")
@@ -186,6 +205,14 @@ def merge_movie_changes(
     return catalogue.current_movies(store)
 
 
+def movie_history_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a stored history of every version of every movie, delivery by delivery."""
+    movies, changes = (read_table(spark, data_dir, name) for name in ("movies", "movie_changes"))
+    return history.update_history(open_output(spark, output_dir), movies, changes)
+
+
 def refresh_top_keywords(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

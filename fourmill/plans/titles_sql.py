@@ -168,3 +168,38 @@ _WINDOWED_TITLES = """
   FROM (SELECT DISTINCT * FROM movie_changes) WHERE NOT removed"""
 
 TRENDING_KEYWORDS = f"WITH {keywords(_WINDOWED_TITLES)} {top_ten('keywords', 'window_start')}"
+
+_TITLES_AND_QUERIES = """
+  SELECT movie_id, NULL AS query_title, title AS text FROM movies
+  UNION SELECT NULL, title, title FROM movie_changes"""
+
+TITLE_MATCHES = f"""
+WITH {keywords(_TITLES_AND_QUERIES)},
+postings AS (
+  SELECT movie_id, word, count(*)::DOUBLE AS f, sum(count(*)) OVER (PARTITION BY movie_id) AS size,
+         count(*) OVER (PARTITION BY word) AS n
+  FROM keywords WHERE movie_id IS NOT NULL GROUP BY movie_id, word),
+totals AS (SELECT count(DISTINCT movie_id) AS texts, sum(f) / texts AS mean FROM postings),
+scores AS (
+  SELECT query_title, movie_id, sum(
+    ln(1 + (texts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean))) score
+  FROM (SELECT DISTINCT query_title, word FROM keywords WHERE movie_id IS NULL)
+  JOIN postings USING (word), totals GROUP BY ALL)
+SELECT query_title, row_number() OVER (
+    PARTITION BY query_title ORDER BY round(score, 6) DESC, movie_id)::INTEGER AS place,
+  movie_id, score
+FROM scores QUALIFY place <= 10"""
+
+MOVIE_HISTORY = """
+WITH log AS (
+  SELECT movie_id, title, genres, removed, change_id, changed_at FROM movie_changes
+  UNION SELECT movie_id, title, genres, false, NULL, NULL FROM movies),
+effective AS (
+  SELECT *, if(removed, NULL, [title, genres]) AS state FROM log
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (
+    PARTITION BY movie_id ORDER BY changed_at NULLS FIRST, change_id))
+SELECT movie_id, (count_if(NOT removed) OVER in_order)::INTEGER AS version_no, title, genres,
+       change_id, changed_at AS valid_from, lead(changed_at) OVER in_order AS valid_to
+FROM effective
+WINDOW in_order AS (PARTITION BY movie_id ORDER BY changed_at NULLS FIRST, change_id)
+QUALIFY NOT removed"""

@@ -1,5 +1,8 @@
 """Stored tables under stops, repeats and deliveries that come in separate runs."""
 
+import random
+from datetime import datetime
+
 import pytest
 
 from fourmill.incremental import catalogue, inlinks
@@ -7,13 +10,14 @@ from fourmill.incremental.matrices import INVALID_EDITS, MATRICES, merge_edits
 from fourmill.plans import links, links_sql, matrices, matrices_sql, titles, titles_sql
 from fourmill.sources.store import Store
 from fourmill.sources.tables import read_table
-from tests.support import Stop, assert_matches_sql, rows, snapshot, stopping_at_commit
+from tests.support import Stop, assert_matches_sql, rows, snapshot, stopping_at_commit, write_tables
 
 
 @pytest.mark.parametrize(
     ("plan", "sql"),
     [
         (titles.merge_movie_changes, titles_sql.MERGED_CATALOGUE),
+        (titles.movie_history_job, titles_sql.MOVIE_HISTORY),
         (titles.refresh_top_keywords, titles_sql.TOP_KEYWORDS_BY_DELIVERY),
         (links.merge_link_deliveries, links_sql.MERGED_INLINKS),
         (matrices.merge_matrix_edits, matrices_sql.MATRIX_DRIFT),
@@ -43,6 +47,17 @@ def test_a_delivery_writes_only_what_it_changes(spark, odd_tables, tmp_path):
     assert spark.read.parquet(store.folders(catalogue.CATALOGUE.name)[-1]).count() == 2
 
 
+def test_the_history_of_a_hot_movie_under_late_changes(spark, tmp_path, tiny_limits):
+    chance = random.Random(1)
+    changes = [
+        (n, n % 4 // 3, chance.choice(["a", None]), None, chance.random() < 0.2)
+        + (datetime(2025, 3, chance.randint(3, 9)), chance.randint(1, 2))
+        for n in range(160)
+    ]
+    tables = write_tables(tmp_path, movies=[(0, "a", None)], movie_changes=changes + changes[:9])
+    assert_matches_sql(titles.movie_history_job(spark, tables), tables, titles_sql.MOVIE_HISTORY)
+
+
 def test_links_without_an_end_are_set_aside(spark, odd_tables, tmp_path):
     store = Store(spark, tmp_path)
     inlinks.merge_links(store, read_table(spark, odd_tables, "links"))

@@ -1,6 +1,9 @@
 """Every plan whose result SQL can state, against that SQL."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fourmill.cli import PLANS
 from fourmill.plans import (
@@ -36,6 +39,8 @@ STATED_IN_SQL = {
     titles.decade_top_keywords: titles_sql.DECADE_TOP_KEYWORDS,
     titles.keyword_pairs: titles_sql.KEYWORD_PAIRS,
     titles.keyword_index: titles_sql.KEYWORD_INDEX,
+    titles.search_titles_job: titles_sql.TITLE_MATCHES,
+    titles.movie_history_job: titles_sql.MOVIE_HISTORY,
     titles.genre_overlap: titles_sql.GENRE_OVERLAP,
     titles.genre_similarity: titles_sql.GENRE_SIMILARITY,
     titles.knn_genre_from_title: titles_sql.GENRE_FROM_SIMILAR_TITLES,
@@ -80,14 +85,25 @@ STATED_IN_SQL = {
 }
 
 
+def scalable(df):
+    """Check the plan of a result, or of a step that is stored on the way to one."""
+    steps = df._jdf.queryExecution().executedPlan().toString()
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in steps
+    return df
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("plan", STATED_IN_SQL)
 def test_plan_matches_its_sql(spark, request, plan, tables):
     data_dir = request.getfixturevalue(tables)
-    result = plan(spark, data_dir)
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    with (
+        mock.patch.object(DataFrame, "checkpoint", lambda df: checkpoint(scalable(df))),
+        mock.patch.object(DataFrame, "write", property(lambda df: write(scalable(df)))),
+    ):
+        result = scalable(plan(spark, data_dir))
     assert_matches_sql(result, data_dir, STATED_IN_SQL[plan])
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
 
 
 @pytest.mark.parametrize("plan", PLANS.values())

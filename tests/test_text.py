@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 from fourmill.operators.text import keywords, naive_bayes
 from fourmill.operators.text.similar_sets import most_similar_sets
 from fourmill.operators.text.statistics import frequent_terms
-from fourmill.operators.text.topics import learn_topics
+from fourmill.operators.text.topics import assign_topics, learn_topics
 from fourmill.plans import titles, titles_sql
 from fourmill.settings import MEMBERS_PER_BLOCK, configured
 from fourmill.sources.tables import small_table
@@ -20,6 +21,7 @@ from tests.support import assert_matches_sql, assert_rows, query, rows, write_ta
     [
         (titles.title_keywords, titles_sql.TITLE_KEYWORDS),
         (titles.genre_similarity, titles_sql.GENRE_SIMILARITY),
+        (titles.search_titles_job, titles_sql.TITLE_MATCHES),
         (titles.keyword_pairs, titles_sql.KEYWORD_PAIRS),
         (titles.knn_genre_from_title, titles_sql.GENRE_FROM_SIMILAR_TITLES),
     ],
@@ -36,9 +38,8 @@ def test_input_columns_may_be_named_like_the_results(spark):
     assert rows(counts) == [("a", "moon", 2, 1), ("a", "red", 4, 1)]
 
 
-@pytest.mark.parametrize(("vocabulary", "masked"), [(17, 3), (100, 63), (3000, 0)])
-def test_most_similar_sets_against_brute_force(spark, monkeypatch, vocabulary, masked):
-    monkeypatch.setattr("fourmill.operators.text.similar_sets.MAX_MASKED_WORDS", masked)
+@pytest.mark.parametrize("vocabulary", [17, 46, 3000], ids=["all common", "some", "none"])
+def test_most_similar_sets_against_brute_force(spark, vocabulary):
     chance, words = random.Random(3), [f"w{n}" for n in range(vocabulary)]
     sizes = [chance.choice([0, 1, 2, 3, 3, 4, 5, 8, 9, 16, 17]) for _ in range(400)]
     sets = [(n, sorted(chance.sample(words, size))) for n, size in enumerate(sizes)]
@@ -57,6 +58,20 @@ def test_most_similar_sets_against_brute_force(spark, monkeypatch, vocabulary, m
     assert_rows(found, expected)
 
 
+def test_search_is_exact_for_rare_and_common_words_in_short_and_long_titles(spark, tmp_path):
+    chance = random.Random(9)
+    words = [a + b for a in "bcdfg" for b in "aeiouy"]
+
+    def title():
+        weights = [1 / place for place in range(1, len(words) + 1)]
+        return " ".join(chance.choices(words, weights, k=chance.choice([1, 2, 2, 3, 4, 6, 25])))
+
+    movies = [(movie_id, title(), None) for movie_id in range(900)]
+    changes = [(n, n, title(), None, False, datetime(2025, 3, 3), 1) for n in range(120)]
+    tables = write_tables(tmp_path, movies=movies, movie_changes=changes)
+    assert_matches_sql(titles.search_titles_job(spark, tables), tables, titles_sql.TITLE_MATCHES)
+
+
 def test_long_sets_that_all_share_their_common_words_cost_linear_work(spark):
     words = "array_append(split('a b c d e f g h i j', ' '), concat('z', id)) AS words"
     sets = spark.range(40_000).selectExpr("id", words)
@@ -131,6 +146,20 @@ def test_planted_topics_are_recovered_in_any_row_order(spark):
     assert_rows(learn_topics(table.repartition(3), topics=3), learnt)
 
 
+def test_every_text_counts_and_a_topic_of_rare_words_is_found(spark):
+    chance = random.Random(4)
+    themes = [("sea", 510, 40), ("war", 510, 40), ("rare", 600, 24)]
+    texts = []
+    for theme, size, uses in themes:
+        for _ in range(uses):
+            words = chance.sample([f"{theme}{n}" for n in range(size)], size)
+            texts += [words[start : start + 10] for start in range(0, size, 10)]
+    assigned = rows(assign_topics(small_table(spark, zip(texts), "keywords array<string>"), 3))
+    assert sum(copies for _, copies, _ in assigned) == len(texts)
+    by_theme = Counter((words[0].rstrip("0123456789"), topic) for words, _, topic in assigned)
+    assert by_theme["rare", 3] > 0.95 * 1440 and by_theme["sea", 3] + by_theme["war", 3] < 100
+
+
 def test_title_topics_lists_ten_words_for_each_of_ten_topics(spark, small_tables):
     places = titles.title_topics(spark, small_tables).select("topic_no", "place")
     assert rows(places) == [(topic, place) for topic in range(1, 11) for place in range(1, 11)]
