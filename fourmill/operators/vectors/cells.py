@@ -93,11 +93,14 @@ class Cells:
         shards = -(-counts // min(largest, max(per_core, _SMALLEST_USEFUL_SHARD)))
         # Shards are numbered through all cells, so that they can be dealt out to tasks in turn.
         layout = {"cell": load["cell"], "_first": np.cumsum(shards) - shards, "_shards": shards}
-        layout = F.broadcast(spark.createDataFrame(pa.table(layout)))
         width = partitions_for(spark, int(shards.sum()), 1)
 
         def grouped(df: DataFrame, offsets: str) -> GroupedData:
-            placed = df.join(layout, "cell").withColumn("_offset", F.expr(offsets))
+            if len(self.tree.axis) > 1:
+                placed = df.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "cell")
+            else:
+                placed = df.selectExpr("*", "0 AS _first", f"{max(shards.sum(), 1)} AS _shards")
+            placed = placed.withColumn("_offset", F.expr(offsets))
             sharded = placed.selectExpr(*df.columns, "int(_first + _offset) AS shard")
             # Fresh column identities keep the two sides apart when they share an ancestor.
             return sharded.toDF(*sharded.columns).repartitionById(width, "shard").groupBy("shard")

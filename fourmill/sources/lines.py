@@ -43,14 +43,13 @@ class Archive:
             .option("maxRecordsPerFile", 0)
             .text(root)
         )
-        return (
-            spark.read.schema("value string, a string, b string, c string")
-            .text(root)
-            .selectExpr(
-                r"if(startswith(value, '\u001B'), substr(value, 2), value) AS value",
-                "string(unhex(replace(a || b || c, 'x'))) AS file_name",
-                "_metadata",
-            )
+        text = spark.read.text(root)
+        # Without any file there are no folder columns.
+        spelt = " || ".join(text.columns[1:]) or "''"
+        return text.selectExpr(
+            r"if(startswith(value, '\u001B'), substr(value, 2), value) AS value",
+            f"string(unhex(replace({spelt}, 'x'))) AS file_name",
+            "_metadata",
         )
 
 
