@@ -15,7 +15,7 @@ from fourmill.sources.scratch import checkpoint_observing, materialize, release
 
 _SMOOTHING = 0.3
 
-# One text in this many sits a pass out. If all moved at once, they would herd into the small topics.
+# One text in this many sits a pass out. If all moved at once, they would herd into small topics.
 _RESTING = 4
 
 
