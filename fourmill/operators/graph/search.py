@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
 from fourmill.operators.graph.contraction import Contraction
-from fourmill.operators.graph.islands import split_off_small_islands
 from fourmill.operators.graph.model import Channel, Graph, join_ends, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.skew import join_lookup, measure
@@ -42,7 +41,7 @@ def search(edges: DataFrame, starts: list[int]) -> DataFrame:
     """``id, hops`` for the pages that can be reached from ``starts``, at any distance.
 
     A pass per level covers the bulk of a web graph. When the search starts to crawl along chains,
-    the small islands ahead of it are finished in tasks and the large ones are contracted.
+    they are contracted, unless so few edges are left that one task can finish them.
     """
     reached = small_table(edges.sparkSession, [(start, 0) for start in starts], remainder.REACHED)
     # The frontier travels with the edges ahead of it, as edges from a page to itself.
@@ -58,12 +57,11 @@ def search(edges: DataFrame, starts: list[int]) -> DataFrame:
         left = measure(ahead.select("src", "dst").union(markers), materialize)
         release(edges)
         edges = left.frame
-        if crawling or left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
-            small, large = split_off_small_islands(left)
-            ends = small.groupBy("piece").applyInArrow(remainder.finish_search, remainder.REACHED)
-            if large is not None:
-                ends = ends.union(_along_chains(large.frame))
+        if left.rows <= ROWS_PER_TASK.of(edges.sparkSession):
+            ends = edges.groupBy().applyInArrow(remainder.finish_search, remainder.REACHED)
             return reached.union(_deeper(ends, depth))
+        if crawling:
+            return reached.union(_deeper(_along_chains(edges), depth))
 
 
 def _deeper(found: DataFrame, depth: int) -> DataFrame:
