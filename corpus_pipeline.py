@@ -6,6 +6,8 @@ whatever their names. In every stage a text of any length is read whole, an empt
 empty, and rows without an id are dropped. From the second stage on, rows that share an id are one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fourmill.llm import plans
@@ -14,6 +16,7 @@ from fourmill.llm.decontamination import find_overlaps
 from fourmill.llm.exact_duplicates import group_exact_duplicates
 from fourmill.llm.near_duplicates import group_near_duplicates
 from fourmill.operators.skew import compact, join_lookup
+from fourmill.session import get_session
 from fourmill.sources.scratch import materialize, release
 
 
@@ -77,3 +80,11 @@ def _distinct(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = compact(dropped.select("doc_id").distinct())
     return join_lookup(_distinct(docs), ids, "doc_id", "left_anti").select(*_names(docs))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
