@@ -70,6 +70,7 @@ def _targets(
 
     Sources fill up in the order of their capacity per weight. Supposing that those before a given
     one are full yields a number of words per weight, and the largest such number is the true one.
+    The windows here see one row per source.
     """
     weights = weights.groupBy(F.expr(_SOURCE_KEY)).agg(F.sum("weight").alias("weight"))
     sources = (

@@ -32,6 +32,9 @@ IDENTITY_TERMS = (
 # The start of a word is a feature besides the word, which lets its inflections share a weight.
 _STEM_CHARS = 5
 
+# Among a whole vocabulary, some words lean this many standard errors towards label 1 by chance.
+_LEAST_EXCESS = 4.5
+
 _SWEEPS = 200
 _TOLERANCE = 1e-3
 
@@ -64,16 +67,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
+    shrinkage: float = 0.02,
     max_labelled: int = 20_000,
     n_features: int = 512,
 ) -> ToxicityModel:
     """Learn from at most ``max_labelled`` texts that ``labels`` (``doc_id, label``) marks.
 
     Each text gets a counterfactual twin with its identity terms swapped. The loss is the logistic
-    loss, plus ``pairing`` times the squared change in logit between twins, plus ``sparsity`` times
-    the absolute weights. Spark picks the ``n_features`` words and stems that lean most towards
-    label 1, so the matrix fitted locally has at most ``max_labelled`` by ``n_features`` cells.
+    loss, plus ``pairing`` times the squared change in logit between twins, plus an elastic net of
+    strength ``shrinkage``. Spark picks up to ``n_features`` words and stems that clearly lean
+    towards label 1, so the matrix fitted locally is at most ``max_labelled`` by ``n_features``.
 
     Labels other than 0 and 1, null ones and those without a document are ignored, and of a
     document's several labels the greatest counts. Without a toxic example, every text scores 0.
@@ -91,7 +94,7 @@ def fit_toxicity_model(
         "array_except(twin, original) AS gained",
     ).toArrow()
     release(examples)
-    weights, bias = _descend(table.sort_by("doc_id"), len(vocabulary), pairing, sparsity)
+    weights, bias = _descend(table.sort_by("doc_id"), len(vocabulary), pairing, shrinkage)
     return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], bias)
 
 
@@ -119,13 +122,13 @@ def _telling_features(examples: DataFrame, prior: float, count: int) -> np.ndarr
         features = _features(batch["text"]).distinct()
         return [batch["label"], Ragged(features.values.view(np.int64), features.offsets).to_arrow()]
 
-    excess = (F.avg("label") - prior) * F.sqrt(F.count("*"))
+    excess = (F.avg("label") - prior) * F.sqrt(F.count("*") / (prior * (1 - prior)))
     best = (
         map_texts(examples, present, "label double, features array<bigint>")
         .select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(excess.alias("excess"))
-        .where("excess > 0")
+        .where(F.col("excess") > _LEAST_EXCESS)
         .orderBy(F.desc("excess"), "feature")
         .take(count)
     )
@@ -164,7 +167,7 @@ def _encode(vocabulary: np.ndarray, swap: _Swap, batch: pa.RecordBatch) -> list:
 
 
 def _descend(
-    table: pa.Table, n_features: int, pairing: float, sparsity: float
+    table: pa.Table, n_features: int, pairing: float, shrinkage: float
 ) -> tuple[np.ndarray, float]:
     """Minimise the loss one weight at a time, by damped Newton steps."""
     labels = table["label"].to_numpy()
@@ -175,11 +178,12 @@ def _descend(
         before = weights.copy()
         for feature, (rows, lost, gained) in enumerate(zip(*columns)):
             chances = _sigmoid(logits[rows] + bias)
-            slope = (chances - labels[rows]).sum()
+            slope = (chances - labels[rows]).sum() + shrinkage * weights[feature]
             slope += 2 * pairing * (gaps[lost].sum() - gaps[gained].sum())
-            curve = chances @ (1 - chances) + 2 * pairing * (len(lost) + len(gained)) + 0.1
+            curve = chances @ (1 - chances) + 2 * pairing * (len(lost) + len(gained))
+            curve += max(shrinkage, 0.1)
             free = weights[feature] - slope / curve
-            shrunk = np.sign(free) * max(abs(free) - sparsity / curve, 0)
+            shrunk = np.sign(free) * max(abs(free) - shrinkage / curve, 0)
             step = min(max(shrunk - weights[feature], -1), 1)
             weights[feature] += step
             logits[rows] += step
