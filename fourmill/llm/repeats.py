@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from fourmill.llm.corpus import limit_batch_bytes
 from fourmill.llm.tokens import Ragged, changes, mix, ranges, raw_bytes
-from fourmill.settings import Limit, shuffle_partitions
+from fourmill.settings import Limit, partitions_for
 from fourmill.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,7 +67,9 @@ def _search(df: DataFrame, read: Reader, expected: int, later_only: bool) -> Dat
     spark = df.sparkSession
     limit_batch_bytes(spark)
     size = HASHES_PER_BUCKET.of(spark)
-    search = _Search(max(expected // size, 2 * shuffle_partitions(spark)), size, later_only)
+    # Smaller buckets occupy idle cores, but tiny ones would leave nothing to pack.
+    buckets = max(expected // size, partitions_for(spark, 8 * expected, size))
+    search = _Search(buckets, size, later_only)
     return (
         df.mapInArrow(lambda batches: search.scatter(read(batches)), _PACKED)
         .groupBy("bucket")
