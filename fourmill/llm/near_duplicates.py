@@ -12,7 +12,7 @@ from fourmill.llm.corpus import one_row_per_id
 from fourmill.llm.linking import Similarity, describe, shared_bands, similar_groups
 from fourmill.llm.set_sketch import JointEstimate, sketch
 from fourmill.llm.tokens import Ragged, Words, shingles
-from fourmill.operators.skew import compact
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
 
@@ -67,8 +67,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilari
     """
     docs = one_row_per_id(docs, "text").withColumnRenamed("doc_id", "id")
     sketches = compact(describe(docs, similarity))
-    colliding = compact(shared_bands(sketches, similarity).select("id")).frame
-    candidates = compact(docs.join(colliding, "id")).frame
+    colliding = compact(shared_bands(sketches, similarity).select("id"))
+    candidates = compact(join_lookup(docs, colliding, "id")).frame
     groups = sketches.frame.join(similar_groups(candidates, similarity), "id", "left").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
@@ -76,5 +76,5 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = WordSimilari
         "coalesce(component, id) = id AS kept",
     )
     groups = compact(groups).frame
-    release(sketches.frame, colliding, candidates)
+    release(sketches.frame, colliding.frame, candidates)
     return groups
