@@ -1,5 +1,6 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus, by MinHash."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -12,14 +13,19 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import map_texts, one_row_per_id, slices
 from fourmill.llm.linking import Similarity, similar_groups
-from fourmill.llm.repeats import Occurrences, positions_in, repeated_places
-from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
+from fourmill.llm.repeats import Occurrences, positions_in, resembling_places
+from fourmill.llm.tokens import Ragged, code_points, mix, odd_constants, shingles, strings
 from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
+# Unrelated lines share bands by chance, the more often the larger the corpus. One bit from each of
+# 64 MinHash values travels with a band and exposes that, at this risk for a pair at the threshold.
+_SKETCH_BITS = 64
+_SKETCH_RISK = 1e-4
+
 
 @dataclass(frozen=True)
 class LineSimilarity(Similarity):
@@ -77,7 +83,8 @@ def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarit
     docs = one_row_per_id(docs, "text")
     n_lines = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
     read = partial(_band_occurrences, similarity)
-    colliding = compact(repeated_places(docs, read, n_lines * similarity.bands)).frame
+    colliding = resembling_places(docs, read, n_lines * similarity.bands, _tolerance(similarity))
+    colliding = compact(colliding).frame
     candidates = map_texts(
         join_lookup(docs, compact(_numbered(colliding)), "doc_id"),
         _listed_lines,
@@ -111,6 +118,19 @@ def _lines(batch: pa.RecordBatch) -> Ragged:
     return Ragged.of(lists.flatten(), lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _tolerance(similarity: Similarity) -> int:
+    """In how many bits the sketches of two lines at the threshold may differ."""
+    bits = min(_SKETCH_BITS, similarity.bands * similarity.rows)
+    flip = (1 - similarity.threshold) / 2
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_RISK))
+
+
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    bits = mix(signatures[:, :_SKETCH_BITS].astype(np.uint64)) >> 63
+    return (bits << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1)
+
+
 def _band_occurrences(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Occurrences]:
@@ -120,9 +140,10 @@ def _band_occurrences(
         for part in slices(lines.values):
             sizes, signatures = similarity.summarise(lines.values[part])
             filled = np.flatnonzero(sizes)
-            keys = similarity.band_keys(signatures[filled])
+            keys = similarity.band_keys(signatures[filled]).ravel()
+            sketches = np.repeat(_sketches(signatures)[filled], similarity.bands)
             line = np.repeat(part.start + filled, similarity.bands)
-            yield Occurrences(ids[line], numbers[line], keys.ravel())
+            yield Occurrences(ids[line], numbers[line], np.column_stack([keys, sketches]))
 
 
 def _listed_lines(batch: pa.RecordBatch) -> list:

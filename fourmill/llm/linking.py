@@ -112,15 +112,15 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     Ids must be unique, and every text must have a shingle.
     """
     originals = items.groupBy("text").agg(F.min("id").alias("id"))
-    described = compact(describe(originals, similarity, keep_text=True))
-    texts, members = described.frame, _band_members(described, similarity)
+    texts = compact(describe(originals, similarity, keep_text=True))
+    members = _band_members(texts, similarity)
     groups = union_find(_link(_around_pivots(members), texts, similarity))
     meetings = _around_largest_groups(members, groups)
-    if not meetings.isEmpty():
+    if meetings.rows:
         groups = union_find(groups.union(_link(meetings, texts, similarity)))
     digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
-    by_text = compact(_with_component(texts.select("id", digest), groups).drop("id"))
-    release(texts, members, meetings, groups)
+    by_text = compact(_with_component(texts.frame.select("id", digest), groups).drop("id"))
+    release(texts.frame, members, meetings.frame, groups)
     return join_lookup(items.select("*", digest).drop("text"), by_text, "digest").drop("digest")
 
 
@@ -167,7 +167,7 @@ def _shingle_occurrences(
         yield Occurrences(batch["id"].to_numpy()[sets.rows], sets.places, sets.values)
 
 
-def _around_pivots(members: DataFrame) -> DataFrame:
+def _around_pivots(members: DataFrame) -> Measured:
     """A meeting for each pivot, in which it visits the texts that have no better pivot.
 
     Of equally central pivots, the better one is that of more of the text's bands.
@@ -177,10 +177,10 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     best = choices.groupBy("id", "size").agg(better)
     both = "inline(array(struct(id, size), struct(pivot.id AS id, pivot.size AS size)))"
     meetings = best.selectExpr("pivot.id AS meeting", both).distinct()
-    return compact(meetings.selectExpr("*", "id AS component", "id = meeting AS visitor")).frame
+    return compact(meetings.selectExpr("*", "id AS component", "id = meeting AS visitor"))
 
 
-def _around_largest_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _around_largest_groups(members: DataFrame, groups: DataFrame) -> Measured:
     """A meeting for each group that leads a divided band, which the other texts visit."""
     members = compact(_with_component(members.drop("pivot"), groups)).frame
     leader = F.expr("min(struct(-count, component)).component").alias("meeting")
@@ -188,33 +188,38 @@ def _around_largest_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     divided = bands.agg(leader, F.count("*").alias("groups")).where("groups > 1").drop("groups")
     divided = compact(divided)
     meetings = join_lookup(members, divided, "band").drop("band").distinct()
-    meetings = compact(meetings.selectExpr("*", "component != meeting AS visitor")).frame
+    meetings = compact(meetings.selectExpr("*", "component != meeting AS visitor"))
     release(members, divided.frame)
     return meetings
 
 
-def _link(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(meetings: Measured, texts: Measured, similarity: Similarity) -> DataFrame:
     """Links between components, from comparing each meeting's visitors with all its texts.
 
     A large meeting is a grid of tiles: every text fills one column, and a visitor also one row.
     """
-    block = SHINGLES_PER_BLOCK.of(texts.sparkSession)
-    load = (F.col("size") + _SHINGLES_PER_ROW) / block
-    grids = meetings.groupBy("meeting").agg(
-        F.ceil(F.sum(F.least(load, F.lit(1)))).alias("columns"),
-        F.ceil(F.sum(F.when(F.col("visitor"), F.least(load, F.lit(1))))).alias("rows"),
+    block = SHINGLES_PER_BLOCK.of(texts.frame.sparkSession)
+    load = F.least((F.col("size") + _SHINGLES_PER_ROW) / block, F.lit(1))
+    grids = meetings.frame.groupBy("meeting").agg(
+        F.ceil(F.sum(load)).alias("columns"),
+        F.ceil(F.sum(F.when(F.col("visitor"), load))).alias("rows"),
     )
     cells = """array_union(
         transform(sequence(0L, rows - 1), r -> r * columns + pmod(xxhash64(id), columns)),
         IF(visitor,
            transform(sequence(0L, columns - 1), c -> pmod(xxhash64(id, 1), rows) * columns + c),
            array()))"""
-    return (
-        join_lookup(meetings, compact(grids.where("columns > 1")), "meeting", "left")
+    seats = compact(
+        join_lookup(meetings.frame, compact(grids.where("columns > 1")), "meeting", "left")
         .fillna(1, ["columns", "rows"])
-        .join(texts.drop("size"), "id")
         .withColumn("cell", F.explode(F.expr(cells)))
-        .selectExpr("xxhash64(meeting, cell) AS tile", "visitor", "component", "bands", "text")
+        .selectExpr("id", "xxhash64(meeting, cell) AS tile", "visitor", "component")
+    )
+    # In a shuffle the seats are the skewed side, since one visitor may have very many.
+    facts, lookup = (texts.frame, seats) if seats.fits_broadcast else (seats.frame, texts)
+    return (
+        join_lookup(facts, lookup, "id")
+        .drop("id", "size")
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("visitor"))
         .mapInArrow(partial(_link_tiles, similarity), "id bigint, component bigint")

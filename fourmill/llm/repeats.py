@@ -1,12 +1,15 @@
 """Which of a corpus's hashes occur more than once, when there are too many for a row each.
 
 Tasks pack fixed-width records into one binary cell per hash bucket, so Spark shuffles a few large
-rows. A task settles the repeats that it sees itself and sends each hash once, so a hash that
-fills a third of the corpus costs its bucket no more than one record per packed batch.
+rows. A task settles the repeats that it sees itself and sends on only what others need, so a hash
+that fills a third of the corpus costs its bucket a few records per packed batch.
+
+A retried task must see its rows in the same order, as it does when it reads or joins stored tables.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fourmill.llm.corpus import limit_batch_bytes
-from fourmill.llm.tokens import Ragged, changes, mix, ranges, raw_bytes
+from fourmill.llm.tokens import Ragged, changes, covered, mix, ranges, raw_bytes
 from fourmill.settings import Limit, partitions_for
 from fourmill.shipping import ship_with_tasks
 
@@ -25,8 +28,11 @@ HASHES_PER_BUCKET = Limit("spark.fourmill.hashesPerBucket", 500_000)
 
 _PACKED = "bucket bigint, records binary"
 _PLACE = np.dtype([("id", np.int64), ("place", np.int32)])
-_SCREENED = np.dtype([*_PLACE.descr, ("key", np.uint32)])
-_IDENTIFIED = np.dtype([*_SCREENED.descr, ("check", np.uint64)])
+_SHORT = np.dtype([*_PLACE.descr, ("key", np.uint32)])
+_LONG = np.dtype([*_SHORT.descr, ("check", np.uint64)])
+
+# The sketches of up to this many occurrences of a hash are compared with each other.
+_LARGEST_SCREENED = 32
 
 
 class Occurrences(NamedTuple):
@@ -39,6 +45,9 @@ class Occurrences(NamedTuple):
 
 Reader = Callable[[Iterable[pa.RecordBatch]], Iterable[Occurrences]]
 
+# From ids and hash columns to two masks: what other tasks must hear of, and what is a repeat.
+_Rule = Callable[..., tuple[np.ndarray, np.ndarray]]
+
 
 def repeated_places(df: DataFrame, read: Reader, expected: int) -> DataFrame:
     """The places whose hash occurs more than once, and about one in ten thousand of the others.
@@ -46,7 +55,7 @@ def repeated_places(df: DataFrame, read: Reader, expected: int) -> DataFrame:
     ``read`` turns a task's batches into occurrences, of which there are about ``expected`` in
     all. The result has ``id, starts, lengths, n_places``: the runs of such places of each id.
     """
-    return _search(df, read, expected, later_only=False)
+    return _search(df, read, expected, _SHORT, _any_repeats)
 
 
 def places_seen_earlier(df: DataFrame, read: Reader, expected: int) -> DataFrame:
@@ -54,7 +63,15 @@ def places_seen_earlier(df: DataFrame, read: Reader, expected: int) -> DataFrame
 
     Where one id has the same hashes in several places, at least one of them is returned.
     """
-    return _search(df, read, expected, later_only=True)
+    return _search(df, read, expected, _LONG, _later_repeats)
+
+
+def resembling_places(df: DataFrame, read: Reader, expected: int, distance: int) -> DataFrame:
+    """Like ``repeated_places``, for hashes that each come with a sketch of 64 bits.
+
+    A repeat counts if the two sketches differ in at most ``distance`` bits, or the hash is common.
+    """
+    return _search(df, read, expected, _LONG, partial(_close_repeats, distance))
 
 
 def positions_in(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
@@ -63,13 +80,13 @@ def positions_in(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
     return ranges(offsets[starts.rows] + starts.values, lengths.values)
 
 
-def _search(df: DataFrame, read: Reader, expected: int, later_only: bool) -> DataFrame:
+def _search(df: DataFrame, read: Reader, expected: int, layout: np.dtype, rule: _Rule) -> DataFrame:
     spark = df.sparkSession
     limit_batch_bytes(spark)
     size = HASHES_PER_BUCKET.of(spark)
     # Smaller buckets occupy idle cores, but tiny ones would leave nothing to pack.
     buckets = max(expected // size, partitions_for(spark, 8 * expected, size))
-    search = _Search(buckets, size, later_only)
+    search = _Search(buckets, size, layout, rule)
     return (
         df.mapInArrow(lambda batches: search.scatter(read(batches)), _PACKED)
         .groupBy("bucket")
@@ -85,42 +102,66 @@ class _Search:
 
     buckets: int
     batch_size: int
-    later_only: bool
+    layout: np.dtype
+    rule: _Rule
 
     def scatter(self, parts: Iterable[Occurrences]) -> Iterator[pa.RecordBatch]:
         for ids, places, hashes in _gathered(parts, self.batch_size):
-            key, *check = hashes.reshape(len(ids), -1).T
-            first, found = self._compare(ids, key, *check)
+            key, *check = np.ascontiguousarray(hashes.reshape(len(ids), -1).T)
+            sent, found = self.rule(ids, key, *check)
             yield self._found(ids[found], places[found])
-            columns = [column[first] for column in (ids, places, key.astype(np.uint32), *check)]
-            bucket = (key[first] >> 32) * self.buckets >> 32
-            yield _pack(bucket, columns, _IDENTIFIED if self.later_only else _SCREENED)
+            columns = [column[sent] for column in (ids, places, key.astype(np.uint32), *check)]
+            yield _pack((key[sent] >> 32) * self.buckets >> 32, columns, self.layout)
 
     def judge(self, bucket: pa.Table) -> pa.Table:
         if bucket["bucket"][0].as_py() < 0:
             return bucket
-        records = _unpack(bucket, _IDENTIFIED if self.later_only else _SCREENED)
+        records = _unpack(bucket, self.layout)
         ids, places, *keys = (records[name] for name in records.dtype.names)
-        _, found = self._compare(ids, *map(np.ascontiguousarray, keys))
+        _, found = self.rule(ids, *map(np.ascontiguousarray, keys))
         return pa.table(self._found(ids[found], places[found]))
 
-    def _compare(self, ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One position for each distinct key, and the positions that count as repeats."""
-        order = np.lexsort((ids, *keys)) if self.later_only else np.argsort(keys[0])
-        new = changes(*(key[order] for key in keys))
-        if self.later_only:
-            repeats = ids[order] > ids[order[new]][np.cumsum(new) - 1]
-        else:
-            repeats = ~(new & np.append(new[1:], True))
-        first = np.zeros(len(ids), bool)
-        first[order[new]] = True
-        return np.flatnonzero(first), np.sort(order[repeats])
-
     def _found(self, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         bucket = mix(ids.view(np.uint64)) % self.buckets
         return _pack(-1 - bucket.view(np.int64), [ids, places], _PLACE)
 
 
+def _any_repeats(ids: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(key)
+    new = changes(key[order])
+    return _unsorted(order, new), _unsorted(order, ~(new & np.append(new[1:], True)))
+
+
+def _later_repeats(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((ids, *keys))
+    new = changes(*(key[order] for key in keys))
+    return _unsorted(order, new), _unsorted(order, ids[order] > ids[order[new]][np.cumsum(new) - 1])
+
+
+def _close_repeats(
+    distance: int, ids: np.ndarray, key: np.ndarray, sketch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(key)
+    key, sketch = key[order], sketch[order]
+    close, surplus = np.zeros((2, len(key)), bool)
+    left = np.flatnonzero(key[:-1] == key[1:])
+    for gap in range(1, _LARGEST_SCREENED + 1):
+        near = left[np.bitwise_count(sketch[left] ^ sketch[left + gap]) <= distance]
+        close[near] = close[near + gap] = True
+        crowded, left = left, left[left + gap + 1 < len(key)]
+        left = left[key[left] == key[left + gap + 1]]
+    # Enough occurrences of a common hash travel on for their bucket to see that it is common.
+    surplus[left + _LARGEST_SCREENED + 1] = True
+    close |= covered(crowded, crowded + _LARGEST_SCREENED + 1, len(key))
+    return ~_unsorted(order, surplus), _unsorted(order, close)
+
+
+def _unsorted(order: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    restored = np.zeros(len(order), bool)
+    restored[order[flags]] = True
+    return restored
+
+
 def _gathered(parts: Iterable[Occurrences], size: int) -> Iterator[Occurrences]:
     waiting, count = [], 0
     for part in parts:
