@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ def sample_by_id(rows: DataFrame, limit: int, stratum: Column | None = None) ->
     ticket = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy(ticket, "doc_id"))
     return (
-        rows.join(counts, "_stratum")
+        join_lookup(rows, compact(counts), "_stratum")
         .where(ticket * F.col("_rows") < 2 * limit + 50)
         .withColumn("_place", place)
         .where(F.col("_place") <= limit)
