@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fourmill.llm.corpus import map_texts, one_row_per_id, slices
 from fourmill.llm.linking import Similarity, similar_groups
 from fourmill.llm.repeats import Occurrences, positions_in, resembling_places
-from fourmill.llm.tokens import Ragged, code_points, mix, odd_constants, shingles, strings
+from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
 from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import materialize, release
@@ -26,6 +26,9 @@ ship_with_tasks(__name__)
 _SKETCH_BITS = 64
 _SKETCH_RISK = 1e-4
 
+# Only sizes the hash buckets, which saves decoding every text to count its lines.
+_BYTES_PER_LINE = 200
+
 
 @dataclass(frozen=True)
 class LineSimilarity(Similarity):
@@ -81,7 +84,7 @@ def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarit
     columns are ignored, and rows that share an id count once.
     """
     docs = one_row_per_id(docs, "text")
-    n_lines = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
+    n_lines = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_LINE
     read = partial(_band_occurrences, similarity)
     colliding = resembling_places(docs, read, n_lines * similarity.bands, _tolerance(similarity))
     colliding = compact(colliding).frame
@@ -127,8 +130,10 @@ def _tolerance(similarity: Similarity) -> int:
 
 
 def _sketches(signatures: np.ndarray) -> np.ndarray:
-    bits = mix(signatures[:, :_SKETCH_BITS].astype(np.uint64)) >> 63
-    return (bits << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1)
+    # A minimum is odd and has leading zeros, but the bits between are random.
+    bits = np.zeros((len(signatures), _SKETCH_BITS), bool)
+    bits[:, : signatures.shape[1]] = signatures[:, :_SKETCH_BITS] & 16
+    return np.packbits(bits).view(np.uint64)
 
 
 def _band_occurrences(
