@@ -46,11 +46,16 @@ class LineSimilarity(Similarity):
         return shingles(self._characters(texts), self.width).distinct()
 
     def summarise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Works on 32-bit hashes, of which the processor multiplies many at once."""
-        characters, width = self._characters(texts), self.width
+        """Works on 32-bit hashes, of which the processor multiplies many at once.
+
+        A maximum is the minimum of the reversed order, so each permutation gives two values. They
+        lie half a signature apart, which leaves the values within a band independent.
+        """
+        characters, width, length = self._characters(texts), self.width, self.bands * self.rows
+        permutations = (self.bands + 1) // 2 * self.rows
         filled = np.flatnonzero(characters.lengths)
         starts, ends = characters.offsets[filled], characters.offsets[filled + 1]
-        factors = odd_constants(width + self.bands * self.rows).astype(np.uint32)
+        factors = odd_constants(width + permutations).astype(np.uint32)
         hashes = characters.values * factors[0]
         for offset in range(1, width):
             hashes[:-offset] += characters.values[offset:]
@@ -59,12 +64,13 @@ class LineSimilarity(Similarity):
         # A window that would run into the next line repeats the last whole one instead.
         hashes[ends[:, None] - np.arange(1, width)] = hashes[ends - width, None]
         hashes |= 1
-        minima = np.zeros((self.bands * self.rows, len(texts)), np.uint32)
-        for row, factor in zip(minima, factors[width:]):
+        values = np.zeros((2 * permutations, len(texts)), np.uint32)
+        for minima, maxima, factor in zip(values, values[permutations:], factors[width:]):
             # The hashes are random already, so an odd factor permutes them well enough.
             hashes *= factor
-            row[filled] = np.minimum.reduceat(hashes, starts)
-        return np.maximum(characters.lengths - width + 1, 0), minima.T
+            minima[filled] = np.minimum.reduceat(hashes, starts)
+            maxima[filled] = np.maximum.reduceat(hashes, starts)
+        return np.maximum(characters.lengths - width + 1, 0), values[:length].T
 
     def _characters(self, texts: pa.Array) -> Ragged:
         lines = (text.strip().lower() for text in strings(texts))
