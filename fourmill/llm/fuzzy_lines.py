@@ -16,6 +16,7 @@ from fourmill.llm.linking import Similarity, similar_groups
 from fourmill.llm.repeats import Occurrences, positions_in, resembling_places
 from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
 from fourmill.operators.skew import compact, join_lookup
+from fourmill.settings import configured
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import materialize, release
 
@@ -29,6 +30,12 @@ _SKETCH_RISK = 1e-4
 # Only sizes the hash buckets, which saves decoding every text to count its lines.
 _BYTES_PER_LINE = 200
 
+# Linking caches many narrow tables just to weigh them. They need no fixed width or compression.
+_BRIEF_CACHES = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
+
 
 @dataclass(frozen=True)
 class LineSimilarity(Similarity):
@@ -100,7 +107,8 @@ def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarit
         "id bigint, doc_id bigint, line_no bigint, text string",
     )
     candidates = materialize(candidates)
-    later = similar_groups(candidates, similarity).where("id != component")
+    with configured(docs.sparkSession, _BRIEF_CACHES):
+        later = similar_groups(candidates, similarity).where("id != component")
     removed = compact(later.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")))
     release(colliding, candidates)
     return map_texts(
