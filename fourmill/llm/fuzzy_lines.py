@@ -1,7 +1,7 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus, by MinHash."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fourmill.llm.corpus import map_texts, one_row_per_id, slices
 from fourmill.llm.linking import Similarity, similar_groups
 from fourmill.llm.repeats import Occurrences, positions_in, resembling_places
-from fourmill.llm.tokens import Ragged, code_points, odd_constants, shingles, strings
+from fourmill.llm.tokens import Ragged, changes, code_points, odd_constants, shingles, strings
 from fourmill.operators.skew import compact, join_lookup
 from fourmill.settings import configured
 from fourmill.shipping import ship_with_tasks
@@ -27,6 +27,9 @@ ship_with_tasks(__name__)
 _SKETCH_BITS = 64
 _SKETCH_RISK = 1e-4
 
+# A set's parity map has 2^4 words of 64 bits, enough to tell apart lines of 2,000 characters.
+_PARITY_WORD_BITS = 4
+
 # Only sizes the hash buckets, which saves decoding every text to count its lines.
 _BYTES_PER_LINE = 200
 
@@ -79,6 +82,24 @@ class LineSimilarity(Similarity):
             maxima[filled] = np.maximum.reduceat(hashes, starts)
         return np.maximum(characters.lengths - width + 1, 0), values[:length].T
 
+    def screen(self, sets: Ragged) -> Callable[[np.ndarray], np.ndarray]:
+        """Dismiss pairs whose parity maps differ too much, which never loses a link.
+
+        Each differing bit proves a shingle that only one of the two lines has. This spares the
+        exact comparison of the many unrelated lines whose band is made of common shingles.
+        """
+        maps, sizes = _parity_maps(sets), sets.lengths
+
+        def possible(pairs: np.ndarray) -> np.ndarray:
+            left, right = pairs.T
+            apart = np.bitwise_count(maps[left] ^ maps[right]).sum(axis=1, dtype=np.int64)
+            # The map of a very long line is saturated, and then the sizes prove more.
+            apart = np.maximum(apart, np.abs(sizes[left] - sizes[right]))
+            both = sizes[left] + sizes[right]
+            return pairs[self.reaches(both - apart, both + apart)]
+
+        return possible
+
     def _characters(self, texts: pa.Array) -> Ragged:
         lines = (text.strip().lower() for text in strings(texts))
         return code_points([line and line.ljust(self.width) for line in lines])
@@ -150,6 +171,16 @@ def _sketches(signatures: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def _parity_maps(sets: Ragged) -> np.ndarray:
+    """A bit map per set, in which each shingle flips one bit. The hashes must be sorted."""
+    maps = np.zeros((len(sets.lengths), 1 << _PARITY_WORD_BITS), np.uint64)
+    words = sets.rows << _PARITY_WORD_BITS
+    words |= (sets.values >> (64 - _PARITY_WORD_BITS)).view(np.int64)
+    starts = np.flatnonzero(changes(words))
+    maps.flat[words[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (sets.values & 63), starts)
+    return maps
+
+
 def _band_occurrences(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Occurrences]:

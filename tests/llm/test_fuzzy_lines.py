@@ -1,6 +1,8 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 
 from fourmill.llm.fuzzy_lines import LineSimilarity, remove_similar_lines
@@ -54,6 +56,22 @@ def test_bands_find_nearly_all_pairs_at_the_threshold():
     assert (whole == part).any(axis=1).mean() > 0.997
 
 
+def test_the_screen_keeps_every_link_and_dismisses_unrelated_lines():
+    lines = [
+        " ".join(changed(prose(length, length), *range(edits)))
+        for length in (2, 8, 20, 60, 2000)
+        for edits in range(min(length, 12))
+    ]
+    similarity, sets = LineSimilarity(), [shingle_set(line.lower(), 5) for line in lines]
+    pairs = list(combinations(range(len(lines)), 2))
+    screen = similarity.screen(similarity.shingle_sets(pa.array(lines)))
+    kept = set(map(tuple, screen(np.array(pairs)).tolist()))
+    jaccard = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    links = {pair for pair in pairs if jaccard[pair] >= Fraction(4, 5)}
+    assert links and links <= kept
+    assert min(jaccard[pair] for pair in kept) > 0.5
+
+
 def test_odd_rows(odd):
     assert_rows(remove_similar_lines(odd), brute_force(ODD_TEXTS))
 
