@@ -1,6 +1,8 @@
 """Moving between Arrow columns and NumPy arrays inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +40,19 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def runs_of(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with one value in an integer column, as a stream that is never gathered."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = batch[column].to_numpy()
+            starts = np.flatnonzero(values[1:] != values[:-1]) + 1
+            for start, end in pairwise([0, *starts.tolist(), len(values)]):
+                yield int(values[start]), batch[start:end]
+
+    for value, run in groupby(pieces(), itemgetter(0)):
+        yield value, map(itemgetter(1), run)
