@@ -1,8 +1,12 @@
-"""The corpus operators over the tables ``documents``, ``labels`` and ``benchmark`` of a folder."""
+"""The corpus operators over the tables of a folder, which ``SCHEMAS`` lists."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourmill.functions.literals import double_array
+from fourmill.llm.chat_audit import digest_conversations
+from fourmill.llm.chat_windows import format_conversations
+from fourmill.llm.collocations import mine_collocations, top_collocations
 from fourmill.llm.corpus import one_row_per_id
 from fourmill.llm.decontamination import flag_contaminated
 from fourmill.llm.exact_duplicates import group_exact_duplicates
@@ -13,11 +17,14 @@ from fourmill.llm.near_duplicates import group_near_duplicates
 from fourmill.llm.quality import QualityModel, fit_quality_model
 from fourmill.llm.substrings import remove_repeated_passages
 from fourmill.llm.toxicity import fit_toxicity_model
+from fourmill.llm.whitening import fit_whitening
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 # A classifier predicts label 1 from this score up.
@@ -104,6 +111,62 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(read(spark, data_dir, "documents"), in_fold(5, 0), score)
 
 
+def formatting_report(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows, and digest what those hold when read back."""
+    return digest_conversations(format_conversations(conversations))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened coordinates of each embedding, as a row each, with quality figures.
+
+    Entries are first stored as whole sixty-fourths above a million, and a vector with an entry
+    that no long can hold is dropped like one that is not finite.
+    """
+    fixed_point = "if(abs(c) < 1.44e17D, floor(64 * double(c)) + 1000000, NULL)"
+    vectors = read(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, c -> {fixed_point}) AS embedding"
+    )
+    model = fit_whitening(vectors, components=32)
+    vectors = vectors.where(model.accepts("embedding"))
+    whitened = vectors.select(
+        "vec_id", _deviation(vectors).alias("deviation"), model.whiten("embedding").alias("vector")
+    )
+    explained = double_array(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("vector")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, with the counts behind their scores."""
+    best = top_collocations(mine_collocations(read(spark, data_dir, "documents")), 2000)
+    return best.selectExpr(
+        *("group AS lang", "bigint(place) AS rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"),
+    )
+
+
+def _deviation(vectors: DataFrame) -> Column:
+    """The exact squared distance of a whole-number vector from the mean, times n squared.
+
+    It is null where no long can hold it.
+    """
+    cells = vectors.select(F.posexplode("embedding")).groupBy("pos")
+    totals = sorted(cells.agg(F.count("*"), F.sum(F.col("col").cast("decimal(28)"))).collect())
+    n = totals[0][1] if totals else 1
+    parts = [divmod(int(total), n) for _, _, total in totals] or [(0, 0)]
+    means = ", ".join(f"struct({whole}L AS whole, {rest}L AS rest)" for whole, rest in parts)
+    gap = f"try_subtract(try_multiply({n}L, try_subtract(x, mean.whole)), mean.rest)"
+    gaps = f"zip_with(embedding, array({means}), (x, mean) -> {gap})"
+    return F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+
+
 def _decisions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))

@@ -56,3 +56,39 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
     doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+LANGUAGE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+    )) AS phrase
+    FROM split, range(1, 6) sizes(size)),
+counts AS (SELECT lang, phrase, count(*) AS f FROM occurrences GROUP BY ALL),
+candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words
+    FROM counts WHERE f >= 100 AND contains(phrase, ' ')),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates inner_phrase
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = inner_phrase.lang AND longer.phrase != inner_phrase.phrase
+            AND longer.a >= inner_phrase.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || inner_phrase.phrase || ' '))),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, a, x.f AS l, y.f AS r, n,
+        (1000 * a::HUGEINT * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts x ON x.lang = cuts.lang AND x.phrase = array_to_string(words[:k], ' ')
+    JOIN counts y ON y.lang = cuts.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
