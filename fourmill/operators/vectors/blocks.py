@@ -12,11 +12,11 @@ _LEAF_SIZE = 192
 _QUERIES_AT_ONCE = 2048
 
 # Planes rule out next to nothing among wider vectors, so those meet in large matrix products.
-_PRUNABLE_WIDTH = 12
+PRUNABLE_WIDTH = 12
 _WIDE_LEAF_SIZE = 2048
 
 # Bounds the relative error of a squared distance that was found by a matrix product.
-_PRODUCT_ERROR = 1e-11
+PRODUCT_ERROR = 1e-11
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ class Block:
     def __init__(self, points: np.ndarray, min_leaf: int = 1, search_limit: int | None = None):
         self.points = points
         self.exact = search_limit is None or len(points) <= search_limit
-        usual_size = _LEAF_SIZE if points.shape[1] <= _PRUNABLE_WIDTH else _WIDE_LEAF_SIZE
+        usual_size = _LEAF_SIZE if points.shape[1] <= PRUNABLE_WIDTH else _WIDE_LEAF_SIZE
         leaf_size = usual_size if self.exact else search_limit
         self.tree = KdTree([points], max(leaf_size, 2 * min_leaf), min_leaf)
         self.members = dict(positions_by_value(self.tree.leaves(points)))
@@ -70,7 +70,7 @@ class Block:
             origin = self.points[members[0]]
             a, b = queries[rows] - origin, self.points[members] - origin
             a_squares, b_squares = (a * a).sum(axis=1, keepdims=True), (b * b).sum(axis=1)
-            margin = (a_squares + b_squares.max()) * _PRODUCT_ERROR
+            margin = (a_squares + b_squares.max()) * PRODUCT_ERROR
             upper = a @ (-2 * b.T) + b_squares + (a_squares + margin)
             best[rows] = np.partition(np.hstack([best[rows], upper]), k - 1)[:, :k]
             i, j = np.nonzero(~(upper > best[rows, -1:] + 2 * margin))

@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType
 
 from fourmill.functions.numeric import all_finite
 from fourmill.operators.ranking import nearest_k_per_group
+from fourmill.operators.vectors.blocks import PRUNABLE_WIDTH
+from fourmill.operators.vectors.grid import GridIndex
 from fourmill.operators.vectors.neighbours import NeighbourIndex, count_within
 from fourmill.operators.vectors.scaling import Bounds, minmax_scale
 from fourmill.operators.voting import count_votes, majority_vote
@@ -23,10 +25,14 @@ def split_by_label(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return samples.where(known), samples.where(~known).drop("label")
 
 
-def index_labelled(labelled: DataFrame, k: int) -> NeighbourIndex:
-    """An index of labelled samples whose ties go to the smaller id, then the smaller label."""
+def index_labelled(labelled: DataFrame, k: int, width: int = 0) -> NeighbourIndex | GridIndex:
+    """An index of labelled samples whose ties go to the smaller id, then the smaller label.
+
+    Given the ``width`` of the features, it is of the kind that suits them.
+    """
     points = labelled.selectExpr("id AS neighbour_id", "label", "features")
-    return NeighbourIndex(points, k, ["neighbour_id", "label"])
+    kind = GridIndex if width > PRUNABLE_WIDTH else NeighbourIndex
+    return kind(points, k, ["neighbour_id", "label"])
 
 
 def labelled_neighbours(samples: DataFrame, k: int = 15) -> DataFrame:
@@ -45,14 +51,16 @@ def knn_classify(samples: DataFrame, k: int = 15, digits: int = 4, exact: bool =
 
     The features are min-max scaled over all samples first, and must be finite. Unlabelled rows
     with one id pool their neighbours and get one answer. Without ``exact``, the search for a
-    row ends once its label is certain, and ``votes`` is an estimate.
+    row may end once its label is certain, and ``votes`` is an estimate.
     """
     usable = all_finite("features") & (F.size("features") > 0)
     checked = samples.where(F.assert_true(usable, "features must be finite numbers").isNull())
-    scaled = minmax_scale(samples, bounds=Bounds.of(checked), digits=digits)
+    bounds = Bounds.of(checked)
+    scaled = minmax_scale(samples, bounds=bounds, digits=digits)
     labelled, unlabelled = split_by_label(scaled.select("id", "features", "label"))
-    index = index_labelled(labelled, k)
-    neighbours = index.search(unlabelled, vote=None if exact else "label")
+    index = index_labelled(labelled, k, len(bounds.lows))
+    stops_early = not exact and isinstance(index, NeighbourIndex)
+    neighbours = index.search(unlabelled, "label") if stops_early else index.search(unlabelled)
     pooled = nearest_k_per_group(neighbours, ["id"], "distance", index.tiebreak, k)
     return elect(pooled).selectExpr("id", "label", "int(votes) AS votes")
 

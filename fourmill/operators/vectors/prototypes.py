@@ -1,18 +1,22 @@
-"""A small classifier: each label is a mixture of a few Gaussian prototypes.
+"""A small stand-in for the neighbour vote: a sample takes its nearest prototype's label.
 
-A label may have several clumps, and an outlier spoils one prototype at most. The model has a
-bounded number of rows per label and stays a table, so there may be any number of labels.
+Spark lets all training rows vote on a bounded number of examples, which corrects stray labels
+(Wilson's editing). Prototypes are then added wherever examples are misclassified or nearly so
+(after Hart's condensing). They gather along the borders between labels, however many clumps each
+label has, and their number has a fixed limit.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.functions.literals import double_array
-from fourmill.operators.arrays import to_lists, to_matrix
-from fourmill.operators.ranking import first_k_per_group
-from fourmill.operators.vectors.neighbours import NeighbourIndex
+from fourmill.operators.arrays import to_matrix
+from fourmill.operators.sampling import hash_sample
+from fourmill.operators.skew import measure
+from fourmill.operators.vectors.blocks import Block, distances
+from fourmill.operators.vectors.classify import index_labelled
+from fourmill.operators.vectors.scaling import Bounds, minmax_scale
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import checkpoint
 from fourmill.sources.store import Dataset, Store
@@ -20,91 +24,96 @@ from fourmill.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
-PROTOTYPES = Dataset(
-    "prototypes", "label string, weight double, centre array<double>, variances array<double>"
-)
-UNITS = Dataset("units", "units array<double>")
+PROTOTYPES = Dataset("prototypes", "id bigint, label string, features array<double>")
+BOUNDS = Dataset("bounds", "lows array<double>, highs array<double>")
 
-_POINTS_PER_PROTOTYPE = 16
-_REFINEMENTS = 10
-_CONSULTED = 16
+_DIGITS = 11
 
-# A prototype covers only a piece of its label. Widening it closes the gaps between the pieces.
-_WIDENING = 2.0
-_LEAST_VARIANCE = 1e-6
+# An example is doubtful unless its prototype is nearer than this share of the way to a rival's.
+_MARGIN = 0.8
+
+# Prototypes are added until at most this share of the examples is misclassified or doubtful.
+_TOLERATED = 0.01
 
 
 def train_prototypes(
-    labelled: DataFrame, width: int, model_dir: str, sampled_per_label: int = 1000
+    labelled: DataFrame,
+    bounds: Bounds,
+    model_dir: str,
+    k: int = 15,
+    max_examples: int = 100_000,
+    max_prototypes: int = 16_384,
 ) -> None:
-    """Cluster at most ``sampled_per_label`` samples of each label, and save the clusters.
+    """Save at most ``max_prototypes`` rows of ``id, features, label``, scaled to ``bounds``.
 
-    Features are measured in units of their 5% to 95% range, which outliers cannot stretch. The
-    prototypes of a label weigh as much together as it has samples in all.
+    They are chosen among at most ``max_examples`` rows. Each of those takes the commonest label of
+    its ``k`` nearest in the whole table, and keeps its own on a tie.
     """
-    order = [F.xxhash64("id"), "id"]
-    sample = checkpoint(first_k_per_group(labelled, ["label"], order, sampled_per_label))
-    spans = (F.percentile_approx(F.col("features")[i], [0.05, 0.95]) for i in range(width))
-    units = [(span and span[1] - span[0]) or 1.0 for span in sample.agg(*spans).first()]
-    clusters = sample.groupBy("label").applyInArrow(
-        lambda rows: _cluster(rows.sort_by("place"), units), PROTOTYPES.schema
+    spark = labelled.sparkSession
+    scaled = measure(minmax_scale(labelled, bounds=bounds, digits=_DIGITS))
+    examples = hash_sample(scaled, max_examples, "id").selectExpr("id", "features", "label AS own")
+    examples = checkpoint(examples)
+    voted = (
+        index_labelled(scaled.frame, k, len(bounds.lows))
+        .search(examples)
+        .groupBy("id", "own", "label")
+        .count()
+        .groupBy("id")
+        .agg(F.expr("max(struct(count, label = own, label)).label AS label"))
+        .join(examples.select("id", "features"), "id")
     )
-    weighted = clusters.join(labelled.groupBy("label").count(), "label")
-    with Store(labelled.sparkSession, model_dir).change() as change:
-        change.replace(PROTOTYPES, weighted.withColumn("weight", F.expr("weight * count")))
-        change.replace(UNITS, small_table(labelled.sparkSession, [(units,)], UNITS.schema))
+    table = voted.toArrow().sort_by("id").combine_chunks()
+    if table.num_rows:
+        labels = table["label"].chunk(0).dictionary_encode().indices.to_numpy()
+        table = table.take(condense(to_matrix(table["features"]), labels, max_prototypes))
+    with Store(spark, model_dir).change() as change:
+        change.replace(PROTOTYPES, spark.createDataFrame(table, voted.schema))
+        change.replace(BOUNDS, small_table(spark, [(bounds.lows, bounds.highs)], BOUNDS.schema))
 
 
 def predict_by_prototypes(samples: DataFrame, model_dir: str) -> DataFrame:
-    """``id, predicted``: the label with the greatest density among the nearest prototypes.
+    """Replace ``features`` by the ``predicted`` label. An empty model gives no rows."""
+    spark = samples.sparkSession
+    model = Store(spark, model_dir)
+    prototypes = model.read(PROTOTYPES).toArrow().sort_by("id")
+    if not prototypes.num_rows:
+        return samples.drop("features").withColumn("predicted", F.expr("string(NULL)")).limit(0)
+    block, labels = Block(to_matrix(prototypes["features"])), prototypes["label"].combine_chunks()
+
+    @F.arrow_udf("string")
+    def nearest_label(features: pa.Array) -> pa.Array:
+        return labels.take(block.nearest(to_matrix(features), np.full(len(features), np.inf), 1)[1])
+
+    bounds = Bounds(*map(tuple, model.read(BOUNDS).first()))
+    scaled = minmax_scale(samples, bounds=bounds, digits=_DIGITS)
+    return scaled.withColumn("predicted", nearest_label("features")).drop("features")
+
 
-    An empty model gives no rows.
+def condense(points: np.ndarray, labels: np.ndarray, budget: int) -> np.ndarray:
+    """The rows of at most ``budget`` points whose nearest one gives nearly every point its label.
+
+    In each step, the points of one label that one prototype serves badly get their most central one
+    as a further prototype. The largest such groups come first.
     """
-    model = Store(samples.sparkSession, model_dir)
-    units = double_array(model.read(UNITS).first().units)
-    points = samples.select("id", F.zip_with("features", units, lambda x, u: x / u).alias("point"))
-    prototypes = model.read(PROTOTYPES).withColumn("features", F.col("centre"))
-    index = NeighbourIndex(
-        prototypes.selectExpr("*", "-weight AS rarity", "hash(centre) AS lot"),
-        _CONSULTED,
-        tiebreak=["rarity", "label", "lot"],
-    )
-    misfit = """aggregate(
-        transform(variances, (v, i) -> pow(point[i] - centre[i], 2) / v + ln(v)),
-        0D, (total, term) -> total + term)"""
-    relative = F.exp(F.col("density") - F.max("density").over(Window.partitionBy("id")))
-    return (
-        index.search(points.withColumn("features", F.col("point")))
-        .selectExpr("id", "label", f"ln(weight) - {misfit} / 2 AS density")
-        .withColumn("density", relative)
-        .groupBy("id", "label")
-        .agg(F.expr("round(sum(density), 9) AS density"))
-        .groupBy("id")
-        .agg(F.expr("max(struct(density, label)).label AS predicted"))
-    )
+    points, rows, copies = np.unique(points, axis=0, return_index=True, return_counts=True)
+    labels, chosen = labels[rows], np.empty(0, int)
+    served_by, badly = np.zeros(len(points), int), np.arange(len(points))
+    while copies[badly].sum() > _TOLERATED * copies.sum() and len(chosen) < budget:
+        groups = served_by[badly] * (int(labels.max()) + 1) + labels[badly]
+        central = badly[_central(points[badly], groups, copies[badly])]
+        chosen = np.append(chosen, central)[:budget]
+        _, near, gaps = Block(points[chosen], 2).nearest(points, np.full(len(points), np.inf), 2)
+        near, gaps = chosen[near.reshape(len(points), -1)], gaps.reshape(len(points), -1)
+        rival = labels[near] != labels[:, None]
+        doubtful = rival[:, -1] & (gaps[:, 0] > _MARGIN * gaps[:, -1])
+        served_by, badly = near[:, 0], np.setdiff1d(np.flatnonzero(rival[:, 0] | doubtful), chosen)
+    return rows[chosen]
 
 
-def _cluster(rows: pa.Table, units: list[float]) -> pa.Table:
-    """One label's prototypes, by k-means started at points far from each other."""
-    points = to_matrix(rows["features"]) / units
-    nearest = np.zeros(len(points), int)
-    gaps = ((points - points[0]) ** 2).sum(axis=1)
-    for number in range(1, -(-len(points) // _POINTS_PER_PROTOTYPE)):
-        to_new = ((points - points[gaps.argmax()]) ** 2).sum(axis=1)
-        nearest[to_new < gaps] = number
-        gaps = np.minimum(gaps, to_new)
-    for _ in range(_REFINEMENTS):
-        clusters = [points[nearest == number] for number in np.unique(nearest)]
-        centres = np.array([cluster.mean(axis=0) for cluster in clusters])
-        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    sizes = np.array([len(cluster) for cluster in clusters])
-    own = np.array([cluster.var(axis=0) for cluster in clusters])
-    usual = np.median(np.repeat(own, sizes, axis=0), axis=0)
-    return pa.table(
-        {
-            "label": rows["label"][: len(sizes)],
-            "weight": sizes / len(points),
-            "centre": to_lists(centres),
-            "variances": to_lists(_WIDENING * (own + usual) / 2 + _LEAST_VARIANCE),
-        }
-    )
+def _central(points: np.ndarray, groups: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The row nearest to the mean of each group, the heaviest group first."""
+    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    means = np.zeros((len(sizes), points.shape[1]))
+    np.add.at(means, groups, points / sizes[groups, None])
+    nearest = np.lexsort((distances(points, means[groups]), groups))[np.cumsum(sizes) - sizes]
+    return nearest[np.argsort(-np.bincount(groups, weights), kind="stable")]

@@ -12,7 +12,7 @@ from fourmill.functions.numeric import all_finite
 from fourmill.jobs.catalog import FLOWER_FEATURES
 from fourmill.operators import voting
 from fourmill.operators.vectors import classify, density, models, prototypes, repair, scaling
-from fourmill.operators.vectors.forest import approximate_neighbours
+from fourmill.operators.vectors.descent import approximate_neighbours
 from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import SCHEMAS, read_table
@@ -138,9 +138,8 @@ def species_classifier(
     flowers = _flowers(spark, data_dir).withColumn("label", F.expr("nullif(label, '')"))
     trains = F.expr("label IS NOT NULL AND id % 5 != 0")
     model_dir = output_path(spark, output_dir)
-    prototypes.train_prototypes(flowers.where(trains), WIDTH, model_dir)
-    predictions = prototypes.predict_by_prototypes(flowers.where(~trains), model_dir)
-    judged = predictions.join(flowers, "id")
+    prototypes.train_prototypes(flowers.where(trains), scaling.Bounds.of(flowers), model_dir)
+    judged = prototypes.predict_by_prototypes(flowers.where(~trains), model_dir)
     return judged.selectExpr("id AS flower_id", "predicted", "predicted = label AS correct")
 
 

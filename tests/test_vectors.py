@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fourmill.operators.vectors import classify, repair
+from fourmill.operators.vectors import classify, prototypes, repair
 from fourmill.operators.vectors.blocks import Block
 from fourmill.operators.vectors.density import density_clusters
-from fourmill.operators.vectors.forest import approximate_neighbours
+from fourmill.operators.vectors.descent import approximate_neighbours
 from fourmill.operators.vectors.neighbours import NeighbourIndex, count_within
 from fourmill.plans import flowers, flowers_sql
 from fourmill.settings import POINTS_PER_CELL, ROWS_PER_TASK, configured
@@ -220,7 +220,22 @@ def clumps(species_count, clump_count, size):
     return [(n, p, f"s{clump[n] % species_count}") for n, p in enumerate(points.tolist())]
 
 
-@pytest.mark.parametrize("kind", ["as given", "an outlier", "two clumps each", "400 species"])
+def noisy_shells(size):
+    """Species in nested shells around one centre, with a fifth of the labels drawn at random."""
+    dice = np.random.default_rng(9)
+    points = dice.normal(size=(size, 4))
+    shells = (1.5 * np.linalg.norm(points, axis=1)).astype(int) % 3
+    species = np.where(dice.random(size) < 0.2, dice.integers(0, 3, size), shells)
+    return [(n, p, f"s{species[n]}") for n, p in enumerate(points.tolist())]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        *("as given", "an outlier", "400 species", "noisy shells"),
+        *("one clump each", "two clumps each", "25 clumps each", "150 clumps each"),
+    ],
+)
 def test_the_small_model_is_nearly_as_good_as_neighbours(spark, medium_tables, tmp_path, kind):
     usual = rows(query(medium_tables, "FROM flowers"))
     (commonest, _), *_ = Counter(row[2] for row in usual).most_common()
@@ -229,6 +244,10 @@ def test_the_small_model_is_nearly_as_good_as_neighbours(spark, medium_tables, t
         "an outlier": [*usual, (-1, [9999.0] * 4, commonest)],
         "two clumps each": clumps(3, 6, 1800),
         "400 species": clumps(400, 400, 8000),
+        "one clump each": clumps(3, 3, 1800),
+        "25 clumps each": clumps(3, 75, 4000),
+        "150 clumps each": clumps(3, 450, 15_000),
+        "noisy shells": noisy_shells(6000),
     }
     tables = write_tables(tmp_path, flowers=samples[kind])
     ids, points, species = scaled_flowers(tables)
@@ -241,6 +260,16 @@ def test_the_small_model_is_nearly_as_good_as_neighbours(spark, medium_tables, t
     assert accuracy >= np.mean(voted == species[held_out]) - 0.05
 
 
+def test_prototypes_follow_the_errors_and_not_the_number_of_rows():
+    def chosen(size, budget):
+        _, points, species = zip(*clumps(3, 60, size))
+        labels = np.unique(species, return_inverse=True)[1]
+        return len(prototypes.condense(np.array(points), labels, budget))
+
+    assert 40 < chosen(3000, 500) < 80 and 40 < chosen(30_000, 500) < 80
+    assert chosen(3000, 20) == 20
+
+
 def test_the_small_model_copes_with_single_and_constant_samples(spark, tmp_path):
     low, high = [1.0, 1.0, 1.0, 7.0], [2.0, 2.0, 1.0, 7.0]
     samples = [(1, low, "a"), (2, high, "b"), (5, low, "secret"), (6, high, ""), (7, None, None)]
