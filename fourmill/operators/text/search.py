@@ -1,25 +1,31 @@
 """Exact BM25 search for a whole table of queries at once.
 
-Joining queries with an index on their words would pair everything that shares a common word. So a
-query lists only the texts of its rare words. For the texts that share just common words with it,
-each subset of those words keeps its k best texts, which are all that can win through that subset.
-The few queries and texts with too many common words for subsets meet on single words instead.
+Joining queries with an index on their words would pair everything that shares a common word. Where
+both sides have few common words, each subset of those keeps its k best texts, which are all that
+can win through that subset. Rare words, long queries and long texts are searched ``best_first``,
+under upper bounds on the score of each block of postings.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.ranking import first_k_per_group
-from fourmill.operators.skew import join_lookup
+from fourmill.operators.skew import join_lookup, join_lookups, measure
+from fourmill.operators.text.best_first import WORD_BIT, Scoring, best_first, bitmap, lacking
 from fourmill.sources.scratch import checkpoint, checkpoint_observing
 
-INDEX_SCHEMA = "word string, id bigint, impact double, common boolean"
+INDEX_SCHEMA = "word string, id bigint, impact double, rarity double, common boolean"
 
 # The usual BM25 constants: how fast repeats saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
 
+_DIGITS = 6
 _MOST_WORDS_FOR_SUBSETS = 8
-_HAS_SUBSETS = f"size(terms) <= {_MOST_WORDS_FOR_SUBSETS}"
+
+# A text's impacts are rounded down to this many bits, and it has a bitmap of its words for each.
+_IMPACT_BITS = 3
 
 # Every non-empty subset of ``terms``, spelt as its words, with the sum of their impacts.
 _SUBSETS = """inline(slice(
@@ -46,34 +52,29 @@ def build_index(texts: DataFrame, rare_up_to: int = 100) -> DataFrame:
     rarity = F.ln(1 + (totals["texts"] - n + 0.5) / (n + 0.5))
     impact = rarity * (_K1 + 1) * f / (f + _K1 * (1 - _B + _B * F.col("length") / totals["mean"]))
     return join_lookup(postings, frequencies, "word").select(
-        "word", "id", impact.alias("impact"), (n > rare_up_to).alias("common")
+        *("word", "id", impact.alias("impact")),
+        *(rarity.alias("rarity"), (n > rare_up_to).alias("common")),
     )
 
 
-def best_matches(queries: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+def best_matches(
+    queries: DataFrame, index: DataFrame, k: int = 10, work: Counter | None = None
+) -> DataFrame:
     """``query, place, id, score`` for the ``k`` best texts of each unique ``query, keywords``.
 
-    Scores that are equal to six decimals go to the smaller id.
+    Scores that are equal to six decimals go to the smaller id. See ``best_first`` for ``work``.
     """
-    order = [F.round("score", 6).desc(), "id"]
+    work = Counter() if work is None else work
     words = queries.selectExpr("query", "explode(array_distinct(keywords)) AS word", "0D AS impact")
-    words = checkpoint(join_lookup(words, index.select("word", "common").distinct(), "word"))
+    known = index.select("word", "rarity", "common").distinct()
+    words = checkpoint(join_lookup(words, known, "word"))
     asked, offered = _common_terms(words, "query"), _common_terms(index, "id")
-    subsets = asked.where(_HAS_SUBSETS).selectExpr("query", _SUBSETS).drop("score")
-    scored = offered.where(_HAS_SUBSETS).selectExpr("id", _SUBSETS)
-    wanted = join_lookup(scored, subsets.select("subset").distinct(), "subset", "left_semi")
-    leaders = first_k_per_group(wanted, ["subset"], order, k).select("subset", "id")
-    candidates = join_lookup(subsets, leaders, "subset").select("query", "id")
-    for by_query, by_text in [
-        (words.where("NOT common").select("query", "word").union(_unfolded(asked)), index),
-        (words.where("common").select("query", "word"), _unfolded(offered)),
-    ]:
-        candidates = candidates.union(join_lookup(by_text, by_query, "word").select("query", "id"))
-    score = """aggregate(filter(terms, term -> array_contains(keywords, term.word)),
-        0D, (total, term) -> total + term.impact) AS score"""
-    pairs = join_lookup(checkpoint(candidates.distinct()), _terms(index, "id"), "id")
-    pairs = join_lookup(pairs, queries, "query").selectExpr("query", "id", score)
-    return first_k_per_group(pairs, ["query"], order, k).select("query", "place", "id", "score")
+    scoring = _scoring(queries, index)
+    leaders = measure(_subset_leaders(asked, offered, k))
+    work.update(scored=leaders.rows)
+    found, postings = scoring.score(leaders.frame), _postings(index, offered, k)
+    best = best_first(found, _lists_to_search(words), postings, scoring, k, work)
+    return best.select("query", "place", "id", "score")
 
 
 def _terms(postings: DataFrame, key: str) -> DataFrame:
@@ -84,6 +85,76 @@ def _common_terms(postings: DataFrame, key: str) -> DataFrame:
     return checkpoint(_terms(postings.where("common"), key))
 
 
-def _unfolded(common_terms: DataFrame) -> DataFrame:
-    long = common_terms.where(f"NOT {_HAS_SUBSETS}")
-    return long.withColumn("word", F.explode("terms.word")).drop("terms")
+def _is_long(key: str) -> str:
+    return f"count_if(common) OVER (PARTITION BY {key}) > {_MOST_WORDS_FOR_SUBSETS} AS is_long"
+
+
+def _from_here_on(key: str) -> str:
+    """The window frame of a word and all the commoner ones of its query or text."""
+    return f"PARTITION BY {key} ORDER BY common DESC, rarity, word ROWS UNBOUNDED PRECEDING"
+
+
+def _subset_leaders(asked: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    is_short = f"size(terms) <= {_MOST_WORDS_FOR_SUBSETS}"
+    subsets = asked.where(is_short).selectExpr("query", _SUBSETS).drop("score")
+    scored = offered.where(is_short).selectExpr("id", _SUBSETS)
+    wanted = join_lookup(scored, subsets.select("subset").distinct(), "subset", "left_semi")
+    leaders = first_k_per_group(wanted, ["subset"], [F.round("score", _DIGITS).desc(), "id"], k)
+    pairs = join_lookup(subsets, leaders.select("subset", "id"), "subset")
+    return pairs.select("query", "id").distinct()
+
+
+def _lists_to_search(words: DataFrame) -> DataFrame:
+    """Each word has a list of long texts and one of short texts, which subsets may have settled."""
+    window = _from_here_on("query")
+    later = f"sum(rarity) OVER ({window}) - rarity AS later_rarity"
+    marked = words.selectExpr("*", *WORD_BIT)
+    described = marked.selectExpr("*", _is_long("query"), later, *bitmap("asked", window))
+    lists = "explode(slice(array(word || ' true', word || ' false'), 1, if(settled, 1, 2)))"
+    return (
+        described.withColumn("settled", F.expr("common AND NOT is_long"))
+        .withColumn("list", F.expr(lists))
+        .drop("word", "impact", "rarity", "common", "is_long", "settled", "lane", "bit")
+    )
+
+
+def _postings(index: DataFrame, common_terms: DataFrame, k: int) -> DataFrame:
+    """Postings with the ``rest`` of their text's impacts, and its greatest ``boost`` of a rarity.
+
+    Of texts with the same common terms, only the first k can win through those alone.
+    """
+    window, whole = _from_here_on("id"), "OVER (PARTITION BY id)"
+    bits = (f"bit * getbit(int(impact / unit), {n}) AS bit{n}" for n in range(_IMPACT_BITS))
+    planes = (lane for n in range(_IMPACT_BITS) for lane in bitmap(f"plane{n}", window, f"bit{n}"))
+    first = first_k_per_group(common_terms, ["terms"], ["id"], k).selectExpr("id", "true AS leads")
+    return (
+        index.selectExpr(
+            *("*", *WORD_BIT, _is_long("id"), f"max(impact / rarity) {whole} AS boost"),
+            f"max(impact) {whole} / {2**_IMPACT_BITS - 0.5}D AS unit",
+        )
+        .selectExpr("*", *bits)
+        .selectExpr(
+            *("id", "word", "common", "is_long", "impact", "boost", "unit"),
+            *(f"sum(impact) OVER ({window}) AS rest", *planes),
+        )
+        .join(first, "id", "left")
+        .where("leads OR NOT common")
+        .withColumn("list", F.expr("word || ' ' || is_long"))
+        .withColumn("level", F.expr("if(common, floor(8 * ln(rest)) || floor(2 * ln(boost)), '')"))
+        .drop("word", "common", "is_long", "leads")
+    )
+
+
+def _scoring(queries: DataFrame, index: DataFrame) -> Scoring:
+    """Later words add no more than the text has to give, nor than the query has to ask."""
+    lookups = {"id": measure(_terms(index, "id")), "query": measure(queries)}
+    score = """aggregate(filter(terms, term -> array_contains(keywords, term.word)),
+        0D, (total, term) -> total + term.impact) AS score"""
+    lost = " + ".join(f"{2**n} * {lacking(f'plane{n}', 'asked')}" for n in range(_IMPACT_BITS))
+    return Scoring(
+        score=lambda pairs: join_lookups(pairs, lookups).selectExpr("query", "id", score),
+        pair_bound=f"least(rest - unit * ({lost}), impact + boost * later_rarity)",
+        block_bound="least(top_rest, top_impact + top_boost * later_rarity)",
+        summary=[f"max({name}) AS top_{name}" for name in ("rest", "impact", "boost")],
+        digits=_DIGITS,
+    )

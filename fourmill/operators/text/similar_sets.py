@@ -1,127 +1,140 @@
 """Exact nearest neighbours of word sets by Jaccard similarity.
 
-Joining sets on their words would pair everything that shares a common word. Three exact rules
-avoid that. All rest on the fact that, for the same overlap, a smaller candidate is more similar.
+Joining sets on their words would pair everything that shares a common word. These exact rules
+avoid that. They rest on the fact that, for the same overlap, a smaller candidate is more similar.
 
 - Short sets meet on subsets. Of the candidates that contain a subset, only the k smallest can be
   neighbours through it, however common its words are.
-- A long set has too many subsets and meets others on single words. Its common words, however many,
-  are its mask, and of the candidates with equal masks only the k smallest are listed under those
-  words.
-- A long and a short set are at most as similar as the ratio of their sizes. They meet only if
-  that ratio reaches the k-th best similarity that the query already has.
+- A long set has too many subsets and is searched ``best_first``. Two sets that first meet on a word
+  share no more than the fewer words that either has from there on. So only the rare prefix of a
+  query is ever looked up, and there only the candidates of a fitting size and position.
+- Of the candidates whose common words are the same, only the k smallest are listed under those.
 """
 
-import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.operators.ranking import first_k_per_group, top_k_per_group
-from fourmill.operators.skew import join_lookup
+from fourmill.operators.ranking import first_k_per_group
+from fourmill.operators.skew import Measured, join_lookup, join_lookups, measure
+from fourmill.operators.text.best_first import (
+    SHARD_SIZE,
+    WORD_BIT,
+    Scoring,
+    best_first,
+    bitmap,
+    lacking,
+)
 from fourmill.operators.voting import count_votes, majority_vote
 from fourmill.settings import MEMBERS_PER_BLOCK, partitions_for
 from fourmill.sources.scratch import checkpoint
 
-# Band b holds the sizes above 2 ** (b - 1) and up to 2 ** b. Sets up to this band are short.
-LAST_SHORT_BAND = 3
+LONGEST_SHORT_SET = 8
 
 _MIN_SETS_PER_PARTITION = 5000
-_IS_SHORT = f"band <= {LAST_SHORT_BAND}"
 
 # Every non-empty subset of ``words``, spelt with a space before each of its words.
 _SUBSETS = """explode(slice(
     aggregate(words, array(''), (found, word) ->
         concat(found, transform(found, subset -> concat(subset, ' ', word)))),
-    2, shiftleft(1, size))) AS subset"""
+    2, shiftleft(1, size(words)))) AS subset"""
 
-_PAIR = ("query_id", "query_size", "neighbour_id", "neighbour_size")
-_AS_QUERY = ("id AS query_id", "size AS query_size")
-_AS_NEIGHBOUR = ("id AS neighbour_id", "size AS neighbour_size")
 
-
-def most_similar_sets(queries: DataFrame, candidates: DataFrame, k: int = 15) -> DataFrame:
+def most_similar_sets(
+    queries: DataFrame, candidates: DataFrame, k: int = 15, work: Counter | None = None
+) -> DataFrame:
     """``query_id, neighbour_id, similarity, place`` for each query's ``k`` best candidates.
 
     Both tables have a unique ``id`` and ``words``, a sorted array of distinct words without
-    spaces. Neighbours share at least one word, and ties go to the smaller id.
+    spaces. Neighbours share at least one word, and ties go to the smaller id. See ``best_first``
+    for ``work``.
     """
-    sets = _prepared(queries, candidates, k)
-    asked, offered = _postings(sets, k)
-    long = _count_meetings(*(side.where(f"NOT {_IS_SHORT}") for side in (asked, offered)), "word")
-    alike = checkpoint(_best(_short_overlaps(sets.where(_IS_SHORT), k).union(long), k))
-    mixed = _count_meetings(_in_promising_bands(asked, alike, k), offered, "struct(word, band)")
-    best = _best(alike.select(*_PAIR, "shared").union(mixed), k)
-    return best.select("query_id", "neighbour_id", "similarity", "place")
-
-
-def _prepared(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Both sides with their ``size``, ``band`` and the ``mask`` of their common words."""
-    spark = queries.sparkSession
-    count, postings = candidates.agg(F.count("*"), F.sum(F.size("words"))).first()
-    least = max(MEMBERS_PER_BLOCK.of(spark), math.isqrt(postings or 0))
-    counts = candidates.selectExpr("explode(words) AS word").groupBy("word").count()
-    common = counts.where(F.col("count") > least).drop("count")
-    candidates = first_k_per_group(candidates, ["words"], ["id"], k)
-    sets = queries.selectExpr("true AS is_query", "id", "words")
-    sets = sets.union(candidates.selectExpr("false", "id", "words"))
-    masks = (
-        join_lookup(sets.selectExpr("is_query", "id", "explode(words) AS word"), common, "word")
-        .groupBy("is_query", "id")
-        .agg(F.expr("sort_array(collect_list(word)) AS mask"))
-    )
-    return checkpoint(
-        sets.join(masks, ["is_query", "id"], "left")
-        # Spark would size partitions by the sets, which are far smaller than their subsets.
-        .repartition(partitions_for(spark, count, _MIN_SETS_PER_PARTITION), "id")
-        .withColumns({"size": F.size("words"), "mask": F.expr("coalesce(mask, array())")})
-        .withColumn("band", F.expr("if(size <= 1, 0, length(bin(size - 1)))"))
+    queries = measure(queries.select("id", "words"))
+    candidates = measure(first_k_per_group(candidates, ["words"], ["id"], k).select("id", "words"))
+    counts = measure(candidates.frame.selectExpr("explode(words) AS word").groupBy("word").count())
+    best = best_first(
+        _short_overlaps(queries, candidates, k),
+        _lists_to_search(queries.frame, counts),
+        _postings(candidates.frame, counts, k),
+        _scoring(queries, candidates),
+        k,
+        work,
     )
+    return best.selectExpr("query query_id", "id neighbour_id", "score similarity", "place")
+
+
+def _similarity(shared: str, length: str = "own_length") -> str:
+    return f"{shared} / (asked_length + greatest({length}, {shared}) - {shared})"
+
 
+def _short_overlaps(queries: Measured, candidates: Measured, k: int) -> DataFrame:
+    def subsets(sets: Measured, *columns: str) -> DataFrame:
+        # Spark would size partitions by the sets, which are far smaller than their subsets.
+        width = partitions_for(sets.frame.sparkSession, sets.rows, _MIN_SETS_PER_PARTITION)
+        short = sets.frame.where(f"size(words) <= {LONGEST_SHORT_SET}")
+        return short.repartition(width, "id").selectExpr(*columns, _SUBSETS)
 
-def _short_overlaps(short: DataFrame, k: int) -> DataFrame:
-    asked = short.where("is_query").selectExpr(*_AS_QUERY, _SUBSETS)
-    offered = short.where("NOT is_query").selectExpr(*_AS_NEIGHBOUR, _SUBSETS)
+    asked = subsets(queries, "id AS query", "size(words) AS asked_length")
+    offered = subsets(candidates, "id", "size(words) AS own_length")
     wanted = join_lookup(offered, asked.select("subset").distinct(), "subset", "left_semi")
-    smallest = first_k_per_group(wanted, ["subset"], ["neighbour_size", "neighbour_id"], k)
+    smallest = first_k_per_group(wanted, ["subset"], ["own_length", "id"], k)
     # A candidate kept for a subset is also kept for every larger one that it contains, so the
     # largest subset on which a pair meets is its whole overlap.
+    shared = "(length(subset) - length(replace(subset, ' ', '')))"
+    pairs = join_lookup(asked, smallest.drop("place"), "subset")
+    return pairs.selectExpr("query", "id", f"{_similarity(shared)} AS score")
+
+
+def _by_rarity(sets: DataFrame, counts: Measured, side: str) -> DataFrame:
+    """A row per word that some candidate has, with the number and bitmap of those from it on."""
+    window = "PARTITION BY id ORDER BY count DESC, word ROWS UNBOUNDED PRECEDING"
+    words = sets.selectExpr("id", f"size(words) AS {side}_length", "explode(words) AS word")
+    rest = f"count(*) OVER ({window}) AS {side}_rest"
+    marked = join_lookup(words, counts, "word").selectExpr("*", *WORD_BIT)
+    return marked.selectExpr("*", rest, *bitmap(side, window)).drop("lane", "bit")
+
+
+def _lists_to_search(queries: DataFrame, counts: Measured) -> DataFrame:
+    """Each word has a list of long sets, and one of short sets that only long queries need."""
+    both = "array(word || ' true', word || ' false')"
+    lists = f"explode(slice({both}, 1, if(asked_length > {LONGEST_SHORT_SET}, 2, 1)))"
+    words = _by_rarity(queries, counts, "asked").withColumnRenamed("id", "query")
+    return words.withColumn("list", F.expr(lists)).drop("word", "count")
+
+
+def _postings(candidates: DataFrame, counts: Measured, k: int) -> DataFrame:
+    words = checkpoint(_by_rarity(candidates, counts, "own"))
+    is_common = f"count > {MEMBERS_PER_BLOCK.of(candidates.sparkSession)}"
+    masks = words.where(is_common).groupBy("id", "own_length")
+    masks = masks.agg(F.expr("sort_array(collect_list(word)) AS mask"))
+    smallest = first_k_per_group(masks, ["mask"], ["own_length", "id"], k)
+    level = "floor(3 * ln(own_length)) || ' ' || floor(5 * ln(own_rest))"
     return (
-        join_lookup(asked, smallest.drop("place"), "subset")
-        .groupBy(*_PAIR)
-        .agg(F.expr("max(length(subset) - length(replace(subset, ' ', ''))) AS shared"))
+        words.join(smallest.selectExpr("id", "true AS leads"), "id", "left")
+        .where(f"leads OR NOT {is_common}")
+        .withColumn("list", F.expr(f"word || ' ' || (own_length > {LONGEST_SHORT_SET})"))
+        .withColumn("level", F.expr(f"if(count > {SHARD_SIZE}, {level}, '')"))
+        .drop("word", "count", "leads")
     )
 
 
-def _postings(sets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Queries under each of their words, and candidates under those that they can win through."""
-    queries, candidates = sets.where("is_query"), sets.where("NOT is_query")
-    asked = queries.selectExpr(*_AS_QUERY, "band", "mask AS query_mask", "explode(words) AS word")
-    kept = (*_AS_NEIGHBOUR, "band", "mask")
-    rare = candidates.selectExpr(*kept, "true AS rare", "explode(array_except(words, mask)) word")
-    smallest = first_k_per_group(candidates.where("size(mask) > 0"), ["mask"], ["size", "id"], k)
-    return asked, rare.union(smallest.selectExpr(*kept, "false", "explode(mask)"))
-
-
-def _in_promising_bands(asked: DataFrame, alike: DataFrame, k: int) -> DataFrame:
-    """Move query postings into each ``band`` of the other kind that could hold a better set."""
-    to_beat = alike.where(f"place = {k}").selectExpr("query_id", "similarity * 0.999 AS bar")
-    bands = f"""if({_IS_SHORT},
-        filter(sequence({LAST_SHORT_BAND + 1}, 31), b -> pow(2, b - 1) * bar < query_size),
-        filter(sequence(0, {LAST_SHORT_BAND}), b -> pow(2, b) >= bar * query_size))"""
-    with_bars = asked.join(to_beat, "query_id", "left").fillna({"bar": 0.0})
-    return with_bars.withColumn("band", F.explode(F.expr(bands)))
+def _scoring(queries: Measured, candidates: Measured) -> Scoring:
+    lookups = {"id": candidates, "query": queries.pick(query="id", asked="words")}
 
+    def score(pairs: DataFrame) -> DataFrame:
+        sizes = ("size(asked) AS asked_length", "size(words) AS own_length")
+        shared = "size(array_intersect(words, asked)) AS shared"
+        counted = join_lookups(pairs, lookups).selectExpr("query", "id", *sizes, shared)
+        return counted.selectExpr("query", "id", f"{_similarity('shared')} AS score")
 
-def _count_meetings(asked: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    facts, lookup = (side.withColumn("key", F.expr(key)) for side in (offered, asked))
-    shared = F.expr("count_if(rare) + max(size(array_intersect(mask, query_mask))) AS shared")
-    return join_lookup(facts, lookup.drop("word", "band"), "key").groupBy(*_PAIR).agg(shared)
-
-
-def _best(overlaps: DataFrame, k: int) -> DataFrame:
-    scored = overlaps.selectExpr("*", "shared / (query_size + neighbour_size - shared) similarity")
-    return top_k_per_group(scored, ["query_id"], "similarity", "neighbour_id", k)
+    own, asked = (f"{a}_rest - {lacking(a, b)}" for a, b in [("own", "asked"), ("asked", "own")])
+    return Scoring(
+        score=score,
+        pair_bound=_similarity(f"least({own}, {asked})"),
+        block_bound=_similarity("least(longest_rest, asked_rest)", "least_length"),
+        summary=["max(own_rest) AS longest_rest", "min(own_length) AS least_length"],
+    )
 
 
 def suggest_labels(texts: DataFrame, k: int = 15) -> DataFrame:
