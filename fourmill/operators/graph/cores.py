@@ -1,67 +1,173 @@
-"""The k-core decomposition, by lowering every page's estimate until its neighbours bear it out."""
+"""The k-core decomposition, by lowering every page's estimate until its neighbours bear it out.
 
-from pyspark.sql import DataFrame, Window
+An estimate starts at the degree, and is right once no page has fewer neighbours with at least its
+estimate than that estimate (Montresor, De Pellegrini and Miorandi). The graph is cut into regions.
+A task peels its regions to that fixed point, given the estimates across their borders, and is run
+again only if one of those has since fallen far enough to matter.
+"""
+
+import logging
+from collections import Counter
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph.islands import label_islands
-from fourmill.operators.graph.model import Channel, Graph, both_directions, join_ends, open_channel
-from fourmill.operators.skew import join_lookup, measure
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.operators.graph.model import Graph, both_directions, join_ends
+from fourmill.operators.graph.regions import cut_into_regions
+from fourmill.operators.skew import Measured, join_lookup, join_lookups, measure
+from fourmill.settings import ROWS_PER_TASK
+from fourmill.shipping import ship_with_tasks
+from fourmill.sources.scratch import materialize, release
+
+ship_with_tasks(__name__)
+
+log = logging.getLogger(__name__)
 
-_PASSES_BETWEEN_COLLAPSES = 8
+# Chains that run through many regions are collapsed after this pass, and after each double of it.
+_FIRST_COLLAPSE = 16
 
 
-def core_numbers(links: DataFrame) -> DataFrame:
+def core_numbers(links: DataFrame, work: Counter | None = None) -> DataFrame:
     """``page, core_no``: the greatest k such that the page is in a set where all have k neighbours.
 
-    An estimate starts at the degree. A pass lowers it to the greatest h such that h neighbours have
-    at least h (Montresor, De Pellegrini and Miorandi), which would eat a chain link by link.
+    ``work`` is given the number of pieces, of passes, and of times that a piece was peeled.
     """
+    work = Counter() if work is None else work
     graph = Graph.from_links(links)
-    edges = materialize(both_directions(graph.edges).distinct())
-    states = materialize(edges.groupBy(F.expr("src AS id")).agg(F.count("*").alias("core")))
-    with open_channel(edges, graph.pages.rows) as channel:
-        while True:
-            for _ in range(_PASSES_BETWEEN_COLLAPSES):
-                spent = states
-                states, found = checkpoint_observing(
-                    _lowered(channel, states), materialize, fell=F.expr("count_if(core < before)")
-                )
-                release(spent)
-                if not found["fell"]:
-                    pages = graph.pages.frame.join(states, "id", "left")
-                    return pages.selectExpr("page", "int(coalesce(core, 0)) AS core_no")
-            spent, states = states, materialize(_collapsed(edges, states))
-            release(spent)
-
-
-def _lowered(channel: Channel, states: DataFrame) -> DataFrame:
-    """The new ``core``, the one ``before``, and how many neighbours gave ``support`` to that.
-
-    Neighbours are counted by estimate first, so a hub has few rows.
-    """
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    return (
-        channel.send(states.select("id", "core"))
-        .groupBy(F.expr("dst AS id"), "core")
-        .count()
-        .withColumn("count", at_least)
-        .join(states.selectExpr("id", "core AS before"), "id")
-        .groupBy("id", "before")
-        .agg(
-            F.expr("least(max(least(core, count)), before) AS core"),
-            F.expr("max(if(core >= before, count, 0)) AS support"),
+    edges = measure(both_directions(graph.edges).distinct(), materialize)
+    capacity = max(min(ROWS_PER_TASK.of(links.sparkSession), edges.rows // 4), 1)
+    pieces = 2 * (edges.rows // capacity + 1)
+    states = _first_estimates(edges.frame, capacity, pieces)
+    placed = materialize(
+        join_ends(edges.frame, states.pick("id", "piece")).selectExpr(
+            "src", "dst", "dst_piece AS piece", "src_piece != dst_piece AS crosses"
         )
     )
+    release(edges.frame)
+    active = None
+    for number in count(1):
+        work.update(passes=1, peeled=active.rows if active else pieces)
+        fallen = measure(_peeled(placed, states, active), materialize)
+        states = _updated(states, fallen)
+        active = measure(_undermined(placed, states, fallen))
+        release(fallen.frame)
+        if not active.rows:
+            break
+        if number >= _FIRST_COLLAPSE and number.bit_count() == 1:
+            states, active = _updated(states, measure(_collapsed(placed, states))), None
+    release(placed)
+    work.update(pieces=pieces)
+    log.info("found the cores: %s", dict(work))
+    pages = graph.pages.frame.join(states.frame, "id", "left")
+    return pages.selectExpr("page", "int(coalesce(core, 0)) AS core_no")
+
 
+def _first_estimates(edges: DataFrame, capacity: int, pieces: int) -> Measured:
+    """``id, piece, core``. A piece is one task's share of the regions."""
+    degrees = measure(edges.groupBy(F.expr("src AS id")).agg(F.count("*").alias("size"))).frame
+    regions = degrees.join(cut_into_regions(edges, degrees, capacity), "id", "left")
+    piece = f"pmod(xxhash64(coalesce(region, id)), {pieces}) AS piece"
+    return measure(regions.selectExpr("id", piece, "size AS core"), materialize)
 
-def _collapsed(edges: DataFrame, states: DataFrame) -> DataFrame:
+
+def _updated(states: Measured, fallen: Measured) -> Measured:
+    both = join_lookup(states.frame, fallen.pick("id", lower="core"), "id", "left")
+    updated = measure(both.selectExpr("id", "piece", "least(core, lower) AS core"), materialize)
+    release(states.frame)
+    return updated
+
+
+def _by_estimate(edges: DataFrame, states: Measured) -> DataFrame:
+    """``piece, id, core, count``: a page's neighbours by their estimate, so a hub has few rows."""
+    heard = join_lookup(edges, states.pick("core", src="id"), "src")
+    return heard.groupBy("piece", F.expr("dst AS id"), "core").count()
+
+
+def _peeled(edges: DataFrame, states: Measured, active: Measured | None) -> DataFrame:
+    """``id, core`` of the pages that fall when the ``active`` pieces, or all, are peeled."""
+    own = states.frame
+    if active:
+        edges, own = (join_lookup(df, active, "piece", "left_semi") for df in (edges, own))
+    inner = edges.where("NOT crosses AND src < dst").selectExpr("piece", "src AS id", "dst")
+    return (
+        _by_estimate(edges.where("crosses"), states)
+        .unionByName(own, allowMissingColumns=True)
+        .unionByName(inner, allowMissingColumns=True)
+        .groupBy("piece")
+        .applyInArrow(_peel, "id bigint, core bigint")
+    )
+
+
+def _undermined(edges: DataFrame, states: Measured, fallen: Measured) -> DataFrame:
+    """The pieces with a page whose neighbour across the border has just fallen below it."""
+    ends = {"src": fallen.pick(src="id", fell_to="core"), "dst": states.pick("core", dst="id")}
+    told = join_lookups(edges.where("crosses"), ends)
+    return told.where("fell_to < core").select("piece").distinct()
+
+
+def _peel(piece: pa.Table) -> pa.Table:
+    """Lower a piece's estimates to their fixed point, and return those that fell.
+
+    A row is an edge (``dst``), a ``count`` of outside neighbours with one estimate, or a page's own
+    estimate. Each such count becomes a neighbour of that weight, whose estimate never changes.
+    """
+    is_edge, is_outside = pc.field("dst").is_valid(), pc.field("count").is_valid()
+    own = piece.filter(~is_edge & ~is_outside).sort_by("id")
+    inner, outer, ids = piece.filter(is_edge), piece.filter(is_outside), own["id"].to_numpy()
+    ends = (inner["id"], inner["dst"], outer["id"])
+    a, b, bordering = (np.searchsorted(ids, column.to_numpy()) for column in ends)
+    pages = np.concatenate([a, b, bordering])
+    others = np.concatenate([b, a, len(ids) + np.arange(len(outer))])
+    weights = np.append(np.ones(2 * len(inner), np.int64), outer["count"].to_numpy())
+    cores, order = np.append(own["core"].to_numpy(), outer["core"].to_numpy()), np.argsort(pages)
+    _settle(cores, pages[order], others[order], weights[order])
+    lowered = pa.table({"id": ids, "core": cores[: len(ids)]})
+    return lowered.filter(cores[: len(ids)] < own["core"].to_numpy())
+
+
+def _settle(cores: np.ndarray, pages: np.ndarray, others: np.ndarray, weights: np.ndarray) -> None:
+    """Give each page that lacks support the greatest h such that h neighbours have at least h.
+
+    The edges are sorted by page. Only the pages next to one that fell are looked at again.
+    """
+    degrees = np.bincount(pages)
+    starts = np.cumsum(degrees) - degrees
+    support = np.add.reduceat(weights * (cores[others] >= cores[pages]), starts)
+    weak = np.flatnonzero(support < cores[: len(support)])
+    while len(weak):
+        sizes = degrees[weak]
+        firsts = np.cumsum(sizes) - sizes
+        edges = np.repeat(starts[weak] - firsts, sizes) + np.arange(sizes.sum())
+        edges = edges[np.lexsort((-cores[others[edges]], pages[edges]))]
+        page, other, weight = pages[edges], others[edges], weights[edges]
+        before, total = cores[page], np.cumsum(weight)
+        at_least = total - np.repeat((total - weight)[firsts], sizes)
+        cores[weak] = np.maximum.reduceat(np.minimum(at_least, cores[other]), firsts)
+        let_down = (cores[page] < cores[other]) & (cores[other] <= before)
+        let_down = other[let_down & (other < len(support))]
+        np.subtract.at(support, let_down, 1)
+        support[weak] = np.add.reduceat(weight * (cores[other] >= cores[page]), firsts)
+        weak = np.union1d(weak, let_down)
+        weak = weak[support[weak] < cores[weak]]
+
+
+def _collapsed(edges: DataFrame, states: Measured) -> DataFrame:
     """Lower whole chains at once: a page with no support to spare falls with an equal neighbour."""
-    fragile = measure(states.where("support <= before").select("id", "before"))
-    chains = join_ends(edges, fragile).where("src_before = dst_before")
+    fragile = measure(
+        _by_estimate(edges, states)
+        .join(states.frame.selectExpr("id", "core AS own"), "id")
+        .groupBy("id", "own")
+        .agg(F.expr("sum(if(core >= own, count, 0)) AS support"))
+        .where("support <= own")
+    )
+    chains = join_ends(edges, fragile.pick("id", "own")).where("src_own = dst_own")
     chains = measure(chains.select("src", "dst"))
-    labelled = states.join(label_islands(chains.frame, chains.rows), "id", "left")
+    labelled = fragile.frame.join(label_islands(chains.frame, chains.rows), "id", "left")
     labelled = measure(labelled.withColumn("component", F.coalesce("component", "id"))).frame
-    falling = labelled.where("core < before").selectExpr("component", "1 AS loss").distinct()
-    lowered = join_lookup(labelled, falling, "component", "left")
-    return lowered.selectExpr("id", "least(core, before - loss) AS core")
+    falling = labelled.where("support < own").select("component").distinct()
+    return join_lookup(labelled, falling, "component").selectExpr("id", "own - 1 AS core")
