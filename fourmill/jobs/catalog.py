@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourmill.functions.fields import suffix_label
-from fourmill.operators.graph.reverse import reverse_graph
-from fourmill.operators.matrix.norms import explode_cells, frobenius_norm
+from fourmill.functions.numeric import norm_from_squares, row_sum_squares
+from fourmill.operators.graph.reverse import reverse_graph_by_size
+from fourmill.operators.matrix.norms import explode_cells
 from fourmill.operators.text.keywords import StopWords, resolve_stop_words, top_keywords
 from fourmill.operators.vectors.classify import knn_classify
 from fourmill.settings import ROWS_PER_TASK
@@ -21,9 +22,9 @@ from fourmill.sources.formats import (
     MOVIE_FORMAT,
     LineFormat,
 )
-from fourmill.sources.key_value import read_key_value, write_key_lists, write_key_value
+from fourmill.sources.key_value import append_key_lists, read_key_value, write_key_value
 from fourmill.sources.lines import as_lines, as_numbered_lines
-from fourmill.sources.scratch import checkpoint, materialize, release
+from fourmill.sources.scratch import checkpoint
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
@@ -34,9 +35,6 @@ class Job(ABC):
     name: ClassVar[str]
     line_format: ClassVar[LineFormat]
 
-    # Which rows of the result begin a line, or a record, of the output.
-    starts_line: ClassVar[str] = "true"
-
     def lines(self, text: DataFrame) -> DataFrame:
         """The lines of a scan of the input files."""
         return as_lines(text)
@@ -45,13 +43,16 @@ class Job(ABC):
         """Text that is equal for two jobs exactly if they compute the same thing."""
         return repr(self)
 
-    @abstractmethod
-    def compute(self, rows: DataFrame) -> DataFrame:
-        """The result for the parsed lines."""
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Do what can be done line by line, in the pass that reads the text.
+
+        Malformed lines pass through as well, as rows with null fields, and must each stay one row.
+        """
+        return rows
 
     @abstractmethod
-    def write(self, result: DataFrame, folder: str) -> None:
-        """Write the result to a new folder."""
+    def write(self, rows: DataFrame, folder: str) -> int:
+        """Write the result for the stored, prepared rows to a new folder, and count its lines."""
 
     @abstractmethod
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -76,11 +77,12 @@ class GenreKeywords(Job):
             digest = hashlib.sha256(repr(sorted(words)).encode()).hexdigest()
         return f"GenreKeywords(k={self.k}, stop_words={digest})"
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return top_keywords(rows, "title", "genres", self.k, self.stop_words)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("movie_id")
 
-    def write(self, result: DataFrame, folder: str) -> None:
-        write_key_value(result, folder, suffix_label("tag"), "keywords")
+    def write(self, rows: DataFrame, folder: str) -> int:
+        top = top_keywords(rows, "title", "genres", self.k, self.stop_words)
+        return write_key_value(top, folder, suffix_label("tag"), "keywords")
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         pairs = read_key_value(spark, folders, "string", "array<string>")
@@ -96,17 +98,13 @@ class ReverseLinks(Job):
 
     name = "reverse_links_job"
     line_format = LINK_FORMAT
-    starts_line = "chunk_no = 1"
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        # Hubs and ordinary pages are read separately, so the text is parsed once beforehand.
-        links = materialize(rows.select("src", "dst"))
-        chunks = checkpoint(reverse_graph(links, ROWS_PER_TASK.of(rows.sparkSession)))
-        release(links)
-        return chunks
-
-    def write(self, result: DataFrame, folder: str) -> None:
-        write_key_lists(result, folder, "dst", "sources", ROWS_PER_TASK.of(result.sparkSession))
+    def write(self, rows: DataFrame, folder: str) -> int:
+        ordinary, hubs = reverse_graph_by_size(rows, ROWS_PER_TASK.of(rows.sparkSession))
+        written = write_key_value(ordinary, folder, "dst", "sources")
+        if hubs is not None:
+            written += append_key_lists(checkpoint(hubs), folder, "dst", "sources")
+        return written
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return read_key_value(spark, folders, "string", "array<string>").toDF("dst", "sources")
@@ -121,11 +119,8 @@ class ClassifyFlowers(Job):
 
     k: int = 15
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return knn_classify(checkpoint(rows.drop("file_name")), self.k)
-
-    def write(self, result: DataFrame, folder: str) -> None:
-        write_key_value(result, folder, F.array("id"), "label")
+    def write(self, rows: DataFrame, folder: str) -> int:
+        return write_key_value(knn_classify(rows, self.k), folder, F.array("id"), "label")
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         pairs = read_key_value(spark, folders, "array<bigint>", "string")
@@ -139,11 +134,12 @@ class FrobeniusNorm(Job):
     name = "frobenius_norm_job"
     line_format = MATRIX_FORMAT
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return frobenius_norm(rows)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("squares", row_sum_squares("vals")).drop("vals")
 
-    def write(self, result: DataFrame, folder: str) -> None:
-        write_key_value(result, folder, "norm")
+    def write(self, rows: DataFrame, folder: str) -> int:
+        total = rows.agg(norm_from_squares(F.sum("squares")).alias("norm"))
+        return write_key_value(total.where("norm IS NOT NULL"), folder, "norm")
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return read_key_value(spark, folders, "double", "string").selectExpr("key AS norm")
@@ -154,11 +150,9 @@ class Load(Job):
 
     schema: ClassVar[str]
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def write(self, result: DataFrame, folder: str) -> None:
-        result.write.parquet(folder)
+    def write(self, rows: DataFrame, folder: str) -> int:
+        rows.write.parquet(folder)
+        return self.read(rows.sparkSession, [folder]).count()
 
     def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*folders)
@@ -193,9 +187,10 @@ class LoadFlowers(Load):
         "petal_length double, petal_width double, species string"
     )
 
-    def compute(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         features = (f"features[{i}] AS {name}" for i, name in enumerate(FLOWER_FEATURES))
-        return rows.selectExpr("file_name", "id AS flower_id", *features, "label AS species")
+        named = ("id AS flower_id", *features, "label AS species")
+        return rows.selectExpr("file_name", *named, "rejected")
 
 
 @dataclass(frozen=True)
@@ -209,8 +204,8 @@ class LoadMatrix(Load):
     def lines(self, text: DataFrame) -> DataFrame:
         return as_numbered_lines(text)
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return explode_cells(rows)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return explode_cells(rows.withColumn("vals", F.expr("coalesce(vals, array(NULL))")))
 
 
 JOBS: dict[str, type[Job]] = {

@@ -7,9 +7,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fourmill.jobs.catalog import JOBS, Job
+from fourmill.jobs.catalog import JOBS, Job, Load
 from fourmill.sources.lines import Inputs, fingerprint, scan_text
-from fourmill.sources.store import Dataset, Store
+from fourmill.sources.scratch import materialize, release
+from fourmill.sources.store import Change, Dataset, Store
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +58,9 @@ def run_job(
             log.info("%s is up to date in %s", job.name, output_dir)
             return report
 
-    lines = job.lines(scan_text(spark, inputs))
-    if strict and (bad := job.line_format.malformed(lines).first()):
-        raise MalformedInput(f"{bad.file_name}: {bad.reason}: {bad.line_text!r}")
-
-    read, set_aside, written = Observation(), Observation(), Observation()
     with store.change() as change:
-        malformed = job.line_format.malformed(_counted(lines, read))
-        change.replace(MALFORMED, _counted(malformed, set_aside))
-        result = job.compute(job.line_format.parse(lines))
-        job.write(_counted(result, written, job.starts_line), change.replace_files(RESULT))
-        report = JobReport(job.name, run_no, read.get["n"], set_aside.get["n"], written.get["n"])
+        counts = _write_outputs(job, job.lines(scan_text(spark, inputs)), change, strict)
+        report = JobReport(job.name, run_no, *counts)
         if before_publish:
             before_publish(report)
         change.notes.update(work=work, report=asdict(report))
@@ -115,5 +108,39 @@ def _resolve(job: Job | str) -> Job:
     return JOBS[job]()
 
 
-def _counted(df: DataFrame, observation: Observation, condition: str = "true") -> DataFrame:
-    return df.observe(observation, F.expr(f"count_if({condition}) AS n"))
+def accepted_rows(sorted_out: DataFrame) -> DataFrame:
+    """What ``LineFormat.sort_out`` has made of the well-formed lines."""
+    return sorted_out.where("rejected IS NULL").drop("rejected")
+
+
+def malformed_lines(sorted_out: DataFrame) -> DataFrame:
+    """The other lines, as ``MALFORMED`` holds them."""
+    return sorted_out.where("rejected IS NOT NULL").select("file_name", "rejected.*")
+
+
+def _write_outputs(
+    job: Job, lines: DataFrame, change: Change, strict: bool
+) -> tuple[int, int, int]:
+    """Scan the text once, and return the numbers of lines read, malformed and written.
+
+    The scan of a load writes its table in place, with the malformed lines in a folder of their own.
+    Any other job, and one that may have to stop, keeps what it needs of each line in scratch.
+    """
+    read, sorted_out = Observation(), Observation()
+    rows = job.prepare(job.line_format.sort_out(lines.observe(read, F.expr("count(*) AS n"))))
+    rows = rows.observe(sorted_out, F.expr("count(*) AS n"), F.expr("count(rejected) AS rejected"))
+    if isinstance(job, Load) and not strict:
+        with change.replace_files_where(RESULT, rows, "rejected IS NULL") as others:
+            change.replace(MALFORMED, malformed_lines(others))
+        malformed = sorted_out.get["rejected"]
+        return read.get["n"], malformed, sorted_out.get["n"] - malformed
+    rows = materialize(rows)
+    try:
+        if strict and sorted_out.get["rejected"]:
+            bad = malformed_lines(rows).first()
+            raise MalformedInput(f"{bad.file_name}: {bad.reason}: {bad.line_text!r}")
+        change.replace(MALFORMED, malformed_lines(rows))
+        written = job.write(accepted_rows(rows), change.replace_files(RESULT))
+    finally:
+        release(rows)
+    return read.get["n"], sorted_out.get["rejected"], written

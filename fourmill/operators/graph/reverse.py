@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fourmill.operators.lists import sorted_chunks
+from fourmill.operators.lists import sorted_chunks, sorted_lists
 
 # More than any array can hold, so a chunk of this size is a whole list.
 _WHOLE = 2**31 - 1
@@ -42,3 +42,8 @@ def collect_adjacency(
 def reverse_graph(links: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """``dst, sources``: for each linked page, the source of every link to it."""
     return collect_adjacency(links, "dst", "src", "sources", chunk_size)
+
+
+def reverse_graph_by_size(links: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``reverse_graph``: the whole lists of ordinary pages, and the chunks of hubs, if any."""
+    return sorted_lists(links, "dst", "src", "sources", chunk_size)

@@ -17,21 +17,35 @@ def sorted_chunks(df: DataFrame, key: str, value: str, name: str, chunk_size: in
 
     Repeats are kept, nulls are not, and only a key's last chunk may be shorter.
     """
+    whole, chunks = sorted_lists(df, key, value, name, chunk_size)
+    starts = F.expr(f"posexplode(sequence(1, size(`{name}`), {chunk_size})) AS (_index, _start)")
+    sliced = whole.select("*", starts).select(
+        key,
+        F.expr("_index + 1 AS chunk_no"),
+        F.slice(name, F.col("_start"), chunk_size).alias(name),
+    )
+    return sliced if chunks is None else sliced.unionByName(chunks)
+
+
+def sorted_lists(
+    df: DataFrame, key: str, value: str, name: str, chunk_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The whole lists of the ordinary keys, and the ``sorted_chunks`` of the hot ones, if any."""
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
     entries = df.select(key, value).where(F.isnotnull(key) & F.isnotnull(value))
     hot = HotKeys.find(entries, key)
+    crowded, ordinary = hot.split(entries) if hot else (None, entries)
+    whole = ordinary.groupBy(key).agg(_ascending(value).alias(name))
     if hot is None:
-        return _slice_lists(entries, key, value, name, chunk_size)
-    crowded, ordinary = hot.split(entries)
-    chunks = (
+        return whole, None
+    return whole, (
         _with_positions(crowded, key, value)
         .groupBy(key, "_segment", F.expr(f"int(_position div {chunk_size}) + 1 AS chunk_no"))
         .agg(_ascending(value).alias("_values"))
         .groupBy(key, "chunk_no")
         .agg(F.flatten(_ascending(F.struct("_segment", "_values"))["_values"]).alias(name))
     )
-    return _slice_lists(ordinary, key, value, name, chunk_size).unionByName(chunks)
 
 
 def sorted_positions(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -50,20 +64,6 @@ def _ascending(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
-def _slice_lists(entries: DataFrame, key: str, value: str, name: str, size: int) -> DataFrame:
-    starts = F.expr(f"posexplode(sequence(1, size(_values), {size})) AS (_index, _start)")
-    return (
-        entries.groupBy(key)
-        .agg(_ascending(value).alias("_values"))
-        .select("*", starts)
-        .select(
-            key,
-            F.expr("_index + 1 AS chunk_no"),
-            F.expr(f"slice(_values, _start, {size})").alias(name),
-        )
-    )
-
-
 def _in_segments(entries: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``_segment``, which never falls as a key's values rise. Equal values may spread."""
     return (

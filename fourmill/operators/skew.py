@@ -102,6 +102,10 @@ class HotKeys:
         )
         return cls(key, shards) if shards.rows else None
 
+    def shard_count(self) -> int:
+        """The shards of all hot keys together."""
+        return self.shards.frame.agg(F.sum("_shards")).first()[0]
+
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""
         marked = self._with_shards(df)

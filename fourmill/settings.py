@@ -47,10 +47,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widest_shuffle(spark: SparkSession) -> int:
+    """The most partitions that the session allows: its shuffle width, or one per core."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def partitions_for(spark: SparkSession, work: int, work_per_partition: int) -> int:
     """A partition count that suits an amount of work, capped by the width the session allows."""
-    widest = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(1, min(widest, -(-work // work_per_partition)))
+    return max(1, min(widest_shuffle(spark), -(-work // work_per_partition)))
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, object store)."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,29 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_array = spark.sparkContext._gateway.new_array
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether its files are ordinary files of the machines that use it."""
+        return self._fs.getUri().getScheme() == "file"
+
+    def mounted_path(self, path: str) -> str:
+        """What the operating system calls a path of a mounted file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
+    def can_concatenate(self, path: str) -> bool:
+        """Whether files below ``path`` can be joined without being read."""
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+    def concatenate(self, paths: Sequence[str]) -> None:
+        """Move the blocks of the other files to the end of the first."""
+        others = self._new_array(self._path, len(paths) - 1)
+        for place, path in enumerate(paths[1:]):
+            others[place] = self._path(path)
+        self._fs.concat(self._path(paths[0]), others)
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))

@@ -37,9 +37,18 @@ class LineFormat:
         skipped = F.col("line_text").rlike(self.skip_pattern) if self.skip_pattern else F.lit(False)
         return lines.withColumns({"skipped": skipped, "reason": F.when(~skipped, self._reason)})
 
-    def malformed(self, lines: DataFrame) -> DataFrame:
-        """The malformed lines, each with its ``reason``."""
-        return self.check(lines).where("reason IS NOT NULL").drop("skipped")
+    def sort_out(self, lines: DataFrame) -> DataFrame:
+        """Replace the text of each line that is not skipped by its fields and ``rejected``.
+
+        A malformed line has null fields, and its ``line_text`` and ``reason`` in ``rejected``.
+        """
+        if self.skip_pattern:
+            lines = drop_header_lines(lines, self.skip_pattern)
+        accepted, fields = F.isnull("reason"), self.fields(F.col("line_text"))
+        columns = {name: F.when(accepted, field) for name, field in fields.items()}
+        columns["rejected"] = F.when(~accepted, F.struct("line_text", "reason"))
+        judged = lines.withColumn("reason", self._reason)
+        return judged.withColumns(columns).drop("line_text", "reason")
 
     def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace the text of accepted lines by their fields and drop all other lines.

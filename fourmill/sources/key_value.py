@@ -1,6 +1,6 @@
 """Result files: one line per row, holding a JSON key, a tab and a JSON value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -9,26 +9,23 @@ from fourmill.sources.lines import Paths, path_list
 
 def write_key_value(
     df: DataFrame, path: str, key: Column | str, value: Column | str | None = None
-) -> None:
-    """Write ``df`` to a folder that doesn't exist yet. Without ``value``, it is JSON's null."""
+) -> int:
+    """Write ``df`` to a new folder and count the lines. Without ``value``, it is JSON's null."""
     pairs = df.select(key, F.lit(None) if value is None else value).toDF("key", "value")
-    pairs.select(F.concat_ws("\t", *map(_to_json, pairs.schema))).write.text(path)
+    lines, written = pairs.select(F.concat_ws("\t", *map(_to_json, pairs.schema))), Observation()
+    lines.observe(written, F.expr("count(*) AS n")).write.text(path)
+    return written.get["n"]
 
 
-def write_key_lists(chunks: DataFrame, path: str, key: str, values: str, chunk_size: int) -> None:
-    """Write one line per key, from a stored table of its list in chunks numbered by ``chunk_no``.
+def append_key_lists(long: DataFrame, path: str, key: str, values: str) -> int:
+    """Add one line per key to a folder, from a stored table of chunks numbered by ``chunk_no``.
 
-    A list that fills a chunk is never put together: one task streams its chunks into the line.
-    Spark ends every record with a separator, which is then a space, so such lines have a space
-    after each chunk and their files end without a line break.
+    A list is never put together: one task streams its chunks into the line. Spark ends every record
+    with a separator, which is then a space, so such lines have a space after each chunk and their
+    files end without a line break. Returns the number of lines.
     """
-    is_long = F.expr(f"chunk_no > 1 OR size({values}) >= {chunk_size}")
-    write_key_value(chunks.where(~is_long), path, key, values)
-    long = chunks.where(is_long)
-    if long.isEmpty():
-        return
     items = F.regexp_replace(F.to_json(values), r"\A\[|\]\z", "")
-    opening = F.concat(F.lit("\n"), _to_json(chunks.schema[key]), F.lit("\t["))
+    opening = F.concat(F.lit("\n"), _to_json(long.schema[key]), F.lit("\t["))
     lead = F.when(F.col("chunk_no") == 1, opening).otherwise(",")
     closing = long.where("chunk_no = 1").selectExpr(key, "NULL", "']'")
     starts_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
@@ -42,6 +39,7 @@ def write_key_lists(chunks: DataFrame, path: str, key: str, values: str, chunk_s
         .option("maxRecordsPerFile", 0)
         .text(path, lineSep=" ")
     )
+    return closing.count()
 
 
 def read_key_value(spark: SparkSession, paths: Paths, key_type: str, value_type: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourmill.operators.skew import join_lookup
-from fourmill.sources.scratch import checkpoint, scratch_path
+from fourmill.sources.scratch import checkpoint
+from fourmill.sources.sorted_files import write_sorted_files
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -26,24 +27,18 @@ class Archive:
         """Lay the lines out as one text file per name in the shared folder, and scan those.
 
         Spark hides some file names, unpacks others and drops a leading byte-order mark. So a name
-        is spelt in hexadecimal over three folders, and such a mark is escaped. A file can only be
-        written from start to end, so each is streamed by one task, from a sort that spills.
+        is spelt in hexadecimal over three folders, and such a mark is escaped.
         """
-        root, levels = scratch_path(spark, "restored"), ["a", "b", "c"]
-        pieces = (f"'x' || substr(hex(file_name), {1 + 200 * i}, 200)" for i in range(len(levels)))
+        folders = {
+            level: F.expr(f"'x' || substr(hex(file_name), {1 + 200 * place}, 200)")
+            for place, level in enumerate("abc")
+        }
         escape = r"if(left(line_text, 1) IN ('\uFEFF', '\u001B'), '\u001B', '')"
-        (
-            spark.read.schema("line_id bigint, file_name string, line_text string")
-            .parquet(self.path)
-            .repartition(spark.sparkContext.defaultParallelism, "file_name")
-            .withColumns(dict(zip(levels, map(F.expr, pieces))))
-            .sortWithinPartitions(*levels, "line_id")
-            .selectExpr(*levels, f"{escape} || line_text")
-            .write.partitionBy(*levels)
-            .option("maxRecordsPerFile", 0)
-            .text(root)
+        reader = spark.read.schema("line_id bigint, file_name string, line_text string")
+        lines = reader.parquet(self.path).selectExpr(
+            "line_id", "file_name", f"{escape} || line_text AS value"
         )
-        text = spark.read.text(root)
+        text = spark.read.text(write_sorted_files(lines, folders))
         # Without any file there are no folder columns.
         spelt = " || ".join(text.columns[1:]) or "''"
         return text.selectExpr(
@@ -88,17 +83,21 @@ def as_numbered_lines(text: DataFrame) -> DataFrame:
     """Like ``as_lines``, with ``line_no``, the line's place in its file from 1.
 
     A large file is still read as many splits. Each numbers its own lines, and only the line
-    counts of the splits are brought together to find where each one starts.
+    counts of the splits are brought together to find where each one starts. If the scan brings its
+    own ``file_name``, the files under one name are parts of one, in order of length and name.
     """
+    whole = "file_name" if "file_name" in text.columns else "_metadata.file_path"
+    part = "_metadata.file_name AS part, _metadata.file_block_start AS start"
     lines = checkpoint(
         text.selectExpr(
             _file_name(text),
             "value AS line_text",
-            "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
+            f"struct({whole} AS whole, {part}) AS split",
             "monotonically_increasing_id() AS serial",
         )
     )
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("split.path").orderBy("split.start"))
+    order = [F.length("split.part"), "split.part", "split.start"]
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("split.whole").orderBy(*order))
     shifts = (
         lines.groupBy("split")
         .agg(F.count("*").alias("line_count"), F.max("serial").alias("last_serial"))

@@ -22,6 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fourmill.settings import configured
 from fourmill.sources.filesystem import FileSystem
 
 # This many parts of one generation are merged into a single part of the next, so a row is
@@ -128,6 +129,25 @@ class Change:
         self.parts[name] = []
         return self._new_part(name, generation=0)
 
+    @contextmanager
+    def replace_files_where(
+        self, name: str, rows: DataFrame, condition: str
+    ) -> Iterator[DataFrame]:
+        """Make the rows that meet a condition the Parquet files of a dataset, in a single pass.
+
+        The same pass sets the other rows aside, to be read for the length of the block.
+        """
+        spark, folder = self._store.spark, self.replace_files(name)
+        files, both = FileSystem(spark, folder), f"{folder}-unsorted"
+        # With two files open at once, a task need not sort its rows by their folder.
+        with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+            rows.selectExpr("*", f"{condition} AS kept").write.partitionBy("kept").parquet(both)
+        for side in ("true", "false"):
+            files.make_folder(f"{both}/kept={side}")
+        files.move(f"{both}/kept=true", folder)
+        yield spark.read.schema(rows.schema).parquet(f"{both}/kept=false")
+        files.remove(both)
+
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
         """Make ``rows`` the whole dataset."""
         self._write(dataset, rows, self.replace_files(dataset.name))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourmill.jobs.catalog import Load
-from fourmill.jobs.runner import MALFORMED, RESULT
+from fourmill.jobs.runner import MALFORMED, RESULT, accepted_rows, malformed_lines
+from fourmill.sources.scratch import materialize, release
 from fourmill.sources.store import Change, Dataset
 from fourmill.streaming.sink import into_store
 
@@ -19,9 +20,9 @@ def load_new_files(
     table = Dataset(RESULT, job.schema)
 
     def apply(change: Change, text: DataFrame) -> None:
-        lines = job.lines(text)
-        rows = job.compute(job.line_format.parse(lines))
-        change.add({table: rows, MALFORMED: job.line_format.malformed(lines)})
+        rows = materialize(job.prepare(job.line_format.sort_out(job.lines(text))))
+        change.add({table: accepted_rows(rows), MALFORMED: malformed_lines(rows)})
+        release(rows)
 
     arriving = spark.readStream.text(input_dir).select("value", "_metadata")
     return into_store(arriving, output_dir, apply)

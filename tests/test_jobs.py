@@ -2,8 +2,10 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fourmill import cli
 from fourmill.jobs import catalog
@@ -84,6 +86,39 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
         run_job(spark, "load_link_files", path, tmp_path / "out", strict=True)
 
 
+@pytest.mark.parametrize(
+    ("job", "lines", "bad", "strict"),
+    [
+        ("genre_keywords_job", MOVIE_FILE, ["9,cut off"], False),
+        ("reverse_links_job", LINK_FILE, ["lonely"], False),
+        ("classify_flowers_job", FLOWER_FILE, ["9,1,x,1,1,a"], False),
+        ("frobenius_norm_job", MATRIX_FILE, ["1 x"], False),
+        ("load_flower_files", FLOWER_FILE, ["9,1,x,1,1,a"], False),
+        ("load_matrix_files", MATRIX_FILE, ["1 x", "1 x"], False),
+        ("load_link_files", LINK_FILE, [], True),
+    ],
+)
+def test_the_text_is_scanned_once(spark, tmp_path, job, lines, bad, strict):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        scanned.add(1)
+        return line
+
+    def scan(spark, path):
+        value = counted.asNondeterministic()("value").alias("value")
+        return spark.read.text(path).select(value, "_metadata")
+
+    path = write_file(tmp_path / "in.txt", [*lines, *bad])
+    with mock.patch("fourmill.jobs.runner.scan_text", scan):
+        report = run_job(spark, job, path, tmp_path / "out", strict)
+    assert scanned.value == report.lines_read == len(lines) + len(bad)
+    assert [row[1] for row in rows(Store(spark, tmp_path / "out").read(MALFORMED))] == bad
+    assert read_result(spark, job, tmp_path / "out").count() == report.lines_written > 0
+    assert Store(spark, tmp_path / "out").stale_folders() == []
+
+
 def test_a_strict_job_stops_without_output(spark, tmp_path):
     path = write_file(tmp_path / "matrix.txt", ["1 2", "3 x"])
     with pytest.raises(MalformedInput, match="matrix.txt.*3 x"):

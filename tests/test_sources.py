@@ -2,14 +2,17 @@
 
 import json
 import math
+import random
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from fourmill.settings import configured
+from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources import formats
+from fourmill.sources.filesystem import FileSystem
 from fourmill.sources.key_value import read_key_value, write_key_value
 from fourmill.sources.lines import Archive, as_numbered_lines, read_lines, scan_text
 from fourmill.sources.scratch import checkpoint_root
@@ -70,6 +73,45 @@ def test_archived_lines_come_back_unchanged_and_in_order_under_any_name(spark, t
     assert_rows(as_numbered_lines(restored), lines)
 
 
+def long_and_short_files(folder):
+    """An archive in random order, and its lines with their places."""
+    sizes = {"long é.txt": 3000, "also long": 900, "short": 20}
+    lines = [(name, n + 1, f"{n}" * (n % 4)) for name, size in sizes.items() for n in range(size)]
+    archive = [(20 * n + len(name), name, text) for name, n, text in lines]
+    random.Random(0).shuffle(archive)
+    return Archive(f"{write_tables(folder, movie_lines=archive)}/movie_lines.parquet"), lines
+
+
+def test_a_long_file_is_sorted_in_parts_and_joined_into_one(spark, tmp_path):
+    archive, lines = long_and_short_files(tmp_path)
+    with configured(spark, {ROWS_PER_TASK.key: 250}):
+        restored = scan_text(spark, archive)
+    names = [Path(file).name for file in restored.inputFiles()]
+    assert len(names) == 3 and names.count("joined.txt") == 2
+    assert_rows(as_numbered_lines(restored), lines)
+
+
+@pytest.mark.parametrize("can_concatenate", [False, True])
+def test_parts_on_other_file_systems_are_small_and_in_order(spark, tmp_path, can_concatenate):
+    archive, lines = long_and_short_files(tmp_path)
+    with (
+        configured(spark, {ROWS_PER_TASK.key: 250}),
+        mock.patch.object(FileSystem, "is_mounted", False),
+        mock.patch.object(FileSystem, "can_concatenate", return_value=can_concatenate),
+        mock.patch.object(FileSystem, "concatenate") as concatenate,
+    ):
+        restored = scan_text(spark, archive)
+
+    def content(file):
+        return Path(urlparse(file).path).read_text().splitlines()
+
+    assert max(len(content(file)) for file in restored.inputFiles()) < 2 * 250
+    assert_rows(as_numbered_lines(restored), lines)
+    joined = [sum(map(content, call.args[0]), []) for call in concatenate.call_args_list]
+    texts = [text for *_, text in lines]
+    assert sorted(joined) == [texts[:900], texts[:3000]] * can_concatenate
+
+
 @pytest.mark.parametrize(
     ("key_type", "value_type", "pairs"),
     [
