@@ -1,8 +1,10 @@
 """The crawled link graph in ``links``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fourmill.incremental.inlinks import BROKEN_LINKS, INLINKS, merge_links
+from fourmill.incremental.link_matrix import export_link_matrix, read_link_matrix
 from fourmill.operators.graph import (
     centrality,
     cores,
@@ -14,10 +16,12 @@ from fourmill.operators.graph import (
     reverse,
     search,
     sketches,
+    suggestions,
 )
 from fourmill.plans.outputs import open_output, output_path, publish
+from fourmill.sources.scratch import materialize, release
 from fourmill.sources.store import Dataset
-from fourmill.sources.tables import SCHEMAS, read_table
+from fourmill.sources.tables import SCHEMAS, read_table, small_table
 from fourmill.streaming import links as streams
 from fourmill.streaming.replay import replay
 
@@ -25,6 +29,8 @@ REVERSED_EDGES = Dataset("reversed_edges", SCHEMAS["links"])
 SOURCE_SKETCHES = Dataset(
     "source_sketches", "dst string, batch_no int, link_count bigint, sketch binary"
 )
+SUGGESTIONS = Dataset("suggestions", "page string, place int, suggested_page string, hit boolean")
+SUGGESTION_REPORT = Dataset("report", "held_out_edges bigint, hits bigint")
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +162,33 @@ def merge_link_deliveries(
     return store.read(INLINKS)
 
 
+def export_link_matrix_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Number the pages for good, delivery by delivery, and export the reversed graph as text."""
+    store = open_output(spark, output_dir)
+    export_link_matrix(store, _links(spark, data_dir))
+    return read_link_matrix(store)
+
+
+def suggest_links_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store ten new links for every linking page, and how many a held-out tenth bears out."""
+    edges = _links(spark, data_dir).where("src != dst").select("src", "dst").distinct()
+    edges = materialize(edges.withColumn("hit", F.expr("crc32(src || ' ' || dst) % 10 = 0")))
+    held_out = edges.where("hit").toDF("page", "suggested_page", "hit")
+    suggested = suggestions.suggest_links(edges.where("NOT hit"))
+    judged = suggested.join(held_out, ["page", "suggested_page"], "left").fillna({"hit": False})
+    store = open_output(spark, output_dir)
+    with store.change() as change:
+        change.replace(SUGGESTIONS, judged)
+        report = held_out.count(), change.read(SUGGESTIONS).where("hit").count()
+        change.replace(SUGGESTION_REPORT, small_table(spark, [report], SUGGESTION_REPORT.schema))
+    release(edges)
+    return store.read(SUGGESTIONS)
+
+
 def stream_inlink_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -113,3 +113,12 @@ judged AS (
 SELECT crawl_day, count(*) FILTER (NOT late) AS timely_links, count(*) FILTER (late) AS late_links,
        count(DISTINCT dst) FILTER (NOT late) AS timely_targets
 FROM judged GROUP BY crawl_day"""
+
+LINK_MATRIX_ENTRIES = f"""
+WITH {_GRAPH},
+pages AS (
+  SELECT page, row_number() OVER (ORDER BY min(batch_no), page) AS page_no
+  FROM (SELECT unnest([src, dst]) AS page, batch_no FROM good) GROUP BY page)
+SELECT row_number() OVER (ORDER BY linked.page_no, linking.page_no) AS entry_no,
+       linked.page_no AS row_no, linking.page_no AS col_no, dst, src, n AS link_count
+FROM edges JOIN pages linked ON linked.page = dst JOIN pages linking ON linking.page = src"""

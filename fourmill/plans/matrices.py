@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fourmill.functions.numeric import all_finite, is_finite
 from fourmill.incremental.matrices import drift, merge_edits
-from fourmill.operators.matrix import norms, spectral, summary
+from fourmill.operators.matrix import norms, qr, spectral, summary
 from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.store import Dataset
 from fourmill.sources.tables import SCHEMAS, read_table
@@ -18,6 +18,8 @@ WIDTH = 50
 MAX_MISSING_CELLS = 10
 
 NORMALIZED = Dataset("normalized", "row_id bigint, col_no int, matrix_name string, val double")
+Q_FACTORS = Dataset("q", NORMALIZED.schema)
+R_FACTORS = Dataset("r", "matrix_name string, row_no int, col_no int, val double")
 UNUSABLE_ROWS = Dataset("rejected", SCHEMAS["matrix_rows"])
 
 
@@ -96,6 +98,13 @@ def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectral.singular_values(_complete_rows(spark, data_dir))
 
 
+def matrix_qr_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each matrix as orthonormal columns Q and a small triangle R, and return Q's cells."""
+    q, r = qr.qr_decomposition(_complete_rows(spark, data_dir))
+    factors = {Q_FACTORS: norms.explode_cells(q), R_FACTORS: r}
+    return publish(open_output(spark, output_dir), factors).read(Q_FACTORS)
+
+
 def principal_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from fourmill.incremental import catalogue, history
 from fourmill.operators.lists import sorted_chunks
 from fourmill.operators.text import keywords, naive_bayes, search, statistics
 from fourmill.operators.text.similar_sets import suggest_labels
+from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.operators.text.topics import learn_topics
 from fourmill.plans.outputs import open_output, output_path, publish
 from fourmill.sources.scratch import checkpoint
@@ -132,6 +133,12 @@ def keyword_index(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def keyword_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A commoner spelling for each keyword, which shows the variants that split its count."""
+    words = _movie_keywords(spark, data_dir).selectExpr("explode(keywords) AS word")
+    return suggest_spellings(words.groupBy("word").agg(F.count("*").alias("occurrences")))
+
+
 def search_titles_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

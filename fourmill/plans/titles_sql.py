@@ -203,3 +203,24 @@ SELECT movie_id, (count_if(NOT removed) OVER in_order)::INTEGER AS version_no, t
 FROM effective
 WINDOW in_order AS (PARTITION BY movie_id ORDER BY changed_at NULLS FIRST, change_id)
 QUALIFY NOT removed"""
+
+# DuckDB's distance counts bytes, so the characters of each pair are first renamed to ASCII.
+KEYWORD_SPELLINGS = f"""
+WITH {_BY_MOVIE},
+words AS (SELECT word, count(*) AS occurrences FROM keywords GROUP BY word),
+pairs AS (
+  SELECT own.word, other.word AS suggestion, other.occurrences AS n,
+         list_distinct(string_split(own.word || other.word, '')) AS alphabet
+  FROM words own JOIN words other
+    ON other.occurrences > own.occurrences AND abs(length(own.word) - length(other.word)) <= 2
+  WHERE levenshtein(own.word, other.word) <= 2
+        + strlen(own.word || other.word) - length(own.word || other.word)),
+measured AS (
+  SELECT *, levenshtein(
+    array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(word, '')], ''),
+    array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(suggestion, '')], '')
+  )::INTEGER AS distance FROM pairs),
+best AS (
+  FROM measured WHERE distance <= 2 AND 2 * distance < length(word)
+  QUALIFY row_number() OVER (PARTITION BY word ORDER BY distance, n DESC, suggestion) = 1)
+SELECT word, occurrences, suggestion, distance FROM words LEFT JOIN best USING (word)"""

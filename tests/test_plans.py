@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     titles.decade_top_keywords: titles_sql.DECADE_TOP_KEYWORDS,
     titles.keyword_pairs: titles_sql.KEYWORD_PAIRS,
     titles.keyword_index: titles_sql.KEYWORD_INDEX,
+    titles.keyword_spellings: titles_sql.KEYWORD_SPELLINGS,
     titles.search_titles_job: titles_sql.TITLE_MATCHES,
     titles.movie_history_job: titles_sql.MOVIE_HISTORY,
     titles.genre_overlap: titles_sql.GENRE_OVERLAP,
@@ -59,6 +60,7 @@ STATED_IN_SQL = {
     links.cocited_pages: links_sql.COCITED_PAGES,
     links.page_triangles: links_sql.PAGE_TRIANGLES,
     links.merge_link_deliveries: links_sql.MERGED_INLINKS,
+    links.export_link_matrix_job: links_sql.LINK_MATRIX_ENTRIES,
     links.stream_inlink_counts: links_sql.INLINK_TOTALS,
     links.stream_daily_links: links_sql.DAILY_LINKS,
     flowers.feature_bounds: flowers_sql.FEATURE_BOUNDS,
