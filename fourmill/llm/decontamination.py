@@ -14,6 +14,7 @@ from fourmill.llm.corpus import map_texts, one_row_per_id
 from fourmill.llm.tokens import Ragged, Words, covered, mix, odd_constants, runs
 from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
+from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -24,22 +25,29 @@ _PROBE_SHIFTS = (0, 12, 24, 36)
 
 _SEEDED = "words array<bigint>, seeds array<struct<place: bigint, seed: bigint>>"
 
+# An item of fewer words is found like any other, but may well occur in a clean text.
+TELLING_WORDS = 5
+
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: ``window`` words of an item with at most ``substitutions`` changed.
 
-    An item too short for that must occur whole and unchanged, and one of fewer than ``shortest``
-    words is too unspecific to look for. Words are runs of letters and digits, in any case.
+    A shorter item must occur whole, with fewer substitutions in proportion. Words are runs of
+    letters and digits, in any case, and the single characters of scripts without spaces.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest: int = 8
 
     def __post_init__(self):
-        if not 0 <= self.substitutions <= self.window - 2 or not 0 < self.shortest <= self.window:
-            raise ValueError("a window needs two unchanged words, and at least the shortest length")
+        if self.window < 1 or not 0 <= self.substitutions <= max(self.window - 2, 0):
+            raise ValueError("a window needs a word, and two unchanged ones if any may change")
+
+    def for_length(self, length: int) -> "Overlap":
+        """The rule for an item of this many words."""
+        width = min(length, self.window)
+        return Overlap(width, min(self.substitutions * width // self.window, max(width - 2, 0)))
 
     @property
     def masks(self) -> list[tuple[int, ...]]:
@@ -48,6 +56,8 @@ class Overlap:
         Deal a window's places in turn into two more classes than there are substitutions. Two
         classes are then untouched, and there is a mask for each distance between classes.
         """
+        if not self.substitutions:
+            return [tuple(range(self.window))]
         period = self.substitutions + 2
         rounds = range(0, self.window - period + 1, period)
         return [
@@ -72,19 +82,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     items = compact(items.withColumn("item", F.monotonically_increasing_id())).frame
     seeds = compact(items.selectExpr("item", "inline(seeds) AS (item_place, seed)"))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds.frame, seeds.rows))
+    widths = items.selectExpr(f"least(size(words), {overlap.window})").distinct().collect()
+    masks = {mask for (width,) in widths if width for mask in overlap.for_length(width).masks}
     excerpts = compact(
         map_texts(
             one_row_per_id(docs, "text"),
-            partial(_excerpts, overlap, bloom),
+            partial(_excerpts, overlap, sorted(masks), bloom),
             f"doc_id bigint, start bigint, {_SEEDED}",
         )
     ).frame
     hits = join_lookup(excerpts.select("doc_id", "start", F.inline("seeds")), seeds, "seed")
     alignments = hits.selectExpr("doc_id", "start", "item", "int(place - item_place) AS shift")
+    alignments = compact(alignments.distinct()).frame
     item_words = compact(items.selectExpr("item", "item_id", "words AS item_words"))
     length = "least(size(words) - greatest(shift, 0), size(item_words) + least(shift, 0))"
-    return (
-        join_lookup(compact(alignments.distinct()).frame, item_words, "item")
+    leaks = compact(
+        join_lookup(alignments, item_words, "item")
         .join(excerpts, ["doc_id", "start"])
         .selectExpr(
             *("doc_id", "item_id", "size(item_words) AS item_length"),
@@ -97,13 +110,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
             "doc_id bigint, item_id bigint, start bigint, n_words bigint, n_substituted bigint",
         )
     )
+    release(items, seeds.frame, excerpts, alignments, item_words.frame)
+    return leaks.frame
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    min_words: int = TELLING_WORDS,
 ) -> DataFrame:
     """``doc_id, contaminated, n_items, longest_overlap`` (in words) for each document.
 
+    Items of every length are counted, and an overlap of ``min_words`` makes a text contaminated.
+
     A null or empty text, of a document or an item, overlaps nothing, and one of any length is read
     whole. An item without an id is still looked for. An empty benchmark leaves every document
     clean, and no documents give no rows. Documents without an id and other columns are ignored,
@@ -117,7 +137,12 @@ def flag_contaminated(
         .agg(F.count("*").alias("n_items"), F.max("n_words").alias("longest_overlap"))
     )
     flagged = one_row_per_id(docs, "text").join(compact(leaks).frame, "doc_id", "left").fillna(0)
-    return flagged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "longest_overlap")
+    contaminated = f"longest_overlap >= {max(min_words, 1)} AS contaminated"
+    return flagged.selectExpr("doc_id", contaminated, "n_items", "longest_overlap")
+
+
+def _words(batch: pa.RecordBatch) -> Ragged:
+    return Words.folded(batch["text"]).with_characters_apart().hashes()
 
 
 def _seeds(words: Ragged, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,14 +163,12 @@ def _seeded(words: Ragged, found: list[tuple[np.ndarray, np.ndarray]]) -> list:
 
 
 def _seeded_items(overlap: Overlap, batch: pa.RecordBatch) -> list:
-    words = Words.folded(batch["text"]).hashes()
-    is_long = (words.lengths >= overlap.window)[words.rows]
-    uses = [(mask, is_long) for mask in overlap.masks]
-    uses.append((tuple(range(overlap.shortest)), ~is_long & (words.places == 0)))
-    found = []
-    for mask, wanted in uses:
-        starts, seeds = _seeds(words, mask)
-        found.append((starts[wanted[starts]], seeds[wanted[starts]]))
+    words, found = _words(batch), [(np.empty(0, np.int64),) * 2]
+    widths = np.minimum(words.lengths, overlap.window)[words.rows]
+    for width in np.unique(widths).tolist():
+        for mask in overlap.for_length(width).masks:
+            starts, seeds = _seeds(words, mask)
+            found.append((starts[widths[starts] == width], seeds[widths[starts] == width]))
     return [batch["item_id"], *_seeded(words, found)]
 
 
@@ -163,10 +186,10 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
     return words.view(np.uint8)
 
 
-def _excerpts(overlap: Overlap, bloom: Broadcast, batch: pa.RecordBatch) -> list:
+def _excerpts(overlap: Overlap, masks: list, bloom: Broadcast, batch: pa.RecordBatch) -> list:
     """The stretches within a window of any seed that passes the filter, with those seeds."""
-    words, bits, found = Words.folded(batch["text"]).hashes(), bloom.value, []
-    for mask in [*overlap.masks, tuple(range(overlap.shortest))]:
+    words, bits, found = _words(batch), bloom.value, [(np.empty(0, np.int64),) * 2]
+    for mask in masks:
         starts, seeds = _seeds(words, mask)
         for shift in _PROBE_SHIFTS:
             slots = seeds >> shift & 8 * len(bits) - 1
@@ -187,6 +210,7 @@ def _excerpts(overlap: Overlap, bloom: Broadcast, batch: pa.RecordBatch) -> list
 
 
 def _verified(overlap: Overlap, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    allowed = np.array([overlap.for_length(n + 1).substitutions for n in range(overlap.window)])
     for batch in batches:
         words = Ragged.from_arrow(batch["words"])
         differs = words.values != Ragged.from_arrow(batch["item_words"]).values
@@ -194,8 +218,7 @@ def _verified(overlap: Overlap, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         width = np.minimum(batch["item_length"].to_numpy(), overlap.window)[rows]
         starts = np.flatnonzero(words.places + width <= words.lengths[rows])
         ends = starts + width[starts]
-        allowed = np.where(ends - starts == overlap.window, overlap.substitutions, 0)
-        close = so_far[ends] - so_far[starts] <= allowed
+        close = so_far[ends] - so_far[starts] <= allowed[ends - starts - 1]
         inside = covered(starts[close], ends[close], len(rows))
         leaked = words.pick(np.flatnonzero(inside), words.places[inside])
         leaks = np.flatnonzero(leaked.lengths)

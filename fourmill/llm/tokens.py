@@ -17,6 +17,19 @@ _SECOND = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Where the Unicode blocks of scripts without spaces between words start and end: Thai to Myanmar,
+# Khmer, kana and Han, compatibility Han, half-width kana, and the two planes of further Han.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),
+        (0x1780, 0x1800),
+        (0x2E80, 0xA000),
+        (0xF900, 0xFB00),
+        (0xFF66, 0xFFA0),
+        (0x20000, 0x40000),
+    ]
+)
+
 
 class Ragged(NamedTuple):
     """Rows of unequal length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -165,6 +178,15 @@ class Words(NamedTuple):
         units = translate(code_points(strings(texts)), lambda c: c.isalnum() * ord(c.lower()[0]))
         return cls(units, *runs(units.values > 0, units.offsets))
 
+    def with_characters_apart(self) -> "Words":
+        """Folded words, in which each character of a script without spaces is a word of its own."""
+        codes, offsets = self.units
+        alone = np.flatnonzero(codes >= _UNSPACED[0])
+        alone = alone[np.searchsorted(_UNSPACED, codes[alone], side="right") % 2 == 1]
+        if not len(alone):
+            return self
+        return Words(self.units, *runs(codes > 0, np.concatenate([offsets, alone, alone + 1])))
+
     def hashes(self) -> Ragged:
         """A 64-bit hash of each whole word, taken eight bytes at a time, by text."""
         unit = self.units.values.itemsize

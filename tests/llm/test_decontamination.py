@@ -17,15 +17,17 @@ def benchmark(spark, items):
 def leaks(text, item, overlap):
     words, wanted = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     width = min(len(wanted), overlap.window)
-    allowed = overlap.substitutions if width == overlap.window else 0
-    return width >= overlap.shortest and any(
+    allowed = overlap.substitutions * width // overlap.window
+    return width > 0 and any(
         sum(a != b for a, b in zip(words[i : i + width], wanted[j:])) <= allowed
         for i in range(len(words) - width + 1)
         for j in range(len(wanted) - width + 1)
     )
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(20, 3), Overlap(8, 0), Overlap(9, 1)])
+@pytest.mark.parametrize(
+    "overlap", [Overlap(20, 3), Overlap(8, 0), *map(Overlap().for_length, range(1, 14))]
+)
 def test_some_mask_avoids_any_placing_of_the_substitutions(overlap):
     placed = [
         {start + place for place in mask}
@@ -48,21 +50,42 @@ def test_overlaps_are_located_despite_case_punctuation_and_changed_words(spark):
     }
     items = benchmark(spark, [(7, " ".join(item)), (8, " ".join(short)), (9, "before")])
     expected = [(1, 7, 30, 40, 0), (2, 7, 0, 40, 5), (5, 8, 1, 9, 0)]
+    expected += [(5, 9, 0, 1, 0), (6, 8, 0, 9, 1)]
     assert_rows(find_overlaps(documents(spark, texts), items), expected)
 
 
 def test_flags_equal_those_of_trying_every_alignment(spark, crowded):
     dice, overlap = random.Random(0), Overlap()
     items = [prose(n, 6 + 2 * n, vocabulary=4) for n in range(10)]
+    items += [prose(50 + n, n, vocabulary=4) for n in (1, 2, 3, 4, 5, 7)]
     texts = {}
     for doc in range(90):
         piece = changed(items[min(doc % 15, 9)][doc % 4 :], *dice.sample(range(24), doc % 7))
         texts[doc] = " ".join(prose(100 + doc, doc % 9, 4) + piece + prose(200 + doc, doc % 5, 4))
     items = list(enumerate(map(" ".join, items)))
-    counts = {doc: sum(leaks(texts[doc], item, overlap) for _, item in items) for doc in texts}
+    expected = []
+    for doc, text in texts.items():
+        lengths = [len(item.split()) for _, item in items if leaks(text, item, overlap)]
+        expected.append((doc, max(lengths, default=0) >= 5, len(lengths)))
     flags = flag_contaminated(documents(spark, texts), benchmark(spark, items))
-    assert 20 < sum(map(bool, counts.values())) < 80
-    assert_rows(flags.drop("longest_overlap"), [(doc, n > 0, n) for doc, n in counts.items()])
+    assert 20 < sum(contaminated for _, contaminated, _ in expected) < 80
+    assert_rows(flags.drop("longest_overlap"), expected)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    seven, twelve, han = prose(4, 7), prose(5, 12), "".join(chr(0x4E00 + 37 * n) for n in range(66))
+    texts = {
+        1: " ".join(prose(6, 20) + seven),
+        2: " ".join(changed(twelve, 6) + prose(7, 20)),
+        3: han,
+        4: f"前言abc{han[:30]}错{han[31:]}。",
+        5: " ".join(changed(twelve, 3, 8)),
+        6: "Yes, indeed",
+    }
+    items = benchmark(spark, enumerate([" ".join(seven), " ".join(twelve), han, "yes"]))
+    expected = [(1, True, 1, 7), (2, True, 1, 12), (3, True, 1, 66), (4, True, 1, 66)]
+    expected += [(5, False, 0, 0), (6, False, 1, 1)]
+    assert_rows(flag_contaminated(documents(spark, texts), items), expected)
 
 
 def test_odd_rows(spark, odd):
