@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import labelled_sample, map_texts, text_function
+from fourmill.llm.paired_logistic import TOLERANCE, PairedLogistic, Pulls, sigmoid
 from fourmill.llm.tokens import Ragged, Words, mix
 from fourmill.operators.skew import compact
+from fourmill.settings import widest_shuffle
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
 
@@ -32,11 +34,10 @@ IDENTITY_TERMS = (
 # The start of a word is a feature besides the word, which lets its inflections share a weight.
 _STEM_CHARS = 5
 
-# Among a whole vocabulary, some words lean this many standard errors towards label 1 by chance.
-_LEAST_EXCESS = 4.5
+# This many features join the fit at first, and twice as many with each further pass.
+_FIRST_INTAKE = 1024
 
-_SWEEPS = 200
-_TOLERANCE = 1e-3
+_LISTS = ("holders", "lost", "gained")
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class ToxicityModel:
         def work(texts: pa.Array) -> pa.Array:
             present = _known(_features(texts), self.vocabulary)
             logits = np.bincount(present.rows, self.weights[present.values], len(texts))
-            return pa.array(_sigmoid(logits + self.bias))
+            return pa.array(sigmoid(logits + self.bias))
 
         return text_function(work, "double")(text)
 
@@ -67,40 +68,47 @@ def fit_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    shrinkage: float = 0.02,
+    shrinkage: float = 0.1,
     max_labelled: int = 20_000,
-    n_features: int = 512,
 ) -> ToxicityModel:
     """Learn from at most ``max_labelled`` texts that ``labels`` (``doc_id, label``) marks.
 
     Each text gets a counterfactual twin with its identity terms swapped. The loss is the logistic
     loss, plus ``pairing`` times the squared change in logit between twins, plus an elastic net of
-    strength ``shrinkage``. Spark picks up to ``n_features`` words and stems that clearly lean
-    towards label 1, so the matrix fitted locally is at most ``max_labelled`` by ``n_features``.
+    strength ``shrinkage`` (see ``paired_logistic``). No weight is negative, so harmless padding
+    never hides an insult, and a weight costs the more, the more clean texts have its word.
+
+    Every word and stem takes part. Spark sums the gradient of each, those that would lower the loss
+    join the local fit, and that is repeated until there are none.
 
     Labels other than 0 and 1, null ones and those without a document are ignored, and of a
     document's several labels the greatest counts. Without a toxic example, every text scores 0.
     """
     examples = compact(labelled_sample(docs, labels, max_labelled)).frame
-    count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if toxic in (0, count):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.inf if toxic else -np.inf)
-    vocabulary = _telling_features(examples, toxic / count, n_features)
-    schema = "doc_id bigint, label double, original array<int>, twin array<int>"
-    encoded = map_texts(examples, partial(_encode, vocabulary, _Swap(identity_terms)), schema)
-    table = encoded.selectExpr(
-        *("doc_id", "label", "original"),
-        "array_except(original, twin) AS lost",
-        "array_except(twin, original) AS gained",
-    ).toArrow()
-    release(examples)
-    weights, bias = _descend(table.sort_by("doc_id"), len(vocabulary), pairing, shrinkage)
-    return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], bias)
+    known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+    ids, marks = (column.to_numpy() for column in known.columns)
+    if len(np.unique(marks)) < 2:
+        release(examples)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.inf if any(marks) else -np.inf)
+    features = _feature_table(examples, ids, _Swap(identity_terms))
+    active, weights = features.limit(0).toArrow(), np.empty(0)
+    for level in count():
+        lists = (Ragged.from_arrow(active[name].combine_chunks()) for name in _LISTS)
+        problem = PairedLogistic(marks, *lists, active["cost"].to_numpy(), pairing, shrinkage)
+        weights, bias = problem.minimise(np.pad(weights, (0, len(active) - len(weights))))
+        hashes = active["feature"].to_numpy()
+        joining = _most_wanted(features, hashes, problem.pulls(weights, bias), shrinkage, level)
+        if not len(joining):
+            break
+        active = pa.concat_tables([active, joining])
+    release(examples, features)
+    vocabulary, weights = hashes.view(np.uint64)[weights > 0], weights[weights > 0]
+    return ToxicityModel(np.sort(vocabulary), weights[np.argsort(vocabulary)], bias)
 
 
 def _features(texts: pa.Array) -> Ragged:
     """The hash of each word followed by that of its stem. For a short word the two are equal."""
-    words = Words.folded(texts)
+    words = Words.folded(texts).with_characters_apart()
     stems = words._replace(ends=np.minimum(words.ends, words.starts + _STEM_CHARS)).hashes()
     return Ragged(np.column_stack([words.hashes().values, stems.values]).ravel(), 2 * stems.offsets)
 
@@ -115,24 +123,47 @@ def _known(features: Ragged, vocabulary: np.ndarray) -> Ragged:
     return features.pick(likely[found], places[found].astype(np.int32)).distinct()
 
 
-def _telling_features(examples: DataFrame, prior: float, count: int) -> np.ndarray:
-    """The features whose share of toxic texts is the most standard errors above the prior."""
+def _feature_table(examples: DataFrame, ids: np.ndarray, swap: "_Swap") -> DataFrame:
+    """Each feature with the examples that hold it, and those whose twin has lost or gained it.
 
-    def present(batch: pa.RecordBatch) -> list:
-        features = _features(batch["text"]).distinct()
-        return [batch["label"], Ragged(features.values.view(np.int64), features.offsets).to_arrow()]
+    One that only clean texts hold, and no swap touches, can never earn a positive weight.
+    """
 
-    excess = (F.avg("label") - prior) * F.sqrt(F.count("*") / (prior * (1 - prior)))
-    best = (
-        map_texts(examples, present, "label double, features array<bigint>")
-        .select("label", F.explode("features").alias("feature"))
+    def encode(batch: pa.RecordBatch) -> list:
+        original, own = _features(batch["text"]), batch["doc_id"].to_numpy()
+        sets = (features.distinct() for features in (original, swap(original, own)))
+        lists = (Ragged(values.view(np.int64), offsets).to_arrow() for values, offsets in sets)
+        return [np.searchsorted(ids, own).astype(np.int32), batch["label"], *lists]
+
+    schema = "row int, label double, original array<bigint>, twin array<bigint>"
+    kinds = "array(original, array_except(original, twin), array_except(twin, original))"
+    rows = "sort_array(collect_list(if(kind = {}, row, NULL))) AS {}".format
+    figures = ["sqrt(1 + count_if(kind = 0 AND label = 0)) AS cost", "max(kind + label) > 0 usable"]
+    return compact(
+        map_texts(examples.repartition(widest_shuffle(examples.sparkSession)), encode, schema)
+        .selectExpr("row", "label", f"posexplode({kinds}) AS (kind, features)")
+        .selectExpr("row", "label", "kind", "explode(features) AS feature")
         .groupBy("feature")
-        .agg(excess.alias("excess"))
-        .where(F.col("excess") > _LEAST_EXCESS)
-        .orderBy(F.desc("excess"), "feature")
-        .take(count)
-    )
-    return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
+        .agg(*map(F.expr, [*map(rows, range(3), _LISTS), *figures]))
+        .where("usable")
+        .drop("usable")
+    ).frame
+
+
+def _most_wanted(
+    features: DataFrame, active: np.ndarray, pulls: Pulls, shrinkage: float, level: int
+) -> pa.Table:
+    """The features outside the fit whose weight would lower the loss fastest."""
+
+    @F.arrow_udf("double")
+    def slope(feature: pa.Array, holders: pa.Array, lost: pa.Array, gained: pa.Array) -> pa.Array:
+        slopes = pulls.on(*map(Ragged.from_arrow, (holders, lost, gained)))
+        return pa.array(slopes, mask=np.isin(feature.to_numpy(), active))
+
+    gradient = slope.asNondeterministic()("feature", *_LISTS) + shrinkage * F.col("cost")
+    wanted = features.withColumn("gradient", gradient).where(F.col("gradient") < -TOLERANCE)
+    steepest = wanted.orderBy("gradient", "feature").limit(_FIRST_INTAKE << level)
+    return steepest.drop("gradient").toArrow()
 
 
 class _Swap:
@@ -157,50 +188,3 @@ class _Swap:
         dice = (mix(ids.view(np.uint64)) >> 32).view(np.int64)[features.rows[2 * found]]
         words[found] = self._features[first + (term - first + 1 + dice % (size - 1)) % size]
         return Ragged(words.ravel(), features.offsets)
-
-
-def _encode(vocabulary: np.ndarray, swap: _Swap, batch: pa.RecordBatch) -> list:
-    original = _features(batch["text"])
-    twin = swap(original, batch["doc_id"].to_numpy())
-    encoded = (_known(features, vocabulary).to_arrow() for features in (original, twin))
-    return [batch["doc_id"], batch["label"], *encoded]
-
-
-def _descend(
-    table: pa.Table, n_features: int, pairing: float, shrinkage: float
-) -> tuple[np.ndarray, float]:
-    """Minimise the loss one weight at a time, by damped Newton steps."""
-    labels = table["label"].to_numpy()
-    columns = [_rows_by_feature(table[name], n_features) for name in ("original", "lost", "gained")]
-    weights, bias = np.zeros(n_features), float(np.log(labels.mean() / (1 - labels.mean())))
-    logits, gaps = np.zeros(len(labels)), np.zeros(len(labels))
-    for _ in range(_SWEEPS):
-        before = weights.copy()
-        for feature, (rows, lost, gained) in enumerate(zip(*columns)):
-            chances = _sigmoid(logits[rows] + bias)
-            slope = (chances - labels[rows]).sum() + shrinkage * weights[feature]
-            slope += 2 * pairing * (gaps[lost].sum() - gaps[gained].sum())
-            curve = chances @ (1 - chances) + 2 * pairing * (len(lost) + len(gained))
-            curve += max(shrinkage, 0.1)
-            free = weights[feature] - slope / curve
-            shrunk = np.sign(free) * max(abs(free) - shrinkage / curve, 0)
-            step = min(max(shrunk - weights[feature], -1), 1)
-            weights[feature] += step
-            logits[rows] += step
-            gaps[lost] += step
-            gaps[gained] -= step
-        chances = _sigmoid(logits + bias)
-        bias -= np.clip((chances - labels).sum() / (chances @ (1 - chances) + 0.1), -1, 1)
-        if np.abs(weights - before).max(initial=0) < _TOLERANCE:
-            break
-    return weights, float(bias)
-
-
-def _rows_by_feature(lists: pa.ChunkedArray, n_features: int) -> list[np.ndarray]:
-    features = Ragged.from_arrow(lists.combine_chunks())
-    ends = np.cumsum(np.bincount(features.values, minlength=n_features))
-    return np.split(features.rows[np.argsort(features.values, kind="stable")], ends)[:-1]
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fourmill.llm import quality
+from fourmill.llm import quality, toxicity
+from fourmill.llm.paired_logistic import RIDGE
 from fourmill.llm.quality import document_statistics, fit_quality_model, isotonic_curve
 from fourmill.llm.toxicity import fit_toxicity_model
 from fourmill.sources.tables import small_table
@@ -71,6 +72,36 @@ def test_counterfactual_pairing_clears_neutral_mentions_and_keeps_insults(spark)
     assert paired[2] > 0.7
 
 
+def test_a_large_vocabulary_of_rare_insults_is_learnt_whole(spark):
+    # Made-up texts: one in five has one of 600 invented insults, so each is seen about five times.
+    dice = random.Random(0)
+    insults = ["".join(dice.choices("bcdfgkmpqvxz", k=8)) for _ in range(600)]
+    toxic = np.arange(18_000) % 5 == 0
+    texts = [prose(n, 25, 3000) + [dice.choice(insults)] * int(bad) for n, bad in enumerate(toxic)]
+    texts, labels = list(map(" ".join, texts)), enumerate(toxic[:16_000].astype(int).tolist())
+    model = fit_toxicity_model(documents(spark, dict(enumerate(texts))), labelled(spark, labels))
+    flagged = scores(spark, model, texts[16_000:]) >= 0.3
+    assert flagged[toxic[16_000:]].mean() >= 0.95 and flagged[~toxic[16_000:]].mean() < 0.01
+
+
+def test_toxicity_weights_equal_those_of_plain_gradient_descent(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FIRST_INTAKE", 2)
+    dice, words = np.random.default_rng(0), ["ours", "thine", *(f"w{n}" for n in range(10))]
+    x = dice.random((120, 12)) < 0.3
+    y = dice.random(120) < 0.05 + 0.3 * x[:, [0, 2, 3]].sum(axis=1)
+    gaps = x.astype(float) - x[:, [1, 0, *range(2, 12)]]
+    weights, bias = np.zeros(12), 0.0
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-x.astype(float) @ weights - bias)) - y
+        penalty = 0.1 * (np.sqrt(1 + x[~y].sum(axis=0)) + RIDGE * weights)
+        gradient = x.T @ errors + 2 * 0.2 * gaps.T @ gaps @ weights + penalty
+        weights, bias = np.maximum(weights - gradient / 150, 0), bias - errors.sum() / 150
+    docs = documents(spark, {n: " ".join(np.compress(row, words)) for n, row in enumerate(x)})
+    labels = labelled(spark, enumerate(y.astype(int).tolist()))
+    model = fit_toxicity_model(docs, labels, [words[:2]], pairing=0.2, shrinkage=0.1)
+    assert scores(spark, model, words) == pytest.approx(1 / (1 + np.exp(-weights - bias)), abs=1e-3)
+
+
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
 def test_odd_rows(spark, odd, fit):
     marks = [(3, 1), (3, 0), (4, 1), (5, None), (6, 0), (2, 0), (0, 0), (9, 7), (None, 1), (77, 1)]
