@@ -15,24 +15,23 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import map_texts, one_row_per_id, sample_by_id, text_function
 from fourmill.llm.tokens import Ragged, code_points, strings, translate, window_hashes
-from fourmill.operators.skew import compact
+from fourmill.operators.skew import compact, join_lookup
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
+from fourmill.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 
-# Bounds the filters, which take 128 kB per language.
-MAX_LANGUAGES = 512
+_PROBES, _PROBE_SHIFT = 3, 20
 
-_SLOT_BITS = 20
-_PROBES = 3
+# A filter has 2 to the power of 8 to 24 slots. If there is room, it has 64 per n-gram of the
+# fullest filter, and at least a million.
+_SLOT_BITS = range(8, 25)
+_SLOTS_PER_GRAM, _ROOMY = 64, 1_000_000
 
-# An n-gram must have this share of its language, so no filter holds more than the inverse.
-_LEAST_SHARE = 1 / 200_000
-
-# Nor does a language contain an n-gram that is this many times as common in another. Without that,
+# A language does not contain an n-gram that is this many times as common in another. Without that,
 # quotations in the training texts would put every n-gram into every filter.
 _DOMINANCE = 4
 
@@ -78,31 +77,41 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    docs: DataFrame, orders: Sequence[int] = (2, 4), max_docs_per_language: int = 4_000
+    docs: DataFrame,
+    orders: Sequence[int] = (2, 4),
+    max_docs_per_language: int = 4_000,
+    max_filter_bytes: int = 64 << 20,
 ) -> LanguageFilters:
     """Learn from ``doc_id, text, lang``, using at most ``max_docs_per_language`` whole texts each.
 
     N-grams have ``orders`` characters of the lower-cased text, in which anything between letters
     is one space. Rows with a null in any of the three columns teach nothing, rows that share an id
     count once, and an empty table gives filters without a language.
+
+    The filters are sized by the n-grams found, and take at most ``max_filter_bytes`` together.
+    Crowding raises their false-positive rates, but loses no n-gram.
     """
     docs = one_row_per_id(docs, "text", "lang").where("lang IS NOT NULL")
     by_size = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"cannot tell more than {MAX_LANGUAGES} languages apart")
-    chosen = sample_by_id(docs.drop("text"), max_docs_per_language, F.col("lang")).select("doc_id")
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(number.alias("number"), "text")
+    room = 8 * max_filter_bytes >> _SLOT_BITS[0]
+    languages = [row.lang for row in by_size.take(room + 1)]
+    if len(languages) > room:
+        raise ValueError(f"max_filter_bytes leaves room for only {room} languages")
+    chosen = sample_by_id(docs.drop("text"), max_docs_per_language, F.col("lang"))
+    numbers = small_table(docs.sparkSession, enumerate(languages), "number bigint, lang string")
+    chosen = compact(join_lookup(chosen, numbers, "lang").drop("lang"))
+    sample = join_lookup(docs, chosen, "doc_id").select("number", "text")
     counts = map_texts(sample, partial(_count_grams, orders), "number long, gram long, n long")
     counts = compact(counts.groupBy("number", "gram").agg(F.sum("n").alias("n"))).frame
-    totals = counts.groupBy("number").agg(F.sum("n").alias("total"))
-    shifted = (F.shiftright("gram", probe * _SLOT_BITS) for probe in range(_PROBES))
-    slots = F.array(*(bits.bitwiseAND(2**_SLOT_BITS - 1) for bits in shifted))
+    totals = compact(counts.groupBy("number").agg(F.expr("sum(n) total"), F.expr("count(*) grams")))
+    wanted = max(_SLOTS_PER_GRAM * (totals.frame.agg(F.max("grams")).first()[0] or 0), _ROOMY)
+    affordable = (8 * max_filter_bytes // max(len(languages), 8)).bit_length() - 1
+    size = 2 ** max(min(wanted.bit_length(), affordable, _SLOT_BITS[-1]), _SLOT_BITS[0])
+    shifted = (F.shiftright("gram", probe * _PROBE_SHIFT) for probe in range(_PROBES))
+    slots = F.array(*(bits.bitwiseAND(size - 1) for bits in shifted))
     cells = (
-        counts.join(F.broadcast(totals), "number")
+        join_lookup(counts, totals, "number")
         .withColumn("share", F.col("n") / F.col("total"))
-        .where(F.col("share") >= _LEAST_SHARE)
         .withColumn("greatest", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") * _DOMINANCE >= F.col("greatest"))
         .select("number", F.explode(slots).alias("slot"))
@@ -110,10 +119,10 @@ def fit_language_filters(
         .agg(F.expr("bit_or(1L << int(slot % 64)) AS bits"))
         .toArrow()
     )
-    release(counts)
-    filters = np.zeros((len(languages), 2**_SLOT_BITS // 64), np.int64)
+    release(chosen.frame, counts, totals.frame)
+    filters = np.zeros((len(languages), size // 64), np.int64)
     filters[cells["number"].to_numpy(), cells["word"].to_numpy()] = cells["bits"].to_numpy()
-    slices = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8)
+    slices = np.zeros((-(-len(languages) // 8), size), np.uint8)
     for place, bits in enumerate(filters):
         slices[place // 8] |= np.unpackbits(bits.view(np.uint8), bitorder="little") << place % 8
     return LanguageFilters(languages, tuple(orders), slices)
@@ -153,7 +162,7 @@ def _popcounts(
     for order in orders:
         grams = _grams(letters, order)
         hashes, first_cell = grams.values.view(np.int64), grams.rows * 256
-        slots = [hashes >> probe * _SLOT_BITS & 2**_SLOT_BITS - 1 for probe in range(_PROBES)]
+        slots = [hashes >> probe * _PROBE_SHIFT & slices.shape[1] - 1 for probe in range(_PROBES)]
         for place, masks in enumerate(slices):
             containing = np.bitwise_and.reduce([masks.take(slot) for slot in slots])
             by_mask = np.bincount(first_cell + containing, minlength=n_texts * 256)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -7,6 +8,8 @@ from fourmill.llm.language import LanguageFilters, fit_language_filters
 from fourmill.sources.tables import small_table
 from tests.llm.support import documents
 
+SCHEMA = "doc_id bigint, text string, lang string"
+
 # Ten made-up languages, more than one byte of the masks holds, with overlapping alphabets.
 ALPHABETS = {f"l{n}": "abcdefghijklmnopqrstuvwx"[2 * n : 2 * n + 6] for n in range(8)}
 ALPHABETS |= {"greek": "αβγδεζ", "han": "東京大阪山川"}
@@ -25,8 +28,7 @@ def guesses(filters, docs):
 def filters(spark):
     rows = [(n, made_up(lang, n), lang) for n, lang in enumerate(list(ALPHABETS) * 20)]
     quoting = [(1000 + n, made_up("l0", n, 5), lang) for n, lang in enumerate(ALPHABETS)]
-    schema = "doc_id bigint, text string, lang string"
-    return fit_language_filters(small_table(spark, rows + quoting, schema))
+    return fit_language_filters(small_table(spark, rows + quoting, SCHEMA))
 
 
 def test_unseen_texts_get_their_language_in_any_case(spark, filters):
@@ -36,6 +38,38 @@ def test_unseen_texts_get_their_language_in_any_case(spark, filters):
     assert all(row.lang_pred == languages[row.doc_id] and 0.3 < row.score <= 1 for row in found)
 
 
+def test_guesses_and_scores_equal_those_of_exact_sets(spark):
+    def grams(text):
+        return [f" {text} "[i : i + n] for n in (2, 4) for i in range(len(text) + 3 - n)]
+
+    texts = {lang: made_up(lang, 1, 300) + " " + made_up("l0", 2, 3) for lang in ALPHABETS}
+    counts = {lang: Counter(grams(text)) for lang, text in texts.items()}
+    shares = {lang: {g: n / c.total() for g, n in c.items()} for lang, c in counts.items()}
+    sets = {
+        lang: {g for g in own if 4 * own[g] >= max(other.get(g, 0) for other in shares.values())}
+        for lang, own in shares.items()
+    }
+    table = [(n, texts[lang], lang) for n, lang in enumerate(texts)]
+    filters = fit_language_filters(small_table(spark, table, SCHEMA))
+    unseen = [made_up(lang, 3) + " " + made_up("l4", 4, 9) for lang in ALPHABETS]
+    for doc_id, guess, score in guesses(filters, documents(spark, dict(enumerate(unseen)))):
+        hits = Counter(lang for g in grams(unseen[doc_id]) for lang in sets if g in sets[lang])
+        assert guess == max(hits, key=hits.get)
+        assert score == pytest.approx(hits[guess] / hits.total(), abs=0.005)
+
+
+def test_a_thousand_languages_share_a_bounded_model(spark):
+    def text(language, seed):
+        letters = [chr(0x4E00 + n) for n in random.Random(language).sample(range(300), 5)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=200))
+
+    table = small_table(spark, [(n, text(n, 0), str(n)) for n in range(1000)], SCHEMA)
+    filters = fit_language_filters(table, max_filter_bytes=1 << 20)
+    found = guesses(filters, documents(spark, {n: text(n, 1) for n in range(1000)}))
+    assert filters.slices.nbytes <= 1 << 20
+    assert sum(row.lang_pred == str(row.doc_id) for row in found) == 1000
+
+
 def test_the_whole_text_counts(spark, filters):
     text = made_up("greek", 1, 20_000) + " " + made_up("l3", 2, 30_000)
     assert guesses(filters, documents(spark, {1: text}))[0].lang_pred == "l3"
