@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,11 @@ from fourmill.sources.scratch import release
 
 ship_with_tasks(__name__)
 
-# A value after an assignment sign, or a long run of the characters that keys are written in.
+# A value after an assignment sign or a command-line flag, or a long run of the characters that keys
+# are written in.
 CANDIDATE = re.compile(
-    r"""[=:] {0,3}["']?([^\s"',;]{6,})|(?<![\w+/-])([A-Za-z0-9_+/-]{16,})(?![\w+/-])"""
+    r"""(?:[=:]>?\s*+|-(?<![\w-]-)-?[A-Za-z][\w-]*+\s++(?![-=:]))["']?([^\s"',;]{6,})"""
+    r"""|(?<![\w+/-])([A-Za-z0-9_+/-]{16,})(?![\w+/-])"""
 )
 
 _CONTEXT_CHARS = 60
@@ -150,13 +152,13 @@ def fit_secret_scanner(
     dictionary: Dictionary,
     n_trees: int = 40,
     depth: int = 10,
-    n_cue_words: int = 64,
+    cue_slots: int = 512,
     seed: int = 0,
 ) -> SecretScanner:
     """Learn from reviewed candidates: the columns of ``find_candidates`` and ``is_secret``.
 
-    The forest sees a value's shape, and which of the ``n_cue_words`` commonest words stand before
-    it, after it and in its path. Findings without a verdict are ignored and null texts are empty.
+    The forest sees a value's shape, and the words before it, after it and in its path, each hashed
+    into ``cue_slots`` features. Findings without a verdict are ignored and null texts are empty.
     With no findings, nothing is dismissed; with one kind only, everything is of that kind.
     """
     findings = findings.where("is_secret IS NOT NULL").selectExpr(
@@ -169,9 +171,7 @@ def fit_secret_scanner(
     if lowest == highest:
         return SecretScanner(dictionary, 1.0 if lowest is None else lowest)
     bags = [
-        CountVectorizer(
-            inputCol=f"{name}_words", outputCol=f"{name}_cues", vocabSize=n_cue_words, binary=True
-        )
+        HashingTF(inputCol=f"{name}_words", outputCol=f"{name}_cues", numFeatures=cue_slots)
         for name in ("path", "before", "after")
     ]
     inputs = ["shape", *(bag.getOutputCol() for bag in bags)]

@@ -1,6 +1,7 @@
 """Every credential here is made up for the test from random digits."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def test_candidates_are_assigned_values_and_long_runs(spark):
     assert_rows(found.select("start", "value"), [(7, "abc!12"), (23, "0123456789abcdef")])
 
 
+def test_forms_that_training_never_saw_are_found_and_judged(spark, scanner):
+    forms = ["{} =\t{}", "{}:      '{}'", "{}:\n  {}", "run --{} {} now", "-{}\t{}", "{} => {}"]
+    texts, expected = [], []
+    for number, (form, name, size) in enumerate(product(forms, ["token", "commit"], [12, 30])):
+        value = "".join(random.Random(number).choices("0123456789abcdef", k=size))
+        texts.append((number, form.format(name, value), "deploy/config"))
+        expected.append((number, texts[-1][1].index(value), size, name == "token"))
+    found = scanner.scan(small_table(spark, texts, SCHEMA)).drop("score")
+    assert_rows(found.drop("is_secret"), [row[:3] for row in expected])
+    assert_rows(found.where("length = 30"), [row for row in expected if row[2] == 30])
+
+
 def test_the_dictionary_counts_the_whole_corpus(spark):
     texts = {1: "Stone stone, of overlongword " * 9, 2: "mountain river", 3: None, 4: "MOUNTAIN"}
     dictionary = Dictionary.of_corpus(documents(spark, texts), size=2)
