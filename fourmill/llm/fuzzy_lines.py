@@ -23,9 +23,8 @@ from fourmill.sources.scratch import materialize, release
 ship_with_tasks(__name__)
 
 # Unrelated lines share bands by chance, the more often the larger the corpus. One bit from each of
-# 64 MinHash values travels with a band and exposes that, at this risk for a pair at the threshold.
+# 64 MinHash values travels with a band and exposes that.
 _SKETCH_BITS = 64
-_SKETCH_RISK = 1e-4
 
 # A set's parity map has 2^4 words of 64 bits, enough to tell apart lines of 2,000 characters.
 _PARITY_WORD_BITS = 4
@@ -45,12 +44,15 @@ class LineSimilarity(Similarity):
     """Shingles of ``width`` characters, in lower case and without the white space at either end.
 
     The default bands find 99.93% of the pairs at the threshold, and 99.999% of those at 0.85.
+    A sketch spares lines that share a band by chance from being fetched, and dismisses a pair at
+    the threshold with probability ``sketch_risk``. At 0, every pair with an equal band is verified.
     """
 
     threshold: float = 0.8
     width: int = 5
     bands: int = 24
     rows: int = 6
+    sketch_risk: float = 1e-4
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingles(self._characters(texts), self.width).distinct()
@@ -105,7 +107,9 @@ class LineSimilarity(Similarity):
         return code_points([line and line.ljust(self.width) for line in lines])
 
 
-def remove_similar_lines(docs: DataFrame, similarity: Similarity = LineSimilarity()) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """Keep one line of each group of similar lines: the first by ``doc_id`` and line number.
 
     Lines end at a line feed. Those with an equal MinHash band are linked if the exact Jaccard
@@ -156,12 +160,14 @@ def _lines(batch: pa.RecordBatch) -> Ragged:
     return Ragged.of(lists.flatten(), lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _tolerance(similarity: Similarity) -> int:
+def _tolerance(similarity: LineSimilarity) -> int:
     """In how many bits the sketches of two lines at the threshold may differ."""
     bits = min(_SKETCH_BITS, similarity.bands * similarity.rows)
+    if not similarity.sketch_risk:
+        return bits
     flip = (1 - similarity.threshold) / 2
     chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits + 1)]
-    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_RISK))
+    return int(np.searchsorted(np.cumsum(chances), 1 - similarity.sketch_risk))
 
 
 def _sketches(signatures: np.ndarray) -> np.ndarray:

@@ -6,6 +6,8 @@ are never rows. Texts meet in tiles of bounded size, which return only a spannin
 1. Each text meets the most central text of its bands. That joins most of a family of near copies
    at linear cost, however large it is.
 2. Where a band still holds several groups, the texts outside its largest group meet all the rest.
+3. Where those are many, as with texts from one template, they meet on their rarest shingles
+   instead, one of which two similar texts must share (the prefix filter).
 """
 
 from abc import ABC, abstractmethod
@@ -38,6 +40,9 @@ SHINGLES_PER_BLOCK = Limit("spark.fourmill.shinglesPerBlock", 250_000)
 # What a text costs a block besides its shingles, which bounds the rows of a block of short texts.
 _SHINGLES_PER_ROW = 200
 
+# With more visitors than this, ranking a meeting's shingles costs less than comparing its texts.
+VISITORS_PER_MEETING = Limit("spark.fourmill.visitorsPerMeeting", 200)
+
 
 @dataclass(frozen=True)
 class Similarity(ABC):
@@ -114,13 +119,15 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     originals = items.groupBy("text").agg(F.min("id").alias("id"))
     texts = compact(describe(originals, similarity, keep_text=True))
     members = _band_members(texts, similarity)
-    groups = union_find(_link(_around_pivots(members), texts, similarity))
-    meetings = _around_largest_groups(members, groups)
+    first = _around_pivots(members)
+    groups = _link(first, texts, similarity)
+    meetings = _around_largest_groups(members.withColumn("early", F.lit(True)), groups)
+    meetings = _thinned(meetings, texts, groups, similarity)
     if meetings.rows:
-        groups = union_find(groups.union(_link(meetings, texts, similarity)))
+        groups = _link(meetings, texts, similarity, groups)
     digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
     by_text = compact(_with_component(texts.frame.select("id", digest), groups).drop("id"))
-    release(texts.frame, members, meetings.frame, groups)
+    release(texts.frame, members, first.frame, meetings.frame, groups)
     return join_lookup(items.select("*", digest).drop("text"), by_text, "digest").drop("digest")
 
 
@@ -181,22 +188,75 @@ def _around_pivots(members: DataFrame) -> Measured:
 
 
 def _around_largest_groups(members: DataFrame, groups: DataFrame) -> Measured:
-    """A meeting for each group that leads a divided band, which the other texts visit."""
+    """A meeting for each group that leads a divided band, which the other texts visit.
+
+    Two texts need only meet through a band in which one of them is ``early``.
+    """
     members = compact(_with_component(members.drop("pivot"), groups)).frame
-    leader = F.expr("min(struct(-count, component)).component").alias("meeting")
-    bands = members.groupBy("band", "component").count().groupBy("band")
-    divided = bands.agg(leader, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    divided = compact(divided)
-    meetings = join_lookup(members, divided, "band").drop("band").distinct()
-    meetings = compact(meetings.selectExpr("*", "component != meeting AS visitor"))
+    parties = members.groupBy("band", "component").agg(F.expr("count(*) n"), F.expr("any(early) e"))
+    divided = compact(
+        parties.groupBy("band")
+        .agg(F.expr("min(struct(-n, component, e)) leader"), F.expr("count(*) > 1 AND any(e) open"))
+        .where("open")
+        .selectExpr("band", "leader.component AS meeting", "leader.e AS led_early")
+    )
+    seats = join_lookup(members, divided, "band").groupBy("meeting", "id", "size", "component")
+    visitor = F.expr("any(component != meeting AND (early OR led_early)) AS visitor")
+    meetings = compact(seats.agg(visitor))
     release(members, divided.frame)
     return meetings
 
 
-def _link(meetings: Measured, texts: Measured, similarity: Similarity) -> DataFrame:
-    """Links between components, from comparing each meeting's visitors with all its texts.
+def _thinned(
+    meetings: Measured, texts: Measured, groups: DataFrame, similarity: Similarity
+) -> Measured:
+    """Replace the crowded meetings by those on the rare shingles of their texts."""
+    visitors = meetings.frame.where("visitor").groupBy("meeting").count()
+    crowded = visitors.where(F.col("count") > VISITORS_PER_MEETING.of(groups.sparkSession))
+    if crowded.isEmpty():
+        return meetings
+    crowded = compact(crowded.select("meeting"))
+    ids = compact(join_lookup(meetings.frame, crowded, "meeting").select("id").distinct())
+    prefixes = _prefixes(join_lookup(texts.frame, ids, "id"), similarity)
+    narrow = _around_largest_groups(prefixes, groups)
+    calm = join_lookup(meetings.frame, crowded, "meeting", "left_anti")
+    thinned = compact(calm.unionByName(narrow.frame.withColumn("meeting", F.xxhash64("meeting"))))
+    release(meetings.frame, crowded.frame, ids.frame, prefixes, narrow.frame)
+    return thinned
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``band, id, size, early`` for each shingle that could be the rarest which a link shares.
+
+    All rarer shingles of both texts are then missing from the other. The text with the fewer of
+    those is ``early``: it would reach the threshold even if its partner had just as many.
+    """
+
+    def work(batch: pa.RecordBatch) -> list:
+        values, offsets = similarity.shingle_sets(batch["text"])
+        return [batch["id"], Ragged(values.view(np.int64), offsets).to_arrow()]
+
+    sets = compact(map_texts(texts.select("id", "text"), work, "id bigint, set array<bigint>"))
+    shingles = sets.frame.selectExpr("id", "bigint(size(set)) AS size", "explode(set) AS band")
+    shared = compact(shingles.groupBy("band").count().where("count > 1"))
+    rest = F.expr("bigint(row_number() OVER (PARTITION BY id ORDER BY count DESC, band))")
+    prefixes = compact(
+        join_lookup(shingles, shared, "band")
+        .withColumn("rest", rest)
+        .where(similarity.reaches(F.col("rest"), F.col("size")))
+        .withColumn("early", similarity.reaches(F.col("rest"), F.expr("2 * size - rest")))
+        .drop("count", "rest")
+    )
+    release(sets.frame, shared.frame)
+    return prefixes.frame
+
+
+def _link(
+    meetings: Measured, texts: Measured, similarity: Similarity, known: DataFrame | None = None
+) -> DataFrame:
+    """The groups, ``known`` ones included, after each meeting's visitors have met all its texts.
 
-    A large meeting is a grid of tiles: every text fills one column, and a visitor also one row.
+    A large meeting is a grid of tiles: every text fills one column, and a visitor visits one row.
     """
     block = SHINGLES_PER_BLOCK.of(texts.frame.sparkSession)
     load = F.least((F.col("size") + _SHINGLES_PER_ROW) / block, F.lit(1))
@@ -209,21 +269,26 @@ def _link(meetings: Measured, texts: Measured, similarity: Similarity) -> DataFr
         IF(visitor,
            transform(sequence(0L, columns - 1), c -> pmod(xxhash64(id, 1), rows) * columns + c),
            array()))"""
+    grids = compact(grids.where("columns > 1"))
+    visits = "visitor AND cell DIV columns = pmod(xxhash64(id, 1), rows) AS visitor"
     seats = compact(
-        join_lookup(meetings.frame, compact(grids.where("columns > 1")), "meeting", "left")
+        join_lookup(meetings.frame, grids, "meeting", "left")
         .fillna(1, ["columns", "rows"])
         .withColumn("cell", F.explode(F.expr(cells)))
-        .selectExpr("id", "xxhash64(meeting, cell) AS tile", "visitor", "component")
+        .selectExpr("id", "xxhash64(meeting, cell) AS tile", visits, "component")
     )
     # In a shuffle the seats are the skewed side, since one visitor may have very many.
     facts, lookup = (texts.frame, seats) if seats.fits_broadcast else (seats.frame, texts)
-    return (
+    links = (
         join_lookup(facts, lookup, "id")
         .drop("id", "size")
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("visitor"))
         .mapInArrow(partial(_link_tiles, similarity), "id bigint, component bigint")
     )
+    groups = union_find(links if known is None else known.union(links))
+    release(grids.frame, seats.frame, *filter(None, [known]))
+    return groups
 
 
 def _link_tiles(
@@ -243,7 +308,7 @@ def _link_tiles(
 
 
 def _forest(similarity: Similarity, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Compare the n-th row of every tile with the later ones that are not yet united with it."""
+    """Compare the n-th visitor of every tile with the later rows not yet united with it."""
     table = pa.Table.from_batches(batches).combine_chunks()
     tiles, components = table["tile"].to_numpy(), table["component"].to_numpy()
     sets = similarity.shingle_sets(table["text"].chunk(0))
@@ -251,7 +316,8 @@ def _forest(similarity: Similarity, batches: list[pa.RecordBatch]) -> pa.RecordB
     _, labels = np.unique(np.column_stack([tiles, components]), axis=0, return_inverse=True)
     current = np.flatnonzero(changes(tiles))
     ends = np.searchsorted(tiles, tiles, side="right")
-    while len(current):
+    visitors = table["visitor"].to_numpy()
+    while len(current := current[visitors[current]]):
         later = ends[current] - current - 1
         pairs = np.column_stack([np.repeat(current, later), ranges(current + 1, later)])
         pairs = pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]]

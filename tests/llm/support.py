@@ -2,14 +2,18 @@
 
 import random
 import re
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourmill.llm import linking
 from fourmill.llm.corpus import WORD
+from fourmill.operators.skew import Measured
 from fourmill.sources.tables import small_table
 
 # Names that the operators use for their own columns.
@@ -98,3 +102,17 @@ def groups_by_jaccard(sets: Mapping[Hashable, set], threshold: Fraction) -> dict
         if (shared := len(x & y)) and shared >= threshold * (len(x) + len(y) - shared)
     )
     return smallest_reachable(sets, links)
+
+
+@contextmanager
+def counted_pairs() -> Iterator[list[int]]:
+    """For each round of linking, its meetings' visitors times their texts."""
+    link, counts = linking._link, []
+
+    def counting(meetings: Measured, *others: object) -> DataFrame:
+        pairs = meetings.frame.groupBy("meeting").agg(F.expr("count_if(visitor) * count(*) AS n"))
+        counts.append(sum(row.n for row in pairs.collect()))
+        return link(meetings, *others)
+
+    with mock.patch.object(linking, "_link", counting):
+        yield counts

@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from fourmill.llm.fuzzy_lines import LineSimilarity, remove_similar_lines
 from tests.llm.support import (
     ODD_TEXTS,
     changed,
+    counted_pairs,
     documents,
     groups_by_jaccard,
     prose,
@@ -56,6 +58,31 @@ def test_bands_find_nearly_all_pairs_at_the_threshold():
     assert (whole == part).any(axis=1).mean() > 0.997
 
 
+def test_without_the_sketch_every_pair_with_an_equal_band_is_linked(spark):
+    similarity = LineSimilarity(sketch_risk=0)
+    lines = ["".join(random.Random(n).choices(ascii_lowercase, k=104)) for n in range(3000)]
+    whole, part = (
+        similarity.band_keys(similarity.summarise(pa.array(texts))[1])
+        for texts in (lines, [line[:84] for line in lines])
+    )
+    docs = documents(spark, {n: f"{line}\n{line[:84]}" for n, line in enumerate(lines)})
+    removed = remove_similar_lines(docs, similarity).select("doc_id", "n_removed")
+    alike = [5 * len(shingle_set(line[:84], 5)) >= 4 * len(shingle_set(line, 5)) for line in lines]
+    assert_rows(removed, enumerate(((whole == part).any(axis=1) & alike).tolist()))
+    assert removed.where("n_removed = 1").count() > 0.997 * 3000
+
+
+def test_lines_from_one_template_meet_a_bounded_number_of_others(spark):
+    dice = random.Random(0)
+    lead = "This entry was posted in the general news section of our site by"
+    names = ("".join(dice.choices(ascii_lowercase, k=8)) for _ in range(16_000))
+    lines = [f"{lead} {first} {last}" for first, last in zip(names, names)]
+    with counted_pairs() as pairs:
+        result = remove_similar_lines(documents(spark, dict(enumerate([*lines, lines[7] + "s"]))))
+    assert [row.doc_id for row in result.where("n_removed > 0").collect()] == [8000]
+    assert sum(pairs) < 200 * len(lines)
+
+
 def test_the_screen_keeps_every_link_and_dismisses_unrelated_lines():
     lines = [
         " ".join(changed(prose(length, length), *range(edits)))

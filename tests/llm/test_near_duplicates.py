@@ -9,9 +9,11 @@ from fourmill.llm import linking
 from fourmill.llm.near_duplicates import group_near_duplicates
 from fourmill.llm.set_sketch import JointEstimate, sketch
 from fourmill.llm.tokens import Ragged, mix
+from fourmill.settings import configured
 from tests.llm.support import (
     ODD_TEXTS,
     changed,
+    counted_pairs,
     documents,
     groups_by_jaccard,
     prose,
@@ -48,7 +50,8 @@ def test_the_joint_estimate_is_close(other, jaccard):
     assert joint.most_likely()[0] == pytest.approx(jaccard, abs=0.04)
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, crowded):
+@pytest.mark.parametrize("visitors", [200, 1], ids=["on bands", "on rare shingles"])
+def test_groups_equal_those_of_comparing_all_pairs(spark, crowded, visitors):
     dice, base, road, passage = random.Random(1), prose(1, 120), prose(2, 400), prose(3, 60)
     family = [changed(base, *dice.sample(range(120), n % 6), mark=f"f{n}") for n in range(90)]
     recurring = [changed(prose(4, 60), *dice.sample(range(0, 60, 6), 4)) for _ in range(60)]
@@ -56,7 +59,17 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, crowded):
     sharers = [passage + prose(100 + n, n % 30) for n in range(60)]
     at_threshold = [prose(5, 104), prose(5, 79), prose(6, 104), prose(6, 78)]
     texts = numbered(family + recurring + chain + sharers + at_threshold + [base] * 80)
-    assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
+    with configured(spark, {linking.VISITORS_PER_MEETING.key: visitors}):
+        assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
+
+
+def test_texts_from_one_template_meet_only_where_they_share_a_filling(spark):
+    dice, template = random.Random(2), list(enumerate(prose(7, 120)))
+    filled = (f"s{dice.randrange(200)}" if n % 20 == 9 else word for n, word in template * 1200)
+    texts = numbered(list(zip(*[filled] * 120)))
+    with counted_pairs() as pairs:
+        assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
+    assert sum(pairs) < 1200**2 / 2
 
 
 def test_a_huge_family_and_a_common_passage_cost_linear_work(spark, crowded):
