@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``documents``,
 ``labels`` and ``benchmark``, and returns the rows that it keeps with all their columns unchanged,
 whatever their names. In every stage a text of any length is read whole, an empty table stays
-empty, and rows without an id are dropped. From the second stage on, rows that share an id are one.
+empty, and rows without an id are dropped. Of rows that share an id, the one with the greatest text,
+and then source, is both judged and kept.
 """
 
 import argparse
@@ -23,7 +24,7 @@ from fourmill.sources.scratch import materialize, release
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts."""
     score = plans.quality_model(spark, sf_dir).score("text")
-    return docs.where("doc_id IS NOT NULL").where(score >= plans.DECISION_SCORE)
+    return _distinct(docs).where(score >= plans.DECISION_SCORE)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,10 @@ def _names(docs: DataFrame) -> list[str]:
 
 
 def _distinct(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs, *_names(docs.drop("doc_id")))
+    """One row per id: the very one that the operators judge."""
+    judged = [name for name in ("text", "source") if name in docs.columns]
+    others = _names(docs.drop("doc_id", *judged))
+    return one_row_per_id(docs, *judged, *others).select(*_names(docs))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
