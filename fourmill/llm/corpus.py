@@ -29,13 +29,18 @@ _ROW_OVERHEAD_BYTES = 128
 def one_row_per_id(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and ``columns``, for each id that is not null.
 
-    Of rows that share an id, the one that is greatest by ``columns`` stands for all. Only the ids
-    are read to find that out, so a table with unique ids is never shuffled.
+    Of rows that share an id, the one that is greatest by ``columns`` stands for all; maps and
+    variants are compared as text. Only the ids are read to find out whether any are shared, so a
+    table with unique ids is never shuffled.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), *columns).where("doc_id IS NOT NULL")
     if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
         return docs
-    greatest = F.max(F.struct(*columns)).alias("row")
+    keys = (
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, (_, kind) in zip(columns, docs.dtypes[1:])
+    )
+    greatest = F.max_by(F.struct(*columns), F.struct(*keys)).alias("row")
     return docs.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fourmill.llm import plans, plans_sql
 from fourmill.sources.scratch import materialize
+from fourmill.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS
 from tests.support import assert_matches_sql, rows
 
@@ -94,6 +95,22 @@ def test_rows_without_words_or_id_are_dropped(spark, small_tables, odd, name):
     assert ids(kept) <= {doc for doc, text in ODD_TEXTS.items() if (text or "").strip()}
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_the_row_that_is_judged_is_the_row_that_is_kept(spark, small_tables, name):
+    tables = f"'{small_tables}/documents.parquet' JOIN '{small_tables}/labels.parquet'"
+    ((good,),) = duckdb.sql(
+        f"""SELECT text FROM {tables} USING (doc_id) WHERE quality = 1 AND NOT EXISTS (
+            FROM '{small_tables}/benchmark.parquet' item WHERE contains(documents.text, item.text))
+        ORDER BY abs(length(text) - 2000), doc_id LIMIT 1"""
+    ).fetchall()
+    given = [("z", 1, "!", "web"), *[("a", 1, good, "web")] * 2, ("b", None, good, "")]
+    docs = small_table(spark, given, "note string, doc_id bigint, text string, source string")
+    docs = docs.withColumn("tags", F.create_map("note", "source"))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
+    kept = kept.where("copy_no = 1") if name == "mixing" else kept
+    assert kept.select(docs.columns).collect() == [("a", 1, good, "web", {"a": "web"})]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows(spark, small_tables, odd, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, odd.limit(0), small_tables).collect() == []
