@@ -42,6 +42,11 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BYTES_PER_WORD = 7
 _LEAST_NGRAMS_PER_TASK = 1_000_000
 
+# Every counting task reports most of the frequent phrases, so those tasks are few and large. One
+# adds up its counts until it holds this many phrases.
+_TEXT_BYTES_PER_COUNTING_TASK = 512 << 20
+_PHRASES_HELD = 500_000
+
 _COUNTS = "group string, phrase binary, count bigint"
 
 
@@ -65,24 +70,26 @@ def count_frequent_ngrams(texts: DataFrame, min_count: int, max_words: int) -> M
     survivors = frequent_keys(texts, ngrams.keys, ngrams.partitions, min_count)
     survivors = measure(survivors, materialize)
     stored = [survivors.frame]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_COUNTING_TASK)
     # A key takes twice the room unpacked.
     if 2 * survivors.size_bytes <= BROADCAST_BYTES.of(spark):
         keys = pd.Index(unpack(survivors.frame.toArrow().to_batches()))
         shared = spark.sparkContext.broadcast(keys)
-        counts = texts.mapInArrow(partial(_count_all, ngrams, shared), _COUNTS)
+        work, count = texts.coalesce(tasks), partial(_count_all, ngrams, shared)
     else:
         rows_per_block = 1 + rows * TEXT_BYTES_PER_BLOCK.of(spark) // size
         block = F.expr(f"monotonically_increasing_id() DIV {rows_per_block}")
         blocks = materialize(texts.withColumn("block", block))
         keys = materialize(keys_by_block(blocks, ngrams.keys, ngrams.partitions, survivors.frame))
         stored += [blocks, keys]
-        counts = (
+        count = partial(_count_blocks, ngrams)
+        work = (
             keys.unionByName(blocks, allowMissingColumns=True)
-            .repartition("block")
+            .repartition(tasks, "block")
             .withColumn("is_text", F.expr("int(text IS NOT NULL)"))
             .sortWithinPartitions("block", "is_text")
-            .mapInArrow(partial(_count_blocks, ngrams), _COUNTS)
         )
+    counts = work.mapInArrow(lambda batches: _added_up(count(batches)), _COUNTS)
     totals = counts.groupBy("group", F.expr("string(phrase) AS phrase")).sum("count")
     totals = totals.toDF("group", "phrase", "count").where(F.col("count") >= min_count)
     frequent = measure(totals, materialize)
@@ -172,6 +179,24 @@ def _counted(groups: pa.Array, phrases: pa.Array, numbers: np.ndarray) -> pa.Rec
     return pa.record_batch({"group": groups, "phrase": phrases.cast(pa.binary()), "count": counts})
 
 
+def _added_up(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def totals(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        phrases = pa.Table.from_batches(batches).group_by(["group", "phrase"], use_threads=False)
+        summed = phrases.aggregate([("count", "sum")]).select(["group", "phrase", "count_sum"])
+        return summed.rename_columns(["group", "phrase", "count"]).to_batches()
+
+    held = []
+    for batch in counts:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * _PHRASES_HELD:
+            held = totals(held)
+            if sum(map(len, held)) > _PHRASES_HELD:
+                yield from held
+                held = []
+    if held:
+        yield from totals(held)
+
+
 def _count_all(
     ngrams: _Ngrams, keys: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
