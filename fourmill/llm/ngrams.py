@@ -21,7 +21,7 @@ from fourmill.llm.corpus import limit_batch_bytes
 from fourmill.llm.misra_gries import SPARE_CAPACITY, frequent_keys, keys_by_block, unpack
 from fourmill.llm.tokens import Words, mix, raw_bytes, runs
 from fourmill.operators.arrays import runs_of
-from fourmill.operators.skew import Measured, measure
+from fourmill.operators.skew import Measured, compact
 from fourmill.settings import BROADCAST_BYTES, Limit, partitions_for
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import materialize, release
@@ -67,8 +67,7 @@ def count_frequent_ngrams(texts: DataFrame, min_count: int, max_words: int) -> M
     needed = SPARE_CAPACITY * mass // (min_count * COUNTERS_PER_SUMMARY.of(spark))
     partitions = max(needed, partitions_for(spark, mass, _LEAST_NGRAMS_PER_TASK))
     ngrams = _Ngrams(max_words, (partitions - 1).bit_length())
-    survivors = frequent_keys(texts, ngrams.keys, ngrams.partitions, min_count)
-    survivors = measure(survivors, materialize)
+    survivors = compact(frequent_keys(texts, ngrams.keys, ngrams.partitions, min_count))
     stored = [survivors.frame]
     tasks = max(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_COUNTING_TASK)
     # A key takes twice the room unpacked.
@@ -92,7 +91,7 @@ def count_frequent_ngrams(texts: DataFrame, min_count: int, max_words: int) -> M
     counts = work.mapInArrow(lambda batches: _added_up(count(batches)), _COUNTS)
     totals = counts.groupBy("group", F.expr("string(phrase) AS phrase")).sum("count")
     totals = totals.toDF("group", "phrase", "count").where(F.col("count") >= min_count)
-    frequent = measure(totals, materialize)
+    frequent = compact(totals)
     release(*stored)
     return frequent
 
