@@ -1,6 +1,6 @@
 """Operators that turn a large collection of documents into training data for language models.
 
-They take a DataFrame with ``doc_id`` (bigint) and ``text``, and ignore columns that they do not
+Most take a DataFrame with ``doc_id`` (bigint) and ``text``, and all ignore columns that they do not
 name. Those that compare documents with each other see the table as ``corpus.one_row_per_id``
 defines it: rows without an id are left out, and rows that share an id count once.
 """

@@ -12,6 +12,7 @@ are never rows. Texts meet in tiles of bounded size, which return only a spannin
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -40,9 +41,12 @@ SHINGLES_PER_BLOCK = Limit("spark.fourmill.shinglesPerBlock", 250_000)
 # What a text costs a block besides its shingles, which bounds the rows of a block of short texts.
 _SHINGLES_PER_ROW = 200
 
-# With more visitors than this, ranking a meeting's shingles costs less than comparing its texts.
+# A meeting with more visitors than this is crowded.
 VISITORS_PER_MEETING = Limit("spark.fourmill.visitorsPerMeeting", 200)
 
+# Ranking a shingle by rarity, and seating a text, cost about as much as screening so many pairs.
+_PAIRS_PER_SHINGLE, _PAIRS_PER_SEAT = 10, 40
+
 
 @dataclass(frozen=True)
 class Similarity(ABC):
@@ -210,19 +214,36 @@ def _around_largest_groups(members: DataFrame, groups: DataFrame) -> Measured:
 def _thinned(
     meetings: Measured, texts: Measured, groups: DataFrame, similarity: Similarity
 ) -> Measured:
-    """Replace the crowded meetings by those on the rare shingles of their texts."""
-    visitors = meetings.frame.where("visitor").groupBy("meeting").count()
-    crowded = visitors.where(F.col("count") > VISITORS_PER_MEETING.of(groups.sparkSession))
-    if crowded.isEmpty():
+    """Replace the crowded meetings by those on the rare shingles of their texts, if that pays.
+
+    It does for texts from one template, but not for those that are made of common shingles only.
+    Either way the groups are the same.
+    """
+    seats = meetings.frame
+    sizes = seats.groupBy("meeting").agg(F.expr("count_if(visitor) AS v"), F.expr("count(*) AS n"))
+    crowded = sizes.where(F.col("v") > VISITORS_PER_MEETING.of(groups.sparkSession))
+    pairs = crowded.selectExpr("sum(double(v) * n)").first()[0]
+    if not pairs:
         return meetings
-    crowded = compact(crowded.select("meeting"))
-    ids = compact(join_lookup(meetings.frame, crowded, "meeting").select("id").distinct())
-    prefixes = _prefixes(join_lookup(texts.frame, ids, "id"), similarity)
-    narrow = _around_largest_groups(prefixes, groups)
-    calm = join_lookup(meetings.frame, crowded, "meeting", "left_anti")
-    thinned = compact(calm.unionByName(narrow.frame.withColumn("meeting", F.xxhash64("meeting"))))
-    release(meetings.frame, crowded.frame, ids.frame, prefixes, narrow.frame)
-    return thinned
+    with ExitStack() as stack:
+        crowded = compact(crowded.select("meeting"))
+        ids = compact(join_lookup(seats, crowded, "meeting").select("id", "size").distinct())
+        stack.callback(release, crowded.frame, ids.frame)
+        if not _pays(pairs, _PAIRS_PER_SHINGLE * ids.frame.agg(F.sum("size")).first()[0]):
+            return meetings
+        prefixes = _prefixes(join_lookup(texts.frame, ids.pick("id"), "id"), similarity)
+        stack.callback(release, prefixes)
+        cost = F.expr(f"if(any(early), (count_if(early) + {_PAIRS_PER_SEAT}D) * count(*), 0) cost")
+        if not _pays(pairs, prefixes.groupBy("band").agg(cost).agg(F.sum("cost")).first()[0]):
+            return meetings
+        narrow = _around_largest_groups(prefixes, groups).frame
+        stack.callback(release, narrow, seats)
+        calm = join_lookup(seats, crowded, "meeting", "left_anti")
+        return compact(calm.unionByName(narrow.withColumn("meeting", F.xxhash64("meeting"))))
+
+
+def _pays(saved: float, cost: float | None) -> bool:
+    return saved > (cost or 0)
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -69,7 +69,7 @@ def test_without_the_sketch_every_pair_with_an_equal_band_is_linked(spark):
     removed = remove_similar_lines(docs, similarity).select("doc_id", "n_removed")
     alike = [5 * len(shingle_set(line[:84], 5)) >= 4 * len(shingle_set(line, 5)) for line in lines]
     assert_rows(removed, enumerate(((whole == part).any(axis=1) & alike).tolist()))
-    assert removed.where("n_removed = 1").count() > 0.997 * 3000
+    assert removed.where("n_removed = 1").count() > 0.997 * sum(alike)
 
 
 def test_lines_from_one_template_meet_a_bounded_number_of_others(spark):

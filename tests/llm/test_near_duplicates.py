@@ -59,7 +59,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, crowded, visitors):
     sharers = [passage + prose(100 + n, n % 30) for n in range(60)]
     at_threshold = [prose(5, 104), prose(5, 79), prose(6, 104), prose(6, 78)]
     texts = numbered(family + recurring + chain + sharers + at_threshold + [base] * 80)
-    with configured(spark, {linking.VISITORS_PER_MEETING.key: visitors}):
+    with (
+        configured(spark, {linking.VISITORS_PER_MEETING.key: visitors}),
+        mock.patch.object(linking, "_pays", return_value=True),
+    ):
         assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
 
 
