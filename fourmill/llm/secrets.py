@@ -1,16 +1,9 @@
 """Scanning for credentials: a loose pattern finds candidates, and a random forest sorts them."""
 
-import math
 import re
-from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
-from string import ascii_letters, digits
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
@@ -19,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import limit_batch_bytes, map_texts, one_row_per_id, text_function
-from fourmill.llm.tokens import raw_bytes, runs, strings
+from fourmill.llm.dictionary import KEY_LENGTH, Dictionary
+from fourmill.llm.tokens import strings
+from fourmill.operators.arrays import to_lists
 from fourmill.operators.skew import compact
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import release
@@ -30,71 +25,12 @@ ship_with_tasks(__name__)
 # are written in.
 CANDIDATE = re.compile(
     r"""(?:[=:]>?\s*+|-(?<![\w-]-)-?[A-Za-z][\w-]*+\s++(?![-=:]))["']?([^\s"',;]{6,})"""
-    r"""|(?<![\w+/-])([A-Za-z0-9_+/-]{16,})(?![\w+/-])"""
+    rf"""|(?<![\w+/-])([A-Za-z0-9_+/-]{{{KEY_LENGTH},}})(?![\w+/-])"""
 )
 
 _CONTEXT_CHARS = 60
 _NEIGHBOURS = 3
 
-_SHORTEST_WORD, _LONGEST_WORD = 3, 8
-_CLASS_OF = str.maketrans(ascii_letters + digits, "a" * 26 + "A" * 26 + "0" * 10)
-
-
-class Dictionary:
-    """Common words, to measure how much a candidate looks like language."""
-
-    def __init__(self, words: Iterable[str]):
-        self.words = frozenset(words)
-        pairs = Counter(pair for word in self.words for pair in pairwise(word))
-        self._unseen = math.log2(pairs.total() + 2)
-        self._surprise = {pair: self._unseen - math.log2(n + 1) for pair, n in pairs.items()}
-
-    @classmethod
-    def of_corpus(cls, docs: DataFrame, size: int = 20_000) -> "Dictionary":
-        """The ``size`` commonest runs of three to eight ASCII letters in all of ``docs.text``."""
-        limit_batch_bytes(docs.sparkSession)
-        commonest = (
-            docs.select("text")
-            .mapInArrow(lambda batches: map(_count_words, batches), "word bigint, n bigint")
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word")
-            .take(size)
-        )
-        return cls(row.word.to_bytes(8, "little").rstrip(b"\0").decode() for row in commonest)
-
-    def shape(self, value: str) -> list[float]:
-        """A candidate's length, entropy, character classes and transitions, and coverage."""
-        length, lower, classes = max(len(value), 1), value.lower(), value.translate(_CLASS_OF)
-        return [
-            len(value),
-            -sum(n * math.log2(n / length) for n in Counter(value).values()) / length,
-            *(classes.count(kind) / length for kind in "aA0"),
-            sum(a != b for a, b in pairwise(classes)) / length,
-            sum(self._surprise.get(pair, self._unseen) for pair in pairwise(lower)) / length,
-            self._covered(lower) / length,
-        ]
-
-    def _covered(self, text: str) -> int:
-        """How many characters belong to words, taking the longest word at each place."""
-        place = covered = 0
-        while place < len(text):
-            lengths = range(min(_LONGEST_WORD, len(text) - place), _SHORTEST_WORD - 1, -1)
-            found = next((n for n in lengths if text[place : place + n] in self.words), 0)
-            place, covered = place + max(found, 1), covered + found
-        return covered
-
-
-def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Words of up to eight bytes are counted as the integers that those bytes spell."""
-    data, offsets = raw_bytes(pc.ascii_lower(batch["text"]))
-    starts, ends = runs(data - np.uint8(ord("a")) < 26, offsets)
-    lengths = ends - starts
-    fits = (lengths >= _SHORTEST_WORD) & (lengths <= _LONGEST_WORD)
-    eight_from = np.ndarray(len(data), np.int64, np.append(data, np.zeros(8, np.uint8)), strides=1)
-    counts = pc.value_counts(eight_from[starts[fits]] & 2**63 - 1 >> 64 - 8 * lengths[fits])
-    return pa.record_batch({"word": counts.field("values"), "n": counts.field("counts")})
-
 
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """Everything that could be a credential: ``doc_id, path, start, value, before, after``.
@@ -178,7 +114,7 @@ def fit_secret_scanner(
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed
     ).setMaxMemoryInMB(32)
-    sized = VectorSizeHint(inputCol="shape", size=len(dictionary.shape("")))
+    sized = VectorSizeHint(inputCol="shape", size=dictionary.shapes([""]).shape[1])
     stages = [sized, *bags, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
     # The copy has no training summary, which would drag the session into every task.
     model = Pipeline(stages=stages).fit(_vectorized(examples)).copy()
@@ -192,7 +128,7 @@ def _vectorized(described: DataFrame) -> DataFrame:
 
 def _described(candidates: DataFrame, dictionary: Dictionary) -> DataFrame:
     def shapes(values: pa.Array) -> pa.Array:
-        return pa.array(map(dictionary.shape, strings(values)), pa.list_(pa.float64()))
+        return to_lists(dictionary.shapes(strings(values)))
 
     def words(name: str) -> Column:
         text = F.lower(F.coalesce(name, F.lit("")))

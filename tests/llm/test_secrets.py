@@ -1,12 +1,18 @@
 """Every credential here is made up for the test from random digits."""
 
+import math
 import random
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fourmill.llm.secrets import Dictionary, find_candidates, fit_secret_scanner
+from fourmill.llm.dictionary import Dictionary, common_words
+from fourmill.llm.secrets import find_candidates, fit_secret_scanner
 from fourmill.sources.tables import small_table
 from tests.llm.support import documents
 from tests.support import assert_rows
@@ -61,12 +67,45 @@ def test_forms_that_training_never_saw_are_found_and_judged(spark, scanner):
 
 def test_the_dictionary_counts_the_whole_corpus(spark):
     texts = {1: "Stone stone, of overlongword " * 9, 2: "mountain river", 3: None, 4: "MOUNTAIN"}
-    dictionary = Dictionary.of_corpus(documents(spark, texts), size=2)
-    assert dictionary.words == {"stone", "mountain"}
-    length, *_, coverage = dictionary.shape("xStone9stone0123")
+    docs = documents(spark, texts | {5: "Река—«река» " + "12beef34 qwertzuiopasdfgh " * 5})
+    assert sorted(common_words(docs)) == ["mountain", "overlongword", "stone", "река"]
+    assert sorted(common_words(docs, min_share=0.25)) == ["overlongword", "stone"]
+    [(length, *_, coverage)] = Dictionary.of_corpus(docs).shapes(["xStone9stone0123"])
     assert (length, coverage) == (16, 10 / 16)
 
 
+def test_the_dictionary_grows_with_the_vocabulary(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:15], repeat=4)]
+    docs = documents(spark, {doc: " ".join(words[doc % 4 :: 4]) for doc in range(8)})
+    assert sorted(common_words(docs)) == words
+
+
+def plain_shape(value, words):
+    length, lower = max(len(value), 1), value.lower()
+    classes = [(c.islower(), c.isupper(), c.isdigit()) for c in value]
+    pairs = Counter(pair for word in words for pair in pairwise(word))
+    spans = [(n, n + len(w)) for w in words for n in range(len(value)) if lower.startswith(w, n)]
+    totals = [
+        sum(n * math.log2(length / n) for n in Counter(value).values()),
+        *(sum(flags[kind] for flags in classes) for kind in range(3)),
+        sum(a != b for a, b in pairwise(classes)),
+        sum(math.log2((pairs.total() + 2) / (pairs[pair] + 1)) for pair in pairwise(lower)),
+        len({place for span in spans for place in range(*span)}),
+    ]
+    return [len(value), *(total / length for total in totals)]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    values=st.lists(st.text("abяABЯ1_😀", max_size=30), max_size=5),
+    words=st.sets(st.text("abя", min_size=1, max_size=20), max_size=8),
+)
+def test_shapes_equal_those_taken_character_by_character(values, words):
+    values = [*values, *words]
+    for value, shape in zip(values, Dictionary(words).shapes(values), strict=True):
+        assert shape == pytest.approx(plain_shape(value, words))
+
+
 def test_neighbours_shape_and_path_each_dismiss_a_look_alike(spark, scanner):
     unseen = small_table(spark, map(made_up, range(1000, 1100)), SCHEMA)
     verdicts = scanner.scan(unseen).select("doc_id", "is_secret")
