@@ -5,13 +5,16 @@ often as fits, and once more the documents whose ticket is below a threshold. Hi
 ticket find that threshold, so documents are never sorted, ranked or gathered by source.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourmill.llm.corpus import WORD, one_row_per_id
+from fourmill.operators.numbering import number_rows
 from fourmill.operators.skew import compact, join_lookup
+from fourmill.sources.scratch import release
 
 _TICKET_BITS = 60
 _BITS_PER_LEVEL = 10
@@ -22,9 +25,12 @@ _SOURCE_KEY = "coalesce('=' || source, '') AS key"
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the weights in turn, over the sources by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = compact(docs.select("source").distinct()).frame
+    ordered = sources.selectExpr("source", "coalesce('0' || source, '1') AS name")
+    numbered = number_rows(ordered, "name", "place", first=0).frame
+    release(sources)
+    place = (F.col("place") % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(map(float, cycle))), place).alias("weight"))
 
 
 def mix_sources(
@@ -53,8 +59,12 @@ def mix_sources(
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _TICKET_BITS)
     docs = one_row_per_id(docs, "text", "source").withColumn("ticket", ticket)
     sizes = compact(docs.select("doc_id", "source", F.expr(_SOURCE_KEY), size, "ticket")).frame
-    targets = compact(_targets(sizes, weights, budgets, max_copies)).frame
-    rules = compact(targets.join(_thresholds(sizes, targets), ["key", "budget"], "left"))
+    sources = compact(_sources(sizes, weights, max_copies)).frame
+    targets = _targets(sources, sorted(set(map(float, budgets))))
+    boundaries, threshold = _boundaries(sizes, targets)
+    thresholds = boundaries.select("key", "budget", threshold.alias("threshold"))
+    rules = compact(targets.join(thresholds, ["key", "budget"], "left"))
+    release(sources, boundaries)
     copies = "IF(size = 0, 0, passes + IF(ticket < threshold, 1, 0))"
     return join_lookup(sizes, rules, "key").selectExpr(
         *("doc_id", "source", "size", "budget", "source_size", "target"),
@@ -63,40 +73,56 @@ def mix_sources(
     )
 
 
-def _targets(
-    sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_copies: int
-) -> DataFrame:
-    """Each source's target per budget, and how many whole ``passes`` over it fit into that.
-
-    Sources fill up in the order of their capacity per weight. Supposing that those before a given
-    one are full yields a number of words per weight, and the largest such number is the true one.
-    The windows here see one row per source.
-    """
+def _sources(sizes: DataFrame, weights: DataFrame, max_copies: int) -> DataFrame:
+    """Each source's words, its weight, and its ``capacity``: the most words that it can give."""
     weights = weights.groupBy(F.expr(_SOURCE_KEY)).agg(F.sum("weight").alias("weight"))
-    sources = (
+    return (
         sizes.groupBy("key")
         .agg(F.sum("size").alias("source_size"))
         .join(weights, "key", "left")
         .withColumn("weight", F.expr("IF(weight > 0 AND NOT isnan(weight), double(weight), 0)"))
         .withColumn("capacity", F.expr("IF(weight > 0, source_size, 0)") * max_copies)
-        .withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
     )
-    everyone = Window.partitionBy("budget")
-    filling = everyone.orderBy(F.try_divide("capacity", "weight"), "key")
-    still_open = everyone.orderBy(F.try_divide("capacity", "weight").desc(), F.desc("key"))
-    full = F.sum("capacity").over(filling) - F.col("capacity")
-    left = F.col("budget") * F.sum("source_size").over(everyone) - full
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
+
+
+def _targets(sources: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """Each source's target per budget, and how many whole ``passes`` over it fit into that."""
+    levels = (
+        F.struct(F.lit(budget).alias("budget"), F.lit(_level(sources, budget)).alias("level"))
+        for budget in budgets
+    )
     return (
-        sources.withColumn("level", F.try_divide(left, F.sum("weight").over(still_open)))
-        .withColumn("target", F.least("capacity", F.col("weight") * level))
+        sources.select("*", F.inline(F.array(*levels)))
+        .withColumn("target", F.expr("IF(weight > 0, least(capacity, weight * level), 0)"))
         .withColumn("passes", F.expr("floor(target) DIV greatest(source_size, 1)"))
         .select("key", "budget", "source_size", "target", "passes")
     )
 
 
-def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ticket below which a source's documents come nearest to the words it still needs.
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per weight that a budget gives to the sources it does not fill.
+
+    Each step is one aggregate, so there may be as many sources as documents. It shares out what the
+    full sources leave, which halves either the words still to be placed or the weight still open.
+    """
+    level, filled = 0.0, -1
+    while True:
+        is_full = F.col("capacity") <= F.col("weight") * level
+        full, words, placed, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("capacity")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if open_weight is None:
+            return math.inf
+        if full <= filled:
+            return level
+        level, filled = (budget * words - placed) / open_weight, full
+
+
+def _boundaries(sizes: DataFrame, targets: DataFrame) -> tuple[DataFrame, Column]:
+    """Each source's boundary bucket, and the ticket in it that comes nearest to the words needed.
 
     Each level sums words by the next bits of the ticket, inside the one bucket where the last
     level crossed the need, until every such bucket is down to one document.
@@ -105,6 +131,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     boundaries = compact(targets.selectExpr("key", "budget", "0L AS bucket", need))
     so_far = F.sum("words").over(Window.partitionBy("key", "budget").orderBy("bucket"))
     for shift in range(_TICKET_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
+        coarser = boundaries.frame
         boundaries = compact(
             join_lookup(sizes.where("size > 0"), boundaries, "key")
             .where(F.shiftright("ticket", shift + _BITS_PER_LEVEL) == F.col("bucket"))
@@ -113,7 +140,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("need", F.col("need") - (so_far - F.col("words")))
             .where("need >= 0 AND need < words")
         )
+        release(coarser)
         if boundaries.frame.where("documents > 1").isEmpty():
             break
-    threshold = F.shiftleft(F.expr("bucket + IF(2 * need >= words, 1, 0)"), shift)
-    return boundaries.frame.select("key", "budget", threshold.alias("threshold"))
+    return boundaries.frame, F.shiftleft(F.expr("bucket + IF(2 * need >= words, 1, 0)"), shift)

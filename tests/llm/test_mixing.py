@@ -51,6 +51,21 @@ def test_mixes_equal_those_of_sorting_by_ticket_and_are_nested(corpus, crowded):
     assert not any(node in physical_plan(mix) for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_there_may_be_nearly_as_many_sources_as_documents(spark):
+    hosts = spark.range(30_000).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', int(1 + id * id % 97)) AS text",
+        "if(id % 3 = 0, 'hot', 'host' || id DIV 2) AS source",
+    )
+    table = mix_sources(hosts, cycled_weights(hosts, (3, 1, 2)), [1.2]).toPandas()
+    by_source = table.groupby("source")
+    sizes = by_source["size"].sum().to_dict()
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets = by_source["target"].first()
+    assert targets.to_dict() == pytest.approx(reshared(sizes, weights, 1.2, 2))
+    assert ((by_source["taken"].sum() - targets).abs() <= by_source["size"].max() / 2).all()
+
+
 def test_the_layout_changes_nothing_and_unweighted_sources_get_nothing(spark, corpus):
     listed = [("hot", 1.0), ("hot", 1.0), (None, 0.001), ("s1", None), ("s2", -1.0), ("gone", 9.0)]
     weights = small_table(spark, listed, "source string, weight double")
