@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers."""
 
 import random
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,62 @@ def test_quality_is_learned_across_partitions_as_ridge_regression_would(spark, m
     assert np.abs(scores(spark, model, texts[300:]) - labels[300:]).max() < 0.3
 
 
+def plain_statistics(text):
+    words, lines = text.split(), [line for line in text.split("\n") if line]
+    triples = [tuple(words[n : n + 3]) for n in range(max(len(words) - 2, 1))]
+    kinds = [str.islower, str.isupper, str.isdigit, str.isspace, ".,".count, "#!".count]
+    shares = [
+        *(sum(map(kind, text)) / len(text) for kind in kinds),
+        sum(len(word) <= 3 for word in words) / len(words),
+        sum(a == b for a, b in pairwise(words)) / len(words),
+        *(1 - len(set(items)) / len(items) for items in (words, triples, lines)),
+    ]
+    return [*np.log1p([len(words), len("".join(words)) / len(words)]), *np.sqrt(shares)]
+
+
+def plain_isotonic_fit(bins, scores, labels):
+    """The knots of the best rising curve, by the formula that takes a minimum of maxima."""
+    steps = np.unique(bins)
+    spans = combinations_with_replacement(steps, 2)
+    mean = {(a, b): labels[(a <= bins) & (bins <= b)].mean() for a, b in spans}
+    best = {
+        step: min(max(mean[a, b] for a in steps[steps <= step]) for b in steps[steps >= step])
+        for step in steps
+    }
+    fitted = np.array([best[step] for step in bins])
+    # A pool ends wherever the fitted values so far add up to the labels so far.
+    ends = [step for step in steps if abs((fitted - labels)[bins <= step].sum()) < 1e-9]
+    pools = np.searchsorted(ends, bins)
+    return [np.bincount(pools, values) / np.bincount(pools) for values in (scores, fitted)]
+
+
+def test_quality_scores_equal_a_plain_fit_from_text_to_probability(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_ROWS_PER_TASK", 25)
+    dice, tokens = random.Random(0), ["a", "river,", "Stone", "of", "42", "##!", "ends.\n", "LOUD"]
+    texts = [
+        " ".join(dice.choices(tokens, [dice.random() for _ in tokens], k=dice.randint(1, 60)))
+        for _ in range(120)
+    ]
+    labels = np.array([text.count("#") < 0.2 * dice.random() * len(text) for text in texts[:80]])
+    marks = labelled(spark, enumerate(labels.astype(int).tolist()))
+    model = fit_quality_model(documents(spark, dict(enumerate(texts))), marks, n_frequencies=16)
+
+    statistics = np.array(list(map(plain_statistics, texts)))
+    scaled = (statistics - statistics[:80].mean(axis=0)) / statistics[:80].std(axis=0).clip(0.01)
+    angles = scaled.clip(-5, 5) @ model.features.frequencies
+    mapped, centred = np.hstack([np.cos(angles), np.sin(angles)]) / 4, labels - labels.mean()
+
+    def ridge(kept):
+        stacked = np.vstack([mapped[kept], np.sqrt(0.1) * np.eye(32)])
+        return np.linalg.lstsq(stacked, np.append(centred[kept], np.zeros(32)))[0]
+
+    left_out = np.array([mapped[n] @ ridge(np.delete(np.arange(80), n)) for n in range(80)])
+    curve = plain_isotonic_fit(np.floor(250 * left_out).clip(-251, 250), left_out, labels)
+    expected = np.interp(mapped @ ridge(np.arange(80)), *curve)
+    assert len(set(expected)) > 3
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-7)
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     dice = np.random.default_rng(0)
     features = quality.FourierFeatures(np.zeros(3), np.ones(3), dice.normal(size=(3, 4000)))
