@@ -1,14 +1,17 @@
 """Finding and mending faulty measurements with the help of their neighbours."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.functions.numeric import all_finite, is_finite
 from fourmill.operators.vectors.neighbours import NeighbourIndex
 from fourmill.operators.vectors.scaling import Bounds, minmax_scale
+from fourmill.sources.scratch import materialize, release
 
-# Donors are indexed once per pattern of missing cells, and there are 2 ** width patterns.
-MAX_FILL_WIDTH = 8
+# Donors are indexed once per pattern of missing cells, and this many patterns share one search.
+_PATTERNS_AT_ONCE = 256
 
 
 def outlier_scores(samples: DataFrame, k: int = 15) -> DataFrame:
@@ -32,28 +35,40 @@ def fill_features(samples: DataFrame, width: int, k: int = 15) -> DataFrame:
     sample does have, scaled by the complete samples' bounds. Samples of another ``width``, or
     without any good cell, are left alone.
     """
-    if width > MAX_FILL_WIDTH:
-        raise ValueError(f"at most {MAX_FILL_WIDTH} features can be filled, not {width}")
     samples = samples.where(f"size(features) = {width}").select("id", "features")
     donors = samples.where(all_finite("features")).selectExpr("*", "features AS measured")
-    bits = (is_finite(F.get("features", i)).cast("int") * (1 << i) for i in range(width))
-    recipients = samples.withColumn("space", sum(bits)).where(f"space BETWEEN 1 AND {2**width - 2}")
-    patterns = [row.space for row in recipients.select("space").distinct().collect()]
-    bounds = Bounds.of(donors)
+    marks = F.transform("features", lambda cell: F.when(is_finite(cell), "1").otherwise("0"))
+    recipients = samples.withColumn("pattern", F.array_join(marks, ""))
+    recipients = materialize(recipients.where("contains(pattern, '0') AND contains(pattern, '1')"))
+    bounds, parts, last = Bounds.of(donors), [], ""
+    while last is not None:
+        waiting = recipients.select("pattern").where(F.col("pattern") > last).distinct()
+        patterns = [row.pattern for row in waiting.orderBy("pattern").take(_PATTERNS_AT_ONCE)]
+        parts.append(materialize(_filled(recipients, donors, bounds, patterns, k)))
+        last = patterns[-1] if len(patterns) == _PATTERNS_AT_ONCE else None
+    release(recipients)
+    return reduce(DataFrame.union, parts)
+
+
+def _filled(
+    recipients: DataFrame, donors: DataFrame, bounds: Bounds, patterns: list[str], k: int
+) -> DataFrame:
+    """Fill the recipients with one of some patterns, each of which is searched as its own space."""
+    known = F.lit(patterns).cast("array<string>")
     # A missing feature is 0 on both sides, so it adds nothing to a distance.
-    present = F.expr("transform(features, (x, i) -> if(bit_get(space, i) = 1, x, 0D))")
+    present = F.expr("transform(features, (x, i) -> if(substr(pattern, i + 1, 1) = '1', x, 0D))")
     points = (
         minmax_scale(donors, bounds=bounds)
-        .withColumn("space", F.explode(F.lit(patterns).cast("array<int>")))
-        .withColumn("features", present)
-        .withColumnRenamed("id", "neighbour_id")
+        .select("*", F.posexplode(known).alias("space", "pattern"))
+        .select(F.col("id").alias("neighbour_id"), present.alias("features"), "measured", "space")
     )
-    queries = minmax_scale(recipients, bounds=bounds).withColumn("features", present)
+    recipients = recipients.withColumn("space", F.array_position(known, F.col("pattern")) - 1)
+    queries = minmax_scale(recipients.where("space >= 0"), bounds=bounds)
     return (
-        NeighbourIndex(points, k, spaces=2**width)
-        .search(queries.selectExpr("*", "space AS pattern"))
+        NeighbourIndex(points, k, spaces=max(len(patterns), 1))
+        .search(queries.withColumn("features", present))
         .selectExpr("id", "pattern", "posexplode(measured)")
-        .where("bit_get(pattern, pos) = 0")
+        .where("substr(pattern, pos + 1, 1) = '0'")
         .groupBy("id", F.expr("pos + 1 AS feature_no"))
         .agg(F.avg("col").alias("filled_val"))
     )

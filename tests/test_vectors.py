@@ -107,6 +107,21 @@ def test_results_do_not_depend_on_size_limits(spark, odd_tables, tiny_limits, pl
     assert_matches_sql(plan(spark, odd_tables), odd_tables, sql)
 
 
+def test_gaps_in_wide_samples_are_filled_a_few_patterns_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(repair, "_PATTERNS_AT_ONCE", 3)
+    cells = np.random.default_rng(0).random((66, 70))
+    gaps = {60: [0], 61: [69], 62: [3, 40, 68], 63: [69], 64: range(1, 70), 65: [33]}
+    donors, expected = cells[:60], []
+    for row, missing in gaps.items():
+        cells[row, missing] = np.nan
+        low, span = donors.min(axis=0), np.ptp(donors, axis=0)
+        apart = ((donors - low) / span).round(4) - ((cells[row] - low) / span).round(4)
+        nearest = np.argsort(np.nansum(apart**2, axis=1))[:5]
+        expected += [(row, place + 1, donors[nearest, place].mean()) for place in missing]
+    table = small_table(spark, enumerate(cells.tolist()), "id long, features array<double>")
+    assert_rows(repair.fill_features(table, 70, k=5), expected)
+
+
 @pytest.mark.parametrize("features", [[np.nan], [None], [], None, [1.0, 2.0]])
 def test_classification_refuses_unusable_features(spark, features):
     samples = [(1, [1.0], "a"), (2, features, None)]
