@@ -18,6 +18,7 @@ from fourmill.llm.quality import QualityModel, fit_quality_model
 from fourmill.llm.substrings import remove_repeated_passages
 from fourmill.llm.toxicity import fit_toxicity_model
 from fourmill.llm.whitening import fit_whitening
+from fourmill.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -126,6 +127,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").selectExpr(
         "vec_id", f"transform(embedding, c -> {fixed_point}) AS embedding"
     )
+    # Stored, or each test of each later scan would convert all the entries again.
+    vectors = materialize(vectors)
     model = fit_whitening(vectors, components=32)
     vectors = vectors.where(model.accepts("embedding"))
     whitened = vectors.select(

@@ -102,8 +102,14 @@ def _doubles(vector: Column | str) -> Column:
 
 
 def _usable(vector: Column | str, width: int | Column) -> Column:
-    bounded = F.forall(_doubles(vector), lambda entry: F.abs(entry) <= _LARGEST_ENTRY)
-    return ((F.size(vector) == width) & (F.size(vector) > 0) & bounded).eqNullSafe(True)
+    """Tested without a lambda, which Spark would interpret entry by entry.
+
+    NaN counts as the greatest entry, and a search that fails is null if any entry is null.
+    """
+    entries = _doubles(vector)
+    bounded = F.greatest(F.array_max(entries), -F.array_min(entries)) <= _LARGEST_ENTRY
+    complete = ~F.array_contains(entries, np.inf)
+    return ((F.size(vector) == width) & bounded & complete).eqNullSafe(True)
 
 
 def _rough_mean(vectors: DataFrame) -> np.ndarray:
