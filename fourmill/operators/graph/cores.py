@@ -4,10 +4,15 @@ An estimate starts at the degree, and is right once no page has fewer neighbours
 estimate than that estimate (Montresor, De Pellegrini and Miorandi). The graph is cut into regions.
 A task peels its regions to that fixed point, given the estimates across their borders, and is run
 again only if one of those has since fallen far enough to matter.
+
+No estimate can sink below the lowest of the falls that are still spreading. The layers up to that
+level are therefore final, and leave the graph, so that later passes read only its open centre.
 """
 
 import logging
 from collections import Counter
+from dataclasses import replace
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -31,11 +36,15 @@ log = logging.getLogger(__name__)
 # Chains that run through many regions are collapsed after this pass, and after each double of it.
 _FIRST_COLLAPSE = 16
 
+# The edges are stored anew once this share of the remaining pages is final.
+_SHED_SHARE = 1 / 3
+
 
 def core_numbers(links: DataFrame, work: Counter | None = None) -> DataFrame:
     """``page, core_no``: the greatest k such that the page is in a set where all have k neighbours.
 
-    ``work`` is given the number of pieces, of passes, and of times that a piece was peeled.
+    ``work`` is given the number of pieces, of passes, of times that a piece was peeled, and of
+    pages that were shed before the end.
     """
     work = Counter() if work is None else work
     graph = Graph.from_links(links)
@@ -49,21 +58,34 @@ def core_numbers(links: DataFrame, work: Counter | None = None) -> DataFrame:
         )
     )
     release(edges.frame)
-    active = None
+    active, floor, layers = None, 0, []
     for number in count(1):
         work.update(passes=1, peeled=active.rows if active else pieces)
-        fallen = measure(_peeled(placed, states, active), materialize)
+        fallen = measure(_peeled(placed, states, active, floor), materialize)
         states = _updated(states, fallen)
         active = measure(_undermined(placed, states, fallen))
         release(fallen.frame)
         if not active.rows:
             break
+        level = active.frame.agg(F.min("lowest")).first()[0]
+        final = states.frame.where(f"core <= {level}")
+        if (shed := final.count()) >= _SHED_SHARE * states.rows:
+            floor, states = level, measure(states.frame.where(f"core > {level}"), materialize)
+            centre = measure(join_ends(placed, states.pick("id"), how="left_semi"), materialize)
+            release(placed)
+            placed = centre.frame
+            layers.append(final)
+            work.update(shed=shed)
+            if centre.rows + states.rows <= capacity:
+                work.update(passes=1, peeled=1)
+                states = _finished(placed, states, floor)
+                break
         if number >= _FIRST_COLLAPSE and number.bit_count() == 1:
-            states, active = _updated(states, measure(_collapsed(placed, states))), None
+            states, active = _updated(states, measure(_collapsed(placed, states, floor))), None
     release(placed)
     work.update(pieces=pieces)
     log.info("found the cores: %s", dict(work))
-    pages = graph.pages.frame.join(states.frame, "id", "left")
+    pages = graph.pages.frame.join(reduce(DataFrame.union, layers, states.frame), "id", "left")
     return pages.selectExpr("page", "int(coalesce(core, 0)) AS core_no")
 
 
@@ -88,14 +110,25 @@ def _by_estimate(edges: DataFrame, states: Measured) -> DataFrame:
     return heard.groupBy("piece", F.expr("dst AS id"), "core").count()
 
 
-def _peeled(edges: DataFrame, states: Measured, active: Measured | None) -> DataFrame:
-    """``id, core`` of the pages that fall when the ``active`` pieces, or all, are peeled."""
+def _finished(edges: DataFrame, states: Measured, floor: int) -> Measured:
+    """The final states of a centre that is small enough to be peeled as one piece."""
+    edges = edges.selectExpr("src", "dst", "0L AS piece", "false AS crosses")
+    together = replace(states, frame=states.frame.selectExpr("id", "0L AS piece", "core"))
+    return _updated(states, measure(_peeled(edges, together, None, floor)))
+
+
+def _peeled(edges: DataFrame, states: Measured, active: Measured | None, floor: int) -> DataFrame:
+    """``id, core`` of the pages that fall when the ``active`` pieces, or all, are peeled.
+
+    The shed layers hold every page at ``floor``, like so many neighbours with that estimate.
+    """
     own = states.frame
     if active:
         edges, own = (join_lookup(df, active, "piece", "left_semi") for df in (edges, own))
     inner = edges.where("NOT crosses AND src < dst").selectExpr("piece", "src AS id", "dst")
     return (
         _by_estimate(edges.where("crosses"), states)
+        .union(own.selectExpr("piece", "id", f"{floor}L", f"{floor}L").where(F.lit(floor > 0)))
         .unionByName(own, allowMissingColumns=True)
         .unionByName(inner, allowMissingColumns=True)
         .groupBy("piece")
@@ -104,10 +137,10 @@ def _peeled(edges: DataFrame, states: Measured, active: Measured | None) -> Data
 
 
 def _undermined(edges: DataFrame, states: Measured, fallen: Measured) -> DataFrame:
-    """The pieces with a page whose neighbour across the border has just fallen below it."""
+    """``piece, lowest``: where a neighbour across the border fell below a page, and how far."""
     ends = {"src": fallen.pick(src="id", fell_to="core"), "dst": states.pick("core", dst="id")}
     told = join_lookups(edges.where("crosses"), ends)
-    return told.where("fell_to < core").select("piece").distinct()
+    return told.where("fell_to < core").groupBy("piece").agg(F.min("fell_to").alias("lowest"))
 
 
 def _peel(piece: pa.Table) -> pa.Table:
@@ -156,14 +189,14 @@ def _settle(cores: np.ndarray, pages: np.ndarray, others: np.ndarray, weights: n
         weak = weak[support[weak] < cores[weak]]
 
 
-def _collapsed(edges: DataFrame, states: Measured) -> DataFrame:
+def _collapsed(edges: DataFrame, states: Measured, floor: int) -> DataFrame:
     """Lower whole chains at once: a page with no support to spare falls with an equal neighbour."""
     fragile = measure(
         _by_estimate(edges, states)
         .join(states.frame.selectExpr("id", "core AS own"), "id")
         .groupBy("id", "own")
         .agg(F.expr("sum(if(core >= own, count, 0)) AS support"))
-        .where("support <= own")
+        .where(f"support <= own AND own > {floor}")
     )
     chains = join_ends(edges, fragile.pick("id", "own")).where("src_own = dst_own")
     chains = measure(chains.select("src", "dst"))

@@ -53,6 +53,14 @@ def test_a_chain_through_many_regions_collapses_at_once(spark):
     assert peeled(spark, strip(2000, 1), {ROWS_PER_TASK.key: 100})["passes"] <= 4
 
 
+@pytest.mark.parametrize("limits", [{}, {ROWS_PER_TASK.key: 500}], ids=["one piece", "many"])
+def test_final_layers_are_shed_while_the_centre_still_falls(spark, limits):
+    dice = random.Random(2)
+    centre = [(dice.randrange(60), dice.randrange(60)) for _ in range(600)]
+    fringe = [(page, dice.randrange(60)) for page in range(60, 1500) for _ in range(1 + page % 2)]
+    assert peeled(spark, centre + fringe, limits)["shed"] >= 1440
+
+
 def test_hubs_and_dense_spots_without_any_broadcast(spark):
     dice = random.Random(1)
     edges = [(dice.randrange(page + 1), page) for page in range(150) for _ in range(1 + page % 4)]
