@@ -19,7 +19,6 @@ from fourmill.llm.tokens import (
     window_hashes,
 )
 from fourmill.shipping import ship_with_tasks
-from fourmill.sources.scratch import cached
 
 ship_with_tasks(__name__)
 
@@ -108,10 +107,12 @@ def common_words(docs: DataFrame, min_count: int = 2, min_share: float = 1e-6) -
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
-    with cached(counts):
-        total = counts.agg(F.sum("n")).first()[0] or 0
+    try:
+        total = counts.persist().agg(F.sum("n")).first()[0] or 0
         common = counts.where(F.col("n") >= max(min_count, min_share * total))
         return common.select("word").toArrow()["word"].to_pylist()
+    finally:
+        counts.unpersist()
 
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,6 +2,8 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise, product
 from string import ascii_lowercase
@@ -9,6 +11,7 @@ from string import ascii_lowercase
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fourmill.llm.dictionary import Dictionary, common_words
@@ -80,6 +83,13 @@ def test_the_dictionary_grows_with_the_vocabulary(spark):
     assert sorted(common_words(docs)) == words
 
 
+def test_the_dictionary_works_where_the_package_is_not_installed():
+    task = "import pickle, sys; sys.modules['fourmill'] = None; "
+    task += "assert pickle.load(sys.stdin.buffer).shapes(['river'])[0, -1] == 1"
+    shipped = cloudpickle.dumps(Dictionary(WORDS))
+    subprocess.run([sys.executable, "-c", task], input=shipped, check=True)
+
+
 def plain_shape(value, words):
     length, lower = max(len(value), 1), value.lower()
     classes = [(c.islower(), c.isupper(), c.isdigit()) for c in value]
