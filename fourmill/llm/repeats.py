@@ -4,9 +4,13 @@ Tasks pack fixed-width records into one binary cell per hash bucket, so Spark sh
 rows. A task settles the repeats that it sees itself and sends on only what others need, so a hash
 that fills a third of the corpus costs its bucket a few records per packed batch.
 
+With very many buckets a cell would hold next to nothing. It then serves a whole span of buckets,
+and goes to a relay that settles more repeats and packs what is left into cells for narrower spans.
+
 A retried task must see its rows in the same order, as it does when it reads or joins stored tables.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +30,11 @@ ship_with_tasks(__name__)
 # How many hashes a task sorts at once.
 HASHES_PER_BUCKET = Limit("spark.fourmill.hashesPerBucket", 500_000)
 
+# The most cells that those are packed into. More buckets than this are reached through relays.
+CELLS_PER_BATCH = Limit("spark.fourmill.cellsPerBatch", 30_000)
+
 _PACKED = "bucket bigint, records binary"
+_RUNS = "id bigint, starts array<int>, lengths array<int>, n_places bigint"
 _PLACE = np.dtype([("id", np.int64), ("place", np.int32)])
 _SHORT = np.dtype([*_PLACE.descr, ("key", np.uint32)])
 _LONG = np.dtype([*_SHORT.descr, ("check", np.uint64)])
@@ -86,14 +94,24 @@ def _search(df: DataFrame, read: Reader, expected: int, layout: np.dtype, rule:
     size = HASHES_PER_BUCKET.of(spark)
     # Smaller buckets occupy idle cores, but tiny ones would leave nothing to pack.
     buckets = max(expected // size, partitions_for(spark, 8 * expected, size))
-    search = _Search(buckets, size, layout, rule)
-    return (
-        df.mapInArrow(lambda batches: search.scatter(read(batches)), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: search.judge(bucket), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_runs, "id bigint, starts array<int>, lengths array<int>, n_places bigint")
-    )
+    search = _Search(buckets, size, layout, rule, _spans(buckets, CELLS_PER_BATCH.of(spark)))
+    cells = df.mapInArrow(lambda batches: search.scatter(read(batches)), _PACKED)
+    for level in range(len(search.spans)):
+        cells = _by_bucket(cells, partial(search.judge, level), _PACKED)
+    for level in range(1, len(search.spans)):
+        cells = _by_bucket(cells, partial(search.deal, level), _PACKED)
+    return _by_bucket(cells, _runs, _RUNS)
+
+
+def _by_bucket(cells: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return cells.groupBy("bucket").applyInArrow(lambda bucket: step(bucket), schema)
+
+
+def _spans(buckets: int, most_cells: int) -> tuple[int, ...]:
+    """How many buckets a cell serves at each level, with as few and as even steps as possible."""
+    levels = max(1, math.ceil(math.log(buckets, max(most_cells, 2))))
+    cells = math.ceil(buckets ** (1 / levels))
+    return tuple(cells**level for level in reversed(range(levels)))
 
 
 @dataclass(frozen=True)
@@ -104,28 +122,64 @@ class _Search:
     batch_size: int
     layout: np.dtype
     rule: _Rule
+    spans: tuple[int, ...] = (1,)
 
     def scatter(self, parts: Iterable[Occurrences]) -> Iterator[pa.RecordBatch]:
         for ids, places, hashes in _gathered(parts, self.batch_size):
             key, *check = np.ascontiguousarray(hashes.reshape(len(ids), -1).T)
             sent, found = self.rule(ids, key, *check)
-            yield self._found(ids[found], places[found])
+            yield self._found(0, ids[0], ids[found], places[found])
             columns = [column[sent] for column in (ids, places, key.astype(np.uint32), *check)]
-            yield _pack((key[sent] >> 32) * self.buckets >> 32, columns, self.layout)
+            yield self._sent(0, ids[0], (key[sent] >> 32) * self.buckets >> 32, columns)
 
-    def judge(self, bucket: pa.Table) -> pa.Table:
-        if bucket["bucket"][0].as_py() < 0:
+    def judge(self, level: int, bucket: pa.Table) -> pa.Table:
+        """Find the repeats in a bucket. A relay also sends on what the next level must hear of."""
+        number = bucket["bucket"][0].as_py()
+        if number < 0:
             return bucket
-        records = _unpack(bucket, self.layout)
-        ids, places, *keys = (records[name] for name in records.dtype.names)
-        _, found = self.rule(ids, *map(np.ascontiguousarray, keys))
-        return pa.table(self._found(ids[found], places[found]))
-
-    def _found(self, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        bucket = mix(ids.view(np.uint64)) % self.buckets
+        records = _unpack(bucket, self._layout(level))
+        columns = [np.ascontiguousarray(records[name]) for name in self.layout.names]
+        ids, places, key, *check = columns
+        if self.spans[level] == 1:
+            _, found = self.rule(ids, key, *check)
+            return pa.table(self._found(0, number, ids[found], places[found]))
+        homes = records["home"].astype(np.uint64)
+        sent, found = self.rule(ids, homes << 32 | key, *check)
+        onward = self._sent(level + 1, number, homes[sent], [column[sent] for column in columns])
+        return pa.Table.from_batches([self._found(0, number, ids[found], places[found]), onward])
+
+    def deal(self, level: int, bucket: pa.Table) -> pa.Table:
+        """Pack the found places of a relay into the cells of a level."""
+        records, number = _unpack(bucket, _PLACE), bucket["bucket"][0].as_py()
+        return pa.table(self._found(level, number, records["id"], records["place"]))
+
+    def _layout(self, level: int) -> np.dtype:
+        """On its way to a relay, a record carries the number of its ``home`` bucket."""
+        return np.dtype(self.layout.descr + [("home", np.uint32)] * (self.spans[level] > 1))
+
+    def _sent(self, level: int, sender: int, homes: np.ndarray, columns: list) -> pa.RecordBatch:
+        layout, buckets = self._layout(level), _relays(homes, self.spans[level], sender)
+        return _pack(buckets, [*columns, homes][: len(layout)], layout)
+
+    def _found(
+        self, level: int, sender: int, ids: np.ndarray, places: np.ndarray
+    ) -> pa.RecordBatch:
+        bucket = _relays(mix(ids.view(np.uint64)) % self.buckets, self.spans[level], sender)
         return _pack(-1 - bucket.view(np.int64), [ids, places], _PLACE)
 
 
+def _relays(homes: np.ndarray, span: int, sender: int) -> np.ndarray:
+    """For each home bucket, the one bucket of its span through which a sender reaches them all.
+
+    Senders choose differently, so a relay gets about as much as a bucket. The choice never depends
+    on what a cell holds, so a retried relay makes it alike.
+    """
+    if span == 1:
+        return homes
+    first = homes - homes % span
+    return first + mix(first ^ mix(np.array([sender], np.int64).view(np.uint64))) % span
+
+
 def _any_repeats(ids: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(key)
     new = changes(key[order])

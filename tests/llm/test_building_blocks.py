@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fourmill.llm import components, repeats
 from fourmill.llm.corpus import limit_batch_bytes, one_row_per_id, sample_by_id
 from fourmill.llm.repeats import Occurrences, places_seen_earlier, repeated_places
 from fourmill.llm.tokens import Words, mix, shingles
+from fourmill.settings import configured
 from fourmill.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, shingle_set, smallest_reachable, words_of
 from tests.support import assert_rows, physical_plan, rows
@@ -37,7 +39,13 @@ def test_shingle_sets_have_the_right_size(texts, width):
     assert sets.lengths.tolist() == [len(shingle_set(words_of(text), width)) for text in texts]
 
 
-def test_repeats_are_found_across_tasks_and_buckets(spark, crowded):
+@pytest.fixture(params=[100, 4, 2], ids=["direct", "one relay", "three relays"])
+def any_route(spark, request):
+    with configured(spark, {repeats.CELLS_PER_BATCH.key: request.param}):
+        yield
+
+
+def test_repeats_are_found_across_tasks_and_buckets(spark, crowded, any_route):
     dice = random.Random(0)
     found = [(n // 40, n % 40, dice.choice([0, dice.randrange(3000)])) for n in range(4000)]
     table = small_table(spark, found, "id bigint, place int, value bigint").repartition(3, "id")
@@ -75,6 +83,28 @@ def test_a_hot_hash_is_sent_once_and_its_places_are_spread():
     assert max(len(cell) for cell in places["records"].to_pylist()) < 2 * 12 * len(ids) / 100
 
 
+def test_relays_keep_cells_full_and_thin_out_a_hot_hash():
+    size, buckets = 2000, 2500
+    spans = repeats._spans(buckets, 100)
+    search = repeats._Search(buckets, size, repeats._SHORT, repeats._any_repeats, spans)
+
+    def batch(number):
+        ids = np.arange(number * size, (number + 1) * size)
+        return Occurrences(ids, np.zeros_like(ids), mix(np.where(ids % 3, ids, 3).view(np.uint64)))
+
+    def shuffled(cells):
+        table = pa.Table.from_batches(cells).combine_chunks().sort_by("bucket")
+        numbers, starts, counts = np.unique(table["bucket"], return_index=True, return_counts=True)
+        return [table.slice(*span) for number, *span in zip(numbers, starts, counts) if number >= 0]
+
+    relays = shuffled(search.scatter(map(batch, range(buckets))))
+    homes = shuffled(cells for relay in relays for cells in search.judge(0, relay).to_batches())
+    assert spans == (50, 1)
+    for level, tables in enumerate([relays, homes]):
+        loads = [len(repeats._unpack(table, search._layout(level))) for table in tables]
+        assert sum(loads) > 20 * sum(map(len, tables)) and max(loads) < 1.3 * size
+
+
 def test_sketches_screen_rare_hashes_and_not_common_ones():
     keys = np.repeat(np.arange(4, dtype=np.uint64), [2, 32, 33, 500])
     sketches = mix(np.arange(len(keys), dtype=np.uint64))
