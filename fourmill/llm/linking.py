@@ -7,13 +7,13 @@ are never rows. Texts meet in tiles of bounded size, which return only a spannin
    at linear cost, however large it is.
 2. Where a band still holds several groups, the texts outside its largest group meet all the rest.
 3. Where those are many, as with texts from one template, they meet on their rarest shingles
-   instead, one of which two similar texts must share (the prefix filter).
+   instead, some of which two similar texts must share (see ``prefixes``).
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
 from typing import ClassVar
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fourmill.llm.components import union_find
 from fourmill.llm.corpus import map_texts, sliced
+from fourmill.llm.prefixes import PAIRS_PER_SHINGLE, meeting_cost, rare_keys
 from fourmill.llm.repeats import Occurrences, repeated_places
 from fourmill.llm.tokens import Ragged, changes, mix, odd_constants, ranges
 from fourmill.operators.arrays import to_lists, to_matrix
@@ -44,18 +45,20 @@ _SHINGLES_PER_ROW = 200
 # A meeting with more visitors than this is crowded.
 VISITORS_PER_MEETING = Limit("spark.fourmill.visitorsPerMeeting", 200)
 
-# Ranking a shingle by rarity, and seating a text, cost about as much as screening so many pairs.
-_PAIRS_PER_SHINGLE, _PAIRS_PER_SEAT = 10, 40
-
 
 @dataclass(frozen=True)
 class Similarity(ABC):
-    """A Jaccard threshold on sets of shingles, and the banded signatures that propose pairs."""
+    """A Jaccard threshold on sets of shingles, and the banded signatures that propose pairs.
+
+    Texts from one template meet on keys of up to ``longest_key`` rare passages. That changes the
+    work, and loses no link.
+    """
 
     threshold: float
     width: int
     bands: int
     rows: int
+    longest_key: int = field(default=1, kw_only=True)
 
     # Whether enough shingles occur in one text only for their count to rule out pairs.
     has_rare_shingles: ClassVar[bool] = False
@@ -229,47 +232,35 @@ def _thinned(
         crowded = compact(crowded.select("meeting"))
         ids = compact(join_lookup(seats, crowded, "meeting").select("id", "size").distinct())
         stack.callback(release, crowded.frame, ids.frame)
-        if not _pays(pairs, _PAIRS_PER_SHINGLE * ids.frame.agg(F.sum("size")).first()[0]):
+        if not _pays(pairs, PAIRS_PER_SHINGLE * ids.frame.agg(F.sum("size")).first()[0]):
             return meetings
-        prefixes = _prefixes(join_lookup(texts.frame, ids.pick("id"), "id"), similarity)
+        prefixes = rare_keys(join_lookup(texts.frame, ids.pick("id"), "id"), similarity)
         stack.callback(release, prefixes)
-        cost = F.expr(f"if(any(early), (count_if(early) + {_PAIRS_PER_SEAT}D) * count(*), 0) cost")
-        if not _pays(pairs, prefixes.groupBy("band").agg(cost).agg(F.sum("cost")).first()[0]):
+        if not _pays(pairs, meeting_cost(prefixes)):
             return meetings
         narrow = _around_largest_groups(prefixes, groups).frame
-        stack.callback(release, narrow, seats)
-        calm = join_lookup(seats, crowded, "meeting", "left_anti")
+        calm = _still_needed(join_lookup(seats, crowded, "meeting", "left_anti"), ids)
+        stack.callback(release, narrow, calm, seats)
         return compact(calm.unionByName(narrow.withColumn("meeting", F.xxhash64("meeting"))))
 
 
-def _pays(saved: float, cost: float | None) -> bool:
-    return saved > (cost or 0)
-
-
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``band, id, size, early`` for each shingle that could be the rarest which a link shares.
+def _still_needed(seats: DataFrame, settled: Measured) -> DataFrame:
+    """The meetings that remain when the ``settled`` texts need not meet each other there.
 
-    All rarer shingles of both texts are then missing from the other. The text with the fewer of
-    those is ``early``: it would reach the threshold even if its partner had just as many.
+    Where the other texts are fewer than the visitors, it is they who visit.
     """
+    marked = join_lookup(seats, settled.pick("id", settled="size"), "id", "left")
+    counts = F.expr("count_if(settled IS NULL) AS others"), F.expr("count_if(visitor) AS visitors")
+    needed = compact(marked.groupBy("meeting").agg(*counts).where("others > 0"))
+    visitor = F.expr("if(others < visitors, settled IS NULL, visitor)")
+    remaining = join_lookup(marked, needed, "meeting").withColumn("visitor", visitor)
+    remaining = compact(remaining.select(*seats.columns)).frame
+    release(needed.frame)
+    return remaining
 
-    def work(batch: pa.RecordBatch) -> list:
-        values, offsets = similarity.shingle_sets(batch["text"])
-        return [batch["id"], Ragged(values.view(np.int64), offsets).to_arrow()]
-
-    sets = compact(map_texts(texts.select("id", "text"), work, "id bigint, set array<bigint>"))
-    shingles = sets.frame.selectExpr("id", "bigint(size(set)) AS size", "explode(set) AS band")
-    shared = compact(shingles.groupBy("band").count().where("count > 1"))
-    rest = F.expr("bigint(row_number() OVER (PARTITION BY id ORDER BY count DESC, band))")
-    prefixes = compact(
-        join_lookup(shingles, shared, "band")
-        .withColumn("rest", rest)
-        .where(similarity.reaches(F.col("rest"), F.col("size")))
-        .withColumn("early", similarity.reaches(F.col("rest"), F.expr("2 * size - rest")))
-        .drop("count", "rest")
-    )
-    release(sets.frame, shared.frame)
-    return prefixes.frame
+
+def _pays(saved: float, cost: float | None) -> bool:
+    return saved > (cost or 0)
 
 
 def _link(

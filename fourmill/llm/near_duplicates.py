@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, proposed by SetSketch bands and verified on full sets."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ class WordSimilarity(Similarity):
     width: int = 5
     bands: int = 48
     rows: int = 4
+    longest_key: int = field(default=8, kw_only=True)
 
     has_rare_shingles = True
 

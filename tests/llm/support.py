@@ -30,6 +30,15 @@ def prose(seed: int, length: int, vocabulary: int = 100_000) -> list[str]:
     return [f"w{dice.randrange(vocabulary)}" for _ in range(length)]
 
 
+def filled_template(count, vocabulary=200):
+    """Word lists that differ only in the six slots of one text of 120 words."""
+    dice, template = random.Random(2), list(enumerate(prose(7, 120)))
+    return [
+        [f"s{dice.randrange(vocabulary)}" if n % 20 == 9 else word for n, word in template]
+        for _ in range(count)
+    ]
+
+
 def changed(words: list[str], *places: int, mark: str = "x") -> list[str]:
     """The words, with new ones in some places."""
     return [f"{mark}{place}" if place in places else word for place, word in enumerate(words)]

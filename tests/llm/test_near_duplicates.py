@@ -9,12 +9,15 @@ from fourmill.llm import linking
 from fourmill.llm.near_duplicates import group_near_duplicates
 from fourmill.llm.set_sketch import JointEstimate, sketch
 from fourmill.llm.tokens import Ragged, mix
+from fourmill.operators.skew import compact
 from fourmill.settings import configured
+from fourmill.sources.tables import small_table
 from tests.llm.support import (
     ODD_TEXTS,
     changed,
     counted_pairs,
     documents,
+    filled_template,
     groups_by_jaccard,
     prose,
     shingle_set,
@@ -66,13 +69,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, crowded, visitors):
         assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
 
 
-def test_texts_from_one_template_meet_only_where_they_share_a_filling(spark):
-    dice, template = random.Random(2), list(enumerate(prose(7, 120)))
-    filled = (f"s{dice.randrange(200)}" if n % 20 == 9 else word for n, word in template * 1200)
-    texts = numbered(list(zip(*[filled] * 120)))
+def test_texts_from_one_template_meet_only_where_they_share_several_fillings(spark):
+    texts = numbered(filled_template(1200))
     with counted_pairs() as pairs:
         assert_rows(group_near_duplicates(documents(spark, texts)), brute_force(texts))
-    assert sum(pairs) < 1200**2 / 2
+    assert sum(pairs) < 5 * 1200
+
+
+def test_settled_texts_still_meet_the_others(spark):
+    meetings = {10: [1, 2, 3], 20: [1, 2, 3, 7], 30: [7, 8, 1]}
+    visits = {(10, 2), (10, 3), (20, 2), (20, 3), (30, 1)}
+    seats = [(m, n, 9, n, (m, n) in visits) for m, ids in meetings.items() for n in ids]
+    schema = "meeting long, id long, size long, component long, visitor boolean"
+    settled = compact(small_table(spark, [(n, 9) for n in (1, 2, 3)], "id long, size long"))
+    expected = [(*seat[:4], seat[:2] in {(20, 7), (30, 1)}) for seat in seats if seat[0] != 10]
+    assert_rows(linking._still_needed(small_table(spark, seats, schema), settled), expected)
 
 
 def test_a_huge_family_and_a_common_passage_cost_linear_work(spark, crowded):
