@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.llm.corpus import limit_batch_bytes, map_texts, one_row_per_id, text_function
+from fourmill.llm.corpus import map_texts, one_row_per_id, text_function
 from fourmill.llm.dictionary import KEY_LENGTH, Dictionary
 from fourmill.llm.tokens import strings
 from fourmill.operators.arrays import to_lists
