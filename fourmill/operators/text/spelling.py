@@ -1,15 +1,14 @@
-"""For each word, the nearest commoner word within two edits, without comparing pairs.
+"""For each word, the nearest commoner word within two edits, without comparing all pairs.
 
-A word is edited in every way, with a blank for each new character. A candidate is listed with every
-choice of its characters blanked. The two meet on such a pattern exactly if the edits can turn one
-into the other, and of all candidates with a pattern only the commonest is needed.
+A candidate is listed with every choice of its characters blanked. All candidates with one such
+pattern are the same few edits away from a word that fits it, so only the commonest is needed. A
+word can only fit a pattern whose other characters are what deletions leave of the word. The two
+meet on that remainder, which has a bounded number of patterns, and are compared.
 
 A long word has too many patterns. But two edits leave one of a candidate's thirds intact, so long
 words meet on those, and the few that do are compared.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +21,6 @@ LONGEST_PATTERN = 30
 
 _WORDS_PER_PARTITION = 2000
 
-# Each edit of ``pattern`` at ``at``, with the first place that a further edit may touch.
-_BEFORE = "left(pattern, at - 1)"
-_REPLACED = f"struct({_BEFORE} || ' ' || substr(pattern, at + 1) AS pattern, at + 1 AS next)"
-_INSERTED = f"struct({_BEFORE} || ' ' || substr(pattern, at) AS pattern, at + 1 AS next)"
-_DELETED = f"struct({_BEFORE} || substr(pattern, at + 1) AS pattern, at AS next)"
-
 _RIVAL = "struct(-occurrences AS rarity, word AS suggestion)"
 
 
@@ -41,33 +34,38 @@ def suggest_spellings(counts: DataFrame) -> DataFrame:
     # Spark would size partitions by the words, which are far smaller than their patterns.
     width = partitions_for(counts.frame.sparkSession, counts.rows, _WORDS_PER_PARTITION)
     words = counts.frame.repartition(width, "word")
+    # The rarest words, which are most of a vocabulary, are commoner than none.
+    rarest = counts.frame.agg(F.min("occurrences")).first()[0]
+    candidates = words.where(F.col("occurrences") > F.lit(rarest))
     found = _by_thirds(words)
     for distance in range(1, MOST_EDITS + 1):
         asking = words.where(f"length(word) BETWEEN {2 * distance + 1} AND {LONGEST_PATTERN}")
         if distance > 1:
             asking = asking.join(found, "word", "left_anti").repartition(width, "word")
-        found = checkpoint(found.union(_by_patterns(asking, words, distance)))
+        found = checkpoint(found.union(_by_patterns(asking, candidates, distance, width)))
     return counts.frame.join(found, "word", "left")
 
 
-def _by_patterns(asking: DataFrame, words: DataFrame, distance: int) -> DataFrame:
-    offered = words.where(f"length(word) <= {LONGEST_PATTERN + distance}")
-    blanked = (_patterns(offered, blanks, [_REPLACED], []) for blanks in range(distance + 1))
-    commonest = reduce(lambda a, b: a.union(b), blanked).groupBy("pattern")
-    asked = _patterns(asking, distance, [_REPLACED, _DELETED], [_INSERTED])
-    met = asked.join(commonest.agg(F.expr(f"min({_RIVAL}) AS rival")), "pattern")
-    return _best(met.withColumn("distance", F.lit(distance)))
-
-
-def _patterns(words: DataFrame, edits: int, within: list[str], between: list[str]) -> DataFrame:
-    """Apply edits from left to right. Those ``between`` characters may also follow the last."""
-    patterns = words.selectExpr("word", "occurrences", "word AS pattern", "1 AS next")
-    allowed = f"if(at <= length(pattern), {len(within + between)}, {len(between)})"
-    for _ in range(edits):
-        patterns = patterns.selectExpr("*", "explode(sequence(next, length(pattern) + 1)) AS at")
-        edited = f"inline(slice(array({', '.join(between + within)}), 1, {allowed}))"
-        patterns = patterns.selectExpr("word", "occurrences", edited)
-    return patterns.drop("next")
+def _by_patterns(asking: DataFrame, words: DataFrame, distance: int, width: int) -> DataFrame:
+    offered = _patterns(words.where(f"length(word) <= {LONGEST_PATTERN + distance}"), distance)
+    commonest = offered.repartition(width, "rest").groupBy("rest", "blanks")
+    commonest = commonest.agg(F.expr(f"min({_RIVAL}) AS rival"))
+    asked = _patterns(asking, distance).drop("blanks").repartition(width, "rest")
+    # Spark takes patterns to be as small as their words, and would broadcast them.
+    return _best(asked.join(commonest.hint("merge"), "rest"), distance)
+
+
+def _patterns(words: DataFrame, most_blanks: int) -> DataFrame:
+    """Each choice of up to so many characters, as bits in ``blanks``, and the ``rest``."""
+    patterns = words.selectExpr("*", "word AS rest", "0L AS blanks", "length(word) + 1 AS at")
+    for _ in range(most_blanks):
+        # Characters are taken from right to left, and place 0 takes none.
+        places = "explode(sequence(0, greatest(at - 1, 0))) AS at"
+        patterns = patterns.selectExpr(*words.columns, "rest", "blanks", places).selectExpr(
+            *(*words.columns, "at", "left(rest, at - 1) || substr(rest, at + 1) AS rest"),
+            "blanks | shiftleft(1L, at) AS blanks",
+        )
+    return patterns.selectExpr(*words.columns, "rest", "blanks")
 
 
 def _by_thirds(words: DataFrame) -> DataFrame:
@@ -85,12 +83,13 @@ def _by_thirds(words: DataFrame) -> DataFrame:
     asked = pieces(words.where(f"length(word) > {LONGEST_PATTERN}"), MOST_EDITS).distinct()
     offered = pieces(words.where(f"length(word) > {LONGEST_PATTERN - MOST_EDITS}"), 0)
     met = join_lookup(asked, offered.selectExpr("piece", f"{_RIVAL} AS rival"), "piece")
-    # Beyond the limit the distance is -1. A filter on it would make Spark compute it twice.
-    distance = F.array_remove(F.array(F.levenshtein("word", "rival.suggestion", MOST_EDITS)), -1)
-    return _best(met.withColumn("distance", F.explode(distance)))
+    return _best(met, MOST_EDITS)
 
 
-def _best(met: DataFrame) -> DataFrame:
-    commoner = met.where("-rival.rarity > occurrences").groupBy("word")
-    best = commoner.agg(F.expr("min(struct(distance, rival)) AS best"))
+def _best(met: DataFrame, limit: int) -> DataFrame:
+    commoner = met.where("-rival.rarity > occurrences")
+    # Beyond the limit the distance is -1. A filter on it would make Spark compute it twice.
+    distance = F.array_remove(F.array(F.levenshtein("word", "rival.suggestion", limit)), -1)
+    near = commoner.withColumn("distance", F.explode(distance)).groupBy("word")
+    best = near.agg(F.expr("min(struct(distance, rival)) AS best"))
     return best.select("word", "best.rival.suggestion", "best.distance")
