@@ -4,11 +4,17 @@ import re
 from contextlib import contextmanager
 from unittest import mock
 
+import numpy as np
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from fourmill.operators.graph.factors import link_factors
+from fourmill.operators.graph.model import Channel
 from fourmill.operators.text.spelling import suggest_spellings
+from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources.tables import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
+from tests.test_graph import PlainGraph, as_table, tangle
 
 
 def plan_of(df):
@@ -38,3 +44,27 @@ def test_spelling_patterns_are_never_broadcast(spark):
     with stored_plans() as plans:
         assert_rows(suggest_spellings(table), expected)
     assert set(re.findall(r"(\w+Join) \[(?:pattern|rest)#", "".join(plans))) == {"SortMergeJoin"}
+
+
+@contextmanager
+def no_row_per_edge(spark, links):
+    """Cut a graph into several tiles and split its hubs, and check how many rows a pass joins."""
+    with (
+        configured(spark, {ROWS_PER_TASK.key: 20}),
+        mock.patch.object(Channel, "send", autospec=True, side_effect=Channel.send) as send,
+    ):
+        yield
+    assert 1 < max(call.args[0].edge_count for call in send.call_args_list) < len(links) / 8
+
+
+def test_factors_are_passed_a_tile_at_a_time(spark):
+    stars = [(f"fan{n}", f"star{size}") for size in (50, 30) for n in range(size, 2 * size)]
+    graph = PlainGraph(links := [*stars, *tangle()])
+    matrix = np.array([[dst in graph.out[src] for dst in graph.pages] for src in graph.pages]) * 1.0
+    with no_row_per_edge(spark, links):
+        found = rows(link_factors(as_table(spark, links), rank=3))
+    sources, targets = np.array([row[2:] for row in found]).T.reshape(2, -1, 3)
+    assert targets.T @ targets == pytest.approx(np.eye(3), abs=1e-9)
+    assert sources == pytest.approx(matrix @ targets, abs=1e-9)
+    values = np.linalg.svd(matrix, compute_uv=False)[:3]
+    assert np.linalg.norm(sources, axis=0) == pytest.approx(values, rel=0.01)
