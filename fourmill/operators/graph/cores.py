@@ -7,6 +7,8 @@ again only if one of those has since fallen far enough to matter.
 
 No estimate can sink below the lowest of the falls that are still spreading. The layers up to that
 level are therefore final, and leave the graph, so that later passes read only its open centre.
+
+A graph that is too large for a task is swept first, and only the layers left open are peeled.
 """
 
 import logging
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 from fourmill.operators.graph.islands import label_islands
 from fourmill.operators.graph.model import Graph, both_directions, join_ends
 from fourmill.operators.graph.regions import cut_into_regions
+from fourmill.operators.graph.sweeps import sweep_cores
 from fourmill.operators.skew import Measured, join_lookup, join_lookups, measure
 from fourmill.settings import ROWS_PER_TASK
 from fourmill.shipping import ship_with_tasks
 from fourmill.sources.scratch import materialize, release
+from fourmill.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -39,26 +43,61 @@ _FIRST_COLLAPSE = 16
 # The edges are stored anew once this share of the remaining pages is final.
 _SHED_SHARE = 1 / 3
 
+# This page, which is in no piece, stands for all final pages above the open layers.
+_ABOVE = -1
+
 
 def core_numbers(links: DataFrame, work: Counter | None = None) -> DataFrame:
     """``page, core_no``: the greatest k such that the page is in a set where all have k neighbours.
 
-    ``work`` is given the number of pieces, of passes, of times that a piece was peeled, and of
-    pages that were shed before the end.
+    ``work`` is given the number of sweeps, of pieces, of passes, of times that a piece was peeled,
+    and of pages that were shed before the end.
     """
     work = Counter() if work is None else work
     graph = Graph.from_links(links)
-    edges = measure(both_directions(graph.edges).distinct(), materialize)
-    capacity = max(min(ROWS_PER_TASK.of(links.sparkSession), edges.rows // 4), 1)
+    if 2 * graph.edge_count > ROWS_PER_TASK.of(links.sparkSession):
+        cores = _swept_and_peeled(graph, work)
+    else:
+        edges = measure(both_directions(graph.edges).distinct(), materialize)
+        degrees = edges.frame.groupBy(F.expr("src AS id")).agg(F.count("*").alias("core"))
+        cores = _peeled_by_region(edges, degrees, 0, work)
+    log.info("found the cores: %s", dict(work))
+    pages = graph.pages.frame.join(cores, "id", "left")
+    return pages.selectExpr("page", "int(coalesce(core, 0)) AS core_no")
+
+
+def _swept_and_peeled(graph: Graph, work: Counter) -> DataFrame:
+    swept = sweep_cores(graph)
+    work.update(sweeps=swept.sweeps, shed=swept.final_pages)
+    if swept.final_pages == graph.pages.rows:
+        return swept.frame
+    is_open = F.col("core").between(swept.floor + 1, swept.ceiling)
+    estimates = measure(swept.frame.where(is_open))
+    into = join_lookup(both_directions(graph.edges), estimates.pick(dst="id"), "dst", "left_semi")
+    into = materialize(into.distinct())
+    sources = swept.frame.where(f"core > {swept.floor}").toDF("src", "core")
+    src = f"if(core > {swept.ceiling}, {_ABOVE}, src) AS src"
+    edges = measure(join_lookup(into, sources, "src").selectExpr(src, "dst"), materialize)
+    release(into)
+    above = small_table(into.sparkSession, [(_ABOVE, swept.ceiling + 1)], "id long, core long")
+    peeled = _peeled_by_region(edges, estimates.frame.union(above), swept.floor, work)
+    return swept.frame.where(~is_open).union(peeled)
+
+
+def _peeled_by_region(
+    edges: Measured, estimates: DataFrame, floor: int, work: Counter
+) -> DataFrame:
+    """Lower ``id, core`` to the core numbers, which are at least ``floor``. Uses the edges up."""
+    capacity = max(min(ROWS_PER_TASK.of(estimates.sparkSession), edges.rows // 4), 1)
     pieces = 2 * (edges.rows // capacity + 1)
-    states = _first_estimates(edges.frame, capacity, pieces)
+    states = _in_pieces(estimates, edges.frame, capacity, pieces)
     placed = materialize(
         join_ends(edges.frame, states.pick("id", "piece")).selectExpr(
-            "src", "dst", "dst_piece AS piece", "src_piece != dst_piece AS crosses"
+            "src", "dst", "dst_piece AS piece", "NOT src_piece <=> dst_piece AS crosses"
         )
     )
     release(edges.frame)
-    active, floor, layers = None, 0, []
+    active, layers = None, []
     for number in count(1):
         work.update(passes=1, peeled=active.rows if active else pieces)
         fallen = measure(_peeled(placed, states, active, floor), materialize)
@@ -84,17 +123,15 @@ def core_numbers(links: DataFrame, work: Counter | None = None) -> DataFrame:
             states, active = _updated(states, measure(_collapsed(placed, states, floor))), None
     release(placed)
     work.update(pieces=pieces)
-    log.info("found the cores: %s", dict(work))
-    pages = graph.pages.frame.join(reduce(DataFrame.union, layers, states.frame), "id", "left")
-    return pages.selectExpr("page", "int(coalesce(core, 0)) AS core_no")
+    return reduce(DataFrame.union, layers, states.frame).select("id", "core")
 
 
-def _first_estimates(edges: DataFrame, capacity: int, pieces: int) -> Measured:
+def _in_pieces(estimates: DataFrame, edges: DataFrame, capacity: int, pieces: int) -> Measured:
     """``id, piece, core``. A piece is one task's share of the regions."""
-    degrees = measure(edges.groupBy(F.expr("src AS id")).agg(F.count("*").alias("size"))).frame
-    regions = degrees.join(cut_into_regions(edges, degrees, capacity), "id", "left")
-    piece = f"pmod(xxhash64(coalesce(region, id)), {pieces}) AS piece"
-    return measure(regions.selectExpr("id", piece, "size AS core"), materialize)
+    degrees = measure(edges.groupBy(F.expr("dst AS id")).agg(F.count("*").alias("size"))).frame
+    regions = estimates.join(cut_into_regions(edges, degrees, capacity), "id", "left")
+    piece = f"if(id = {_ABOVE}, NULL, pmod(xxhash64(coalesce(region, id)), {pieces})) AS piece"
+    return measure(regions.selectExpr("id", piece, "core"), materialize)
 
 
 def _updated(states: Measured, fallen: Measured) -> Measured:
@@ -112,7 +149,7 @@ def _by_estimate(edges: DataFrame, states: Measured) -> DataFrame:
 
 def _finished(edges: DataFrame, states: Measured, floor: int) -> Measured:
     """The final states of a centre that is small enough to be peeled as one piece."""
-    edges = edges.selectExpr("src", "dst", "0L AS piece", "false AS crosses")
+    edges = edges.selectExpr("src", "dst", "0L AS piece", f"src = {_ABOVE} AS crosses")
     together = replace(states, frame=states.frame.selectExpr("id", "0L AS piece", "core"))
     return _updated(states, measure(_peeled(edges, together, None, floor)))
 
@@ -122,7 +159,7 @@ def _peeled(edges: DataFrame, states: Measured, active: Measured | None, floor:
 
     The shed layers hold every page at ``floor``, like so many neighbours with that estimate.
     """
-    own = states.frame
+    own = states.frame.where(f"id != {_ABOVE}")
     if active:
         edges, own = (join_lookup(df, active, "piece", "left_semi") for df in (edges, own))
     inner = edges.where("NOT crosses AND src < dst").selectExpr("piece", "src AS id", "dst")

@@ -1,6 +1,7 @@
 """What the operators shuffle, broadcast and hold in one task as their input grows."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from unittest import mock
 
@@ -8,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
 from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources.tables import small_table
 from tests.support import assert_rows, rows
-from tests.test_graph import PlainGraph, as_table, tangle
+from tests.test_graph import PlainGraph, as_table, chain, tangle
 
 
 def plan_of(df):
@@ -68,3 +70,14 @@ def test_factors_are_passed_a_tile_at_a_time(spark):
     assert sources == pytest.approx(matrix @ targets, abs=1e-9)
     values = np.linalg.svd(matrix, compute_uv=False)[:3]
     assert np.linalg.norm(sources, axis=0) == pytest.approx(values, rel=0.01)
+
+
+@pytest.mark.parametrize("tail", [2, 400], ids=["by sweeps alone", "with a chain left to peel"])
+def test_the_cores_of_a_large_graph_are_swept_before_they_are_peeled(spark, tail):
+    clique = [(f"k{a}", f"k{b}") for a in range(30) for b in range(a)]
+    fans = [(f"fan{n}", f"k{target}") for n in range(300) for target in range(1 + n % 4)]
+    row = chain("t", tail, 1)
+    links, work = [*clique, *fans, *row, (row[-1][1], "k9"), ("k1", "k2"), ("a", "a")], Counter()
+    with configured(spark, {ROWS_PER_TASK.key: 120}):
+        assert_rows(core_numbers(as_table(spark, links), work), PlainGraph(links).page_cores())
+    assert work["sweeps"] > 0 and (work["passes"] > 0) == (tail > 2)
