@@ -1,27 +1,27 @@
 """Local structure: triangles, co-citation and communities."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.cooccurrence import Groups, shared_groups
-from fourmill.operators.graph.model import (
-    PASSES_PER_CHECKPOINT,
-    Graph,
-    both_directions,
-    join_ends,
-    open_channel,
-    undirected,
-    with_group_sizes,
-)
+from fourmill.operators.graph.model import Graph, both_directions, join_ends, undirected
 from fourmill.operators.graph.reverse import complete_links
+from fourmill.operators.graph.tiles import Blocks, computed, open_tiles
 from fourmill.operators.ranking import top_k_per_group
 from fourmill.operators.skew import join_lookup, measure
-from fourmill.sources.scratch import checkpoint
+from fourmill.shipping import ship_with_tasks
+from fourmill.sources.scratch import checkpoint, materialize, release
+
+ship_with_tasks(__name__)
 
 # A page with d neighbours votes with this weight divided by d, but by no less than the floor.
 _VOTE_WEIGHT = 1000
 _VOTE_DEGREE_FLOOR = 20
 
+# A ballot is one number: its label times this, plus its weight.
+_WEIGHTS = _VOTE_WEIGHT // _VOTE_DEGREE_FLOOR + 1
+
 
 def cocited_pages(links: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """``page, place, related_page, shared_sources``: the pages with most sources in common."""
@@ -82,23 +82,44 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     neighbours it has, so that hubs can't swamp the graph. Ties go to the greatest label.
     """
     graph = Graph.from_links(links)
-    ballots = checkpoint(
-        both_directions(graph.edges).union(graph.ids.select("id", "id")).distinct()
-    )
-    weights = ballots.groupBy("src").agg(
-        F.expr(f"{_VOTE_WEIGHT} div greatest(count(*) - 1, {_VOTE_DEGREE_FLOOR}) AS weight")
+    blocks, dtype = Blocks.of(graph, directions=2), np.min_scalar_type(graph.pages.rows * _WEIGHTS)
+    themselves = graph.ids.select("id", "id")
+    labels = blocks.pack(themselves, dtype)
+    with open_tiles(both_directions(graph.edges).union(themselves), blocks) as tiles:
+        voters, _ = tiles.degrees().stored()
+        for _ in range(iterations):
+            ballots = computed(_ballots, dtype, labels, voters)
+            spent, labels = labels, tiles.chosen(ballots, _winners, _winners_at_hubs)
+            release(*spent.tables)
+    members = materialize(blocks.unpack(computed(np.asarray, np.int64, labels), "community long"))
+    release(*labels.tables, *voters.tables)
+    sizes = members.groupBy(F.expr("community AS id")).agg(F.count("*").alias("community_size"))
+    groups = graph.with_names(sizes.selectExpr("*", "id AS community"))
+    members = join_lookup(members, groups, "community")
+    return graph.with_names(members.selectExpr("id", "page AS community", "community_size"))
+
+
+def _ballots(labels: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    neighbours = voters.astype(np.int64) - 1
+    weights = _VOTE_WEIGHT // np.maximum(neighbours, _VOTE_DEGREE_FLOOR)
+    return labels.astype(np.int64) * _WEIGHTS + weights
+
+
+def _winners(pages: np.ndarray, ballots: np.ndarray) -> np.ndarray:
+    """For each of the ascending pages, the label with most weight, and of several the greatest."""
+    span = ballots.max() // _WEIGHTS + 1
+    choices, weights = np.divmod(np.sort(pages * span * _WEIGHTS + ballots), _WEIGHTS)
+    starts = np.flatnonzero(np.diff(choices, prepend=-1))
+    ranks = np.add.reduceat(weights, starts) * span + choices[starts] % span
+    best = np.zeros(pages[-1] + 1, np.int64)
+    np.maximum.at(best, pages[starts], ranks)
+    return best % span
+
+
+def _winners_at_hubs(tallies: DataFrame) -> DataFrame:
+    return (
+        tallies.groupBy("id", F.expr(f"value DIV {_WEIGHTS} AS label"))
+        .agg(F.expr(f"sum(value % {_WEIGHTS} * count) AS weight"))
+        .groupBy("id")
+        .agg(F.expr("max(struct(weight, label)).label"))
     )
-    labels = graph.ids.selectExpr("id", "id AS community")
-    ballots = join_lookup(ballots, weights, "src")
-    with open_channel(ballots, graph.pages.rows) as channel:
-        for iteration in range(1, iterations + 1):
-            labels = (
-                channel.send(labels)
-                .groupBy("dst", "community")
-                .agg(F.expr("sum(weight) AS weight"))
-                .groupBy(F.expr("dst AS id"))
-                .agg(F.expr("max(struct(weight, community)).community AS community"))
-            )
-            if iteration % PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
-                labels = checkpoint(labels)
-    return graph.named(with_group_sizes(labels, "community", "community_size"), "id", "community")

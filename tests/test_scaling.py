@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from fourmill.operators.graph import neighbourhoods
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
@@ -81,3 +82,9 @@ def test_the_cores_of_a_large_graph_are_swept_before_they_are_peeled(spark, tail
     with configured(spark, {ROWS_PER_TASK.key: 120}):
         assert_rows(core_numbers(as_table(spark, links), work), PlainGraph(links).page_cores())
     assert work["sweeps"] > 0 and (work["passes"] > 0) == (tail > 2)
+
+
+def test_votes_are_passed_a_tile_at_a_time(spark):
+    with no_row_per_edge(spark, tangle()):
+        found = neighbourhoods.communities(as_table(spark, tangle()), 2)
+    assert_rows(found, PlainGraph(tangle()).link_communities(2))
