@@ -1,14 +1,17 @@
 """Scoring pages by who links to them."""
 
 import math
+from dataclasses import replace
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph.model import Channel, Graph, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
-from fourmill.sources.scratch import checkpoint_observing
+from fourmill.operators.graph.tiles import Blocks, Values, computed, open_tiles
+from fourmill.sources.scratch import checkpoint_observing, materialize, release
 
 # Scaling commutes with the hub and authority sums, so it is only needed often enough to keep
 # the scores within the range of doubles and the query plan short.
@@ -74,30 +77,32 @@ def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     graph = Graph.from_links(links)
-    hubs = graph.ids.selectExpr("id", "1D AS score")
+    blocks = Blocks.of(graph)
     with (
-        open_channel(graph.edges, graph.pages.rows) as forward,
-        open_channel(reverse_edges(graph.edges), graph.pages.rows) as backward,
+        open_tiles(graph.edges, blocks) as forward,
+        open_tiles(reverse_edges(graph.edges), blocks) as backward,
     ):
-        for iteration in range(1, iterations):
-            hubs = _summed(backward, _summed(forward, hubs))
-            if iteration % _ITERATIONS_PER_RESCALE == 0:
-                hubs = _rescaled(hubs)
-        authorities = _rescaled(_summed(forward, hubs))
-        hubs = _rescaled(_summed(backward, authorities))
-    scores = (
-        authorities.selectExpr("id", "score AS authority", "0D AS hub")
-        .union(hubs.selectExpr("id", "0D", "score"))
-        .groupBy("id")
-        .agg(F.sum("authority").alias("authority"), F.sum("hub").alias("hub"))
-    )
-    return graph.named(scores, "id")
-
-
-def _summed(channel: Channel, scores: DataFrame) -> DataFrame:
-    return channel.send(scores).groupBy("dst").sum("score").toDF("id", "score")
-
-
-def _rescaled(scores: DataFrame) -> DataFrame:
-    scores, totals = checkpoint_observing(scores, squares=F.expr("sum(score * score)"))
-    return scores.withColumn("score", F.col("score") / math.sqrt(totals["squares"] or 1.0))
+        # All hubs start at 1, so the first authorities are the in-degrees.
+        spent = authorities = _rescaled(forward.degrees())
+        for iteration in range(2, iterations + 1):
+            authorities = forward.summed(backward.summed(authorities))
+            if iteration % _ITERATIONS_PER_RESCALE == 0 or iteration == iterations:
+                authorities = _rescaled(authorities)
+                release(*spent.tables)
+                spent = authorities
+        sides = blocks.merged(authorities), backward.summed(authorities)
+        scores = blocks.apply(
+            computed(lambda *both: np.array(both), np.float64, *sides),
+            lambda start, both: [start + np.arange(both.shape[1]), *both],
+            "id long, authority double, hub double",
+        )
+        squares = {name: F.expr(f"sum({name} * {name})") for name in ("authority", "hub")}
+        scores, squares = checkpoint_observing(scores, materialize, **squares)
+    release(*authorities.tables)
+    unit = {name: F.col(name) / math.sqrt(total or 1.0) for name, total in squares.items()}
+    return graph.with_names(scores.withColumns(unit))
+
+
+def _rescaled(scores: Values) -> Values:
+    scores, total = scores.stored()
+    return replace(computed(lambda vals: vals / total, np.float64, scores), tables=scores.tables)

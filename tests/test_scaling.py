@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from fourmill.operators.graph import neighbourhoods
+from fourmill.operators.graph import centrality, neighbourhoods
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
@@ -88,3 +88,9 @@ def test_votes_are_passed_a_tile_at_a_time(spark):
     with no_row_per_edge(spark, tangle()):
         found = neighbourhoods.communities(as_table(spark, tangle()), 2)
     assert_rows(found, PlainGraph(tangle()).link_communities(2))
+
+
+def test_hub_scores_are_passed_a_tile_at_a_time(spark):
+    with no_row_per_edge(spark, tangle()):
+        found = centrality.hubs_and_authorities(as_table(spark, tangle()), 2)
+    assert_rows(found, PlainGraph(tangle()).hubs_and_authorities(2))
