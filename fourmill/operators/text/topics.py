@@ -3,21 +3,27 @@
 A title has too few words for a mix of topics, so each text has one. A pass counts every word by
 topic, then lets every text draw its topic anew from the counts of all the others. The counts are a
 table like any other, so no word and no text is left out, however large the vocabulary.
+
+The texts are dealt into blocks once and stay there. In a pass a block exchanges one row of counts
+for each of its distinct words, however many of its texts use the word.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.functions.literals import double_array
-from fourmill.operators.skew import join_lookup, measure
 from fourmill.operators.text.statistics import distinctive_terms
-from fourmill.sources.scratch import checkpoint_observing, materialize, release
+from fourmill.settings import configured, partitions_holding
+from fourmill.sources.scratch import cached, checkpoint_observing, materialize, release
 
 _SMOOTHING = 0.3
 
 # One text in this many sits a pass out. If all moved at once, they would herd into small topics.
 _RESTING = 4
 
+# Lets tables that are partitioned by block be joined, where they lie, on the block and more.
+_JOINS_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": False}
+
 
 def learn_topics(texts: DataFrame, topics: int = 10, k: int = 10, passes: int = 24) -> DataFrame:
     """``topic_no, place, word, occurrences, score``: the ``k`` words that mark each topic most.
@@ -36,34 +42,60 @@ def assign_topics(texts: DataFrame, topics: int = 10, passes: int = 24) -> DataF
     The draws come from hashes and the counts are whole numbers, so reruns agree.
     """
     sizes = F.array(*(_sum_in(topic, "size(words)") for topic in range(topics)))
-    state, totals = checkpoint_observing(
+    sets, totals = checkpoint_observing(
         texts.where("size(keywords) > 0")
         .groupBy(F.expr("sort_array(array_distinct(keywords)) AS words"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("text", F.monotonically_increasing_id())
         .withColumn("topic", F.expr(f"pmod(hash(words), {topics})")),
         materialize,
         sizes=sizes,
     )
-    for number in range(1, passes + 1):
-        # Chance counts for less and less, and the last pass takes the likeliest topic.
-        redrawn = _redraw(state, totals["sizes"], number, temperature=1 - number / passes)
-        spent, (state, totals) = state, checkpoint_observing(redrawn, materialize, sizes=sizes)
-        release(spent)
+    vocabulary = sets.select(F.explode("words")).distinct().count()
+    width = partitions_holding(texts.sparkSession, sum(totals["sizes"]))
+    placed = sets.withColumn("block", F.expr(f"int(pmod(xxhash64(words), {width}))"))
+    drawn = placed.select("block", "text", "topic")
+
+    def store(state: DataFrame) -> DataFrame:
+        return materialize(state.select("block", "text", "topic"))
+
+    with (
+        configured(texts.sparkSession, _JOINS_WITHIN_BLOCKS),
+        cached(placed.drop("topic").repartitionById(width, F.col("block"))) as blocks,
+    ):
+        # Spark only relies on the partitioning of a cache that has been filled.
+        blocks.count()
+        for number in range(1, passes + 1):
+            smoothed = [size + _SMOOTHING * vocabulary for size in totals["sizes"]]
+            state = _joined(blocks, drawn, "text", width)
+            # Chance counts for less and less, and the last pass takes the likeliest topic.
+            redrawn = _redraw(state, width, smoothed, number, temperature=1 - number / passes)
+            spent, (drawn, totals) = drawn, checkpoint_observing(redrawn, store, sizes=sizes)
+            release(spent)
+        state = materialize(_joined(blocks, drawn, "text", width).drop("block", "text"))
+    release(sets, drawn)
     by_size = sorted(range(topics), key=lambda topic: -totals["sizes"][topic])
     topic_no = F.array_position(F.lit(by_size), F.col("topic")).cast("int")
     return state.select("words", "copies", topic_no.alias("topic_no"))
 
 
+def _joined(blocks: DataFrame, rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Bring rows to their blocks, and join them there."""
+    arrived = rows.repartitionById(width, F.col("block"))
+    return blocks.join(arrived.hint("shuffle_hash"), ["block", key])
+
+
 def _sum_in(topic: int, amount: str) -> Column:
     return F.expr(f"coalesce(sum(if(topic = {topic}, {amount}, 0)), 0) AS n{topic}")
 
 
-def _redraw(state: DataFrame, sizes: list[int], seed: int, temperature: float) -> DataFrame:
+def _redraw(
+    state: DataFrame, width: int, sizes: list[float], seed: int, temperature: float
+) -> DataFrame:
     topics = range(len(sizes))
-    postings = state.withColumn("text", F.monotonically_increasing_id()).selectExpr(
-        "text", "copies", "topic", "explode(words) AS word"
-    )
-    counts = measure(postings.groupBy("word").agg(*(_sum_in(t, "1") for t in topics)))
+    postings = state.selectExpr("*", "explode(words) AS word")
+    counts = postings.groupBy("block", "word").agg(*(_sum_in(t, "1") for t in topics))
+    everywhere = (f"sum(n{t}) OVER (PARTITION BY word) AS n{t}" for t in topics)
     evidence = (f"sum(ln(n{t} - int(topic = {t}) + {_SMOOTHING}D))" for t in topics)
     others = "sizes[t] - if(topic = t, size(words), 0)"
     uniform = "(pmod(xxhash64(words, t, draw), 1000000007) + 0.5D) / 1000000007"
@@ -72,17 +104,14 @@ def _redraw(state: DataFrame, sizes: list[int], seed: int, temperature: float) -
     drawn = f"array_max(transform(fits, (fit, t) -> ({score}, t))).t"
     rests = f"pmod(hash(words, draw), {_RESTING}) = 0"
     return (
-        join_lookup(postings, counts, "word")
-        .groupBy("text", "copies", "topic")
-        .agg(
-            F.expr("sort_array(collect_list(word)) AS words"),
-            F.expr(f"array({', '.join(evidence)}) AS fits"),
-        )
+        _joined(postings, counts.selectExpr("block", "word", *everywhere), "word", width)
+        .groupBy("block", "text", "words", "topic")
+        .agg(F.expr(f"array({', '.join(evidence)}) AS fits"))
         .select(
             "*",
-            double_array([size + _SMOOTHING * counts.rows for size in sizes]).alias("sizes"),
+            double_array(sizes).alias("sizes"),
             F.lit(seed).alias("draw"),
             F.lit(temperature).alias("temperature"),
         )
-        .selectExpr("words", "copies", f"if({rests}, topic, {drawn}) AS topic")
+        .selectExpr("block", "text", "words", f"if({rests}, topic, {drawn}) AS topic")
     )

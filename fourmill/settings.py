@@ -57,6 +57,16 @@ def partitions_for(spark: SparkSession, work: int, work_per_partition: int) -> i
     return max(1, min(widest_shuffle(spark), -(-work // work_per_partition)))
 
 
+def partitions_holding(spark: SparkSession, rows: int) -> int:
+    """A partition count at which a task can aggregate its share of some narrow rows in memory.
+
+    Spark sizes partitions by compressed bytes, which say little about the size of a hash table.
+    """
+    limit = ROWS_PER_TASK.of(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, 4 * rows // limit)
+    return max(1, busy_cores, -(-rows // (5 * limit)))
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

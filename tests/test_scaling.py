@@ -1,5 +1,6 @@
 """What the operators shuffle, broadcast and hold in one task as their input grows."""
 
+import random
 import re
 from collections import Counter
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
 from fourmill.operators.text.spelling import suggest_spellings
+from fourmill.operators.text.topics import assign_topics
 from fourmill.settings import ROWS_PER_TASK, configured
 from fourmill.sources.tables import small_table
 from tests.support import assert_rows, rows
@@ -94,3 +96,13 @@ def test_hub_scores_are_passed_a_tile_at_a_time(spark):
     with no_row_per_edge(spark, tangle()):
         found = centrality.hubs_and_authorities(as_table(spark, tangle()), 2)
     assert_rows(found, PlainGraph(tangle()).hubs_and_authorities(2))
+
+
+def test_texts_stay_in_their_blocks_while_topics_are_drawn(spark):
+    dice, words = random.Random(3), [f"w{n}" for n in range(40)]
+    texts = [(dice.sample(words, 3),) for _ in range(300)]
+    table = small_table(spark, texts, "keywords array<string>")
+    with configured(spark, {ROWS_PER_TASK.key: 40}), stored_plans() as plans:
+        in_blocks = rows(assign_topics(table, topics=3, passes=2))
+    assert in_blocks == rows(assign_topics(table, topics=3, passes=2))
+    assert not re.search(r"hashpartitioning\([^)]*\b(text|block)#", "".join(plans))
