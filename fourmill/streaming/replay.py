@@ -10,7 +10,9 @@ from fourmill.settings import configured, partitions_for
 from fourmill.sources.filesystem import FileSystem
 from fourmill.sources.store import Store
 
-_BYTES_PER_STATE_PARTITION = 256 << 10
+# A table is worth another state partition per this many bytes while cores are idle, and after that.
+_BYTES_PER_CORE = 256 << 10
+_BYTES_PER_STATE_PARTITION = 8 << 20
 
 
 def replay(
@@ -31,7 +33,10 @@ def replay(
     files.make_folder(arrived)
     stream = spark.readStream.schema(table.schema).parquet(arrived, recursiveFileLookup=True)
     # A stream fixes its state partitions when it starts, and Spark never merges small ones.
-    width = partitions_for(spark, files.size(root), _BYTES_PER_STATE_PARTITION)
+    # The more there are, the more each task reports to the driver, so few large ones are best.
+    size, cores = files.size(root), spark.sparkContext.defaultParallelism
+    busy_cores = min(partitions_for(spark, size, _BYTES_PER_CORE), cores)
+    width = max(busy_cores, partitions_for(spark, size, _BYTES_PER_STATE_PARTITION))
     with configured(spark, {"spark.sql.shuffle.partitions": width}):
         query = job(stream, output_dir).start()
     try:

@@ -16,9 +16,10 @@ from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
 from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.operators.text.topics import assign_topics
-from fourmill.settings import ROWS_PER_TASK, configured
+from fourmill.settings import ROWS_PER_TASK, configured, shuffle_partitions
 from fourmill.sources.tables import small_table
-from tests.support import assert_rows, rows
+from fourmill.streaming.replay import replay
+from tests.support import Stop, assert_rows, rows
 from tests.test_graph import PlainGraph, as_table, chain, tangle
 
 
@@ -106,3 +107,13 @@ def test_texts_stay_in_their_blocks_while_topics_are_drawn(spark):
         in_blocks = rows(assign_topics(table, topics=3, passes=2))
     assert in_blocks == rows(assign_topics(table, topics=3, passes=2))
     assert not re.search(r"hashpartitioning\([^)]*\b(text|block)#", "".join(plans))
+
+
+def test_a_wide_session_does_not_multiply_the_state_of_a_small_stream(spark, tmp_path):
+    def job(stream, output_dir):
+        raise Stop(shuffle_partitions(spark))
+
+    table = spark.range(600_000).selectExpr("xxhash64(id) AS noise")
+    with configured(spark, {"spark.sql.shuffle.partitions": 500}), pytest.raises(Stop) as stop:
+        replay(table, job, str(tmp_path))
+    assert stop.value.args == (spark.sparkContext.defaultParallelism,)
