@@ -2,13 +2,12 @@
 
 import math
 from dataclasses import replace
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourmill.operators.graph.model import Channel, Graph, open_channel
+from fourmill.operators.graph.model import Graph
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.graph.tiles import Blocks, Values, computed, open_tiles
 from fourmill.sources.scratch import checkpoint_observing, materialize, release
@@ -23,53 +22,31 @@ _RANK_PASSES_PER_CHECKPOINT = 5
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``page, score``. Pages without out-links share their score among all; scores sum to 1.
 
-    Each iteration gives all pages the same base, so a score is a sum of bases times the flow that
-    one unit per page becomes after 0, 1, 2, ... steps. Those flows do not depend on the bases, and
-    so a pass need not wait for the score that the last one left in dead ends.
+    A score is what flows in along links, plus an equal share of all that flows along none.
     """
     graph = Graph.from_links(links)
-    page_count = max(graph.pages.rows, 1)
-    states, found = checkpoint_observing(
-        graph.edges.selectExpr("posexplode(array(dst, src)) AS (outgoing, id)")
-        .groupBy("id")
-        .agg(F.expr("sum(outgoing) AS out_degree"), F.expr("1D AS flow_0")),
-        flow_0=F.expr("count_if(out_degree = 0)"),
-    )
-    # A page keeps its row, and its out-degree, through an extra edge to itself that has no share.
-    edges = graph.edges.selectExpr("*", "bigint(NULL) AS out_degree")
-    edges = edges.union(states.select("id", "id", "out_degree"))
-    stored = [(states, range(1))]
-    with open_channel(edges, page_count, 32 + 8 * _RANK_PASSES_PER_CHECKPOINT) as channel:
-        for first in range(1, iterations + 1, _RANK_PASSES_PER_CHECKPOINT):
-            steps = range(first, min(first + _RANK_PASSES_PER_CHECKPOINT, iterations + 1))
-            for step in steps:
-                states = _flow(channel, states, range(first, step), step, damping)
-            stranded = {f"flow_{n}": F.expr(f"sum(if(out_degree = 0, flow_{n}, 0))") for n in steps}
-            states, totals = checkpoint_observing(states, **stranded)
-            stored.append((states, steps))
-            found |= totals
-    bases = [1 / page_count]
-    for _ in range(iterations):
-        lost = sum(base * (found[f"flow_{age}"] or 0) for age, base in enumerate(bases))
-        bases.insert(0, (1 - damping + damping * lost) / page_count)
-    terms = (
-        flows.selectExpr("id", " + ".join(f"{bases[n]!r}D * flow_{n}" for n in steps) + " AS score")
-        for flows, steps in stored
-    )
-    scores = reduce(lambda a, b: a.union(b), terms).groupBy("id").agg(F.expr("sum(score) AS score"))
-    return graph.named(scores, "id")
+    blocks, page_count = Blocks.of(graph), max(graph.pages.rows, 1)
+    out_degrees = graph.edges.groupBy("src").count()
+    out_degrees, _ = blocks.pack(out_degrees, np.min_scalar_type(page_count)).stored()
 
+    def score(surplus: np.ndarray) -> np.ndarray:
+        return np.maximum(1 / page_count + damping * surplus, 0)
 
-def _flow(channel: Channel, states: DataFrame, kept: range, step: int, damping: float) -> DataFrame:
-    """Add the flow after ``step`` steps, and carry those after the ``kept`` numbers along."""
-    earlier = [f"flow_{number}" for number in kept]
-    shares = states.selectExpr("id", f"try_divide(flow_{step - 1}, out_degree) AS share", *earlier)
-    gathered = (
-        "max(out_degree) AS out_degree",
-        f"{damping!r}D * sum(if(out_degree IS NULL, share, 0D)) AS flow_{step}",
-        *(f"max(if(out_degree IS NULL, NULL, {name})) AS {name}" for name in earlier),
-    )
-    return channel.send(shares).groupBy(F.expr("dst AS id")).agg(*map(F.expr, gathered))
+    def share(surplus: np.ndarray, out_degree: np.ndarray) -> np.ndarray:
+        return score(surplus) / np.maximum(out_degree, 1)
+
+    # How much more flows into each page than into the average one.
+    spent = surplus = Values(out_degrees.frame.limit(0), np.float64)
+    with open_tiles(graph.edges, blocks) as tiles:
+        for iteration in range(1, iterations + 1):
+            shares = computed(share, np.float64, surplus, out_degrees)
+            surplus = blocks.centred(tiles.summed(shares))
+            if iteration % _RANK_PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
+                surplus, _ = surplus.stored()
+                release(*spent.tables)
+                spent = surplus
+    release(*out_degrees.tables)
+    return graph.with_names(blocks.unpack(computed(score, np.float64, surplus), "score double"))
 
 
 def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:

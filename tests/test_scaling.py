@@ -117,3 +117,9 @@ def test_a_wide_session_does_not_multiply_the_state_of_a_small_stream(spark, tmp
     with configured(spark, {"spark.sql.shuffle.partitions": 500}), pytest.raises(Stop) as stop:
         replay(table, job, str(tmp_path))
     assert stop.value.args == (spark.sparkContext.defaultParallelism,)
+
+
+def test_page_ranks_are_passed_a_tile_at_a_time(spark):
+    with no_row_per_edge(spark, tangle()):
+        found = centrality.page_rank(as_table(spark, tangle()), 2)
+    assert_rows(found, PlainGraph(tangle()).page_rank(2))
