@@ -35,23 +35,41 @@ def bow_tie(links: DataFrame) -> DataFrame:
     """
     graph = Graph.from_links(links)
     edges = graph.edges.where("src != dst")
+    colours = _colour_from_busiest(edges)
+    regions, sizes = checkpoint_observing(
+        _regions(graph, colours),
+        materialize,
+        **{name: F.count_if(F.col("region") == name) for name in ("core", "in", "out", "apart")},
+    )
+    # Every other component lies within one region, so none can rival a core that exceeds them all.
+    if sizes["core"] > max(sizes["in"], sizes["out"], sizes["apart"]):
+        return regions
     core = (
-        graph.ids.join(_label_cycles(edges), "id", "left")
+        graph.ids.join(_refine(edges, colours, attempt=0), "id", "left")
         .groupBy(F.coalesce("component", "id"))
         .agg(F.count("*").alias("pages"), F.min("id").alias("smallest"))
         .orderBy(F.desc("pages"), "smallest")
         .first()
     )
-    colours = _by_page(_colour_from_pivot(edges, core.smallest if core else 0))
+    release(regions)
+    return _regions(graph, _colour_from_pivot(edges, core.smallest if core else 0))
+
+
+def _regions(graph: Graph, colours: DataFrame) -> DataFrame:
+    """``page, region`` around the component of the page that the colours spread from."""
     region = """CASE WHEN forward = backward THEN 'core' WHEN backward IS NOT NULL THEN 'in'
         WHEN forward IS NOT NULL THEN 'out' ELSE 'apart' END AS region"""
-    return graph.pages.frame.join(colours, "id", "left").selectExpr("page", region)
+    return graph.pages.frame.join(_by_page(colours), "id", "left").selectExpr("page", region)
 
 
 def _label_cycles(edges: DataFrame) -> DataFrame:
     """``id, component`` for at least the pages on a cycle. The label is one of the members."""
+    return _refine(edges, _colour_from_busiest(edges), attempt=0)
+
+
+def _colour_from_busiest(edges: DataFrame) -> DataFrame:
     busiest = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
-    return _refine(edges, _colour_from_pivot(edges, busiest.id if busiest else 0), attempt=0)
+    return _colour_from_pivot(edges, busiest.id if busiest else 0)
 
 
 def _refine(edges: DataFrame, colours: DataFrame, attempt: int) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from fourmill.operators.graph import centrality, neighbourhoods
+from fourmill.operators.graph import centrality, cycles, neighbourhoods, search
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
@@ -123,3 +123,11 @@ def test_page_ranks_are_passed_a_tile_at_a_time(spark):
     with no_row_per_edge(spark, tangle()):
         found = centrality.page_rank(as_table(spark, tangle()), 2)
     assert_rows(found, PlainGraph(tangle()).page_rank(2))
+
+
+def test_a_giant_core_takes_a_single_search(spark):
+    star = [link for n in range(9) for link in [(f"p{n}", "hub"), ("hub", f"p{n}")]]
+    links = [*star, ("fan", "p1"), ("p2", "end"), ("a", "b"), ("b", "a")]
+    with mock.patch.object(cycles, "search", side_effect=search.search) as searches:
+        assert_rows(cycles.bow_tie(as_table(spark, links)), PlainGraph(links).link_bow_tie())
+    assert searches.call_count == 1
