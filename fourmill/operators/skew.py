@@ -43,6 +43,15 @@ class Measured:
         """Keep some rows. The measurements remain valid as upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def needed_by(self, facts: DataFrame, key: str) -> "Measured":
+        """Leave out of a large lookup what ``facts`` never ask for, if that takes no shuffle."""
+        if self.fits_broadcast:
+            return self
+        keys = measure(facts.select(key).distinct())
+        if not keys.fits_broadcast:
+            return self
+        return replace(self, frame=self.frame.join(F.broadcast(keys.frame), key, "left_semi"))
+
 
 def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store a table and weigh it in the same pass."""

@@ -123,7 +123,8 @@ def best_first(
             reads = plan.where("until > done").withColumn("shard", numbers)
             reads = reads.withColumn("shard", F.expr("block || ' ' || shard"))
             hopeful = scoring.could_win(scoring.pair_bound, "id")
-            pairs = join_lookup(reads, shards, "shard").where(hopeful).select("query", "id")
+            met = join_lookup(reads, shards.needed_by(reads, "shard"), "shard")
+            pairs = met.where(hopeful).select("query", "id")
             pairs = measure(pairs.distinct(), materialize)
             spent += [best, pairs.frame]
             best = first_k(scoring.score(pairs.frame).unionByName(best.drop("place")))

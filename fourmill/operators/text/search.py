@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fourmill.operators.ranking import first_k_per_group
 from fourmill.operators.skew import join_lookup, join_lookups, measure
 from fourmill.operators.text.best_first import WORD_BIT, Scoring, best_first, bitmap, lacking
-from fourmill.sources.scratch import checkpoint, checkpoint_observing
+from fourmill.sources.scratch import checkpoint, checkpoint_observing, materialize, release
 
 INDEX_SCHEMA = "word string, id bigint, impact double, rarity double, common boolean"
 
@@ -69,11 +69,11 @@ def best_matches(
     known = index.select("word", "rarity", "common").distinct()
     words = checkpoint(join_lookup(words, known, "word"))
     asked, offered = _common_terms(words, "query"), _common_terms(index, "id")
-    scoring = _scoring(queries, index)
-    leaders = measure(_subset_leaders(asked, offered, k))
+    scoring, postings = _scoring(queries, index), _postings(index, offered, k)
+    leaders = measure(_subset_leaders(asked, offered, k), materialize)
     work.update(scored=leaders.rows)
-    found, postings = scoring.score(leaders.frame), _postings(index, offered, k)
-    best = best_first(found, _lists_to_search(words), postings, scoring, k, work)
+    best = best_first(leaders.frame, _lists_to_search(words), postings, scoring, k, work)
+    release(leaders.frame)
     return best.select("query", "place", "id", "score")
 
 
@@ -95,13 +95,18 @@ def _from_here_on(key: str) -> str:
 
 
 def _subset_leaders(asked: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """``query, id, score`` from the common words alone, so that no pair's words are looked up.
+
+    A text that wins through those leads the subset of all that it shares, and has its full score.
+    Any other score is too low, and is replaced if a rare word makes the text a winner.
+    """
     is_short = f"size(terms) <= {_MOST_WORDS_FOR_SUBSETS}"
     subsets = asked.where(is_short).selectExpr("query", _SUBSETS).drop("score")
     scored = offered.where(is_short).selectExpr("id", _SUBSETS)
     wanted = join_lookup(scored, subsets.select("subset").distinct(), "subset", "left_semi")
     leaders = first_k_per_group(wanted, ["subset"], [F.round("score", _DIGITS).desc(), "id"], k)
-    pairs = join_lookup(subsets, leaders.select("subset", "id"), "subset")
-    return pairs.select("query", "id").distinct()
+    pairs = join_lookup(subsets, leaders.select("subset", "id", "score"), "subset")
+    return pairs.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score"))
 
 
 def _lists_to_search(words: DataFrame) -> DataFrame:
@@ -147,12 +152,18 @@ def _postings(index: DataFrame, common_terms: DataFrame, k: int) -> DataFrame:
 
 def _scoring(queries: DataFrame, index: DataFrame) -> Scoring:
     """Later words add no more than the text has to give, nor than the query has to ask."""
-    lookups = {"id": measure(_terms(index, "id")), "query": measure(queries)}
+    # A pair carries the first lookup through the second one's shuffle, so the lighter goes first.
+    lookups = {"query": measure(queries), "id": measure(_terms(index, "id"))}
     score = """aggregate(filter(terms, term -> array_contains(keywords, term.word)),
         0D, (total, term) -> total + term.impact) AS score"""
     lost = " + ".join(f"{2**n} * {lacking(f'plane{n}', 'asked')}" for n in range(_IMPACT_BITS))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        needed = lookups | {"id": lookups["id"].needed_by(pairs, "id")}
+        return join_lookups(pairs, needed).selectExpr("query", "id", score)
+
     return Scoring(
-        score=lambda pairs: join_lookups(pairs, lookups).selectExpr("query", "id", score),
+        score=scored,
         pair_bound=f"least(rest - unit * ({lost}), impact + boost * later_rarity)",
         block_bound="least(top_rest, top_impact + top_boost * later_rarity)",
         summary=[f"max({name}) AS top_{name}" for name in ("rest", "impact", "boost")],

@@ -14,6 +14,7 @@ from fourmill.operators.graph import centrality, cycles, neighbourhoods, search
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
+from fourmill.operators.skew import join_lookups
 from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.operators.text.topics import assign_topics
 from fourmill.settings import ROWS_PER_TASK, configured, shuffle_partitions
@@ -21,6 +22,7 @@ from fourmill.sources.tables import small_table
 from fourmill.streaming.replay import replay
 from tests.support import Stop, assert_rows, rows
 from tests.test_graph import PlainGraph, as_table, chain, tangle
+from tests.test_pruning import searched
 
 
 def plan_of(df):
@@ -131,3 +133,11 @@ def test_a_giant_core_takes_a_single_search(spark):
     with mock.patch.object(cycles, "search", side_effect=search.search) as searches:
         assert_rows(cycles.bow_tie(as_table(spark, links)), PlainGraph(links).link_bow_tie())
     assert searches.call_count == 1
+
+
+def test_matches_through_common_words_are_scored_without_a_lookup(spark):
+    dice, words = random.Random(6), [f"w{n}" for n in range(6)]
+    titles = [dice.choices(words, k=dice.randint(1, 5)) for _ in range(640)]
+    with mock.patch("fourmill.operators.text.search.join_lookups", wraps=join_lookups) as lookups:
+        searched(spark, titles[600:], titles[:600])
+    assert not lookups.called
