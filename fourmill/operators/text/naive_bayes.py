@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourmill.operators.skew import join_lookup, measure
+from fourmill.settings import partitions_holding
 from fourmill.sources.store import Dataset, Store
 
 PRIORS = Dataset("priors", "label string, prior bigint")
@@ -45,13 +46,19 @@ def predict(texts: DataFrame, model_dir: str) -> DataFrame:
     commonest = model.read(PRIORS).orderBy(F.desc("prior"), F.desc("label")).first()
     if commonest is None:
         return texts.selectExpr(*keys, "string(NULL) AS label").where("false")
-    words = texts.selectExpr(*keys, "explode(array_distinct(keywords)) AS word")
-    evidence = join_lookup(words, model.read(WEIGHTS), "word")
+    votes = F.expr("collect_list(struct(label, prior, weight)) AS votes")
+    weights = measure(model.read(WEIGHTS).groupBy("word").agg(votes))
+    words = texts.selectExpr(*keys, "explode_outer(array_distinct(keywords)) AS word")
+    # A word's votes travel as one row, and are unpacked in tasks that are sized for all of them.
+    most_votes = weights.frame.agg(F.expr("max(size(votes))")).first()[0] or 0
+    width = partitions_holding(texts.sparkSession, words.count() * (most_votes + 1))
     # Of the labels that no word supports, only the commonest can win.
-    fallback = texts.select(*keys, F.lit(commonest.label), F.lit(commonest.prior), F.lit(0))
+    fallback = {"label": commonest.label, "prior": commonest.prior, "weight": 0}
+    fallback = F.array(F.struct(*(F.lit(value).alias(name) for name, value in fallback.items())))
     return (
-        evidence.select(*keys, "label", "prior", "weight")
-        .union(fallback)
+        join_lookup(words, weights, "word", "left")
+        .repartition(width, *keys)
+        .select(*keys, F.inline(F.coalesce(F.concat("votes", fallback), fallback)))
         .groupBy(*keys, "label", "prior")
         .agg(F.expr("prior + sum(weight) AS score"))
         .groupBy(*keys)

@@ -15,6 +15,7 @@ from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
 from fourmill.operators.skew import join_lookups
+from fourmill.operators.text import naive_bayes
 from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.operators.text.topics import assign_topics
 from fourmill.settings import ROWS_PER_TASK, configured, shuffle_partitions
@@ -141,3 +142,19 @@ def test_matches_through_common_words_are_scored_without_a_lookup(spark):
     with mock.patch("fourmill.operators.text.search.join_lookups", wraps=join_lookups) as lookups:
         searched(spark, titles[600:], titles[:600])
     assert not lookups.called
+
+
+def shuffle_widths(df, key):
+    """The partition counts of the shuffles whose first key is ``key``."""
+    return set(map(int, re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan_of(df))))
+
+
+def test_predictions_are_spread_by_their_number_of_votes(spark, tmp_path):
+    taught = [(["any"], list("abcdefghi")), (["sea"], ["b"])]
+    schema = "keywords array<string>, labels array<string>"
+    naive_bayes.train(small_table(spark, taught, schema), str(tmp_path))
+    texts = spark.range(100).selectExpr("id", "array('any', 'sea') AS keywords")
+    with configured(spark, {ROWS_PER_TASK.key: 40}):
+        found = naive_bayes.predict(texts, str(tmp_path))
+    assert shuffle_widths(found, "id") == {10}
+    assert rows(found) == [(n, "b") for n in range(100)]
