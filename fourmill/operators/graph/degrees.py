@@ -1,20 +1,29 @@
 """Link counts per page and per pair of pages.
 
 Everything here is first reduced per pair of pages, a key that spreads a hub over all tasks, and
-only then summed per page with partial aggregation.
+only then summed per page with partial aggregation. Most pairs occur once or twice, so the links
+are dealt out by their number before they are counted, and no task holds the pairs of a whole file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fourmill.operators.graph.reverse import complete_links
 from fourmill.operators.ranking import first_k_per_group
 from fourmill.operators.skew import join_lookup
+from fourmill.settings import partitions_holding
 
 
 def link_counts(links: DataFrame) -> DataFrame:
     """``src, dst, n``: the distinct links, each with its number of rows."""
-    return complete_links(links).groupBy("src", "dst").agg(F.count("*").alias("n"))
+    return _by_pair(links, "src", "dst").agg(F.count("*").alias("n"))
+
+
+def _by_pair(links: DataFrame, *columns: str) -> GroupedData:
+    """Some expressions over the complete links, grouped by the first two."""
+    rows = complete_links(links).selectExpr(*columns)
+    width = partitions_holding(links.sparkSession, links.count())
+    return rows.repartition(width, *rows.columns[:2]).groupBy(rows.columns[:2])
 
 
 def pair_counts(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from fourmill.operators.graph import centrality, cycles, neighbourhoods, search
+from fourmill.operators.graph import centrality, cycles, degrees, neighbourhoods, search
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
 from fourmill.operators.graph.model import Channel
@@ -158,3 +158,12 @@ def test_predictions_are_spread_by_their_number_of_votes(spark, tmp_path):
         found = naive_bayes.predict(texts, str(tmp_path))
     assert shuffle_widths(found, "id") == {10}
     assert rows(found) == [(n, "b") for n in range(100)]
+
+
+def test_links_are_spread_by_their_number_before_they_are_counted(spark):
+    links = spark.range(2000).selectExpr("string(id DIV 2) AS src", "if(id < 0, '', 'hub') AS dst")
+    with configured(spark, {ROWS_PER_TASK.key: 40}):
+        found = degrees.page_degrees(links)
+    assert shuffle_widths(found, "src") == {10}
+    fans = [(str(n), 0, 2, 0, 1, 0) for n in range(1000)]
+    assert_rows(found, [*fans, ("hub", 2000, 0, 1000, 0, 0)])
