@@ -28,11 +28,9 @@ def _by_pair(links: DataFrame, *columns: str) -> GroupedData:
 
 def pair_counts(links: DataFrame) -> DataFrame:
     """``page_a <= page_b`` with the rows ``a_to_b`` and ``b_to_a``; self-links count in both."""
-    return (
-        complete_links(links)
-        .groupBy(F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b"))
-        .agg(F.expr("count_if(src <= dst) AS a_to_b"), F.expr("count_if(src >= dst) AS b_to_a"))
-    )
+    ends = "least(src, dst) AS page_a", "greatest(src, dst) AS page_b"
+    pairs = _by_pair(links, *ends, "src <= dst AS forth", "src >= dst AS back")
+    return pairs.agg(F.expr("count_if(forth) AS a_to_b"), F.expr("count_if(back) AS b_to_a"))
 
 
 def page_degrees(links: DataFrame) -> DataFrame:

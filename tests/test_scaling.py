@@ -167,3 +167,11 @@ def test_links_are_spread_by_their_number_before_they_are_counted(spark):
     assert shuffle_widths(found, "src") == {10}
     fans = [(str(n), 0, 2, 0, 1, 0) for n in range(1000)]
     assert_rows(found, [*fans, ("hub", 2000, 0, 1000, 0, 0)])
+
+
+def test_pairs_are_spread_by_their_number_before_norms_are_taken(spark):
+    links = spark.range(2000).selectExpr("string(id DIV 2) AS src", "if(id < 0, '', 'hub') AS dst")
+    with configured(spark, {ROWS_PER_TASK.key: 40}):
+        found = degrees.adjacency_norms(links)
+    assert shuffle_widths(found, "page_a") == {10}
+    assert_rows(found, [(1001, 1000, 4000**0.5, 8000**0.5)])
