@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fourmill.operators.graph import remainder
 from fourmill.operators.graph.contraction import Contraction
-from fourmill.operators.graph.model import Channel, Graph, join_ends, open_channel
+from fourmill.operators.graph.model import Channel, Graph, open_channel
 from fourmill.operators.graph.reverse import reverse_edges
 from fourmill.operators.skew import join_lookup, measure
 from fourmill.settings import ROWS_PER_TASK
@@ -26,15 +26,18 @@ def routes_to_top_page(links: DataFrame) -> DataFrame:
     """
     graph = Graph.from_links(links)
     top = graph.edges.groupBy("dst").count().orderBy(F.desc("count"), "dst").first()
-    reached = measure(search(reverse_edges(graph.edges), [top.dst] if top else []))
-    steps = (
-        join_ends(graph.edges, reached)
-        .where("src_hops = dst_hops + 1")
+    goal, pages = top.dst if top else 0, max(graph.pages.rows, 1)
+    reached = measure(search(reverse_edges(graph.edges), [goal] if top else []))
+    # A page's route goes through the nearest of its targets, so only that end is looked up.
+    steps = materialize(
+        join_lookup(graph.edges.where(f"src != {goal}"), reached.pick("hops", dst="id"), "dst")
         .groupBy(F.expr("src AS id"))
-        .agg(F.min("dst").alias("next_page"))
+        .agg(F.expr(f"min(hops * {pages}L + dst) AS way"))
+        .selectExpr("id", f"int(way DIV {pages} + 1) AS hops", f"way % {pages} AS next")
     )
-    routes = graph.pages.frame.join(reached.frame, "id", "left").join(steps, "id", "left")
-    return graph.named(routes.drop("id"), "next_page")
+    steps = join_lookup(steps, graph.pages.pick(next="id", next_page="page"), "next")
+    routes = graph.pages.frame.join(steps.hint("merge"), "id", "left")
+    return routes.selectExpr("page", f"if(id = {goal}, 0, hops) AS hops", "next_page")
 
 
 def search(edges: DataFrame, starts: list[int]) -> DataFrame:

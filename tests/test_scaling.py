@@ -13,12 +13,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 from fourmill.operators.graph import centrality, cycles, degrees, neighbourhoods, search
 from fourmill.operators.graph.cores import core_numbers
 from fourmill.operators.graph.factors import link_factors
-from fourmill.operators.graph.model import Channel
+from fourmill.operators.graph.model import Channel, Graph
 from fourmill.operators.skew import join_lookups
 from fourmill.operators.text import naive_bayes
 from fourmill.operators.text.spelling import suggest_spellings
 from fourmill.operators.text.topics import assign_topics
-from fourmill.settings import ROWS_PER_TASK, configured, shuffle_partitions
+from fourmill.settings import BROADCAST_BYTES, ROWS_PER_TASK, configured, shuffle_partitions
 from fourmill.sources.tables import small_table
 from fourmill.streaming.replay import replay
 from tests.support import Stop, assert_rows, rows
@@ -175,3 +175,12 @@ def test_pairs_are_spread_by_their_number_before_norms_are_taken(spark):
         found = degrees.adjacency_norms(links)
     assert shuffle_widths(found, "page_a") == {10}
     assert_rows(found, [(1001, 1000, 4000**0.5, 8000**0.5)])
+
+
+def test_routes_among_too_many_pages_to_broadcast_sort_no_names(spark):
+    links = as_table(spark, tangle())
+    with configured(spark, {BROADCAST_BYTES.key: 1}):
+        with stored_plans() as plans:
+            assert Graph.from_links(links).edge_count == len(PlainGraph(tangle()).edges)
+        assert_rows(search.routes_to_top_page(links), PlainGraph(tangle()).hops_to_top_page())
+    assert not re.search(r"Sort \[(src|dst)#", "".join(plans))
